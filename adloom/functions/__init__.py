@@ -1 +1,6 @@
-"""Column expressions for the texts, times and formats that the feeds carry."""
+"""Expressions for the texts, times and formats that the feeds carry.
+
+Helpers here take and return Spark SQL text, so they nest and fit `where`, `selectExpr` and
+`spark.sql` alike. An expression reaches the JVM in one call that way, where the Column API makes
+a dozen calls per operator, which adds up in jobs that build a plan for every micro-batch.
+"""

@@ -6,21 +6,19 @@ each bring their own header, and a broken line has to be reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: str) -> str:
     """A line's cells as they are written, quotes included. Null if its quoting is broken."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z"), quoted_cells
-    )
+    return rf"""CASE
+        WHEN NOT contains({line}, '"') THEN split({line}, ',')
+        WHEN {line} RLIKE r'\A{_CELL}(?:,{_CELL})*+\z'
+            THEN regexp_extract_all({line} || ',', r'({_CELL}),', 1)
+    END"""
 
 
-def unquote(cell: Column) -> Column:
+def unquote(cell: str) -> str:
     """The content of a cell that `split_cells` returned."""
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inner = f"substr({cell}, 2, length({cell}) - 2)"
+    return f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})"""

@@ -1,106 +1,79 @@
 """Strict, typed reading of JSON text, on top of Spark's variant type.
 
 `from_json` coerces "7" and true to numbers, rejects 1.0 as an integer and accepts repeated keys.
-A validator must tell all of these apart, so fields are typed here as JSON Schema types them.
+A validator must tell all of these apart, so values are typed here as JSON Schema types them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 # Matches everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
-def with_parsed_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant `name`: column `text` parsed, or null unless it is exactly one JSON value.
+def parse_sealed(text: str) -> str:
+    """Parse `text` as the first element of an array whose second is the text's own hash.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second is the text's own hash, which only comes out second
-    if nothing stood in between. Going through `explode` keeps later filters from being pushed
-    below the parse, where each of their terms would repeat it.
+    Spark's parser stops after the first value and ignores what follows. The hash only comes out
+    second if nothing stood in between, which lets `unseal` refuse such texts.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = rows.withColumn(name, F.explode(F.array(F.try_parse_json(sealed))))
-    is_sealed = F.try_variant_get(name, "$[1]", "long") == seal
-    return parsed.withColumn(name, F.when(is_sealed, F.try_variant_get(name, "$[0]", "variant")))
+    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
 
 
-def is_object(text: str, parsed: str) -> Column:
-    """Whether `text`, which `with_parsed_json` read into `parsed`, is a JSON object."""
-    return F.col(parsed).isNotNull() & F.col(text).rlike(r"\A\s*\{")
+def unseal(sealed: str, text: str) -> str:
+    """The variant inside `parse_sealed(text)`; null unless `text` is exactly one JSON value."""
+    is_intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+    return f"if({is_intact}, try_variant_get({sealed}, '$[0]'), NULL)"
 
 
-def with_json_fields(rows: DataFrame, text: str, parsed: str, fields: Sequence[str]) -> DataFrame:
-    """Add the columns `<field>_type` and `<field>_text` for each of these top-level fields.
+def opens_object(text: str) -> str:
+    return rf"({text} RLIKE r'\A\s*\x7b')"
 
-    The type is that of `json_type`, or null if the field is absent. The text is the content of a
-    string or the digits of a number.
-    """
-    values = {field: F.try_variant_get(parsed, f"$.{field}", "variant") for field in fields}
-    typed = rows.withColumns({f"{f}_type": F.schema_of_variant(values[f]) for f in fields})
-    literals = number_literals(text)
-    with_texts = typed.withColumns(
-        {
-            f"{field}_text": F.when(
-                F.col(f"{field}_type") == "DOUBLE",
-                F.try_variant_get(literals, f"$.{field}", "string"),
-            ).otherwise(F.try_variant_get(parsed, f"$.{field}", "string"))
-            for field in fields
-        }
-    )
-    return with_texts.withColumns(
-        {f"{field}_type": json_type(f"{field}_type", f"{field}_text") for field in fields}
-    )
-
-
-def number_literals(text: str) -> Column:
+
+def number_literals(text: str) -> str:
     """A valid JSON text parsed with every number as the string it was written as.
 
-    Spark rounds numbers with an exponent or over 38 digits to doubles. Only those need this.
+    Spark turns numbers with an exponent or over 38 digits into doubles. Only those need this.
     """
-    return F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    return f"""try_parse_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
 
 
-def json_type(spark_type: str, literal: str) -> Column:
-    """Name a value's type as JSON Schema does, given the columns of its variant type and text.
+def is_integer(variant_type: str, literal: str) -> str:
+    """Whether a value is a whole number, given its `schema_of_variant` and its digits.
 
-    Any number with a whole value is an 'integer', however it is written and however large.
+    As in JSON Schema, it doesn't matter how the number is written or how large it is.
     """
     mantissa = f"regexp_extract({literal}, '[0-9.]+', 0)"
     exponent = f"coalesce(try_cast(regexp_extract({literal}, '[eE](.*)') AS double), 0)"
-    last_digit = f"nullif(length(trim(TRAILING '0' FROM replace({mantissa}, '.'))), 0)"
+    last_digit = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.')))"
     point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
-    return F.expr(
-        f"""CASE
-            WHEN {spark_type} = 'STRING' THEN 'string'
-            WHEN {spark_type} = 'BIGINT' OR {spark_type} LIKE 'DECIMAL(%,0)' THEN 'integer'
-            WHEN {spark_type} LIKE 'DECIMAL%' THEN 'number'
-            WHEN {spark_type} = 'DOUBLE' THEN if({last_digit} > {point}, 'number', 'integer')
-            WHEN {spark_type} = 'VOID' THEN 'null'
-            ELSE lower(substring_index({spark_type}, '<', 1))
-        END"""
-    )
+    return f"""CASE
+        WHEN {variant_type} = 'BIGINT' OR endswith({variant_type}, ',0)') THEN true
+        WHEN {variant_type} = 'DOUBLE' THEN {last_digit} <= greatest({point}, 0)
+        ELSE false
+    END"""
 
 
-def string_field(field: str) -> Column:
-    """A field of `with_json_fields` if it is a string, else null."""
-    return F.expr(f"if({field}_type = 'string', {field}_text, NULL)")
+def json_type(variant_type: str, literal: str) -> str:
+    """Name a value's type as JSON Schema does. The arguments are those of `is_integer`."""
+    return f"""CASE
+        WHEN {variant_type} = 'STRING' THEN 'string'
+        WHEN {is_integer(variant_type, literal)} THEN 'integer'
+        WHEN {variant_type} = 'VOID' THEN 'null'
+        WHEN {variant_type} = 'BOOLEAN' THEN 'boolean'
+        WHEN {variant_type} LIKE 'ARRAY%' THEN 'array'
+        WHEN {variant_type} LIKE 'OBJECT%' THEN 'object'
+        ELSE 'number'
+    END"""
 
 
-def integer_field(field: str) -> Column:
-    """A field of `with_json_fields` if it is an integer that fits 64 bits, else null."""
-    plain = f"try_cast({field}_text AS bigint)"
-    scientific = f"try_cast(try_cast({field}_text AS decimal(19,0)) AS bigint)"
-    return F.expr(f"if({field}_type = 'integer', coalesce({plain}, {scientific}), NULL)")
+def parse_integer(literal: str) -> str:
+    """The value of a whole JSON number, such as 7, 7.0 or 7e2. Null if it exceeds 64 bits."""
+    scientific = f"try_cast(try_cast({literal} AS decimal(19,0)) AS bigint)"
+    return f"coalesce(try_cast({literal} AS bigint), {scientific})"
 
 
-def string_elements(parsed: str, field: str) -> Column:
+def string_elements(variant: str, field: str) -> str:
     """The strings in a top-level array field, without its other elements. Empty if it is none."""
-    elements = F.try_variant_get(parsed, f"$.{field}", "array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    return F.coalesce(strings.cast("array<string>"), F.array())
+    elements = f"try_variant_get({variant}, '$.{field}', 'array<variant>')"
+    strings = f"filter({elements}, element -> schema_of_variant(element) = 'STRING')"
+    return f"coalesce(CAST({strings} AS array<string>), array())"

@@ -2,54 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+# Conditions on the column `kind`. An event without a kind is neither a click nor a conversion.
+IS_CLICK = "kind = 'click'"
+IS_CONVERSION = "kind <> 'click'"
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+EVENT_COUNTS = {
+    "n_events": "count(*)",
+    "n_clicks": f"count_if({IS_CLICK})",
+    "n_conversions": f"count_if({IS_CONVERSION})",
+}
 
-CLICK = "click"
 
-
-def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-def folded(text: Column | str) -> Column:
+def folded(text: str) -> str:
     """Lower-case text without the spaces around it."""
-    return F.lower(F.trim(text))
+    return f"lower(trim({text}))"
 
 
-def event_kind(conversion_type: Column | str = "conversion_type") -> Column:
+def event_kind(conversion_type: str = "conversion_type") -> str:
     """The standard form of a conversion type, or null for a blank one."""
-    return null_if_empty(folded(conversion_type))
-
-
-def is_click(conversion_type: Column | str = "conversion_type") -> Column:
-    return folded(conversion_type) == CLICK
+    return f"nullif({folded(conversion_type)}, '')"
 
 
-def is_conversion(conversion_type: Column | str = "conversion_type") -> Column:
-    """Whether an event is of any kind but a click. Events without a kind are neither."""
-    return ~folded(conversion_type).isin(CLICK, "")
-
-
-def host_name(website: Column | str = "website") -> Column:
+def host_name(website: str = "website") -> str:
     """The bare host of a site name or URL: no scheme, `www.`, port, path, query or fragment."""
-    host = F.regexp_extract(folded(website), r"\A(?:https?://)?(?:www\.)?([^/?#:]*)", 1)
-    return null_if_empty(host)
+    host = rf"regexp_extract({folded(website)}, r'\A(?:https?://)?(?:www\.)?([^/?#:]*)', 1)"
+    return f"nullif({host}, '')"
 
 
-def is_digits(text: Column) -> Column:
+def is_digits(text: str) -> str:
     """Whether a text is nothing but an optional minus and ASCII digits."""
-    return text.rlike(r"\A-?[0-9]+\z")
+    return rf"({text} RLIKE r'\A-?[0-9]+\z')"
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> str:
     """Read a text of digits as a 64-bit id. Anything else, such as '7.0' or '+7', gives null."""
-    return F.when(is_digits(text), text.try_cast("long"))
-
-
-def present(labels: Iterable[Column]) -> Column:
-    """An array of those labels that are not null, in the given order."""
-    # `array_compact` is a higher-order function and would take the row out of generated code.
-    return F.array_remove(F.array(*[F.coalesce(label, F.lit("")) for label in labels]), "")
+    return f"if({is_digits(text)}, try_cast({text} AS bigint), NULL)"

@@ -8,83 +8,71 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ORIGIN = datetime(1, 1, 1)
-_UNIX_EPOCH = datetime(1970, 1, 1)
-_EXACT_SECONDS = "decimal(19,6)"
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EXACT_SECONDS = "decimal(18,6)"
 
 _LOCAL_PART = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE_PART = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
 
 
-def time_literal(moment: datetime | date) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
-
+def time_literal(moment: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
-def interval(length: timedelta) -> Column:
-    return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """`end` minus `start` in seconds, with fractions."""
-    return (end - start).cast(_EXACT_SECONDS).cast("double")
+def date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast(_EXACT_SECONDS) * 1_000_000).cast("long")
+def interval(length: timedelta) -> str:
+    return f"INTERVAL '{length.total_seconds():.6f}' SECOND"
 
 
-def whole_division(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def seconds_between(start: str, end: str) -> str:
+    """`end` minus `start` in seconds, with fractions."""
+    return f"double(CAST({end} - {start} AS {_EXACT_SECONDS}))"
 
 
-def time_slice(time: Column, width: timedelta) -> Column:
+def time_slice(time: str, width: timedelta) -> str:
     """Number the stretch of `width`, a whole number of seconds, that `time` falls into."""
-    return whole_division((time - time_literal(_ORIGIN)).cast("long"), _whole_seconds(width))
+    return f"(bigint({time} - {_ORIGIN}) div {_whole_seconds(width)})"
 
 
-def slice_start(number: Column, width: timedelta) -> Column:
+def slice_start(number: str, width: timedelta) -> str:
     """The first moment of a slice that `time_slice` numbered."""
-    return time_literal(_ORIGIN) + (number * _whole_seconds(width)).cast("interval second")
+    return f"({_ORIGIN} + CAST(bigint({number}) * {_whole_seconds(width)} AS interval second))"
 
 
-def hour_start(time: Column) -> Column:
+def hour_start(time: str) -> str:
     return slice_start(time_slice(time, HOUR), HOUR)
 
 
-def on_date(time: Column, day: date) -> Column:
-    """Whether `time` lies on `day`, as a range that file scans can prune by."""
-    return (time >= time_literal(day)) & (time < time_literal(day + DAY))
-
-
-def to_instant(time: Column) -> Column:
+def to_instant(time: str) -> str:
     """The same moment as a `timestamp`, which is the only type that watermarks accept."""
-    return F.timestamp_micros(micros_between(time_literal(_UNIX_EPOCH), time))
+    return f"CAST(CAST({time} - {_UNIX_EPOCH} AS {_EXACT_SECONDS}) AS timestamp_ltz)"
 
 
-def from_instant(instant: Column) -> Column:
+def from_instant(instant: str) -> str:
     """The UTC wall clock time of a `timestamp`."""
-    micros = F.unix_micros(instant).cast("decimal(19,0)")
-    since_epoch = (micros / 1_000_000).cast(_EXACT_SECONDS).cast("interval second")
-    return time_literal(_UNIX_EPOCH) + since_epoch
+    return f"({_UNIX_EPOCH} + unix_micros({instant}) * {interval(MICROSECOND)})"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(text: str) -> str:
     """Read an ISO 8601 date and time as UTC. Other forms and impossible moments give null.
 
     Seconds are required; a fraction and a zone (`Z` or an offset) are optional. A bare cast would
     be too forgiving: it reads '2024' as the first of January.
     """
-    local = F.regexp_extract(text, rf"\A({_LOCAL_PART}){_ZONE_PART}\z", 1)
-    sign = F.substring(text, -6, 1)
-    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
-    shift = F.when(sign.isin("+", "-"), offset).otherwise(F.expr("INTERVAL '0:0' HOUR TO MINUTE"))
-    return local.try_cast("timestamp_ntz") - shift
+    local = rf"regexp_extract({text}, r'\A({_LOCAL_PART}){_ZONE_PART}\z', 1)"
+    offset = f"try_cast(right({text}, 6) AS interval hour to minute)"
+    shift = f"if(substr({text}, -6, 1) IN ('+', '-'), {offset}, INTERVAL '0:0' HOUR TO MINUTE)"
+    return f"(try_cast({local} AS timestamp_ntz) - {shift})"
 
 
 def _whole_seconds(width: timedelta) -> int:

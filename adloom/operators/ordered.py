@@ -1,88 +1,125 @@
 """Computations along the order of a key's rows that hold up when one key has most of them.
 
-A window partitioned by user sends all of a crawler's rows to one task. So everything here works
-on two levels. The order is cut into slices, and a window runs inside each slice of each key. Then
-a second window, over one summary row per slice, carries what is needed from slice to slice. No
-task sees more of a key than one slice, or one row for each of its slices.
+A window partitioned by user sends all of a crawler's rows to one task. So the order of such a key
+is cut into slices, and the window runs inside each slice. What the other slices contribute is
+aggregated to one row per slice, and joins that slice as an extra first row. No task sees more of a
+key than one slice, or one row for each of its slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adloom.functions.time import interval, time_slice, whole_division
-from adloom.operators.rows import all_present, stack
+from adloom.functions.sql import all_present, listed, named
+from adloom.functions.time import MINUTE, interval, time_slice
+from adloom.operators.rows import stack, with_columns
+from adloom.operators.skew import HotKeys, find_hot_keys
 
-SLICE_WIDTH = timedelta(minutes=15)
-POSITIONS_PER_SLICE = 1 << 16
+_POSITIONS_PER_SLICE = 1 << 15
 
 
 class Total(NamedTuple):
-    """An aggregate that can be taken in parts: `F.sum`, `F.min` or `F.max` of a value.
+    """An aggregate of `value` that can be taken in parts.
 
-    It covers the facts at or before a row's time, or those at or after it if `forward` is set.
+    It covers the rows up to the current one, its ties included, or those from it on if `forward`.
+    An `exclusive` total stops one row before the current one, so the order should have no ties.
     """
 
-    combine: Callable[[Column | str], Column]
-    value: Column
+    function: Literal["sum", "min", "max"]
+    value: str
     forward: bool = False
+    exclusive: bool = False
+
+
+class Slices(NamedTuple):
+    """How to cut an order: a slice `number` that never falls along it, for the rows `where`."""
+
+    number: str
+    where: str = "true"
+
+
+def time_slices(time: str, hot: HotKeys) -> Slices:
+    """Cut hot keys by the minute, and leave the others whole."""
+    return Slices(hot.choose(time_slice(time, MINUTE), "0"), hot.condition)
+
+
+def position_slices(position: str) -> Slices:
+    """Cut every key by a whole-numbered position, such as the offset in a topic partition."""
+    return Slices(f"({position} div {_POSITIONS_PER_SLICE})")
 
 
 def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, Total], slices: Slices
+) -> DataFrame:
+    """Add the `totals` over each key's rows along `order`. A total over no value is null."""
+
+    def accumulated(name: str, partition: Sequence[str], by: str, exclusive: bool) -> str:
+        direction = "DESC" if totals[name].forward else "ASC"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if exclusive else ""
+        window = f"PARTITION BY {listed(partition)} ORDER BY {by} {direction} NULLS FIRST {frame}"
+        return f"{totals[name].function}({name}) OVER ({window})"
+
+    values = {name: total.value for name, total in totals.items()}
+    placed = with_columns(rows, _order=order, _slice=slices.number, _is_row="true", **values)
+    if slices.where != "false":
+        per_slice = (
+            placed.where(slices.where)
+            .groupBy(*keys, "_slice")
+            .agg(*named(**{name: f"{total.function}({name})" for name, total in totals.items()}))
+        )
+        from_others = {name: accumulated(name, keys, "_slice", exclusive=True) for name in totals}
+        # These rows have no `_order`, so they come first in their slice in either direction.
+        placed = stack([placed, with_columns(per_slice, **from_others)])
+    in_slice = {
+        name: accumulated(name, [*keys, "_slice"], "_order", total.exclusive)
+        for name, total in totals.items()
+    }
+    # Rows that are partitioned by `keys` already would otherwise stay so, hot keys and all.
+    spread = placed.repartition(*keys, "_slice")
+    return with_columns(spread, **in_slice).where("_is_row").drop("_order", "_slice", "_is_row")
+
+
+def totals_as_of(
     rows: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
     row_time: str,
     fact_time: str,
     totals: Mapping[str, Total],
-    slice_width: timedelta = SLICE_WIDTH,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add to each row the totals over the facts with its keys, without pairing rows and facts.
+    """Add to each row the totals, as of its time, over the facts with its keys.
 
-    A total over no facts is null. Rows and facts with a null key or time are left out.
+    Rows and facts are sorted into one timeline and never paired, so the work is linear. Null keys
+    and times match nothing. `hot` names the hot values of the first key, if they are known.
     """
-
-    def placed(frame: DataFrame, time: str, is_row: bool, *columns: Column | str) -> DataFrame:
-        return frame.where(all_present(*keys, time)).select(
-            *columns,
-            F.col(time).alias("_time"),
-            time_slice(F.col(time), slice_width).alias("_slice"),
-            F.lit(is_row).alias("_is_row"),
-        )
-
-    values = [total.value.alias(name) for name, total in totals.items()]
-    timeline = stack([placed(rows, row_time, True, "*"), placed(facts, fact_time, False, *keys, *values)])
-
-    def accumulated(partition: Sequence[str], order: str, *then: str, last: int) -> dict:
-        windows = {
-            forward: Window.partitionBy(*partition)
-            .orderBy(F.desc_nulls_first(order) if forward else F.asc_nulls_first(order), *then)
-            .rowsBetween(Window.unboundedPreceding, last)
-            for forward in {total.forward for total in totals.values()}
-        }
-        return {name: t.combine(name).over(windows[t.forward]) for name, t in totals.items()}
-
-    per_slice = timeline.groupBy(*keys, "_slice").agg(
-        F.max("_is_row").alias("_has_rows"),
-        *[total.combine(name).alias(name) for name, total in totals.items()],
+    if hot is None:
+        hot = find_hot_keys(keys[0], rows, facts)
+    slices = time_slices("_time", hot)
+    # Rows that can match nothing are scattered over negative slices, which hold no facts.
+    scattered = f"-1 - pmod(xxhash64({listed(rows.columns)}), {1 << 16})"
+    row_slice = f"if({all_present(*keys, row_time)}, {slices.number}, {scattered})"
+    placed_rows = rows.selectExpr(
+        "*", f"{row_time} AS _time", f"{row_slice} AS _place", "true AS _is_asked"
     )
-    # What other slices contribute enters a slice as one fact without a time, which sorts first.
-    carried = (
-        per_slice.withColumns(accumulated(keys, "_slice", last=-1))
-        .where("_has_rows")
-        .select(*keys, "_slice", *totals, F.lit(False).alias("_is_row"))
+    placed_facts = facts.where(all_present(*keys, fact_time)).selectExpr(
+        *keys,
+        f"{fact_time} AS _time",
+        f"{slices.number} AS _place",
+        *[f"{total.value} AS {name}" for name, total in totals.items()],
     )
-    return (
-        stack([timeline, carried])
-        .withColumns(accumulated([*keys, "_slice"], "_time", "_is_row", last=Window.currentRow))
-        .where("_is_row")
-        .select(*rows.columns, *totals)
+    timeline = running_totals(
+        stack([placed_rows, placed_facts]),
+        keys,
+        "_time",
+        {name: total._replace(value=name) for name, total in totals.items()},
+        slices._replace(number="_place"),
     )
+    return timeline.where("_is_asked").selectExpr(*rows.columns, *totals)
 
 
 def as_of_join(
@@ -95,79 +132,33 @@ def as_of_join(
     name: str,
     within: timedelta | None = None,
     forward: bool = False,
-    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the struct `name`: the latest fact with the row's keys at or before the row's time.
 
-    With `forward` it is the earliest at or after it. A fact further away than `within` doesn't
-    count, and null keys and times match nothing. Among facts with one time, the greatest by the
-    remaining columns of `facts` wins (the least if `forward`). `how` is 'left' or 'inner'.
+    With `forward` it is the earliest at or after it. It is null without such a fact, or if that is
+    further away than `within`. Among facts with one time, the greatest by the remaining columns of
+    `facts` wins (the least if `forward`).
     """
-    if how not in ("left", "inner"):
-        raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
-    fact = F.struct(fact_time, *[c for c in facts.columns if c not in (*keys, fact_time)])
-    nearest = Total(F.min if forward else F.max, fact, forward)
-    joined = running_totals(rows, facts, keys, row_time, fact_time, {name: nearest})
-    if within is not None:
-        time, found = F.col(row_time), F.col(name)[fact_time]
-        reach = interval(within)
-        is_near = found <= time + reach if forward else found >= time - reach
-        joined = joined.withColumn(name, F.when(is_near, F.col(name)))
-    if how == "inner":
-        return joined.where(F.col(name).isNotNull())
-    return stack([joined, rows.where(~all_present(*keys, row_time))])
-
-
-def position_slice(position: str) -> Column:
-    """The slice of a whole-numbered position, such as an offset in a topic partition."""
-    return whole_division(F.col(position), POSITIONS_PER_SLICE)
-
-
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], slice_of: Column, order: Sequence[str], name: str
-) -> DataFrame:
-    """Number each key's rows from 1, by `slice_of` and then `order`. Keys must not be null."""
-    sliced = rows.withColumn("_slice", slice_of)
-    earlier = Window.partitionBy(*keys).orderBy("_slice")
-    starts = (
-        sliced.groupBy(*keys, "_slice")
-        .count()
-        .select(*keys, "_slice", (F.sum("count").over(earlier) - F.col("count")).alias("_before"))
-    )
-    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.join(starts, [*keys, "_slice"]).select(
-        *rows.columns, (F.col("_before") + in_slice).alias(name)
-    )
+    fields = [fact_time, *[column for column in facts.columns if column not in (*keys, fact_time)]]
+    nearest = Total("min" if forward else "max", f"struct({listed(fields)})", forward)
+    joined = totals_as_of(rows, facts, keys, row_time, fact_time, {name: nearest}, hot)
+    if within is None:
+        return joined
+    is_near = f"abs({name}.{fact_time} - {row_time}) <= {interval(within)}"
+    return with_columns(joined, **{name: f"if({is_near}, {name}, NULL)"})
 
 
-def neighbours(rows: DataFrame, keys: Sequence[str], slice_of: Column, item: Column) -> DataFrame:
-    """Pair each key's items with their successors, as `previous` and `next`.
-
-    Items are ordered by their own value, which `slice_of` must follow. A key's first item also
-    appears after a null, and its last before one.
-    """
-    # Rows that come out of a join on `keys` would otherwise stay partitioned by `keys` alone.
-    sliced = rows.select(*keys, slice_of.alias("_slice"), item.alias("next")).repartition(
-        *keys, "_slice"
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("next")
-    inner = sliced.select(*keys, F.lag("next").over(in_slice).alias("previous"), "next")
-
-    ends = sliced.groupBy(*keys, "_slice").agg(
-        F.min("next").alias("_first"), F.max("next").alias("_last")
-    )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    seams = ends.withColumns(
-        {"_before": F.lag("_last").over(across), "_is_end": F.lead("_slice").over(across).isNull()}
-    )
-    entering = F.struct(F.col("_before").alias("previous"), F.col("_first").alias("next"))
-    leaving = F.struct(F.col("_last").alias("previous"), F.lit(None).alias("next"))
-    pairs = F.when(F.col("_is_end"), F.array(entering, leaving)).otherwise(F.array(entering))
-    return stack([inner.where(all_present("previous")), seams.select(*keys, F.inline(pairs))])
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], slices: Slices
+) -> DataFrame:
+    """Add the struct `previous`: these columns of the key's row before, in their order."""
+    item = f"struct({listed(columns)})"
+    return running_totals(rows, keys, item, {"previous": Total("max", item, exclusive=True)}, slices)
 
 
 def time_cells(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **aggregates: str
 ) -> DataFrame:
     """Reduce each key's rows to cells, inside which no pause can be longer than `gap`.
 
@@ -177,12 +168,10 @@ def time_cells(
     """
     cells = (
         rows.where(all_present(time))
-        .groupBy(*keys, time_slice(F.col(time), gap).alias("_cell"))
-        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *aggregates)
+        .groupBy(*keys, *named(_cell=time_slice(time, gap)))
+        .agg(*named(first_time=f"min({time})", last_time=f"max({time})", **aggregates))
         .drop("_cell")
     )
-    previous = F.lag("last_time").over(Window.partitionBy(*keys).orderBy("first_time"))
-    is_far = F.col("first_time") > F.col("previous_time") + interval(gap)
-    return cells.withColumn("previous_time", previous).withColumn(
-        "after_pause", F.coalesce(is_far, F.lit(True))
-    )
+    previous = f"lag(last_time) OVER (PARTITION BY {listed(keys)} ORDER BY first_time)"
+    is_far = f"coalesce(first_time > previous_time + {interval(gap)}, true)"
+    return with_columns(with_columns(cells, previous_time=previous), after_pause=is_far)

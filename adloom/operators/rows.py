@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.time import whole_division
+from adloom.functions.sql import listed, named, quoted
 
 _COPIES_PER_TASK = 100_000
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace one column per keyword."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+def computed_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add columns that are expensive to compute and that later filters refer to.
 
-
-def all_present(*columns: str) -> Column:
-    """Whether none of the columns is null, in a form that reaches the file scan."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    Spark pushes a filter below a projection by copying the projection's expressions into each of
+    its terms. It cannot push one below a generator, so the columns come out of one.
+    """
+    fields = listed(f"{sql} AS {name}" for name, sql in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,44 +35,39 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames behind a first column `label` that says which one each row came from."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return stack(
+        rows.selectExpr(f"{quoted(name)} AS {label}", "*") for name, rows in frames.items()
+    )
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> DataFrame:
     """Keep each key's greatest row by `order`, then by its other columns. Nulls are least.
 
     This is an aggregation and not a window, so a key with very many rows shrinks to one per task
-    before the shuffle. `count_as` names a column for the number of rows that the key had.
+    before the shuffle. Further `aggregates` over all of a key's rows are added as columns.
     """
     ranking = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    counts = [F.count("*").alias(count_as)] if count_as else []
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_row"), *counts)
+    greatest = rows.groupBy(*keys).agg(*named(_row=f"max(struct({listed(ranking)}))", **aggregates))
     restored = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return greatest.select(*restored, *([count_as] if count_as else []))
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on `keys` with null matching null. The result has the key columns of `left` only."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return greatest.selectExpr(*restored, *aggregates)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, which may be null, doesn't occur in `others`."""
-    return join_null_safe(rows, others.select(*keys), keys, "left_anti")
+    """The rows whose key doesn't occur in `others`, with null matching null."""
+    other_keys = others.selectExpr(*[f"{key} AS _other_{key}" for key in keys])
+    is_same = " AND ".join(f"{key} <=> _other_{key}" for key in keys)
+    return rows.join(other_keys, F.expr(is_same), "left_anti")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Emit each row `count` times. The copies of one row are spread over tasks if they are many."""
-    last_share = whole_division(F.col(count) - 1, _COPIES_PER_TASK)
-    shares = rows.where(F.col(count) > 0).withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), last_share))
+    """Emit each row as often as its column `count` says. Many copies are spread over tasks."""
+    shares = with_columns(
+        rows.where(f"{count} > 0"), _start=f"explode(sequence(1, {count}, {_COPIES_PER_TASK}))"
     )
-    copies = F.least(F.col(count) - F.col("_share") * _COPIES_PER_TASK, F.lit(_COPIES_PER_TASK))
+    end = f"least({count}, _start + {_COPIES_PER_TASK - 1})"
     spread = shares.repartition(*shares.columns)
-    return spread.withColumn("_share", F.explode(F.sequence(F.lit(1), copies))).drop("_share", count)
+    return with_columns(spread, _copy=f"explode(sequence(_start, {end}))").drop(
+        count, "_start", "_copy"
+    )

@@ -2,4 +2,7 @@
 
 Jobs that write tables also take `warehouse_dir`. Passing the same one again resumes or repeats
 the job there; without it they work in a new folder under `spark.checkpoint.dir`.
+
+Beside most modules lies a `*_sql` module that states the same results in plain DuckDB SQL, with no
+regard for scale. The tests hold the jobs to it.
 """

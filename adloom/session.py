@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,16 +19,19 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_changing_settings = threading.RLock()
 
-def build_session(app_name: str = "adloom") -> SparkSession:
+
+def build_session(app_name: str = "adloom", extra: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the settings that the jobs are tuned for. None of them is required."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    tuning = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+    }
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**tuning, **(extra or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -42,7 +46,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, folder_by: str | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts lineage in a way that survives lost executors. It also tells the planner the true
@@ -50,14 +54,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folder_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the length of a block that uses them more than once."""
-    rows.persist()
+    # Without this a small cached result keeps every shuffle partition, and writes a file for each.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -66,18 +73,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Apply session settings for the length of a short block, one thread at a time."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in values}
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def in_job_group(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
@@ -85,17 +93,19 @@ def in_job_group(spark: SparkSession, action: Callable[..., Result]) -> Callable
     return inheritable_thread_target(spark)(action)
 
 
-def for_each_in_parallel(
+def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run a few independent Spark actions side by side, so that none waits for another's tail."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_job_group(spark, action), item) for item in items]
-    return [each.result() for each in running]
+        running = {item: pool.submit(in_job_group(spark, action), item) for item in items}
+    return {item: future.result() for item, future in running.items()}
 
 
 def literal_rows(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
     """Make a DataFrame of a few rows, such as log entries, without starting Python workers."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+    frame = spark.createDataFrame(table, schema)
+    return frame.coalesce(1) if table.num_rows else frame

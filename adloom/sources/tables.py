@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from adloom.functions.text import event_kind
+from adloom.operators.rows import stack_labelled
 from adloom.storage.warehouse import Warehouse
-from adloom.tables import FEEDS, Feed, Table
+from adloom.tables import BIDS, CLICKS, ENVELOPE, IMPRESSIONS, Feed, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -17,16 +17,30 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def read_served(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, data_dir, feed.serving)
-
-
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's staged records with their `loaded_at`, without the lineage columns."""
-    return read_table(spark, data_dir, feed.staging).select(*feed.columns, "loaded_at")
+    return read_table(spark, data_dir, feed.staging).selectExpr(*feed.columns, "loaded_at")
+
+
+def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, IMPRESSIONS.serving)
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served clicks and conversions, with their standard `kind` in place of the raw type."""
+    return read_table(spark, data_dir, CLICKS.serving).selectExpr(
+        "* EXCEPT (conversion_type)", f"{event_kind()} AS kind"
+    )
+
+
+def read_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, BIDS.serving)
 
 
-def read_raw_feeds(
-    spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS
-) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, data_dir, feed.raw) for feed in feeds}
+def read_topic_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each message of the two topics arrived, without its content."""
+    envelopes = {
+        feed.name: read_table(spark, data_dir, feed.raw).selectExpr(*ENVELOPE)
+        for feed in (IMPRESSIONS, BIDS)
+    }
+    return stack_labelled("topic", envelopes)

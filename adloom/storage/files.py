@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ class FileSystem:
         jvm = spark.sparkContext._jvm
         self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
         self._to_paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._join = getattr(jvm, "org.apache.commons.lang3.StringUtils").join
+        self._to_sequence = getattr(jvm, "scala.Predef").genericWrapArray
         self._read = getattr(jvm, "org.apache.commons.io.IOUtils").toString
         self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -24,7 +26,8 @@ class FileSystem:
         if not self.exists(folder):
             return []
         # One joined string crosses from the JVM much faster than a status object per entry.
-        listing = self._join(self._to_paths(self._system.listStatus(self._path(folder))), "\n")
+        paths = self._to_paths(self._system.listStatus(self._path(folder)))
+        listing = self._to_sequence(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[-1] for path in listing.split("\n") if path)
 
     def make_folder(self, path: str) -> None:
@@ -42,8 +45,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str, draft: str) -> None:
-        """Create a file that appears with its whole content, by way of the unused name `draft`."""
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file that appears with its whole content at once."""
+        draft = f"{path}-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())

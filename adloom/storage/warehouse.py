@@ -1,7 +1,7 @@
 """A folder of Parquet tables that jobs can write to and be stopped at any moment.
 
 Plain Parquet has no MERGE, and overwriting a folder loses it if the job dies. So nothing here is
-ever overwritten or deleted. A job works in steps; each write of a step goes to a new folder
+overwritten or deleted. A job works in steps; each write of a step goes to a new folder
 `<table>/part=<number>-<mode>-<token>`, and the step ends by creating one marker for its token.
 Readers see only the parts that have a marker, so a step's tables change together or not at all.
 
@@ -13,19 +13,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adloom.operators.rows import latest_per_key, without_keys
-from adloom.session import in_job_group, literal_rows, scratch_folder
+from adloom.session import cached, in_job_group, literal_rows, scratch_folder
 from adloom.storage.files import FileSystem
 from adloom.tables import Table
 
-# An upsert writes only its own rows, until this many have piled up on a table's last full copy.
+# An upsert writes only its own rows. Once this many have piled up, the table is written anew.
 MAX_UPSERT_PARTS = 16
 
 _STEPS = "_steps"
@@ -50,202 +49,192 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._files = FileSystem(spark, root)
-        self._files.make_folder(f"{self.root}/{_STEPS}")
-        self.base = self._settle(f"{self.root}/_base", base and base.rstrip("/"))
+        self.files = FileSystem(spark, root)
+        self.base = self.remember("_base", lambda: (base or "").rstrip("/"))
+        if base and base.rstrip("/") != self.base:
+            raise ValueError(f"the warehouse {root} starts from '{self.base}', not from '{base}'")
+        self.files.make_folder(f"{self.root}/{_STEPS}")
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
         return FileSystem(spark, root).exists(f"{root}/{_STEPS}")
 
+    def remember(self, name: str, decide: Callable[[], str]) -> str:
+        """A short text that is decided the first time it is asked for, and never changes."""
+        path = f"{self.root}/{name}"
+        if not self.files.exists(path):
+            self.files.write_text(path, decide())
+        return self.files.read_text(path)
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing. Raise if one exists with another schema."""
         for table in tables:
-            self._settle(f"{self.root}/{table.name}/_schema", table.schema.simpleString())
-
-    def is_written(self, table: Table) -> bool:
-        """Whether any finished step wrote to the table."""
-        return bool(self._parts(table))
+            stored = self.remember(f"{table.name}/_schema", table.schema.simpleString)
+            if stored != table.schema.simpleString():
+                raise ValueError(f"the table {table.name} exists with another schema: {stored}")
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later steps don't change what the DataFrame returns."""
-        parts = self._parts(table)
-        if parts and table.split_by:
-            return self._read_dates(table, parts)
+        parts = self._live_parts(table)
+        if table.split_by:
+            return self._scan(table, self._newest_date_folders(table, parts)).drop("part")
         if parts and parts[0].mode == _REPLACES:
-            settled, parts = self._scan(table, [parts[0].path]), parts[1:]
+            settled = self._scan(table, [parts.pop(0).path]).drop("part")
         else:
             settled = self._read_base(table)
         if not parts:
-            return settled or literal_rows(self.spark, [], table.schema)
-        paths = [part.path for part in parts]
-        added = newest = self._scan(table, paths)
-        if table.key and len(parts) > 1:
-            numbered = self._scan_with_folders(table, paths)
-            newest = latest_per_key(numbered, table.key, ["part"]).select(*table.columns)
-        if settled is None:
-            return newest
+            return settled
+        added = self._scan(table, [part.path for part in parts])
         if table.key:
             settled = without_keys(settled, added, table.key)
-        return settled.unionByName(newest)
-
-    def read_last_write(self, table: Table) -> DataFrame:
-        """The rows of the table's newest part, with the column they were foldered by, if any."""
-        return self._scan_with_folders(table, [self._parts(table)[-1].path]).drop("part")
+        if table.key and len(parts) > 1:
+            added = latest_per_key(added, table.key, ["part"])
+        return settled.unionByName(added.drop("part"))
 
     def register_views(self, *tables: Table) -> None:
         """Make the tables, as they are now, available to `spark.sql` under their names."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def is_done(self, step_name: str) -> bool:
-        return step_name in self._finished_steps().values()
+    def version(self, table: Table) -> str:
+        """The token of the last step that wrote to the table, or 'base'."""
+        parts = self._live_parts(table)
+        return parts[-1].token if parts else "base"
+
+    def finished_steps(self) -> set[str]:
+        return set(self._markers().values())
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Collect writes that run side by side and take effect together when the block ends."""
-        with ThreadPoolExecutor() as pool:
-            step = Step(self, pool)
+        with ExitStack() as caches, ThreadPoolExecutor() as pool:
+            step = Step(self, pool, caches)
             yield step
-            for write in step.writes:
+            for write in step.writes.values():
                 write.result()
-        self._files.make_folder(f"{self.root}/{_STEPS}/{step.token}-{name}")
-
-    def _settle(self, path: str, wanted: str | None) -> str | None:
-        """Return the fact stored at `path`, storing `wanted` there if there is none yet."""
-        if self._files.exists(path):
-            stored = self._files.read_text(path)
-            if wanted not in (None, stored):
-                raise ValueError(f"{path} holds {stored}, not {wanted}")
-            return stored
-        if wanted:
-            self._files.write_text(path, wanted, draft=f"{path}-{uuid.uuid4().hex}")
-        return wanted
-
-    def _finished_steps(self) -> dict[str, str]:
-        return dict(name.split("-", 1) for name in self._files.names(f"{self.root}/{_STEPS}"))
+        self.files.make_folder(f"{self.root}/{_STEPS}/{step.token}-{name}")
+        for table in step.writes:
+            if table.key and len(self._live_parts(table)) > MAX_UPSERT_PARTS:
+                self.compact(table)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many steps added to as one part with files of even size."""
+        with self.step(f"compact-{table.name}") as step:
+            step.replace(table, self.read(table).hint("rebalance"))
+
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The table's folders that no later read will need, for a retention job to delete."""
+        live = self._live_parts(table)
+        newest = live[-1].number if live else ""
+        return [p.path for p in self._all_parts(table) if p.number < newest and p not in live]
+
+    def new_part(self, table: Table, mode: str, token: str) -> str:
+        number = max((int(part.number) for part in self._all_parts(table)), default=0) + 1
+        return f"{self.root}/{table.name}/part={number:09d}-{mode}-{token}"
+
+    def _markers(self) -> dict[str, str]:
+        return dict(name.split("-", 1) for name in self.files.names(f"{self.root}/{_STEPS}"))
 
     def _all_parts(self, table: Table) -> list[_Part]:
         folder = f"{self.root}/{table.name}"
-        names = [name for name in self._files.names(folder) if name.startswith("part=")]
+        names = [name for name in self.files.names(folder) if name.startswith("part=")]
         return [_Part(f"{folder}/{name}", *name.removeprefix("part=").split("-")) for name in names]
 
-    def _parts(self, table: Table) -> list[_Part]:
+    def _live_parts(self, table: Table) -> list[_Part]:
         """The parts of finished steps, oldest first, from the last one that replaced the table."""
-        finished = self._finished_steps()
+        finished = self._markers()
         parts = [part for part in self._all_parts(table) if part.token in finished]
         return parts[max((i for i, p in enumerate(parts) if p.mode == _REPLACES), default=0) :]
 
-    def _read_base(self, table: Table) -> DataFrame | None:
-        path = f"{self.base}/{table.name}.parquet"
-        if self.base and FileSystem(self.spark, path).exists(path):
-            return self.spark.read.schema(table.schema).parquet(path)
-        return None
-
-    def _read_dates(self, table: Table, parts: list[_Part]) -> DataFrame:
+    def _newest_date_folders(self, table: Table, parts: Sequence[_Part]) -> list[str]:
         newest = {
             name: f"{part.path}/{name}"
             for part in parts
-            for name in self._files.names(part.path)
+            for name in self.files.names(part.path)
             if name.startswith(f"{table.split_by}=")
         }
-        if not newest:
-            return literal_rows(self.spark, [], table.schema)
-        return self._scan_with_folders(table, list(newest.values())).select(*table.columns)
+        return list(newest.values())
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+    def _read_base(self, table: Table) -> DataFrame:
+        path = f"{self.base}/{table.name}.parquet"
+        is_given = self.base and FileSystem(self.spark, path).exists(path)
+        if is_given:
+            return self.spark.read.schema(table.schema).parquet(path)
+        return literal_rows(self.spark, [], table.schema)
 
-    def _scan_with_folders(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        return reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with the name of their `part`."""
+        if not folders:
+            return literal_rows(self.spark, [], table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*folders).selectExpr(*table.columns, "part")
 
 
 class Step:
-    """The writes of one `Warehouse.step`, at most one per table.
-
-    Each starts at once and returns a future of the rows as written.
-    """
+    """The writes of one `Warehouse.step`, at most one per table. Each starts at once."""
 
-    def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor) -> None:
+    def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor, caches: ExitStack) -> None:
         self.warehouse = warehouse
         self.token = uuid.uuid4().hex[:16]
-        self.writes: list[Future[DataFrame]] = []
+        self.writes: dict[Table, Future[None]] = {}
         self._pool = pool
+        self._caches = caches
 
-    def append(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
-        return self._write(table, rows, _ADDS)
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now and keep them until the step ends, for several writes to share."""
+        self._caches.enter_context(cached(rows)).selectExpr().write.save(format="noop", mode="append")
+        return rows
 
-    def replace(
-        self, table: Table, rows: DataFrame, folder_by: str | None = None
-    ) -> Future[DataFrame]:
-        """Replace the whole table. `folder_by` is a further column, kept in folder names only."""
-        return self._write(table, rows, _REPLACES, folder_by)
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, rows, _ADDS)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows into a keyed table, or replace those with their keys. One row per key."""
-        if len(self.warehouse._parts(table)) < MAX_UPSERT_PARTS:
-            self.append(table, rows)
-        else:
-            others = without_keys(self.warehouse.read(table), rows, table.key)
-            self.replace(table, others.unionByName(rows.select(*table.columns)))
-
-    def replace_dates(
-        self,
-        table: Table,
-        rows: DataFrame,
-        dates: Iterable[date | None] = (),
-        sort_by: Sequence[str] = (),
-    ) -> Future[DataFrame]:
-        """Replace the dates that occur in `rows`, and empty those of `dates` that don't."""
-        split = table.split_by
-        arranged = rows.hint("rebalance", split).sortWithinPartitions(split, *sort_by)
-        folders = [f"{split}={day or _NULL_DATE}" for day in dates]
-        return self._write(table, arranged, _ADDS, split, folders)
-
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        mode: str,
-        folder_by: str | None = None,
-        folders: Sequence[str] = (),
-    ) -> Future[DataFrame]:
+        if not table.key:
+            raise ValueError(f"the table {table.name} has no key")
+        self._write(table, rows, _ADDS)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self._write(table, rows, _REPLACES)
+
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date | None]) -> None:
+        """Replace these dates of a split table by `rows`, and leave the other dates alone."""
+        self._write(table, rows, _ADDS, [f"{table.split_by}={day or _NULL_DATE}" for day in dates])
+
+    def _write(self, table: Table, rows: DataFrame, mode: str, folders: Sequence[str] = ()) -> None:
+        if table in self.writes:
+            raise ValueError(f"this step has written to {table.name} already")
         warehouse = self.warehouse
 
-        def write() -> DataFrame:
+        def write() -> None:
             warehouse.create(table)
-            number = max((int(part.number) for part in warehouse._all_parts(table)), default=0) + 1
-            path = f"{warehouse.root}/{table.name}/part={number:09d}-{mode}-{self.token}"
-            partitions = [folder_by] if folder_by else []
-            conform(rows, table, partitions).write.parquet(path, partitionBy=partitions)
+            path = warehouse.new_part(table, mode, self.token)
+            _laid_out(rows, table).write.parquet(path, partitionBy=table.split_by)
             for folder in folders:
-                warehouse._files.make_folder(f"{path}/{folder}")
-            return warehouse._scan_with_folders(table, [path]).drop("part")
-
-        return self._start(write)
+                warehouse.files.make_folder(f"{path}/{folder}")
 
-    def _start(self, write: Callable[[], DataFrame]) -> Future[DataFrame]:
-        running = self._pool.submit(in_job_group(self.warehouse.spark, write))
-        self.writes.append(running)
-        return running
+        self.writes[table] = self._pool.submit(in_job_group(warehouse.spark, write))
 
 
-def conform(rows: DataFrame, table: Table, further: Sequence[str] = ()) -> DataFrame:
-    """Select the table's columns from `rows`, in its order and with its types."""
-    typed = [f"CAST(`{n}` AS {kind.simpleString()}) AS `{n}`" for n, kind in table.types.items()]
-    return rows.selectExpr(*typed, *[name for name in further if name not in table.types])
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns of `rows`, with its types, clustered as the table asks."""
+    casts = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
+    typed = rows.selectExpr(*casts)
+    if not table.split_by:
+        return typed
+    # Rebalancing gathers each date, yet splits one that is too large for a task.
+    by_date = typed.hint("rebalance", table.split_by)
+    return by_date.sortWithinPartitions(table.split_by, *table.sort_by)
 
 
-def open_warehouse(
-    spark: SparkSession, warehouse_dir: str | None, base: str | None = None
-) -> Warehouse:
-    """The warehouse that a job writes to: the one named, or else a new one in scratch space.
+def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse that a job on `data_dir` writes to.
 
-    If `base` is itself a warehouse, the job works in it.
+    That is `data_dir` itself if it is a warehouse. Otherwise the tables start from those in
+    `data_dir`, and change in `warehouse_dir` or, without one, in a new scratch folder.
     """
-    if base and Warehouse.exists(spark, base):
-        if warehouse_dir not in (None, base):
-            raise ValueError(f"the warehouse {base} cannot be the base of another")
-        return Warehouse(spark, base)
-    return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), base)
+    if not Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), data_dir)
+    if warehouse_dir not in (None, data_dir):
+        raise ValueError(f"the warehouse {data_dir} cannot be the base of another")
+    return Warehouse(spark, data_dir)

@@ -6,6 +6,7 @@ Every time is a `timestamp_ntz` that means UTC.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import types as T
 
@@ -31,14 +32,15 @@ class Table:
     """A named table with a fixed schema.
 
     A table with a `key` holds one row per key, and a later row replaces an earlier one. A table
-    with `split_by` is stored by that date column and is replaced date by date. Any other table
-    only grows, until it is replaced whole.
+    with `split_by` is stored by that date column, in the order `sort_by`, and can be replaced date
+    by date. Any other table only grows, until it is replaced whole.
     """
 
     name: str
     types: Columns
     key: tuple[str, ...] = ()
     split_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -53,12 +55,15 @@ class Table:
 class Feed:
     """One kind of record, and the tables that it passes through on its way to serving.
 
-    `record` lists the serving columns, id first. `lineage` names the raw row that a staged row
-    came from. `evidence` is what the quarantine keeps of a row beside its lineage.
+    A raw row lies at some `position` of a `source`, a topic partition or a file. `record` lists
+    the serving columns, id first. `lineage` names the raw row that a staged row came from.
+    `evidence` is what the quarantine keeps of a row beside its lineage.
     """
 
     name: str
     raw: Table
+    source: str
+    position: str
     serving_name: str
     record: Columns
     time: str | None
@@ -77,22 +82,22 @@ class Feed:
     def values(self) -> list[str]:
         return self.columns[1:]
 
-    @property
+    @cached_property
     def serving(self) -> Table:
         return Table(self.serving_name, self.record, key=(self.key,))
 
-    @property
+    @cached_property
     def staging(self) -> Table:
         types = {**self.record, "loaded_at": TIME, "run_date": DATE, **self.lineage}
         return Table(f"{self.serving_name}_stg", types)
 
-    @property
+    @cached_property
     def quarantine(self) -> Table:
         """Raw rows that were not staged, with the reasons."""
         verdict = {"received_at": TIME, "run_date": DATE, "outcome": TEXT, "reasons": TEXTS}
         return Table(f"{self.name}_quarantine", {**self.lineage, **self.evidence, **verdict})
 
-    @property
+    @cached_property
     def receipts(self) -> Table:
         """How far each topic partition or file has been read, and what came of it."""
         source = {"run_date": DATE, "received_date": DATE, "source_id": LONG}
@@ -100,12 +105,19 @@ class Feed:
         counts = {"n_read": LONG, "n_staged": LONG, "n_refused": LONG}
         return Table(f"{self.name}_receipts", {**source, **progress, **counts})
 
-    @property
+    @cached_property
     def keyless(self) -> Table:
         """Staged rows that a merge set aside because they have no id."""
         return Table(f"{self.serving_name}_keyless", self.staging.types)
 
-    @property
+    @cached_property
+    def change_log(self) -> Table:
+        """What merges inserted and updated, with the values before and after."""
+        values = {f"{age}_{name}": self.record[name] for age in ("old", "new") for name in self.values}
+        head, tail = {self.key: LONG, "merge_action": TEXT}, {"changed_columns": TEXTS}
+        return Table(f"{self.serving_name}_changes", {**head, **values, **tail, "loaded_at": TIME})
+
+    @cached_property
     def archive(self) -> Table:
         """Staged rows that compaction took out of staging."""
         return Table(f"{self.serving_name}_stg_archive", self.staging.types)
@@ -155,6 +167,8 @@ USER_PROFILES = Table(
 IMPRESSIONS = Feed(
     name="impressions",
     raw=IMPRESSION_MESSAGES,
+    source="topic_partition",
+    position="topic_offset",
     serving_name="ad_impressions",
     record=IMPRESSION_RECORD,
     time="impression_timestamp",
@@ -164,6 +178,8 @@ IMPRESSIONS = Feed(
 CLICKS = Feed(
     name="clicks",
     raw=CLICK_FILE_LINES,
+    source="file_id",
+    position="line_no",
     serving_name="clicks_conversions",
     record=CLICK_RECORD,
     time="event_timestamp",
@@ -173,6 +189,8 @@ CLICKS = Feed(
 BIDS = Feed(
     name="bids",
     raw=BID_MESSAGES,
+    source="topic_partition",
+    position="topic_offset",
     serving_name="bid_requests",
     record=BID_RECORD,
     time=None,
