@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import all_present, named
+from adloom.functions.sql import all_present, listed, named
 from adloom.functions.text import EVENT_COUNTS, IS_CONVERSION
 from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.percentiles import describe_distribution
@@ -140,3 +141,22 @@ def time_to_conversion(
         "p90_seconds",
         "max_seconds",
     )
+
+
+def attribution_window_curve(
+    spark: SparkSession, data_dir: str, lookback_hours: Sequence[int] = (1, 6, 24, 72, 168, 720)
+) -> DataFrame:
+    """How many of each campaign's conversions each lookback would explain, to choose one."""
+    conversions = read_events(spark, data_dir).where(IS_CONVERSION).drop("kind")
+    touched = with_last_touch(conversions, read_impressions(spark, data_dir), lookback=None)
+    points = listed(
+        f"struct({hours} AS lookback_hours, count_if(lag <= {hours * 3600}) AS n_attributed)"
+        for hours in lookback_hours
+    )
+    curves = (
+        with_columns(touched, lag=LAG_SECONDS)
+        .groupBy("ad_campaign_id")
+        .agg(*named(n_conversions="count(*)", curve=f"array({points})"))
+        .selectExpr("ad_campaign_id", "inline(curve)", "n_conversions")
+    )
+    return with_columns(curves, attribution_rate="n_attributed / n_conversions")

@@ -1,6 +1,6 @@
 """What the reports of `campaigns` return, in DuckDB SQL."""
 
-from adloom.plans.shared_sql import EVENTS, LAST_TOUCHES, PAIRS, RESPONSE_COUNTS
+from adloom.plans.shared_sql import CONVERSIONS, EVENTS, LAST_TOUCHES, PAIRS, RESPONSE_COUNTS
 
 CAMPAIGN_PERFORMANCE = f"""
 SELECT ad_campaign_id, count(*) AS n_events, {RESPONSE_COUNTS},
@@ -75,3 +75,13 @@ SELECT ad_campaign_id, kind, count(*) AS n_conversions, min(lag_seconds) AS min_
     quantile_cont(lag_seconds, 0.9) AS p90_seconds, max(lag_seconds) AS max_seconds
 FROM {LAST_TOUCHES} WHERE kind <> 'click' GROUP BY ALL
 """
+
+ATTRIBUTION_WINDOW_CURVE = f"""
+WITH trials AS (SELECT *, unnest([1, 6, 24, 72, 168, 720]) AS lookback_hours FROM {CONVERSIONS})
+SELECT ad_campaign_id, lookback_hours,
+    count(*) FILTER (EXISTS (
+        FROM ad_impressions i WHERE i.user_id = e.user_id AND impression_timestamp
+            BETWEEN event_timestamp - to_hours(lookback_hours) AND event_timestamp)) AS n_attributed,
+    count(*) AS n_conversions, n_attributed / n_conversions AS attribution_rate
+FROM trials e GROUP BY ad_campaign_id, lookback_hours
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.sql import all_present, listed, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION, host_name
 from adloom.operators.enrich import with_auction_fields, with_profile, with_targeting_fields
+from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys
 from adloom.operators.touches import LOOKBACK, last_touches
@@ -83,6 +84,31 @@ def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int = 10) -> DataFrame:
+    """Click-through rate by how often the user had seen the creative, to set frequency caps.
+
+    `exposure` is 1 for a user's first impression of a creative. The last one includes all later.
+    """
+    keys = ["user_id", "ad_creative_id"]
+    shown = read_impressions(spark, data_dir).drop("website")
+    clicks = read_events(spark, data_dir).where(IS_CLICK).selectExpr("user_id", "event_timestamp")
+    hot = find_hot_keys("user_id", shown, clicks)
+    # A click stands in the timeline as a twin of its last touch, and so gets the same number.
+    twins = last_touches(clicks, shown, ["ad_creative_id"], hot=hot)
+    numbered = running_totals(
+        stack([shown, twins]).where(all_present(*keys, "impression_timestamp")),
+        keys,
+        "struct(impression_timestamp, impression_id)",
+        {"n_seen": Total("sum", "if(event_timestamp IS NULL, 1, 0)")},
+        time_slices("impression_timestamp", hot),
+    )
+    exposure = named(exposure=f"least(n_seen, {last_exposure})")
+    counts = named(
+        n_impressions="count_if(event_timestamp IS NULL)", n_clicks="count(event_timestamp)"
+    )
+    return with_columns(numbered.groupBy("ad_creative_id", *exposure).agg(*counts), ctr=_CTR)
+
+
 def bid_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid requests and floor prices by targeting segment and exchange."""
     bids = with_targeting_fields(with_auction_fields(read_bids(spark, data_dir)))

@@ -47,6 +47,17 @@ FROM (SELECT DISTINCT ad_creative_id, seen AS frequency FROM viewers)
 JOIN viewers USING (ad_creative_id) GROUP BY ad_creative_id, frequency
 """
 
+FREQUENCY_RESPONSE = f"""
+SELECT ad_creative_id, least(n_seen, 10) AS exposure, count(*) AS n_impressions,
+    CAST(sum(clicks) AS BIGINT) AS n_clicks, avg(clicks) AS ctr
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY user_id, ad_creative_id ORDER BY impression_timestamp, impression_id) AS n_seen
+    FROM {_CREDITED_IMPRESSIONS}
+    WHERE user_id IS NOT NULL AND ad_creative_id IS NOT NULL AND impression_timestamp IS NOT NULL)
+GROUP BY ALL
+"""
+
 BID_SEGMENT_DEMAND = f"""
 SELECT segment, exchange_name, count(*) AS n_bids, count(DISTINCT user_id) AS n_users,
     count(floor_cents) AS n_priced, min(floor_cents) AS min_floor_cents,

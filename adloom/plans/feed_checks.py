@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.json import json_type, number_literals
 from adloom.functions.sql import listed, named, quoted
 from adloom.operators.json_fields import with_json_object
-from adloom.operators.rows import computed_once, with_columns
+from adloom.operators.rows import computed_once, stack_labelled, with_columns
+from adloom.plans.ingest import STANDARD_CHECKS
 from adloom.sources.tables import read_table
-from adloom.tables import BID_MESSAGES, CLICK_FILE_LINES, IMPRESSION_MESSAGES
+from adloom.tables import BID_MESSAGES, CLICK_FILE_LINES, FEEDS, IMPRESSION_MESSAGES
 from adloom.validation.bids import RULE_SETS
 from adloom.validation.clicks import describe_files
 from adloom.validation.impressions import ID_FIELDS, TEXT_FIELDS, check_schema
@@ -71,3 +72,25 @@ def impression_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     census = counts.select("received_date", "field_name", "json_type", "n_messages", *findings)
     return census.where("field_name IS NOT NULL")
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's rejected records by day and reason, to show which fault to chase first.
+
+    A record counts under each of its reasons. `share` is out of all of the day's records.
+    """
+    judged = {
+        feed.name: STANDARD_CHECKS[feed](read_table(spark, data_dir, feed.raw))
+        .where("outcome IS NOT NULL")
+        .selectExpr(
+            "date(received_at) AS received_date", "posexplode_outer(reasons) AS (place, reason)"
+        )
+        for feed in FEEDS
+    }
+    counts = (
+        stack_labelled("feed", judged)
+        .groupBy("feed", "received_date", "reason")
+        .agg(*named(n_records="count(*)", n_first="count_if(coalesce(place, 0) = 0)"))
+    )
+    share = "n_records / sum(n_first) OVER (PARTITION BY feed, received_date)"
+    return with_columns(counts, share=share).where("reason IS NOT NULL").drop("n_first")

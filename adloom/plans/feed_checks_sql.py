@@ -1,7 +1,13 @@
 """What the reports of `feed_checks` return, in DuckDB SQL."""
 
-from adloom.plans.ingest_sql import CLICK_FILES, MISSING_COLUMNS
-from adloom.plans.shared_sql import is_whole_number, json_object, json_string, sorted_labels
+from adloom.plans.ingest_sql import CHECKED, CLICK_FILES, MISSING_COLUMNS
+from adloom.plans.shared_sql import (
+    for_each_feed,
+    is_whole_number,
+    json_object,
+    json_string,
+    sorted_labels,
+)
 
 _PARSED = f"(SELECT *, {json_object('payload')} AS doc FROM impression_messages)"
 
@@ -70,3 +76,14 @@ SELECT *,
     min(received_date) OVER (PARTITION BY field_name, json_type) AS first_seen
 FROM counts
 """
+
+_RECORDS = for_each_feed(lambda feed: f"SELECT received_at, reasons FROM {CHECKED[feed.name]}")
+
+REJECT_SUMMARY = f"""
+SELECT feed, received_date, reason, count(*) AS n_records, count(*) / any_value(n_read) AS share
+FROM (
+    SELECT feed, CAST(received_at AS DATE) AS received_date, unnest(reasons) AS reason,
+        count(*) OVER (PARTITION BY feed, received_date) AS n_read
+    FROM ({_RECORDS}))
+GROUP BY ALL
+"""

@@ -126,11 +126,17 @@ SELECT file_id, line_no, line_text, reasons FROM {CHECKED_CLICKS} WHERE reasons
 """
 
 _BID_TEXTS = ("auction_details", "ad_targeting_criteria")
+_TOO_LONG = [f"if(length({c}) > 255, 'too_long:{c}', NULL)" for c in _BID_TEXTS]
 _BID_FAULTS = sorted_labels(
     *(f"if({c} IS NULL, 'null:{c}', NULL)" for c in ("bid_request_id", "user_id", *_BID_TEXTS)),
-    *(f"if(length({c}) > 255, 'too_long:{c}', NULL)" for c in _BID_TEXTS),
+    *_TOO_LONG,
 )
 
+_BROKEN_RULES = sorted_labels(
+    *(f"if(bool_or({c} IS NULL) OVER batch, 'batch_rule:{c}', NULL)" for c in ("user_id", *_BID_TEXTS))
+)
+_STORAGE_FAULTS = sorted_labels("if(bid_request_id IS NULL, 'null:bid_request_id', NULL)", *_TOO_LONG)
+
 CHECKED_BIDS = f"""(
     WITH batched AS (
         SELECT *, CAST(received_at AS DATE) AS run_date, 1 + (row_number() OVER (
@@ -138,13 +144,10 @@ CHECKED_BIDS = f"""(
             ORDER BY topic_offset, message_id) - 1) // 100 AS batch_no
         FROM bid_messages),
     judged AS (
-        SELECT *, consumer_error IS NULL
-            AND bool_or(user_id IS NULL OR auction_details IS NULL OR ad_targeting_criteria IS NULL)
-                OVER (PARTITION BY topic_partition, run_date, consumer_error IS NULL, batch_no)
-            AS is_refused
-        FROM batched)
-    SELECT *, CASE WHEN consumer_error IS NOT NULL THEN ['consumer_error']
-        WHEN is_refused THEN ['refused_batch'] ELSE {_BID_FAULTS} END AS reasons
+        SELECT *, {_BROKEN_RULES} AS broken_rules FROM batched
+        WINDOW batch AS (PARTITION BY topic_partition, run_date, consumer_error IS NULL, batch_no))
+    SELECT *, consumer_error IS NULL AND broken_rules <> [] AS is_refused,
+        if(consumer_error IS NULL, broken_rules || {_STORAGE_FAULTS}, ['consumer_error']) AS reasons
     FROM judged)"""
 
 INGEST_BIDS = f"""

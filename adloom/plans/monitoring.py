@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import named, quoted
+from adloom.functions.sql import all_present, named, quoted
 from adloom.functions.time import (
     HOUR,
     MICROSECOND,
@@ -124,6 +124,24 @@ def feed_freshness(
     )
 
 
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's records that was staged 1, 6 and 24 hours after the day ended.
+
+    This tells how long to wait before a daily report can be called final.
+    """
+    arrivals = {
+        feed.name: read_staged(spark, data_dir, feed)
+        .where(all_present(feed.key, feed.time))
+        .groupBy(*named(record_id=feed.key, event_date=f"date({feed.time})"))
+        .agg(*named(arrived_at="min(loaded_at)"))
+        for feed in TIMED_FEEDS
+    }
+    wait = "arrived_at - CAST(event_date + 1 AS timestamp_ntz)"
+    shares = {f"share_after_{n}h": f"avg(int({wait} <= {interval(n * HOUR)}))" for n in (1, 6, 24)}
+    summary = named(n_records="count(*)", **shares, complete_at="max(arrived_at)")
+    return stack_labelled("feed", arrivals).groupBy("feed", "event_date").agg(*summary)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the offsets of each topic partition, which mean lost messages."""
     messages = with_previous(

@@ -50,6 +50,24 @@ def _freshness(feed: Feed) -> str:
     FROM checks JOIN {feed.staging.name} ON loaded_at <= checked_at GROUP BY checked_at"""
 
 
+def _completeness(feed: Feed) -> str:
+    shares = ", ".join(
+        f"""count(DISTINCT {feed.key}) FILTER (loaded_at <= event_date + INTERVAL {24 + hours} HOUR)
+            / n_records AS share_after_{hours}h"""
+        for hours in (1, 6, 24)
+    )
+    return f"""
+    SELECT event_date, count(DISTINCT {feed.key}) AS n_records, {shares},
+        max(first_load) AS complete_at
+    FROM (
+        SELECT *, CAST({feed.time} AS DATE) AS event_date,
+            min(loaded_at) OVER (PARTITION BY {feed.key}, event_date) AS first_load
+        FROM {feed.staging.name} WHERE {feed.key} IS NOT NULL AND {feed.time} IS NOT NULL)
+    GROUP BY event_date"""
+
+
+LOAD_COMPLETENESS = for_each_feed(_completeness, TIMED_FEEDS)
+
 VOLUME_ANOMALIES = for_each_feed(_anomalies, TIMED_FEEDS)
 
 DELAY_GAPS = for_each_feed(_gaps, TIMED_FEEDS)

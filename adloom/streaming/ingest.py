@@ -10,6 +10,7 @@ from adloom.functions.text import EVENT_COUNTS, event_kind
 from adloom.operators.rows import latest_per_key, stack, with_columns
 from adloom.plans.ingest import write_checked
 from adloom.session import materialize
+from adloom.sources.files import click_lines, watch_click_files
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.streaming.batches import write_batches
 from adloom.streaming.replay import BATCH, Pace, by_arrival, replay
@@ -65,6 +66,16 @@ def start_click_totals(lines: DataFrame, warehouse: Warehouse) -> StreamingQuery
     return write_batches(lines, warehouse, "click-totals", write_click_batch)
 
 
+def start_click_folder(folder: str, warehouse: Warehouse) -> StreamingQuery:
+    """Like `start_click_totals`, for the CSV files that appear in a folder."""
+    return write_batches(
+        watch_click_files(warehouse.spark, folder),
+        warehouse,
+        "click-folder",
+        lambda step, texts: write_click_batch(step, step.cache(click_lines(texts))),
+    )
+
+
 def write_click_batch(step: Step, lines: DataFrame) -> None:
     """Stage whole click files, and move the campaign totals by what they add and correct."""
     latest = step.warehouse.read(LATEST_CLICKS)
