@@ -1,4 +1,4 @@
-"""The command line: `python -m adloom list`, `run` or `load`."""
+"""The command line: `python -m adloom list`, `run`, `load`, `sql` or `compact`."""
 
 from __future__ import annotations
 
@@ -9,17 +9,19 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adloom import plans, streaming
 from adloom.plans.load import load_feeds
 from adloom.session import build_session
-from adloom.sources.files import read_bid_files, read_click_files, read_impression_files
+from adloom.sources import files, topics
 from adloom.storage.warehouse import Warehouse
-from adloom.tables import BIDS, CLICKS, IMPRESSIONS
+from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, IMPRESSIONS, Feed
 
 Job = Callable[..., DataFrame]
 
+_OUTPUT_HELP = "a new folder for the whole result, instead of showing its start"
+
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of `plans` and `streaming` that take a session and a data folder."""
@@ -34,6 +36,10 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
+def writes_tables(job: Job) -> bool:
+    return "warehouse_dir" in _parameters(job)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -46,55 +52,116 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adloom")
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="describe the jobs").set_defaults(command=_list)
+    listing = commands.add_parser("list", help="name all jobs, or describe one")
+    listing.add_argument("job", nargs="?", choices=sorted(find_jobs()), metavar="JOB")
+    listing.set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="a warehouse, or a folder of Parquet tables")
     run.add_argument("--warehouse", help="where a job on a folder of Parquet tables writes")
-    run.add_argument("--output", help="a new folder for the result, instead of showing its start")
+    run.add_argument("--output", help=_OUTPUT_HELP)
     run.set_defaults(command=_run)
 
-    load = commands.add_parser("load", help="take new feed files through staging to serving")
-    load.add_argument("--impressions", required=True, help="a folder of JSON lines files")
+    load = commands.add_parser("load", help="take new input through staging to serving")
+    load.add_argument("--impressions", required=True, help="a folder of JSON lines, or a topic")
     load.add_argument("--clicks", required=True, help="a folder of CSV files")
-    load.add_argument("--bids", required=True, help="a folder of Avro files")
+    load.add_argument("--bids", required=True, help="a folder of Avro files, or a topic")
     load.add_argument("--warehouse", required=True, help="the folder of the tables")
+    load.add_argument(
+        "--kafka",
+        nargs=2,
+        metavar=("SERVERS", "SCHEMAS"),
+        help="read topics from these brokers, with the Avro schemas in this Parquet table",
+    )
     load.set_defaults(command=_load)
+
+    sql = commands.add_parser("sql", help="query the tables of a warehouse")
+    sql.add_argument("query", help="a Spark SQL query")
+    sql.add_argument("--warehouse", required=True, help="the folder of the tables")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+    sql.set_defaults(command=_sql)
+
+    compact = commands.add_parser("compact", help="rewrite tables, and name the folders left over")
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    compact.add_argument("--warehouse", required=True, help="the folder of the tables")
+    compact.set_defaults(command=_compact)
     return parser
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, job in find_jobs().items():
+    jobs = find_jobs()
+    if options.job:
+        print(inspect.getdoc(jobs[options.job]))
+        return 0
+    for name, job in jobs.items():
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
 def _run(options: argparse.Namespace) -> int:
     job = find_jobs()[options.job]
-    target = {"warehouse_dir": options.warehouse} if "warehouse_dir" in _parameters(job) else {}
-    result = job(build_session(f"adloom {options.job}"), options.data, **target)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    target = {"warehouse_dir": options.warehouse} if writes_tables(job) else {}
+    _deliver(job(build_session(f"adloom {options.job}"), options.data, **target), options.output)
     return 0
 
 
 def _load(options: argparse.Namespace) -> int:
     """Exits with 1 if the latest run ended in an error, so that a scheduler notices."""
     spark = build_session("adloom load")
-    sources = {
-        IMPRESSIONS: read_impression_files(spark, options.impressions),
-        CLICKS: read_click_files(spark, options.clicks),
-        BIDS: read_bid_files(spark, options.bids),
-    }
-    runs = load_feeds(Warehouse(spark, options.warehouse), sources)
+    runs = load_feeds(Warehouse(spark, options.warehouse), _sources(spark, options))
     newest_first = runs.orderBy("run_date", "feed", ascending=[False, True])
     newest_first.show()
     latest = newest_first.first()
     return int(latest is not None and latest.run_status != "SUCCESS")
 
 
+def _sql(options: argparse.Namespace) -> int:
+    warehouse = _existing_warehouse(options.warehouse)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.query), options.output)
+    return 0
+
+
+def _compact(options: argparse.Namespace) -> int:
+    """Prints the folders that are no longer needed once running readers have finished."""
+    warehouse = _existing_warehouse(options.warehouse)
+    tables = {table.name: table for table in warehouse.tables()}
+    if unknown := sorted(set(options.tables) - set(tables)):
+        raise SystemExit(f"no such table: {', '.join(unknown)}; there are {', '.join(tables)}")
+    for name in options.tables:
+        warehouse.compact(tables[name])
+        for folder in warehouse.superseded_folders(tables[name]):
+            print(folder)
+    return 0
+
+
+def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[Feed, DataFrame]:
+    if options.kafka:
+        servers, schemas = options.kafka
+        registry = spark.read.schema(BID_AVRO_SCHEMAS.schema).parquet(schemas)
+        shown = topics.impression_messages(topics.read_topic(spark, servers, options.impressions))
+        frames = topics.bid_frames(topics.read_topic(spark, servers, options.bids))
+        bids = topics.bid_messages(frames, registry)
+    else:
+        shown = files.read_impression_files(spark, options.impressions)
+        bids = files.read_bid_files(spark, options.bids)
+    return {IMPRESSIONS: shown, CLICKS: files.read_click_files(spark, options.clicks), BIDS: bids}
+
+
+def _existing_warehouse(root: str) -> Warehouse:
+    spark = build_session()
+    if not Warehouse.exists(spark, root):
+        raise SystemExit(f"{root} is not a warehouse")
+    return Warehouse(spark, root)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _parameters(function: Job) -> list[str]:
     return list(inspect.signature(function).parameters)

@@ -1,28 +1,42 @@
 """Strict, typed reading of JSON text, on top of Spark's variant type.
 
-`from_json` coerces "7" and true to numbers, rejects 1.0 as an integer and accepts repeated keys.
-A validator must tell all of these apart, so values are typed here as JSON Schema types them.
+`from_json` coerces values to the declared type, rejects 1.0 as an integer and accepts repeated
+keys. A validator must tell all of these apart, so values are typed here as JSON Schema types them.
 """
 
 from __future__ import annotations
 
+import uuid
+
+# A field name that no producer can know.
+_SEAL = f"end_{uuid.uuid4().hex[:12]}"
+
 # Matches everything up to the next number outside a string, then that number.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
 
 
-def parse_sealed(text: str) -> str:
-    """Parse `text` as the first element of an array whose second is the text's own hash.
+def parse_document(text: str) -> str:
+    """Parse `text` into a *document*: a variant array of the text's value and a seal.
 
-    Spark's parser stops after the first value and ignores what follows. The hash only comes out
-    second if nothing stood in between, which lets `unseal` refuse such texts.
+    Spark's parser stops after the first value and ignores what follows. The seal only comes out
+    second if nothing stood in between, which is how `is_intact` tells such texts from valid ones.
     """
-    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+    return f"""try_parse_json(concat('[', {text}, ',{{"{_SEAL}":0}}]'))"""
+
+
+def is_intact(document: str) -> str:
+    """Whether a document was parsed from exactly one JSON value that repeats no key."""
+    return f"(try_variant_get({document}, '$[1].{_SEAL}') IS NOT NULL)"
+
+
+def member(document: str, field: str, as_type: str = "variant") -> str:
+    """A top-level field of a document. Null if it is absent or the document is no object."""
+    return f"try_variant_get({document}, '$[0].{field}', '{as_type}')"
 
 
-def unseal(sealed: str, text: str) -> str:
-    """The variant inside `parse_sealed(text)`; null unless `text` is exactly one JSON value."""
-    is_intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
-    return f"if({is_intact}, try_variant_get({sealed}, '$[0]'), NULL)"
+def members(document: str, as_type: str = "variant") -> str:
+    """All top-level fields of a document as a map. Null if the document is no object."""
+    return f"try_variant_get({document}, '$[0]', 'map<string, {as_type}>')"
 
 
 def opens_object(text: str) -> str:
@@ -30,11 +44,11 @@ def opens_object(text: str) -> str:
 
 
 def number_literals(text: str) -> str:
-    """A valid JSON text parsed with every number as the string it was written as.
+    """The document of a valid JSON text, with every number as the string it was written as.
 
     Spark turns numbers with an exponent or over 38 digits into doubles. Only those need this.
     """
-    return f"""try_parse_json(regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"'))"""
+    return parse_document(f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')""")
 
 
 def is_integer(variant_type: str, literal: str) -> str:
@@ -69,11 +83,12 @@ def json_type(variant_type: str, literal: str) -> str:
 def parse_integer(literal: str) -> str:
     """The value of a whole JSON number, such as 7, 7.0 or 7e2. Null if it exceeds 64 bits."""
     scientific = f"try_cast(try_cast({literal} AS decimal(19,0)) AS bigint)"
-    return f"coalesce(try_cast({literal} AS bigint), {scientific})"
+    zero = f"if(try_cast({literal} AS double) = 0, 0, NULL)"
+    return f"coalesce(try_cast({literal} AS bigint), {zero}, {scientific})"
 
 
-def string_elements(variant: str, field: str) -> str:
+def string_elements(document: str, field: str) -> str:
     """The strings in a top-level array field, without its other elements. Empty if it is none."""
-    elements = f"try_variant_get({variant}, '$.{field}', 'array<variant>')"
+    elements = member(document, field, "array<variant>")
     strings = f"filter({elements}, element -> schema_of_variant(element) = 'STRING')"
     return f"coalesce(CAST({strings} AS array<string>), array())"

@@ -19,6 +19,11 @@ def quoted(text: str) -> str:
     return f"'{escaped}'"
 
 
+def double_literal(number: float) -> str:
+    """A literal that keeps every bit of a float. A bare one would be read as a decimal."""
+    return f"double('{number}')"
+
+
 def listed(expressions: Iterable[object]) -> str:
     return ", ".join(map(str, expressions))
 

@@ -40,5 +40,5 @@ def decode_frames(frames: DataFrame, registry: DataFrame, record: StructType) ->
         WHEN schema_json IS NULL THEN 'unknown_schema'
         WHEN record IS NULL THEN 'corrupt'
         ELSE 'ok'
-    END"""
-    return decoded.selectExpr(*frames.columns, f"{status} AS decode_status", "schema_id", "record.*")
+    END AS decode_status"""
+    return decoded.selectExpr(*frames.columns, status, "schema_id", "record.*")

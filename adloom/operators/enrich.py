@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.json import string_elements
+from adloom.functions.json import opens_object, string_elements
 from adloom.functions.text import folded
 from adloom.operators.json_fields import integer_field, string_field, with_json_fields
 from adloom.operators.ordered import as_of_join
@@ -33,7 +33,7 @@ def with_auction_fields(bids: DataFrame) -> DataFrame:
         bids, "auction_details", ["auction_id", "floor_cents"], ["exchange", "slot", "device_id"]
     )
     typed = {
-        "details_ok": "json_object IS NOT NULL",
+        "details_ok": _is_object("auction_details"),
         "auction_id": integer_field("auction_id"),
         "floor_cents": integer_field("floor_cents"),
         "exchange_name": folded(string_field("exchange")),
@@ -46,11 +46,15 @@ def with_auction_fields(bids: DataFrame) -> DataFrame:
 def with_targeting_fields(bids: DataFrame) -> DataFrame:
     """Add the typed fields of `ad_targeting_criteria`, with `segments` as a clean, sorted set."""
     fields = with_json_fields(bids, "ad_targeting_criteria", strings=["country", "device"])
-    names = f"transform({string_elements('json_object', 'segments')}, name -> {folded('name')})"
+    names = f"transform({string_elements('document', 'segments')}, name -> {folded('name')})"
     return fields.selectExpr(
         *bids.columns,
-        "json_object IS NOT NULL AS criteria_ok",
+        f"{_is_object('ad_targeting_criteria')} AS criteria_ok",
         f"{string_field('country')} AS country",
         f"{string_field('device')} AS device",
         f"sort_array(array_except({names}, array(''))) AS segments",
     )
+
+
+def _is_object(text: str) -> str:
+    return f"(document IS NOT NULL AND {opens_object(text)})"

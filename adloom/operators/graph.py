@@ -17,7 +17,9 @@ from adloom.session import materialize
 MAX_EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 
     Every join has written tables on both sides, so adaptive execution can split a hub's edges.
@@ -39,10 +41,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
     offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    return offers.groupBy("node").agg(*named(parent=f"min_by(candidate, xxhash64(candidate, {seed}))"))
+    lowest = f"min_by(candidate, xxhash64(candidate, {seed}))"
+    return offers.groupBy("node").agg(*named(parent=lowest))
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """The edges that are left between the parents."""
     for end in ("a", "b"):
         edges = edges.join(parents.selectExpr(f"node AS {end}", f"parent AS parent_{end}"), end)
     between = edges.where("parent_a <> parent_b")
@@ -51,6 +55,8 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
+    """Label a remainder of bounded size, by hooking roots together and jumping to them."""
+
     def label(rest: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(rest[["a", "b"]].to_numpy(), return_inverse=True)
         a, b = ends.reshape(-1, 2).T

@@ -7,47 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from adloom.functions.json import (
+    is_intact,
     is_integer,
+    member,
     number_literals,
-    opens_object,
+    parse_document,
     parse_integer,
-    parse_sealed,
-    unseal,
 )
+from adloom.functions.sql import listed, quoted
 from adloom.operators.rows import computed_once, with_columns
 
 
-def with_json_object(rows: DataFrame, text: str) -> DataFrame:
-    """Add `is_json`, and the variant `json_object`, which is null unless `text` is an object.
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Add the parsed `document`. It is null unless `text` is valid JSON that repeats no key."""
+    parsed = computed_once(rows, _parsed=parse_document(text))
+    checked = with_columns(parsed, document=f"if({is_intact('_parsed')}, _parsed, NULL)")
+    return checked.drop("_parsed")
 
-    Texts that repeat a key don't count as JSON.
-    """
-    sealed = computed_once(rows, _sealed=parse_sealed(text))
-    parsed = with_columns(sealed, _value=unseal("_sealed", text))
-    return with_columns(
-        parsed, is_json="_value IS NOT NULL", json_object=f"if({opens_object(text)}, _value, NULL)"
-    ).drop("_sealed", "_value")
+
+def with_field_types(rows: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
+    """Add the `document` and each top-level field's variant type, null if it is absent."""
+    types = {f"{name}_type": f"schema_of_variant({member('document', name)})" for name in fields}
+    return with_columns(with_document(rows, text), **types)
 
 
 def with_json_fields(
     rows: DataFrame, text: str, integers: Sequence[str] = (), strings: Sequence[str] = ()
 ) -> DataFrame:
-    """Add what `with_json_object` adds, and three columns for each of the top-level fields.
+    """Add the `document`, and three columns for each of these top-level fields.
 
     `<field>_type` is the field's variant type, null if it is absent. `<field>_text` is the content
     of a string or the digits of a number. `<field>_ok` says whether it has the expected type.
     """
-    types, texts, verdicts = {}, {}, {}
-    for field in (*integers, *strings):
-        source, is_expected = "json_object", f"{field}_type <=> 'STRING'"
-        if field in integers:
-            source = f"if({field}_type = 'DOUBLE', {number_literals(text)}, json_object)"
-            is_expected = is_integer(f"{field}_type", f"{field}_text")
-        types[f"{field}_type"] = f"schema_of_variant(try_variant_get(json_object, '$.{field}'))"
-        texts[f"{field}_text"] = f"try_variant_get({source}, '$.{field}', 'string')"
-        verdicts[f"{field}_ok"] = is_expected
-    typed = with_columns(with_json_object(rows, text), **types)
-    return with_columns(computed_once(typed, **texts), **verdicts)
+    fields = [*integers, *strings]
+    # One more pass over the text costs less than a cast from the variant for each field.
+    texts = f"json_tuple(if(document IS NULL, NULL, {text}), {listed(map(quoted, fields))})"
+    read = with_field_types(rows, text, fields).selectExpr(
+        "*", f"{texts} AS ({listed(f'{name}_text' for name in fields)})"
+    )
+    exact = with_columns(read, **{f"{name}_text": _exact_text(name, text) for name in integers})
+    return with_columns(
+        exact,
+        **{f"{name}_ok": is_integer(f"{name}_type", f"{name}_text") for name in integers},
+        **{f"{name}_ok": holds_string(name) for name in strings},
+    )
+
+
+def holds_string(field: str) -> str:
+    """Whether a field of `with_field_types` is a string."""
+    return f"({field}_type <=> 'STRING')"
+
+
+def holds_integer(field: str, text: str) -> str:
+    """Whether a field of `with_field_types` is a whole number, of any size."""
+    return is_integer(f"{field}_type", member(number_literals(text), field, "string"))
 
 
 def integer_field(field: str) -> str:
@@ -58,3 +71,12 @@ def integer_field(field: str) -> str:
 def string_field(field: str) -> str:
     """A string field of `with_json_fields`. Null if it is anything else."""
     return f"if({field}_ok, {field}_text, NULL)"
+
+
+def _exact_text(field: str, text: str) -> str:
+    """`json_tuple` passes numbers with a point or an exponent through a double, losing digits."""
+    return f"""CASE
+        WHEN startswith({field}_type, 'DECIMAL') THEN {member("document", field, "string")}
+        WHEN {field}_type = 'DOUBLE' THEN {member(number_literals(text), field, "string")}
+        ELSE {field}_text
+    END"""

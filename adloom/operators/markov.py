@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from adloom.functions.sql import named
+from adloom.functions.sql import double_literal, named
 from adloom.operators.rows import stack
 from adloom.session import materialize
 
@@ -42,7 +42,7 @@ def removal_effects(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES)
     effect = f"n_visits * success / returns / {n_converted} AS removal_effect"
     effects = materialize(solve(states, chances).selectExpr("state", effect), "markov-effects")
     (total,) = effects.selectExpr("sum(removal_effect)").first()
-    credit = f"removal_effect * double('{n_converted / total}') AS credited_conversions"
+    credit = f"removal_effect * {double_literal(n_converted / total)} AS credited_conversions"
     return effects.selectExpr("*", credit)
 
 

@@ -154,7 +154,8 @@ def with_previous(
 ) -> DataFrame:
     """Add the struct `previous`: these columns of the key's row before, in their order."""
     item = f"struct({listed(columns)})"
-    return running_totals(rows, keys, item, {"previous": Total("max", item, exclusive=True)}, slices)
+    previous = Total("max", item, exclusive=True)
+    return running_totals(rows, keys, item, {"previous": previous}, slices)
 
 
 def time_cells(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from adloom.functions.sql import named
 from adloom.operators.ordered import Slices, Total, running_totals
 from adloom.operators.rows import with_columns
+from adloom.session import materialize
 
 
 def describe_distribution(
@@ -25,7 +26,7 @@ def describe_distribution(
     """
     counts = rows.groupBy(*keys, *named(value=value)).agg(*named(n="count(*)"))
     ranked = running_totals(
-        counts.where("value IS NOT NULL"),
+        materialize(counts.where("value IS NOT NULL"), "value-counts"),
         keys,
         "value",
         {"n_up_to": Total("sum", "n"), "n_from": Total("sum", "n", forward=True)},
@@ -34,7 +35,8 @@ def describe_distribution(
 
     def interpolated(fraction: float) -> str:
         place = f"({fraction}BD * last_place)"
-        below, above = (f"min(if(n_up_to > {to}({place}), value, NULL))" for to in ("floor", "ceil"))
+        below = f"min(if(n_up_to > floor({place}), value, NULL))"
+        above = f"min(if(n_up_to > ceil({place}), value, NULL))"
         return f"{below} + double(max({place} % 1)) * ({above} - {below})"
 
     summary = named(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.sql import all_present, listed
 from adloom.operators.rows import stack, with_columns
+from adloom.session import shuffle_partitions
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_ROWS = "spark.adloom.hotKeyRows"
@@ -34,16 +35,18 @@ class HotKeys:
         return f"{self.column} IN ({listed(self.values)})" if self else "false"
 
     def choose(self, if_hot: str, otherwise: str) -> str:
+        """One expression for the rows of hot keys, and another for the rest."""
         return f"if({self.condition}, {if_hot}, {otherwise})" if self else otherwise
 
 
-def find_hot_keys(column: str, *frames: DataFrame) -> HotKeys:
-    """Estimate which keys are hot in `frames` together, in one scan of that column.
+def find_hot_keys(column: str, *frames: DataFrame, min_rows: int | None = None) -> HotKeys:
+    """Estimate which keys have `min_rows` in `frames` together, in one scan of that column.
 
     The answer only decides how rows are spread over tasks. No result depends on it.
     """
     keys = stack(rows.selectExpr(column) for rows in frames).where(all_present(column))
-    min_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    if min_rows is None:
+        min_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     sightings = min(min_rows, _SIGHTINGS_PER_HOT_KEY)
     counts = keys.sample(sightings / min_rows, seed=0).groupBy(column).count()
     heaviest = counts.where(f"count >= {sightings}").orderBy(F.expr("-count")).take(_MAX_HOT_KEYS)
@@ -69,7 +72,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     """
     if not hot:
         return rows.join(lookup, hot.column, "left")
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
     shares = salted(rows, hot, "_salt", n_salts)
     copies = replicated(lookup, hot, "_salt", n_salts)
     return shares.join(copies, [hot.column, "_salt"], "left").drop("_salt")

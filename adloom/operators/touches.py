@@ -12,18 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import all_present, named
-from adloom.functions.time import (
-    DAY,
-    MICROSECOND,
-    interval,
-    seconds_between,
-    slice_start,
-    time_slice,
-)
+from adloom.functions.time import DAY, MICROSECOND, interval, seconds_between, time_slice
 from adloom.operators.ordered import Total, as_of_join, totals_as_of
 from adloom.operators.rows import with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys
-from adloom.session import materialize
 
 LOOKBACK = DAY
 LAG_SECONDS = seconds_between("impression_timestamp", "event_timestamp")
@@ -129,94 +121,6 @@ def creative_paths(
     return with_columns(seen, creatives=collapsed)
 
 
-def shared_credit(
-    conversions: DataFrame,
-    impressions: DataFrame,
-    half_life: timedelta,
-    lookback: timedelta = LOOKBACK,
-) -> DataFrame:
-    """Share each conversion among its eligible impressions, evenly and by recency.
-
-    Returns, per impression and campaign with such conversions, the `ad_creative_id`, `n_touches`,
-    `linear_credit` and `decay_credit`.
-
-    Pairs would be quadratic in a busy user's rows, so running sums are used. Time is cut into
-    blocks as long as the lookback. A conversion's lookback then *opens* in one block and covers
-    the rest of it, and *closes* in the next and covers its start. Weights are taken relative to
-    the start of their block, where they neither overflow nor need to be subtracted.
-    """
-
-    def block(time: str) -> str:
-        return time_slice(time, lookback)
-
-    hot = find_hot_keys(_USER, conversions, impressions)
-    into_block = seconds_between(slice_start(block(_SHOWN), lookback), _SHOWN)
-    shown = impressions.where(all_present(_USER, _SHOWN)).select(
-        _USER,
-        _SHOWN,
-        "ad_creative_id",
-        *named(block=block(_SHOWN), weight=f"power(2, {into_block} / {half_life.total_seconds()})"),
-    )
-    edges = conversions.where(all_present(_USER, _HAPPENED)).selectExpr(
-        "click_conversion_id",
-        _USER,
-        # As a key of the timeline a null campaign would match nothing; inside a struct it does.
-        "struct(ad_campaign_id) AS campaign",
-        f"stack(2, true, {_HAPPENED} - {interval(lookback)}, false, {_HAPPENED}) AS (opens, at)",
-    )
-    rates = _credit_rates(
-        with_columns(edges, block=block("at")), shown, 0.5 ** (lookback / half_life), hot
-    )
-    return _collect_credit(shown, materialize(rates, "credit-rates"), hot)
-
-
-def _credit_rates(edges: DataFrame, shown: DataFrame, fading: float, hot: HotKeys) -> DataFrame:
-    """What each edge pays per impression and per unit of weight. `fading` is one block's decay."""
-    covered = {
-        "n_before": Total("sum", "1"),
-        "n_after": Total("sum", "1", forward=True),
-        "weight_before": Total("sum", "weight"),
-        "weight_after": Total("sum", "weight", forward=True),
-    }
-    measured = with_columns(
-        totals_as_of(edges, shown, [_USER, "block"], "at", _SHOWN, covered, hot),
-        n="if(opens, n_after, n_before)",
-        weight="if(opens, weight_after, weight_before)",
-        scale=f"if(opens, double('{fading}'), 1)",
-    )
-    both_edges = "OVER (PARTITION BY click_conversion_id)"
-    rates = named(
-        per_impression=f"1 / sum(n) {both_edges}",
-        per_weight=f"scale / sum(scale * weight) {both_edges}",
-    )
-    return measured.where("n > 0").select(_USER, "block", "campaign", "opens", "at", *rates)
-
-
-def _collect_credit(shown: DataFrame, rates: DataFrame, hot: HotKeys) -> DataFrame:
-    """Sum up, per campaign, the lookbacks that opened before an impression or close after it."""
-    keys = [_USER, "block", "campaign"]
-    payments = {"touches": "1", "linear": "per_impression", "decay": "per_weight"}
-    totals = {}
-    for name, rate in payments.items():
-        totals[f"{name}_opened"] = Total("sum", f"if(opens, {rate}, 0)")
-        totals[f"{name}_closing"] = Total("sum", f"if(opens, 0, {rate})", forward=True)
-
-    def paid(name: str) -> str:
-        return f"(zeroifnull({name}_opened) + zeroifnull({name}_closing))"
-
-    candidates = shown.join(rates.selectExpr(*keys).distinct(), [_USER, "block"])
-    credits = named(
-        n_touches=paid("touches"),
-        linear_credit=paid("linear"),
-        decay_credit=f"weight * {paid('decay')}",
-    )
-    return (
-        totals_as_of(candidates, rates, keys, _SHOWN, "at", totals, hot)
-        .select("campaign.ad_campaign_id", "ad_creative_id", *credits)
-        .where("n_touches > 0")
-    )
-
-
 def _band(time: str, lookback: timedelta, hot: HotKeys) -> str:
     return hot.choose(time_slice(time, min(_HOT_BAND, lookback)), time_slice(time, lookback))
 

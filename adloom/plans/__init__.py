@@ -3,6 +3,10 @@
 Jobs that write tables also take `warehouse_dir`. Passing the same one again resumes or repeats
 the job there; without it they work in a new folder under `spark.checkpoint.dir`.
 
+Three words recur. An *event* is a row of `clicks_conversions`, and its *kind* is its conversion
+type, trimmed and in lower case. The kind 'click' is a click; any other is a *conversion*. An event
+with a blank type has no kind and is neither.
+
 Beside most modules lies a `*_sql` module that states the same results in plain DuckDB SQL, with no
 regard for scale. The tests hold the jobs to it.
 """

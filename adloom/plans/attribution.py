@@ -1,4 +1,8 @@
-"""Which impressions led to which clicks and conversions."""
+"""Which impressions led to which clicks and conversions.
+
+The feeds share only the user, so an event is put down to the impressions that its user saw within
+the `lookback` before it, both ends included. Null users and times match nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION
 from adloom.functions.time import interval
+from adloom.operators.credit import shared_credit
 from adloom.operators.markov import removal_effects
 from adloom.operators.ordered import Total, as_of_join, time_slices, totals_as_of, with_previous
 from adloom.operators.rows import with_columns
@@ -20,7 +25,6 @@ from adloom.operators.touches import (
     eligible_pairs,
     first_touches,
     last_touches,
-    shared_credit,
     with_last_touch,
 )
 from adloom.sources.tables import read_events, read_impressions
@@ -39,10 +43,16 @@ _TOUCH_REPORT = [
 ]
 
 
-def correlate_pairs(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Pair each event with every impression that its user saw within the lookback."""
-    pairs = eligible_pairs(read_events(spark, data_dir), read_impressions(spark, data_dir), lookback)
-    return pairs.selectExpr(
+def correlate_pairs(
+    spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Pair each event with every impression that its user saw within the lookback.
+
+    This is the raw material for attribution rules of one's own. Returns both ids, the user, the
+    campaign, the creative and the `lag_seconds` from the impression to the event.
+    """
+    events, shown = read_events(spark, data_dir), read_impressions(spark, data_dir)
+    return eligible_pairs(events, shown, lookback).selectExpr(
         "click_conversion_id",
         "impression_id",
         "user_id",
@@ -53,13 +63,21 @@ def correlate_pairs(spark: SparkSession, data_dir: str, lookback: timedelta = LO
 
 
 def last_touch(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Attribute each event to the last impression that its user saw within the lookback."""
+    """Attribute each event to the last impression that its user saw within the lookback.
+
+    Returns the events that have one, with its id, creative, website and `lag_seconds`. Among
+    impressions at one moment the highest id wins.
+    """
     events, shown = read_events(spark, data_dir).drop("kind"), read_impressions(spark, data_dir)
     return last_touches(events, shown, _TOUCH_DETAILS, lookback).selectExpr(*_TOUCH_REPORT)
 
 
 def first_touch(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Attribute each event to the first impression that its user saw within the lookback."""
+    """Attribute each event to the first impression that its user saw within the lookback.
+
+    Returns what `last_touch` returns, and `n_touches`, the number of impressions in the lookback.
+    Among impressions at one moment the lowest id wins.
+    """
     events, shown = read_events(spark, data_dir).drop("kind"), read_impressions(spark, data_dir)
     touches = first_touches(events, shown, _TOUCH_DETAILS, lookback)
     return touches.selectExpr(*_TOUCH_REPORT, "n_touches")
@@ -68,7 +86,11 @@ def first_touch(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBA
 def unattributed_conversions(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """List the conversions that no impression explains, with the cause."""
+    """List the conversions that no impression explains, to find where tracking is broken.
+
+    The `cause` is 'no_user' or 'no_time' if the conversion lacks one, 'never_shown' if its user has
+    no impression at all, 'too_old' if they have one before the lookback, and else 'none_before'.
+    """
     conversions = read_events(spark, data_dir).where(IS_CONVERSION)
     # Impressions without a time explain nothing, but prove that the user was shown something. So
     # they go to the start of the timeline, spread over its first year.
@@ -100,7 +122,10 @@ def unattributed_conversions(
 def converting_impressions(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Find the impressions that an event of their user followed within the lookback."""
+    """Find the impressions that an event of their user followed within the lookback.
+
+    Returns each once, be it a last touch or not, with the time of the first such event.
+    """
     shown = read_impressions(spark, data_dir).where(all_present("user_id", "impression_timestamp"))
     followed = as_of_join(
         shown,
@@ -123,7 +148,11 @@ def attribution_report(
     lookback: timedelta = LOOKBACK,
     click_lookback: timedelta = CLICK_LOOKBACK,
 ) -> DataFrame:
-    """Classify each conversion as click-through, view-through or organic, naming its sources."""
+    """Classify each conversion as click-through, view-through or organic.
+
+    It is 'click_through' if its user clicked on the same campaign within `click_lookback`, else
+    'view_through' if it has a last touch. Returns the `channel` with that click and impression.
+    """
     events, shown = read_events(spark, data_dir), read_impressions(spark, data_dir)
     hot = find_hot_keys("user_id", events, shown)
     with_click = as_of_join(
@@ -157,17 +186,23 @@ def multi_touch_attribution(
     lookback: timedelta = LOOKBACK,
     half_life: timedelta = HALF_LIFE,
 ) -> DataFrame:
-    """Share conversions among all their impressions, and total that per campaign and creative."""
+    """Share each conversion among all impressions in its lookback, not only the last.
+
+    Returns per campaign and creative the `linear_credit` from even shares, and the `decay_credit`
+    from shares that halve with every `half_life`. Each adds up to the attributed conversions.
+    """
     conversions = read_events(spark, data_dir).where(IS_CONVERSION)
-    credits = shared_credit(conversions, read_impressions(spark, data_dir), half_life, lookback)
-    sums = {name: f"sum({name})" for name in ("n_touches", "linear_credit", "decay_credit")}
-    return credits.groupBy("ad_campaign_id", "ad_creative_id").agg(*named(**sums))
+    return shared_credit(conversions, read_impressions(spark, data_dir), half_life, lookback)
 
 
 def conversion_paths(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Count the sequences of creatives that users saw before they converted."""
+    """Count the sequences of creatives that users saw in the lookback before they converted.
+
+    A `creative_path` reads like '12>7>12'; a creative seen several times in a row appears once.
+    Returns every path, however long or rare, with its conversions and users.
+    """
     conversions = read_events(spark, data_dir).where(IS_CONVERSION).drop("kind", "ad_campaign_id")
     paths = creative_paths(conversions, read_impressions(spark, data_dir), lookback)
     path = named(
@@ -181,7 +216,9 @@ def conversion_paths(
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit creatives by how much the chance of converting falls without each of them.
 
-    A user's journey is their impressions up to their first conversion.
+    A user's journey is their impressions up to their first conversion, and all journeys together
+    define a Markov chain. Returns per creative the share of conversions that is lost if reaching it
+    ends a journey (`removal_effect`), and the conversions credited in proportion to that.
     """
     shown = read_impressions(spark, data_dir).drop("website")
     shown = shown.where(all_present(*shown.columns))
@@ -207,3 +244,22 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "converted_at IS NOT NULL AS converts",
     )
     return removal_effects(moves).withColumnRenamed("state", "ad_creative_id")
+
+
+def creative_campaign_map(
+    spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Infer which campaign each creative belongs to, which none of the feeds says.
+
+    It is the campaign of most clicks whose last touch the creative was, or the lowest of several.
+    Returns it with `n_clicks`, all such clicks of the creative, and the `share` that agree.
+    """
+    clicks = read_events(spark, data_dir).where(f"{IS_CLICK} AND ad_campaign_id IS NOT NULL")
+    touches = last_touches(clicks, read_impressions(spark, data_dir), ["ad_creative_id"], lookback)
+    votes = touches.where("ad_creative_id IS NOT NULL").groupBy("ad_creative_id", "ad_campaign_id")
+    outcome = named(
+        ad_campaign_id="min_by(ad_campaign_id, struct(-count, ad_campaign_id))",
+        n_clicks="sum(count)",
+        share="max(count) / sum(count)",
+    )
+    return votes.count().groupBy("ad_creative_id").agg(*outcome)

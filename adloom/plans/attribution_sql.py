@@ -43,7 +43,8 @@ FROM {PAIRS} GROUP BY ALL
 ATTRIBUTION_REPORT = f"""
 WITH sources AS (
     SELECT e.click_conversion_id,
-        arg_max(c.click_conversion_id, (c.event_timestamp, c.click_conversion_id)) AS source_click_id
+        arg_max(c.click_conversion_id, (c.event_timestamp, c.click_conversion_id))
+            AS source_click_id
     FROM {CONVERSIONS} e JOIN {EVENTS} c USING (user_id, ad_campaign_id)
     WHERE c.kind = 'click'
         AND c.event_timestamp BETWEEN e.event_timestamp - INTERVAL 168 HOUR AND e.event_timestamp
@@ -75,8 +76,18 @@ WITH steps AS (
         PARTITION BY click_conversion_id ORDER BY impression_timestamp, impression_id)),
 paths AS (
     SELECT click_conversion_id, user_id, count(*) AS path_length,
-        string_agg(ad_creative_id, '>' ORDER BY impression_timestamp, impression_id) AS creative_path
+        string_agg(ad_creative_id, '>' ORDER BY impression_timestamp, impression_id)
+            AS creative_path
     FROM steps GROUP BY ALL)
 SELECT creative_path, path_length, count(*) AS n_conversions, count(DISTINCT user_id) AS n_users
 FROM paths GROUP BY ALL
 """
+
+CREATIVE_CAMPAIGN_MAP = f"""
+SELECT ad_creative_id, ad_campaign_id,
+    CAST(sum(n) OVER (PARTITION BY ad_creative_id) AS BIGINT) AS n_clicks, n / n_clicks AS share
+FROM (
+    SELECT ad_creative_id, ad_campaign_id, count(*) AS n FROM {LAST_TOUCHES}
+    WHERE kind = 'click' AND ad_creative_id IS NOT NULL AND ad_campaign_id IS NOT NULL GROUP BY ALL)
+QUALIFY 1 = row_number() OVER (PARTITION BY ad_creative_id ORDER BY n DESC, ad_campaign_id)
+"""

@@ -23,7 +23,11 @@ _LAG_SLICES = 10_000
 def campaign_performance(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Each campaign's events and users, and the share of its events that impressions explain."""
+    """Report each campaign's events by kind, its users, and how much impressions explain.
+
+    `attribution_rate` is the share of its events that have an impression within the lookback, and
+    `conversion_rate` its conversions per click. Events without a campaign get a row of their own.
+    """
     events, shown = read_events(spark, data_dir), read_impressions(spark, data_dir)
     counts = named(
         **EVENT_COUNTS,
@@ -40,7 +44,11 @@ def campaign_performance(
 
 
 def campaign_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and users by campaign and kind, with all subtotals and the grand total."""
+    """Count events and users by campaign and kind, with all subtotals and the grand total.
+
+    `grouping_level` tells a subtotal from a null in the data: it is 0 for a campaign and kind, 1
+    for a campaign, 2 for a kind and 3 for the total. Users are distinct, so they don't add up.
+    """
     counts = named(
         grouping_level="int(grouping_id())", n_events="count(*)", n_users="count(DISTINCT user_id)"
     )
@@ -49,7 +57,10 @@ def campaign_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series of each campaign's clicks, conversions and users."""
+    """Build the daily series of each campaign's events, users and conversions per click.
+
+    Events without a time are left out, and a day without events has no row.
+    """
     daily = (
         read_events(spark, data_dir)
         .where("event_timestamp IS NOT NULL")
@@ -60,7 +71,11 @@ def campaign_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the campaigns within each kind of event."""
+    """Rank the campaigns by their number of events of each kind.
+
+    Ties share a `place` and leave a gap after it, which `dense_place` closes. `share` is the
+    campaign's part of the kind's events.
+    """
     events = read_events(spark, data_dir).where(all_present("kind", "ad_campaign_id"))
     ranking = "OVER (PARTITION BY kind ORDER BY n_events DESC)"
     return with_columns(
@@ -72,7 +87,10 @@ def campaign_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's running total and seven-day moving average of conversions."""
+    """Track each campaign's running total and seven-day moving average of conversions.
+
+    There is a row for each day with an event. The average counts the days in between as 0.
+    """
     daily = (
         read_events(spark, data_dir)
         .where(all_present("event_timestamp", "ad_campaign_id"))
@@ -88,7 +106,11 @@ def campaign_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each campaign's users in order from click to sign-up to purchase."""
+    """Follow each campaign's users from click to sign-up to purchase.
+
+    A step counts only at or after the one before it, however much later. Returns the users who
+    reached each step, and the rates from one to the next.
+    """
     keys = ["user_id", "ad_campaign_id"]
     events = read_events(spark, data_dir).where(all_present(*keys, "event_timestamp"))
     # A user got as far as their best sign-up: one with a click before it and a purchase after it.
@@ -119,10 +141,39 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of the users that a campaign wins in a week come back in later weeks.
+
+    A user's `cohort_week` is the Monday of their first event in the campaign. Returns per campaign,
+    cohort and `weeks_later` the users with an event, and their share of the cohort.
+    """
+    keys = ["ad_campaign_id", "user_id"]
+    cohorts = (
+        read_events(spark, data_dir)
+        .where(all_present(*keys, "event_timestamp"))
+        .groupBy(*keys)
+        .agg(*named(weeks="collect_set(trunc(date(event_timestamp), 'week'))"))
+        .selectExpr("ad_campaign_id", "array_min(weeks) AS cohort_week", "explode(weeks) AS week")
+        .groupBy("ad_campaign_id", "cohort_week", "week")
+        .agg(*named(n_users="count(*)"))
+    )
+    return cohorts.selectExpr(
+        "ad_campaign_id",
+        "cohort_week",
+        "datediff(week, cohort_week) div 7 AS weeks_later",
+        "n_users",
+        "n_users / max(n_users) OVER (PARTITION BY ad_campaign_id, cohort_week) AS retention",
+    )
+
+
 def time_to_conversion(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """How long users take from the last impression to a conversion, per campaign and kind."""
+    """Measure how long users take from the last impression to a conversion.
+
+    Returns per campaign and kind the least, mean, median, 90th percentile and greatest lag in
+    seconds. The percentiles are exact.
+    """
     conversions = read_events(spark, data_dir).where(IS_CONVERSION)
     lags = describe_distribution(
         last_touches(conversions, read_impressions(spark, data_dir), lookback=lookback),
@@ -146,7 +197,7 @@ def time_to_conversion(
 def attribution_window_curve(
     spark: SparkSession, data_dir: str, lookback_hours: Sequence[int] = (1, 6, 24, 72, 168, 720)
 ) -> DataFrame:
-    """How many of each campaign's conversions each lookback would explain, to choose one."""
+    """Show how many of each campaign's conversions each lookback would explain, to choose one."""
     conversions = read_events(spark, data_dir).where(IS_CONVERSION).drop("kind")
     touched = with_last_touch(conversions, read_impressions(spark, data_dir), lookback=None)
     points = listed(

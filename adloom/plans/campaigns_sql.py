@@ -7,7 +7,8 @@ SELECT ad_campaign_id, count(*) AS n_events, {RESPONSE_COUNTS},
     count(*) FILTER (kind = 'signup') AS n_signups,
     count(*) FILTER (kind = 'purchase') AS n_purchases,
     count(DISTINCT user_id) AS n_users,
-    count(*) FILTER (click_conversion_id IN (SELECT click_conversion_id FROM {PAIRS})) AS n_attributed,
+    count(*) FILTER (click_conversion_id IN (SELECT click_conversion_id FROM {PAIRS}))
+        AS n_attributed,
     n_attributed / n_events AS attribution_rate,
     n_conversions / nullif(n_clicks, 0) AS conversion_rate
 FROM {EVENTS} GROUP BY ad_campaign_id
@@ -81,7 +82,23 @@ WITH trials AS (SELECT *, unnest([1, 6, 24, 72, 168, 720]) AS lookback_hours FRO
 SELECT ad_campaign_id, lookback_hours,
     count(*) FILTER (EXISTS (
         FROM ad_impressions i WHERE i.user_id = e.user_id AND impression_timestamp
-            BETWEEN event_timestamp - to_hours(lookback_hours) AND event_timestamp)) AS n_attributed,
+            BETWEEN event_timestamp - to_hours(lookback_hours) AND event_timestamp))
+        AS n_attributed,
     count(*) AS n_conversions, n_attributed / n_conversions AS attribution_rate
 FROM trials e GROUP BY ad_campaign_id, lookback_hours
 """
+
+CAMPAIGN_RETENTION = """
+WITH visits AS (
+    SELECT ad_campaign_id, user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS week,
+        min(week) OVER (PARTITION BY ad_campaign_id, user_id) AS cohort_week
+    FROM clicks_conversions
+    WHERE ad_campaign_id IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+counts AS (
+    SELECT ad_campaign_id, cohort_week, (week - cohort_week) // 7 AS weeks_later,
+        count(DISTINCT user_id) AS n_users
+    FROM visits GROUP BY ALL)
+SELECT later.*, later.n_users / cohort.n_users AS retention
+FROM counts later JOIN counts cohort USING (ad_campaign_id, cohort_week)
+WHERE cohort.weeks_later = 0
+"""

@@ -6,12 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import all_present, labels_where, named
+from adloom.functions.sql import all_present, any_of, labels_where, named
 from adloom.functions.text import IS_CONVERSION, event_kind, host_name
 from adloom.operators.enrich import with_auction_fields, with_profile, with_targeting_fields
 from adloom.operators.merge import winners
-from adloom.operators.ordered import time_cells
-from adloom.operators.rows import stack, with_columns
+from adloom.operators.ordered import Total, running_totals, time_cells, time_slices, with_previous
+from adloom.operators.rows import latest_per_key, stack, with_columns
+from adloom.operators.skew import find_hot_keys
+from adloom.session import spread_over_cores
 from adloom.sources.tables import read_bids, read_events, read_impressions, read_staged, read_table
 from adloom.storage.warehouse import open_warehouse
 from adloom.tables import BIDS, CLICKS, IMPRESSIONS, TEXTS, TIME, USER_PROFILES, Table
@@ -22,7 +24,11 @@ UNUSABLE_CLICKS = Table("clicks_unusable", {**CLICKS.record, "loaded_at": TIME,
 
 
 def standardize_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged impressions with their date, and one clean host name per website."""
+    """Give staged impressions their date, and one clean host name per website.
+
+    Producers send anything from a bare name to a whole URL, which would split one site over many
+    groups. Rows without an id are left out; repeated ones stay.
+    """
     staged = read_staged(spark, data_dir, IMPRESSIONS).where("impression_id IS NOT NULL")
     return staged.selectExpr(
         "* EXCEPT (website, loaded_at)",
@@ -35,9 +41,14 @@ def standardize_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_clicks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Staged events with a standard type. Those that no report can use are stored with reasons."""
+    """Give staged events their standard type, and filter out those that no report can use.
+
+    Those lack an id, a time, a user, a campaign or a kind, or are dated after their own load. They
+    are stored with their reasons. Returns the others.
+    """
+    needed = [name for name in CLICKS.columns if name != "conversion_type"]
     faults = {
-        **{f"null:{name}": f"{name} IS NULL" for name in CLICKS.columns if name != "conversion_type"},
+        **{f"null:{name}": f"{name} IS NULL" for name in needed},
         "no_kind": f"{event_kind()} IS NULL",
         "after_load": "event_timestamp > loaded_at",
     }
@@ -49,13 +60,18 @@ def standardize_clicks(
 
 
 def standardize_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bid requests with their auction and targeting texts flattened into typed columns."""
-    flat = with_targeting_fields(with_auction_fields(read_bids(spark, data_dir)))
+    """Flatten the auction and targeting texts of bid requests into typed columns.
+
+    No request is lost: `details_ok` and `criteria_ok` say whether a text was a JSON object, and a
+    field that is absent or has another type is null.
+    """
+    bids = spread_over_cores(read_bids(spark, data_dir))
+    flat = with_targeting_fields(with_auction_fields(bids))
     return flat.drop("auction_details", "ad_targeting_criteria")
 
 
 def enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with its calendar fields, its kind and whether it is a conversion."""
+    """Add to every event its date and hour in UTC, its kind and whether it is a conversion."""
     return read_events(spark, data_dir).selectExpr(
         "click_conversion_id",
         "user_id",
@@ -69,18 +85,45 @@ def enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every impression with the attributes that its user had when it was shown."""
+    """Add to every impression the attributes that its user had when it was shown.
+
+    They all come from one version of the profile, never a later one, and are null without any.
+    """
     shown = read_impressions(spark, data_dir).drop("ad_creative_id", "website")
     return with_profile(shown, read_table(spark, data_dir, USER_PROFILES), "impression_timestamp")
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the versions of user profiles into periods that plain SQL can join by time.
+
+    Returns one row per user and stretch of unchanged attributes, which hold from `valid_from` up
+    to but not including `valid_to`. That is null for the current ones.
+    """
+    profiles = read_table(spark, data_dir, USER_PROFILES)
+    user, time, *attributes = USER_PROFILES.columns
+    slices = time_slices(time, find_hot_keys(user, profiles))
+    versions = latest_per_key(profiles, [user, time], attributes)
+    has_changed = any_of(f"NOT {name} <=> previous.{name}" for name in attributes)
+    compared = with_previous(versions, [user], [time, *attributes], slices)
+    changes = compared.where(f"previous IS NULL OR {has_changed}")
+    next_change = {"valid_to": Total("min", time, forward=True, exclusive=True)}
+    periods = running_totals(changes, [user], time, next_change, slices)
+    return periods.selectExpr(user, f"{time} AS valid_from", "valid_to", *attributes)
+
+
 def dedup_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest staged row of each impression, with the number of rows that it had."""
+    """Reduce staged impressions to the row of each id that a merge would choose.
+
+    That is the one loaded last, or among those the greatest. `n_staged` counts all of the id's.
+    """
     return winners(read_staged(spark, data_dir, IMPRESSIONS), IMPRESSIONS, n_staged="count(*)")
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct version of a staged bid request once, however often it was delivered."""
+    """Keep each distinct version of a staged bid request once, however often it was delivered.
+
+    Returns it with its `n_copies` and the times of its first and last load.
+    """
     deliveries = named(
         n_copies="count(*)", first_loaded_at="min(loaded_at)", last_loaded_at="max(loaded_at)"
     )
@@ -90,7 +133,11 @@ def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_double_clicks(
     spark: SparkSession, data_dir: str, gap: timedelta = DOUBLE_CLICK_GAP
 ) -> DataFrame:
-    """Events with each run of quick clicks by one user on one campaign reduced to its first."""
+    """Count a double click once, although its clicks come under different ids.
+
+    A click that follows the same user's click on the same campaign within `gap` is a repeat.
+    Returns all other events, each with the `n_repeats` that followed it in an unbroken run.
+    """
     events = read_table(spark, data_dir, CLICKS.serving)
     keys = ["user_id", "ad_campaign_id"]
     can_repeat = f"({event_kind()} <=> 'click' AND {all_present(*keys, 'event_timestamp')})"

@@ -89,3 +89,17 @@ SELECT click_conversion_id, event_timestamp, user_id, ad_campaign_id, conversion
     count(*) OVER (PARTITION BY user_id, ad_campaign_id, alone, run) - 1 AS n_repeats
 FROM runs QUALIFY NOT is_repeat
 """
+
+PROFILE_HISTORY = """
+WITH versions AS (
+    SELECT *, to_json([country_code, device_type, age_band]) AS attributes FROM user_profiles
+    QUALIFY 1 = row_number() OVER (PARTITION BY user_id, updated_at ORDER BY
+        country_code DESC NULLS LAST, device_type DESC NULLS LAST, age_band DESC NULLS LAST)),
+changes AS (
+    FROM versions QUALIFY attributes IS DISTINCT FROM
+        lag(attributes) OVER (PARTITION BY user_id ORDER BY updated_at))
+SELECT user_id, updated_at AS valid_from,
+    lead(updated_at) OVER (PARTITION BY user_id ORDER BY updated_at) AS valid_to,
+    country_code, device_type, age_band
+FROM changes
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -18,7 +18,7 @@ from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys
 from adloom.operators.touches import last_touches
-from adloom.session import materialize
+from adloom.session import cached, materialize
 from adloom.sources.tables import read_events, read_impressions, read_table
 from adloom.storage.warehouse import Warehouse, open_warehouse
 from adloom.tables import USER_PROFILES
@@ -49,9 +49,13 @@ def click_model(
     warehouse_dir: str | None = None,
     training_end: datetime = TRAINING_END,
 ) -> DataFrame:
-    """Learn from what was known before `training_end`, and score the impressions from then on.
+    """Learn how likely an impression is to be clicked, and score those from `training_end` on.
 
-    The model is saved in the warehouse. If one is there already, it is used without training.
+    An impression was clicked if it is the last touch of a click. Training sees only impressions and
+    clicks before `training_end`. The model is saved in the warehouse, and one that is there already
+    is used without training.
+
+    Returns each later impression's `click_probability`, and `was_clicked` to judge it by.
     """
     shown, profiles = read_impressions(spark, data_dir), read_table(spark, data_dir, USER_PROFILES)
     clicks = read_events(spark, data_dir).where(IS_CLICK).selectExpr("user_id", "event_timestamp")
@@ -88,10 +92,11 @@ def describe_impressions(shown: DataFrame, profiles: DataFrame, hot: HotKeys) ->
             shown.where(all_present("user_id", "impression_timestamp")),
         ]
     )
+    shown_at = "if(profile IS NULL, impression_timestamp, NULL)"
     history = {
         "profile": Total("max", "profile", exclusive=True),
         "n_earlier": Total("sum", "if(profile IS NULL, 1, 0)", exclusive=True),
-        "last_shown": Total("max", "if(profile IS NULL, impression_timestamp, NULL)", exclusive=True),
+        "last_shown": Total("max", shown_at, exclusive=True),
     }
     order = "struct(impression_timestamp, impression_id)"
     known = running_totals(
@@ -105,19 +110,21 @@ def describe_impressions(shown: DataFrame, profiles: DataFrame, hot: HotKeys) ->
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression on hashed features to the `label` of described impressions."""
     # One featureless example of each outcome keeps the fit defined without any click.
-    smoothed = stack([examples, examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label")])
+    outcomes = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label")
     hasher = FeatureHasher(
         inputCols=list(_FEATURES),
         categoricalCols=list(_FEATURES),
         outputCol="features",
         numFeatures=_HASH_BUCKETS,
     )
-    regression = LogisticRegression(
-        regParam=1 / (_PRIOR_SPREAD**2 * smoothed.count()),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(smoothed)
+    hashed = hasher.transform(stack([examples, outcomes])).select("label", "features")
+    with cached(hashed):
+        regression = LogisticRegression(
+            regParam=1 / (_PRIOR_SPREAD**2 * hashed.count()),
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+        )
+        return PipelineModel([hasher, regression.fit(hashed)])
 
 
 def score(model: PipelineModel, described: DataFrame) -> DataFrame:

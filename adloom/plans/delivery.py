@@ -12,13 +12,16 @@ from adloom.functions.sql import all_present, listed, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION, host_name
 from adloom.operators.enrich import with_auction_fields, with_profile, with_targeting_fields
 from adloom.operators.ordered import Total, running_totals, time_slices
+from adloom.operators.percentiles import describe_distribution
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys
 from adloom.operators.touches import LOOKBACK, last_touches
+from adloom.session import spread_over_cores
 from adloom.sources.tables import read_bids, read_events, read_impressions, read_table
 from adloom.tables import USER_PROFILES
 
 _CTR = "n_clicks / n_impressions"
+_CENTS_PER_SLICE = 10_000
 _RESPONSE_SUMS = {
     "n_clicks": "coalesce(sum(n_clicks), 0)",
     "n_conversions": "coalesce(sum(n_conversions), 0)",
@@ -26,7 +29,10 @@ _RESPONSE_SUMS = {
 
 
 def creative_ctr(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each creative's impressions, last-touch clicks and conversions, and click-through rate."""
+    """Report each creative's impressions, the events it was the last touch of, and its `ctr`.
+
+    One impression can draw several clicks, so `ctr` may exceed 1. `n_clicked` counts it once.
+    """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
     ledger = _ledger(shown, events, ["ad_creative_id"], lookback)
     counts = named(
@@ -36,7 +42,10 @@ def creative_ctr(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKB
 
 
 def top_creatives(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The creatives with the most conversions. Fewer impressions win a tie."""
+    """List the creatives that were the last touch of the most conversions, with their `place`.
+
+    A tie goes to the one that needed fewer impressions, then to the lower id.
+    """
     ranking = ["-n_conversions", "n_impressions", "ad_creative_id"]
     creatives = creative_ctr(spark, data_dir).where("ad_creative_id IS NOT NULL")
     best = creatives.orderBy(*map(F.expr, ranking)).limit(places)
@@ -47,7 +56,10 @@ def top_creatives(spark: SparkSession, data_dir: str, places: int = 10) -> DataF
 def website_performance(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Each host's impressions, reach, and last-touch clicks and conversions."""
+    """Report each website's impressions, users, last-touch events and click-through rate.
+
+    All spellings of a site count under its bare `host`.
+    """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
     ledger = _ledger(shown, events, ["website"], lookback)
     return _reach_and_response(with_columns(ledger, host=host_name()), ["host"])
@@ -56,7 +68,10 @@ def website_performance(
 def audience_performance(
     spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Impressions, clicks and conversions by the country and device that users had at the time."""
+    """Report impressions, users, last-touch events and click-through rate by country and device.
+
+    These are the ones in the user's profile when the ad was shown, or null without a profile.
+    """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
     profiles = read_table(spark, data_dir, USER_PROFILES).drop("age_band")
     hot = find_hot_keys("user_id", shown, events, profiles)
@@ -66,7 +81,11 @@ def audience_performance(
 
 
 def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users each creative reached, and how many of them saw it how often."""
+    """Report how many users each creative reached, and how many of them saw it how often.
+
+    Returns per creative and `frequency` the users with exactly and with at least that many
+    impressions, and the share of the creative's impressions that the former took.
+    """
     histogram = (
         read_impressions(spark, data_dir)
         .where(all_present("ad_creative_id", "user_id"))
@@ -85,7 +104,7 @@ def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int = 10) -> DataFrame:
-    """Click-through rate by how often the user had seen the creative, to set frequency caps.
+    """Report the click-through rate by how often the user had seen the creative, to set caps.
 
     `exposure` is 1 for a user's first impression of a creative. The last one includes all later.
     """
@@ -110,8 +129,11 @@ def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int =
 
 
 def bid_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bid requests and floor prices by targeting segment and exchange."""
-    bids = with_targeting_fields(with_auction_fields(read_bids(spark, data_dir)))
+    """Summarize bid requests, their users and their floor prices by segment and exchange.
+
+    A request counts under each of its targeting segments, or under null if it has none.
+    """
+    bids = with_targeting_fields(_auctions(spark, data_dir))
     demand = named(
         n_bids="count(*)",
         n_users="count(DISTINCT user_id)",
@@ -124,6 +146,25 @@ def bid_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_segment.groupBy("segment", "exchange_name").agg(*demand)
 
 
+def exchange_floor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the floor prices of each exchange and slot, to see what a bid must be to compete.
+
+    Returns the number of priced requests, and their mean and exact quartiles in cents.
+    """
+    prices = describe_distribution(
+        _auctions(spark, data_dir),
+        ["exchange_name", "slot"],
+        "double(floor_cents)",
+        {"p25_cents": 0.25, "median_cents": 0.5, "p75_cents": 0.75},
+        slice_width=_CENTS_PER_SLICE,
+    )
+    return prices.withColumnsRenamed({"n_values": "n_priced", "mean": "mean_cents"})
+
+
+def _auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_auction_fields(spread_over_cores(read_bids(spark, data_dir)))
+
+
 def _ledger(
     shown: DataFrame,
     events: DataFrame,
@@ -138,11 +179,9 @@ def _ledger(
     """
     shared = ["user_id", "impression_timestamp", *columns]
     counts = named(n_clicks=f"count_if({IS_CLICK})", n_conversions=f"count_if({IS_CONVERSION})")
-    responses = (
-        last_touches(events.selectExpr("user_id", "event_timestamp", "kind"), shown, columns, lookback, hot)
-        .groupBy("impression_id", *shared)
-        .agg(*counts)
-    )
+    happened = events.selectExpr("user_id", "event_timestamp", "kind")
+    touches = last_touches(happened, shown, columns, lookback, hot)
+    responses = touches.groupBy("impression_id", *shared).agg(*counts)
     return stack([shown.selectExpr(*shared, "true AS is_showing"), responses.drop("impression_id")])
 
 

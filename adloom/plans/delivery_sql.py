@@ -65,3 +65,10 @@ SELECT segment, exchange_name, count(*) AS n_bids, count(DISTINCT user_id) AS n_
 FROM (SELECT *, unnest(if(segments = [], [NULL], segments)) AS segment FROM ({STANDARDIZE_BIDS}))
 GROUP BY ALL
 """
+
+EXCHANGE_FLOOR_PRICES = f"""
+SELECT exchange_name, slot, count(*) AS n_priced, avg(floor_cents) AS mean_cents,
+    quantile_cont(floor_cents, 0.25) AS p25_cents, quantile_cont(floor_cents, 0.5) AS median_cents,
+    quantile_cont(floor_cents, 0.75) AS p75_cents
+FROM ({STANDARDIZE_BIDS}) WHERE floor_cents IS NOT NULL GROUP BY ALL
+"""

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.json import json_type, number_literals
+from adloom.functions.json import json_type, members, number_literals
 from adloom.functions.sql import listed, named, quoted
-from adloom.operators.json_fields import with_json_object
+from adloom.operators.json_fields import with_document
 from adloom.operators.rows import computed_once, stack_labelled, with_columns
 from adloom.plans.ingest import STANDARD_CHECKS
-from adloom.sources.tables import read_table
-from adloom.tables import BID_MESSAGES, CLICK_FILE_LINES, FEEDS, IMPRESSION_MESSAGES
+from adloom.sources.tables import read_raw, read_table
+from adloom.tables import BID_MESSAGES, CLICK_FILE_LINES, FEEDS, IMPRESSIONS
 from adloom.validation.bids import RULE_SETS
 from adloom.validation.clicks import describe_files
 from adloom.validation.impressions import ID_FIELDS, TEXT_FIELDS, check_schema
@@ -20,13 +20,21 @@ from adloom.validation.rules import Rules, check_rule_sets
 
 
 def validate_impression_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each impression message against the JSON schema alone, naming the fields that fail."""
-    messages = read_table(spark, data_dir, IMPRESSION_MESSAGES)
+    """Check each impression message against the schema agreed with the producers.
+
+    That asks less than staging does: four fields of the right JSON types, whatever their content.
+    Returns per message `schema_valid` and the `failed_fields`.
+    """
+    messages = read_raw(spark, data_dir, IMPRESSIONS)
     return check_schema(messages).selectExpr("message_id", "schema_valid", "failed_fields")
 
 
 def validate_click_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each click file's header. A file without records is valid whatever its header."""
+    """Check each click file's header, to see before a load which files it would refuse.
+
+    Returns per file its `missing_columns`, whether it names the id column, and its number of
+    records. A file without records is valid whatever its header.
+    """
     return describe_files(read_table(spark, data_dir, CLICK_FILE_LINES)).selectExpr(
         "file_id",
         "missing_columns",
@@ -39,21 +47,30 @@ def validate_click_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bid_rules(
     spark: SparkSession, data_dir: str, rule_sets: Mapping[str, Rules] = RULE_SETS
 ) -> DataFrame:
-    """Give a verdict on each day's bid records, per column rule and per rule set."""
+    """Check each day's bid records against sets of column rules.
+
+    Returns per day, rule set and column the number of records that break the rule and a `verdict`,
+    and whether the whole set holds. Messages that the consumer couldn't read don't count.
+    """
     records = read_table(spark, data_dir, BID_MESSAGES).where("consumer_error IS NULL")
     dated = with_columns(records, received_date="date(received_at)")
     return check_rule_sets(dated, rule_sets, by=["received_date"])
 
 
 def impression_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the top-level JSON fields and their types per day, so that schema drift shows."""
-    messages = with_json_object(read_table(spark, data_dir, IMPRESSION_MESSAGES), "payload")
-    fields = messages.where("json_object IS NOT NULL").selectExpr(
+    """Count the top-level JSON fields and their types per day, so that schema drift shows.
+
+    Returns per day, field and JSON type the messages that have it and their `share` of the day's
+    JSON objects, whether the feed should have it, and the day on which it was `first_seen`.
+    """
+    messages = with_document(read_raw(spark, data_dir, IMPRESSIONS), "payload")
+    objects = computed_once(messages, fields=members("document")).where("fields IS NOT NULL")
+    fields = objects.selectExpr(
         "date(received_at) AS received_date",
         "payload",
-        "posexplode_outer(CAST(json_object AS map<string, variant>)) AS (place, field_name, value)",
+        "posexplode_outer(fields) AS (place, field_name, value)",
     )
-    literals = f"CAST({number_literals('payload')} AS map<string, string>)"
+    literals = members(number_literals("payload"), "string")
     typed = computed_once(
         with_columns(fields, variant_type="schema_of_variant(value)"),
         literal=f"if(variant_type = 'DOUBLE', try_element_at({literals}, field_name), NULL)",
@@ -80,7 +97,7 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A record counts under each of its reasons. `share` is out of all of the day's records.
     """
     judged = {
-        feed.name: STANDARD_CHECKS[feed](read_table(spark, data_dir, feed.raw))
+        feed.name: STANDARD_CHECKS[feed](read_raw(spark, data_dir, feed))
         .where("outcome IS NOT NULL")
         .selectExpr(
             "date(received_at) AS received_date", "posexplode_outer(reasons) AS (place, reason)"

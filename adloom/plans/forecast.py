@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import named
+from adloom.functions.sql import double_literal, named
 from adloom.functions.time import HOUR, interval, time_literal
-from adloom.operators.rows import stack
+from adloom.operators.rows import stack, with_columns
+from adloom.session import materialize
 from adloom.sources.tables import read_impressions
 
 FORECAST_START = datetime(2025, 3, 22)
@@ -19,6 +18,7 @@ TRAINING_WEEKS = 3
 _HOURS_PER_WEEK = 168
 _BAND_DEVIATIONS = 3.5
 _MIN_RELATIVE_BAND = 0.15
+# An hour with less than this share of the average is an outage, at whatever time of day.
 _OUTAGE_SHARE = 0.1
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATION_PER_MAD = 1.4826
@@ -32,38 +32,49 @@ def volume_forecast(
 ) -> DataFrame:
     """Forecast each hour of the week from `start`, and compare it with what was observed.
 
-    The model is a profile by hour of day times a factor per weekday. Both are medians, so spikes
-    and outages in the training weeks don't shape them. Spark counts the impressions; the fit sees
-    one row per hour of those weeks, however many impressions there are.
+    The model is a profile by hour of day times a factor per weekday, learnt from the weeks before
+    `start` alone. Both are medians, so past spikes and outages don't shape them.
+
+    Returns per hour `n_observed`, `n_expected`, the bounds of the usual, and `is_anomaly`.
     """
     n_training = training_weeks * _HOURS_PER_WEEK
+    hours = _hourly_counts(
+        read_impressions(spark, data_dir), start - n_training * HOUR, n_training + _HOURS_PER_WEEK
+    )
+    known = with_columns(hours, n_known=f"if(hour_start < {time_literal(start)}, n_observed, NULL)")
+    fitted = materialize(_with_usual_volume(known), "hourly-volume")
 
-    def fit(hours: pd.DataFrame) -> pd.DataFrame:
-        counts = hours.groupby("hour")["count"].sum().to_numpy()
-        history = counts[:n_training].reshape(training_weeks, 7, 24)
-        by_weekday = np.median((history + 1) / (np.median(history, (0, 1)) + 1), (0, 2))[:, None]
-        expected = by_weekday * np.median(history / by_weekday, (0, 1))
-        # On the square root scale, the chance variation of a count doesn't depend on its size.
-        misfit = np.median(abs(np.sqrt(history) - np.sqrt(expected)))
-        margin = _BAND_DEVIATIONS * _DEVIATION_PER_MAD * misfit
-        lower = np.minimum((np.sqrt(expected) - margin).clip(0) ** 2, expected * (1 - _MIN_RELATIVE_BAND))
-        upper = np.maximum((np.sqrt(expected) + margin) ** 2, expected * (1 + _MIN_RELATIVE_BAND))
-        lower = np.minimum(lower.clip(_OUTAGE_SHARE * history.mean()), expected)
-        columns = [np.arange(_HOURS_PER_WEEK), counts[n_training:], expected, lower, upper]
-        return pd.DataFrame(dict(enumerate(column.ravel() for column in columns)))
-
-    first, end = (time_literal(start + n * HOUR) for n in (-n_training, _HOURS_PER_WEEK))
-    counted = (
-        read_impressions(spark, data_dir)
-        .where(f"impression_timestamp >= {first} AND impression_timestamp < {end}")
-        .groupBy(*named(hour=f"(impression_timestamp - {first}) div {interval(HOUR)}"))
-        .count()
+    # On the square root scale, the chance variation of a count doesn't depend on its size.
+    misfit = "median(abs(sqrt(n_known) - sqrt(n_usual)))"
+    average, typical_misfit = fitted.selectExpr("avg(n_known)", misfit).first()
+    margin = double_literal(_BAND_DEVIATIONS * _DEVIATION_PER_MAD * typical_misfit)
+    outage = double_literal(_OUTAGE_SHARE * average)
+    low = f"power(greatest(sqrt(n_expected) - {margin}, 0), 2)"
+    high = f"power(sqrt(n_expected) + {margin}, 2)"
+    forecast = named(
+        n_expected=f"greatest(n_usual, {outage})",
+        lower_bound=f"greatest(least({low}, n_expected * (1 - {_MIN_RELATIVE_BAND})), {outage})",
+        upper_bound=f"greatest({high}, n_expected * (1 + {_MIN_RELATIVE_BAND}))",
+        is_anomaly="n_observed < lower_bound OR n_observed > upper_bound",
     )
-    calendar = spark.range(0, n_training + _HOURS_PER_WEEK, 1, 1).selectExpr("id AS hour", "0L AS count")
-    fitted = "hour long, n_observed long, n_expected double, lower_bound double, upper_bound double"
-    week = stack([counted, calendar]).groupBy(*named(feed="'impressions'")).applyInPandas(fit, fitted)
-    return week.selectExpr(
-        f"{time_literal(start)} + hour * {interval(HOUR)} AS hour_start",
-        "* EXCEPT (hour)",
-        "n_observed NOT BETWEEN lower_bound AND upper_bound AS is_anomaly",
+    return fitted.where("n_known IS NULL").select("hour_start", "n_observed", *forecast)
+
+
+def _hourly_counts(shown: DataFrame, first_hour: datetime, n_hours: int) -> DataFrame:
+    """`n_observed` for each of `n_hours` hours, the empty ones included."""
+    first, end = time_literal(first_hour), time_literal(first_hour + n_hours * HOUR)
+    in_range = shown.where(f"impression_timestamp >= {first} AND impression_timestamp < {end}")
+    numbered = in_range.selectExpr(
+        f"(impression_timestamp - {first}) div {interval(HOUR)} AS hour", "true AS is_impression"
     )
+    calendar = shown.sparkSession.range(0, n_hours, numPartitions=1).toDF("hour")
+    counts = stack([numbered, calendar]).groupBy("hour").agg(*named(n="count(is_impression)"))
+    return counts.selectExpr(f"{first} + hour * {interval(HOUR)} AS hour_start", "n AS n_observed")
+
+
+def _with_usual_volume(hours: DataFrame) -> DataFrame:
+    """Add `n_usual`. The daily profile is taken twice, the second time net of the weekdays."""
+    by_hour, by_weekday = (f"OVER (PARTITION BY {of}(hour_start))" for of in ("hour", "weekday"))
+    rough = with_columns(hours, n_rough=f"median(n_known) {by_hour}")
+    weighed = with_columns(rough, factor=f"median((n_known + 1) / (n_rough + 1)) {by_weekday}")
+    return with_columns(weighed, n_usual=f"factor * median(n_known / factor) {by_hour}")

@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import named
+from adloom.functions.json import member
+from adloom.functions.sql import all_present, named
+from adloom.functions.text import IS_CONVERSION
 from adloom.operators.graph import connected_components
-from adloom.operators.json_fields import string_field, with_json_fields
-from adloom.operators.rows import stack
+from adloom.operators.json_fields import holds_string, with_field_types
+from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import find_hot_keys, join_lookup
-from adloom.session import materialize
-from adloom.sources.tables import read_bids
+from adloom.operators.touches import LOOKBACK, last_touches
+from adloom.session import materialize, spread_over_cores
+from adloom.sources.tables import read_bids, read_events, read_impressions
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the users who share devices in bid requests, directly or through others."""
-    bids = read_bids(spark, data_dir).where("user_id IS NOT NULL")
-    devices = with_json_fields(bids, "auction_details", strings=["device_id"]).selectExpr(
-        "user_id", f"nullif({string_field('device_id')}, '') AS device"
-    )
-    usage = materialize(devices.distinct(), "device-usage")
+    """Group the users who share devices in bid requests, directly or through others.
+
+    Returns each user with a bid request, the lowest user id of their group as its `group_id`, and
+    the group's numbers of users and devices. A user without links is a group of one.
+    """
+    usage = materialize(_device_usage(read_bids(spark, data_dir)), "device-usage")
     # Each user is linked to the lowest user of their device, never to all of its users.
     owners = materialize(
         usage.where("device IS NOT NULL").groupBy("device").agg(*named(owner="min(user_id)")),
         "device-owners",
     )
-    linked = connected_components(usage.join(owners, "device").select(*named(a="user_id", b="owner")))
+    links = usage.join(owners, "device").selectExpr("user_id AS a", "owner AS b")
+    linked = connected_components(links)
 
     # A device is counted with its owner, and so once in its group.
     facts = [
@@ -40,3 +46,39 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grouped = join_lookup(users, groups, find_hot_keys("component", linked))
     return grouped.selectExpr("user_id", "group_id", "group_size", "n_devices")
+
+
+def cross_device_attribution(
+    spark: SparkSession, data_dir: str, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Count the conversions that impressions explain only once a person's ids are linked.
+
+    Returns per campaign its conversions, those with an impression under the same user id
+    (`n_same_id`), those with one under any id of the user's group (`n_any_id`), and the difference.
+    """
+    groups = linked_user_groups(spark, data_dir).where("user_id <> group_id")
+    aliases = materialize(groups.selectExpr("user_id", "group_id"), "user-aliases")
+    conversions = read_events(spark, data_dir).where(IS_CONVERSION)
+    shown = read_impressions(spark, data_dir)
+    hot = find_hot_keys("user_id", conversions, shown)
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        known = join_lookup(rows.where(all_present("user_id")), aliases, hot)
+        return with_columns(known, user_id="coalesce(group_id, user_id)")
+
+    tallies = {
+        "n_conversions": conversions,
+        "n_same_id": last_touches(conversions, shown, lookback=lookback, hot=hot),
+        "n_any_id": last_touches(by_group(conversions), by_group(shown), lookback=lookback),
+    }
+    marks = stack(rows.selectExpr("ad_campaign_id", f"1 AS {n}") for n, rows in tallies.items())
+    counts = marks.groupBy("ad_campaign_id").agg(*named(**{n: f"count({n})" for n in tallies}))
+    return with_columns(counts, n_gained="n_any_id - n_same_id")
+
+
+def _device_usage(bids: DataFrame) -> DataFrame:
+    """Each user with each `device` of their requests, and with null if one names none."""
+    of_users = spread_over_cores(bids).where("user_id IS NOT NULL")
+    device = f"if({holds_string('device_id')}, {member('document', 'device_id', 'string')}, '')"
+    typed = with_field_types(of_users, "auction_details", ["device_id"])
+    return typed.selectExpr("user_id", f"nullif({device}, '') AS device").distinct()

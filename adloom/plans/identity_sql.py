@@ -1,6 +1,7 @@
 """What the jobs of `identity` return, in DuckDB SQL."""
 
 from adloom.plans.cleaning_sql import STANDARDIZE_BIDS
+from adloom.plans.shared_sql import CONVERSIONS, IS_ELIGIBLE, PAIRS
 
 LINKED_USER_GROUPS = f"""
 WITH RECURSIVE usage AS MATERIALIZED (
@@ -15,3 +16,19 @@ SELECT reached.user_id, min(other) AS group_id, count(DISTINCT other) AS group_s
     count(DISTINCT device_id) AS n_devices
 FROM reached JOIN usage ON usage.user_id = other GROUP BY ALL
 """
+
+_BY_GROUP = "SELECT t.* REPLACE (coalesce(group_id, t.user_id) AS user_id)"
+
+CROSS_DEVICE_ATTRIBUTION = f"""
+WITH user_groups AS MATERIALIZED ({LINKED_USER_GROUPS}),
+explained AS (
+    SELECT click_conversion_id
+    FROM ({_BY_GROUP} FROM {CONVERSIONS} t LEFT JOIN user_groups USING (user_id)) e
+    JOIN ({_BY_GROUP} FROM ad_impressions t LEFT JOIN user_groups USING (user_id)) i
+        ON {IS_ELIGIBLE})
+SELECT ad_campaign_id, count(*) AS n_conversions,
+    count(*) FILTER (click_conversion_id IN (SELECT click_conversion_id FROM {PAIRS})) AS n_same_id,
+    count(*) FILTER (click_conversion_id IN (FROM explained)) AS n_any_id,
+    n_any_id - n_same_id AS n_gained
+FROM {CONVERSIONS} GROUP BY ad_campaign_id
+"""

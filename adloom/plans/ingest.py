@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.sql import named
 from adloom.operators.avro_frames import decode_frames
 from adloom.operators.rows import stack, with_columns
-from adloom.sources.tables import read_table
+from adloom.sources.tables import read_raw, read_table
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.tables import (
     BID_AVRO_FRAMES,
@@ -58,6 +58,8 @@ UNREADABLE_FRAMES = Table("bid_frames_unreadable", {**_FRAME_VERDICT, "frame_byt
 
 
 class LoadReport(NamedTuple):
+    """What one call of `stage_feed` did. `n_refused` counts the rows of whole files or batches."""
+
     n_read: int
     n_staged: int
     n_refused: int
@@ -84,6 +86,7 @@ def stage_feed(
 
 def write_checked(step: Step, feed: Feed, checked: DataFrame) -> DataFrame:
     """Append checked rows to staging or to the quarantine. Returns them, cached for the step."""
+    # The raw text of a staged row is of no further use, and would double the size of the cache.
     raw_only = [name for name in feed.evidence if name not in feed.record]
     dated = with_columns(
         checked,
@@ -100,7 +103,14 @@ def write_checked(step: Step, feed: Feed, checked: DataFrame) -> DataFrame:
 def ingest_impressions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the JSON impression feed into staging. Returns the rows staged from messages."""
+    """Load the JSON impression feed into staging.
+
+    A message is staged if it is an object with three whole-numbered ids, an ISO time and a website
+    that fits its column. Any other is quarantined with its reasons. Retries and corrections are
+    all staged, since choosing among them is the merge's business.
+
+    Returns every row staged from a message, with its `message_id` and its time in UTC.
+    """
     warehouse = _ingest(spark, data_dir, warehouse_dir, IMPRESSIONS)
     return _staged_from_feed(warehouse, IMPRESSIONS)
 
@@ -108,19 +118,34 @@ def ingest_impressions(
 def ingest_click_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the click and conversion CSV files into staging. Returns the rows staged from files."""
+    """Load the click and conversion CSV files into staging.
+
+    Each file is read by its own header, and refused whole if that lacks a required column. In the
+    other files an empty cell is null, and a record that can't be typed is quarantined alone.
+
+    Returns every row staged from a file, with its `file_id` and `line_no`.
+    """
     return _staged_from_feed(_ingest(spark, data_dir, warehouse_dir, CLICKS), CLICKS)
 
 
 def ingest_bids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the bid feed in batches that are staged or refused whole. Returns the staged rows."""
+    """Load the bid feed in batches of 100 that are staged or refused whole.
+
+    One record that breaks a column rule casts doubt on those around it, so its batch goes to the
+    quarantine. Messages that the consumer couldn't read are skipped and belong to no batch.
+
+    Returns every row staged from a message, with its `message_id` and `batch_no`.
+    """
     return _staged_from_feed(_ingest(spark, data_dir, warehouse_dir, BIDS), BIDS)
 
 
 def ingest_bids_by_row(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the bid feed so that a bad record costs only itself. Returns each message's outcome."""
+    """Load the bid feed so that a bad record costs only itself.
+
+    Returns each message's `outcome` ('staged', 'quarantined' or 'skipped') with its `reasons`.
+    """
     warehouse = _ingest(spark, data_dir, warehouse_dir, BIDS, check_bids_by_row)
     staged = with_columns(_staged_from_feed(warehouse, BIDS), outcome="'staged'", reasons="array()")
     outcomes = stack([staged, warehouse.read(BIDS.quarantine)])
@@ -130,7 +155,11 @@ def ingest_bids_by_row(
 def impression_reject_reasons(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the impression feed and return its dead letters, with raw payloads and reasons."""
+    """Load the impression feed and return its dead letters.
+
+    Each keeps its raw payload and all of its `reasons`, so that a producer can be told every fault
+    at once and the message can be replayed. `check_impressions` lists the reasons.
+    """
     quarantine = _ingest(spark, data_dir, warehouse_dir, IMPRESSIONS).read(IMPRESSIONS.quarantine)
     return quarantine.selectExpr("message_id", "received_at", "payload", "reasons")
 
@@ -138,7 +167,11 @@ def impression_reject_reasons(
 def click_reject_reasons(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the click files and return their dead letters, with raw lines and reasons."""
+    """Load the click files and return their dead letters.
+
+    Each keeps its place in its file, its raw line and its `reasons`, which `check_click_lines`
+    lists. Together with the staged rows they make up all records.
+    """
     quarantine = _ingest(spark, data_dir, warehouse_dir, CLICKS).read(CLICKS.quarantine)
     return quarantine.selectExpr("file_id", "line_no", "line_text", "reasons")
 
@@ -146,7 +179,11 @@ def click_reject_reasons(
 def replay_rejected_impressions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Recover quarantined impressions whose only fault is quoted ids. Returns those recovered."""
+    """Recover the quarantined impressions whose only fault is that ids came in quotes.
+
+    They move from the quarantine to staging in one step, so a second replay finds nothing to do.
+    Returns all recovered rows, with the names of their `repaired_fields`.
+    """
     warehouse = _ingest(spark, data_dir, warehouse_dir, IMPRESSIONS)
     rejected = warehouse.read(IMPRESSIONS.quarantine).withColumnRenamed("reasons", "first_reasons")
     with warehouse.step("replay-impressions") as step:
@@ -162,7 +199,11 @@ def replay_rejected_impressions(
 def decode_bid_avro(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Decode new Avro bid frames with their registered schemas, and set unreadable ones aside."""
+    """Decode new Avro bid frames, each with the registered schema that it was written in.
+
+    Records of all schema versions go to one table. A frame that can't be read is kept with its
+    bytes and stops nothing. Returns every frame's `decode_status`, `schema_id` and record.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
 
     def handled() -> DataFrame:
@@ -190,11 +231,12 @@ def _ingest(
     check: Check | None = None,
 ) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    stage_feed(warehouse, feed, read_table(spark, data_dir, feed.raw), check)
+    stage_feed(warehouse, feed, read_raw(spark, data_dir, feed), check)
     return warehouse
 
 
 def _staged_from_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The staged rows without those that the warehouse started from, which have no lineage."""
     staged = warehouse.read(feed.staging).where("run_date IS NOT NULL")
     return staged.selectExpr(*feed.lineage, *feed.columns)
 

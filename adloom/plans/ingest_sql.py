@@ -36,7 +36,8 @@ CHECKED_IMPRESSIONS = f"""(
     WITH parsed AS (SELECT *, {json_object("payload")} AS doc FROM impression_messages),
     fields AS (
         SELECT *, {", ".join(f"{json_integer('doc', field)} AS {field}" for field in _IDS)},
-            {json_string("doc", "timestamp")} AS time_text, {json_string("doc", "website")} AS website
+            {json_string("doc", "timestamp")} AS time_text,
+            {json_string("doc", "website")} AS website
         FROM parsed),
     typed AS (SELECT *, {utc_time("time_text")} AS impression_timestamp FROM fields)
     SELECT *, CAST(received_at AS DATE) AS run_date, false AS is_refused,
@@ -132,10 +133,13 @@ _BID_FAULTS = sorted_labels(
     *_TOO_LONG,
 )
 
+_RULED = ("user_id", *_BID_TEXTS)
 _BROKEN_RULES = sorted_labels(
-    *(f"if(bool_or({c} IS NULL) OVER batch, 'batch_rule:{c}', NULL)" for c in ("user_id", *_BID_TEXTS))
+    *(f"if(bool_or({c} IS NULL) OVER batch, 'batch_rule:{c}', NULL)" for c in _RULED)
+)
+_STORAGE_FAULTS = sorted_labels(
+    "if(bid_request_id IS NULL, 'null:bid_request_id', NULL)", *_TOO_LONG
 )
-_STORAGE_FAULTS = sorted_labels("if(bid_request_id IS NULL, 'null:bid_request_id', NULL)", *_TOO_LONG)
 
 CHECKED_BIDS = f"""(
     WITH batched AS (

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import listed, named, quoted
 from adloom.functions.time import date_literal
-from adloom.operators.merge import decide_in_turns
+from adloom.operators.merge import decide_in_turns, written_rows
 from adloom.operators.rows import stack, stack_labelled, with_columns
 from adloom.plans.ingest import LOAD_STATUS, stage_feed
-from adloom.plans.merge import write_merge
+from adloom.plans.merge import set_keyless_aside
 from adloom.session import in_parallel, literal_rows, materialize
-from adloom.sources.tables import read_table
+from adloom.sources.tables import read_raw
 from adloom.storage.warehouse import Warehouse, open_warehouse
 from adloom.tables import DATE, FEEDS, LONG, TEXT, TIME, Feed, Table
 
@@ -54,7 +54,8 @@ class _MergePlan(NamedTuple):
     counts: Counter[tuple[str, date]]
 
     def total(self, counted: str, through: date) -> int:
-        return sum(n for (what, day), n in self.counts.items() if what == counted and day <= through)
+        days = [day for what, day in self.counts if what == counted and day <= through]
+        return sum(self.counts[counted, day] for day in days)
 
     def log_counts(self, run: _Run) -> dict[str, int]:
         return {
@@ -99,22 +100,36 @@ def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataF
 def stage_all_feeds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stage all three feeds. A day's run succeeds only if each of them did."""
+    """Stage all three feeds, and give each day's run a status.
+
+    A feed succeeds on a day if it staged something and had no whole file or batch refused. The run
+    succeeds only if all three did. What passed validation is staged either way.
+
+    Returns per `run_date` and `feed` the rows read and staged, and both statuses.
+    """
     return stage_feeds(open_warehouse(spark, data_dir, warehouse_dir), _raw_feeds(spark, data_dir))
 
 
 def run_full_load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Take the three feeds from raw input to serving, day by day."""
+    """Take the three feeds from raw input to serving, day by day. This is the main entry point.
+
+    Serving changes only on days whose three feeds all succeeded, so that reports never set one
+    feed's new day against another's gap. The rows of a failed day wait in staging for the next.
+
+    Returns per `run_date` and `feed` the status, the ids inserted and updated, and the sizes of
+    the staging and serving tables after the run.
+    """
     return load_feeds(open_warehouse(spark, data_dir, warehouse_dir), _raw_feeds(spark, data_dir))
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: read_table(spark, data_dir, feed.raw) for feed in FEEDS}
+    return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
 
 
 def _run_statuses(warehouse: Warehouse) -> DataFrame:
+    """The staging log, from the receipts. A feed gets a row even for a day without input."""
     receipts = stack_labelled("feed", {feed.name: warehouse.read(feed.receipts) for feed in FEEDS})
     every_feed = f"explode(array({listed(quoted(feed.name) for feed in FEEDS)})) AS feed"
     expected = receipts.selectExpr("received_date AS run_date", every_feed)
@@ -131,7 +146,8 @@ def _pending_runs(warehouse: Warehouse, statuses: DataFrame) -> list[_Run]:
     by_step = {f"load-{day.run_date}-{day.n_read}": day for day in sorted(days)}
     finished = warehouse.finished_steps()
     # A day that comes late must not merge an older view of staging over a newer one.
-    reached = max((day.run_date for name, day in by_step.items() if name in finished), default=date.min)
+    loaded = {name.rsplit("-", 1)[0] for name in finished}
+    reached = max([date.min, *[day.run_date for day in days if f"load-{day.run_date}" in loaded]])
     return [
         _Run(name, day.run_date, day.run_status, max(day.run_date, reached))
         for name, day in by_step.items()
@@ -140,6 +156,7 @@ def _pending_runs(warehouse: Warehouse, statuses: DataFrame) -> list[_Run]:
 
 
 def _plan_merges(warehouse: Warehouse, feed: Feed, runs: Sequence[_Run]) -> _MergePlan:
+    """Decide all pending merges of a feed at once. A staged row joins the first that sees it."""
     always = date_literal(date.min)
     staged = with_columns(warehouse.read(feed.staging), run_date=f"coalesce(run_date, {always})")
     served = warehouse.read(feed.serving)
@@ -150,7 +167,9 @@ def _plan_merges(warehouse: Warehouse, feed: Feed, runs: Sequence[_Run]) -> _Mer
     ]
     offered = with_columns(staged, turn=f"coalesce({listed([*merges_that_see_it, 'date(NULL)'])})")
     decided = decide_in_turns(offered.where("turn IS NOT NULL"), served, feed, cumulative=True)
-    decisions = materialize(decided.drop("old"), "decisions", folder_by="turn")
+    with warehouse.step(f"set-aside-{feed.name}") as step:
+        set_keyless_aside(step, feed)
+        decisions = materialize(decided.drop("old"), "decisions", folder_by="turn")
     tallied = stack(
         [
             decisions.selectExpr("merge_action AS counted", "turn AS day"),
@@ -169,7 +188,8 @@ def _finish_run(warehouse: Warehouse, run: _Run, plans: Mapping[Feed, _MergePlan
         step.upsert(LOAD_LOG, literal_rows(warehouse.spark, entries, LOAD_LOG.schema))
         if run.status == "SUCCESS":
             for feed, plan in plans.items():
-                write_merge(step, feed, plan.decisions.where(f"turn = {date_literal(run.run_date)}"))
+                decisions = plan.decisions.where(f"turn = {date_literal(run.run_date)}")
+                step.upsert(feed.serving, written_rows(decisions, feed))
     log.info("the run of %s ended in %s", run.run_date, run.status)
 
 

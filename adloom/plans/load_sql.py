@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from adloom.plans.ingest_sql import CHECKED
-from adloom.plans.shared_sql import for_each_feed, would_update
+from adloom.plans.shared_sql import for_each_feed, winner_first, would_update
 from adloom.tables import FEEDS, Feed
 
 _RUN_DATES = " UNION ".join(
@@ -30,6 +30,7 @@ def _daily_merges(feed: Feed) -> str:
     """Carry every id that is ever served or staged through the runs, one run per recursion."""
     key, columns = feed.key, ", ".join(feed.columns)
     is_written = f"(w.turn IS NOT NULL AND (NOT s.is_served OR {would_update(feed)}))"
+    stored = ", ".join(f"if({is_written}, w.{name}, s.{name})" for name in feed.values)
     return f"""
     WITH RECURSIVE staged AS (
         SELECT {columns}, loaded_at, DATE '0001-01-01' AS staged_on FROM {feed.staging.name}
@@ -39,14 +40,13 @@ def _daily_merges(feed: Feed) -> str:
         FROM runs JOIN staged ON staged_on <= run_date
         WHERE run_status = 'SUCCESS' AND {key} IS NOT NULL
         QUALIFY 1 = row_number() OVER (PARTITION BY turn, {key}
-            ORDER BY loaded_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in feed.values)})),
+            ORDER BY {winner_first(feed)})),
     states AS (
         SELECT {columns}, coalesce(is_served, false) AS is_served, 0 AS turn, '' AS action
         FROM (SELECT *, true AS is_served FROM {feed.serving_name})
         FULL JOIN (SELECT DISTINCT {key} FROM offers) USING ({key})
         UNION ALL
-        SELECT s.{key}, {", ".join(f"if({is_written}, w.{name}, s.{name})" for name in feed.values)},
-            is_served OR {is_written}, s.turn + 1,
+        SELECT s.{key}, {stored}, is_served OR {is_written}, s.turn + 1,
             if({is_written}, if(is_served, 'update', 'insert'), '')
         FROM states s LEFT JOIN offers w ON w.{key} = s.{key} AND w.turn = s.turn + 1
         WHERE s.turn < (SELECT max(turn) FROM runs))

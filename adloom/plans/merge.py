@@ -1,4 +1,11 @@
-"""From staging to serving: upserts with change detection, and the upkeep around them."""
+"""From staging to serving: upserts with change detection, and the upkeep around them.
+
+Of an id's staged rows the one loaded last wins. It is inserted if the id is new, and replaces the
+served row if they differ. The standard comparison takes a null for 0 or '', and never finds a null
+time different. Nothing is deleted, and staged rows without an id are set aside.
+
+The `merge_action` of an id is 'insert', 'update', 'unchanged', or 'keep' if it wasn't staged.
+"""
 
 from __future__ import annotations
 
@@ -16,11 +23,13 @@ from adloom.operators.merge import (
     conflicts,
     decide,
     decide_in_turns,
+    differs,
     merged_rows,
     written_rows,
 )
 from adloom.operators.rows import repeat_rows, stack, stack_labelled, with_columns, without_keys
 from adloom.session import in_parallel, literal_rows, materialize
+from adloom.sources.tables import read_staged, read_table
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.tables import (
     BIDS,
@@ -54,6 +63,11 @@ def pending_decisions(warehouse: Warehouse, feed: Feed, null_safe: bool = False)
 def write_merge(step: Step, feed: Feed, decisions: DataFrame) -> None:
     """Write only the inserted and updated rows to serving, and set keyless staged rows aside."""
     step.upsert(feed.serving, written_rows(decisions, feed))
+    set_keyless_aside(step, feed)
+
+
+def set_keyless_aside(step: Step, feed: Feed) -> None:
+    """Quarantine the staged rows without an id, which a merge would insert anew on every run."""
     step.replace(feed.keyless, step.warehouse.read(feed.staging).where(f"{feed.key} IS NULL"))
 
 
@@ -69,31 +83,70 @@ def merge_feed(warehouse: Warehouse, feed: Feed, null_safe: bool = False) -> Dat
 def merge_impressions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert staged impressions, changing only rows whose values differ."""
+    """Upsert staged impressions, changing only rows whose values differ.
+
+    Returns the merged serving table with each row's `merge_action`.
+    """
     return merge_feed(open_warehouse(spark, data_dir, warehouse_dir), IMPRESSIONS)
 
 
 def merge_clicks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert staged clicks and conversions, changing only rows whose values differ."""
+    """Upsert staged clicks and conversions, changing only rows whose values differ.
+
+    Returns the merged serving table with each row's `merge_action`.
+    """
     return merge_feed(open_warehouse(spark, data_dir, warehouse_dir), CLICKS)
 
 
 def merge_bids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert staged bid requests, changing only rows whose values differ."""
+    """Upsert staged bid requests, changing only rows whose values differ.
+
+    Their texts are compared as they are written, not as JSON. Returns the merged serving table
+    with each row's `merge_action`.
+    """
     return merge_feed(open_warehouse(spark, data_dir, warehouse_dir), BIDS)
 
 
 def merge_null_safe(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed: Feed = CLICKS
 ) -> DataFrame:
-    """Upsert so that corrections to or from null, which the standard merge overlooks, apply."""
+    """Upsert so that corrections to or from null, which the standard merge overlooks, apply.
+
+    Afterwards every staged id holds exactly its winning row. Returns the merged serving table with
+    each row's `merge_action`.
+    """
     return merge_feed(open_warehouse(spark, data_dir, warehouse_dir), feed, null_safe=True)
 
 
+def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the next merge of each feed without changing a table.
+
+    Returns per `feed` and `load_date` of the winning rows how many ids would be inserted, updated
+    and left unchanged. `n_overlooked` counts the unchanged ones that a null-safe merge would write.
+    """
+
+    def preview(feed: Feed) -> DataFrame:
+        served = read_table(spark, data_dir, feed.serving)
+        counts = named(
+            n_insert="count_if(merge_action = 'insert')",
+            n_update="count_if(merge_action = 'update')",
+            n_unchanged="count_if(merge_action = 'unchanged')",
+            n_overlooked=f"count_if(NOT {IS_WRITE} AND {differs(feed, null_safe=True)})",
+        )
+        decisions = decide(read_staged(spark, data_dir, feed), served, feed)
+        return decisions.groupBy(*named(load_date="date(loaded_at)")).agg(*counts)
+
+    return stack_labelled("feed", {feed.name: preview(feed) for feed in FEEDS})
+
+
 def merge_change_log(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed: Feed = IMPRESSIONS
 ) -> DataFrame:
-    """Merge a feed and log each insert and update with its values before and after."""
+    """Merge a feed, and log what changed for audits and for consumers of the serving table.
+
+    Returns the log: each insert and update with its `old_` and `new_` values and the names of its
+    `changed_columns`. Applied to the old serving table, it gives the new one.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     with warehouse.step(f"merge-{feed.name}") as step:
         decisions = step.cache(pending_decisions(warehouse, feed).where(IS_WRITE))
@@ -128,7 +181,12 @@ def promote(warehouse: Warehouse) -> str:
 def promote_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Move all three staging tables to serving. A second run proves that nothing is left to do."""
+    """Move all three staging tables to serving as one job with one status.
+
+    The second run reads back what the first one stored, and proves that nothing is left to do.
+    Returns per `run_no` and `feed` the ids by merge action, the rows set aside for want of an id,
+    the size of the serving table and the run's status.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     for _ in range(runs):
         promote(warehouse)
@@ -138,7 +196,11 @@ def promote_staging(
 def merge_strict_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge only the feeds in which no id has rival staged rows. Returns the conflicts."""
+    """Merge only the feeds in which at most one staged row would write to each id.
+
+    This is for loads that must not have a winner chosen for them. Returns the ids that stopped a
+    merge, each as an 'ambiguous_update' or a 'duplicate_insert' with its number of writers.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
 
     def check_then_merge(feed: Feed) -> DataFrame:
@@ -163,7 +225,8 @@ def merge_incremental_loads(
 ) -> DataFrame:
     """Merge the loads after the bookmark, one day at a time, optionally only `through` a date.
 
-    Returns the serving table with how often and when each row was written.
+    Each day's rows and the bookmark are saved in one step, so no day is applied twice. Returns the
+    serving table with each row's `n_writes` and `last_write_date`.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     bookmark = Table(f"{feed.serving_name}_bookmark", {"load_date": DATE, "loaded_at": TIME})
@@ -193,7 +256,11 @@ def merge_incremental_loads(
 def compact_staging(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed: Feed = BIDS
 ) -> DataFrame:
-    """Shrink a staging table to the rows that the next merge would write, and archive the rest."""
+    """Shrink a staging table to the rows that the next merge would write, and archive the rest.
+
+    Staging only grows otherwise, and every merge reads all of it. Merging what is left gives the
+    same serving table. Returns the compacted staging table.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     staged = warehouse.read(feed.staging)
     versions = staged.groupBy(*staged.columns).agg(*named(n_spare_copies="count(*) - 1"))
@@ -207,6 +274,7 @@ def compact_staging(
 
 
 def _merge_and_count(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
+    """Merge a feed, and return the counts for the promotion log."""
     with warehouse.step(f"merge-{feed.name}") as step:
         decisions = step.cache(pending_decisions(warehouse, feed).drop("old"))
         write_merge(step, feed, decisions)

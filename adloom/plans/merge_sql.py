@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from adloom.plans.shared_sql import differing_columns, for_each_feed, merged, winners, would_update
+from adloom.plans.shared_sql import (
+    differing_columns,
+    for_each_feed,
+    merged,
+    winner_first,
+    winners,
+    would_update,
+)
 from adloom.tables import BIDS, CLICKS, IMPRESSIONS, Feed
 
 MERGE_IMPRESSIONS = f"FROM {merged(IMPRESSIONS)}"
@@ -23,6 +30,21 @@ WHERE s.impression_id IS NULL OR {would_update(IMPRESSIONS)}
 """
 
 
+def _action_counts(feed: Feed) -> str:
+    is_served, is_updated = f"s.{feed.key} IS NOT NULL", would_update(feed)
+    return f"""
+    SELECT CAST(loaded_at AS DATE) AS load_date, count(*) FILTER (NOT {is_served}) AS n_insert,
+        count(*) FILTER ({is_served} AND {is_updated}) AS n_update,
+        count(*) FILTER ({is_served} AND NOT {is_updated}) AS n_unchanged,
+        count(*) FILTER ({is_served} AND {would_update(feed, null_safe=True)}) - n_update
+            AS n_overlooked
+    FROM {winners(feed)} w LEFT JOIN {feed.serving_name} s ON s.{feed.key} = w.{feed.key}
+    GROUP BY load_date"""
+
+
+MERGE_ACTION_COUNTS = for_each_feed(_action_counts)
+
+
 def _two_runs(feed: Feed) -> str:
     actions = ("insert", "update", "unchanged", "keep")
     counts = ", ".join(f"count(*) FILTER (merge_action = '{a}') AS n_{a}" for a in actions)
@@ -58,7 +80,7 @@ WITH RECURSIVE offers AS (
     FROM clicks_conversions_stg WHERE click_conversion_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (
         PARTITION BY click_conversion_id, CAST(loaded_at AS DATE)
-        ORDER BY loaded_at DESC, {", ".join(f"{name} DESC NULLS LAST" for name in CLICKS.values)})),
+        ORDER BY {winner_first(CLICKS)})),
 states AS (
     SELECT click_conversion_id, {", ".join(CLICKS.values)}, CAST(0 AS BIGINT) AS n_writes,
         CAST(NULL AS DATE) AS last_write_date, coalesce(is_served, false) AS is_served, 0 AS turn

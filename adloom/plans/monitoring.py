@@ -1,4 +1,8 @@
-"""Watching the feeds for anomalies and delays, and raising alerts. The real clock is never read."""
+"""Watching the feeds for anomalies and delays, and raising alerts.
+
+The real clock is never read, so a check gives the same findings whenever it is run. Windows by feed
+only ever see rows that were first reduced to one per hour or half hour.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import all_present, named, quoted
+from adloom.functions.text import host_name
 from adloom.functions.time import (
     HOUR,
     MICROSECOND,
@@ -18,7 +23,8 @@ from adloom.functions.time import (
 from adloom.operators.ordered import position_slices, time_cells, with_previous
 from adloom.operators.rows import stack_labelled, with_columns, without_keys
 from adloom.plans.reconciliation import staging_serving_diff
-from adloom.sources.tables import read_staged, read_table, read_topic_envelopes
+from adloom.session import materialize
+from adloom.sources.tables import read_impressions, read_staged, read_table, read_topic_envelopes
 from adloom.storage.warehouse import open_warehouse
 from adloom.tables import DOUBLE, FEEDS, TEXT, TIME, TIMED_FEEDS, Table
 
@@ -40,7 +46,11 @@ def volume_anomalies(
     baseline_hours: int = BASELINE_HOURS,
     max_z_score: float = MAX_Z_SCORE,
 ) -> DataFrame:
-    """The hours in which a feed's volume jumps or drops against the hours before, outages too."""
+    """Find the hours in which a feed's volume jumps or drops against the hours before.
+
+    An empty hour counts 0, so outages are found too. Returns each such hour with its count, the
+    mean and standard deviation of its baseline, and its `z_score`.
+    """
     n = baseline_hours
     hourly = (
         _event_times(spark, data_dir)
@@ -77,8 +87,48 @@ def volume_anomalies(
     )
 
 
+def traffic_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each day's mix of creatives and of hosts has moved from the day before.
+
+    A site that drops out or floods in can leave the total volume as it was. `drift` is the share of
+    the day's impressions that would have to move to restore the old mix, and `largest_shift` the
+    most that one creative or host gained or lost.
+    """
+    items = f"stack(2, 'creative', string(ad_creative_id), 'host', {host_name()})"
+    daily = (
+        read_impressions(spark, data_dir)
+        .where("impression_timestamp IS NOT NULL")
+        .selectExpr("date(impression_timestamp) AS day", f"{items} AS (dimension, item)")
+        .groupBy("dimension", "item", "day")
+        .count()
+    )
+    keys = ["dimension", "impression_date"]
+    both_days = (
+        with_columns(daily, impression_date="explode(array(day, day + 1))")
+        .groupBy(*keys, "item")
+        .agg(
+            *named(
+                n_now="sum(if(day = impression_date, count, 0))",
+                n_before="sum(if(day < impression_date, count, 0))",
+            )
+        )
+    )
+    counts = materialize(both_days, "daily-mix")
+    sums = named(n_impressions="sum(n_now)", n_day_before="sum(n_before)")
+    totals = counts.groupBy(*keys).agg(*sums).where("n_impressions > 0 AND n_day_before > 0")
+    shift = "abs(n_now / n_impressions - n_before / n_day_before)"
+    return (
+        counts.join(materialize(totals, "daily-totals"), keys)
+        .groupBy(*keys, "n_impressions")
+        .agg(*named(drift=f"sum({shift}) / 2", largest_shift=f"max({shift})"))
+    )
+
+
 def delay_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """The stretches longer than `max_gap` in which a feed has no event."""
+    """Find the stretches longer than `max_gap` in which a feed has no event.
+
+    Returns each with the times of the events around it and its length in seconds.
+    """
     cells = time_cells(_event_times(spark, data_dir), ["feed"], "time", max_gap)
     return cells.where("after_pause AND previous_time IS NOT NULL").selectExpr(
         "feed",
@@ -91,7 +141,11 @@ def delay_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = MAX_GAP)
 def feed_freshness(
     spark: SparkSession, data_dir: str, max_load_age: timedelta = MAX_LOAD_AGE
 ) -> DataFrame:
-    """How old each staging table's newest load and newest event were at every full hour."""
+    """Show how fresh each staging table was at every full hour, from what it held by then.
+
+    Returns its last load, that load's age and its newest event. It `is_stale` if the age exceeds
+    `max_load_age`. Events dated after their own load can't make a table look fresh.
+    """
     loads = stack_labelled(
         "feed",
         {
@@ -125,7 +179,7 @@ def feed_freshness(
 
 
 def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each day's records that was staged 1, 6 and 24 hours after the day ended.
+    """Measure what share of each day's records was staged 1, 6 and 24 hours after it ended.
 
     This tells how long to wait before a daily report can be called final.
     """
@@ -143,7 +197,10 @@ def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in the offsets of each topic partition, which mean lost messages."""
+    """Find lost messages by the holes in the offsets of each topic partition.
+
+    Returns each hole's first and last offset, and when the messages around it were received.
+    """
     messages = with_previous(
         read_topic_envelopes(spark, data_dir).drop("message_id"),
         ["topic", "topic_partition"],
@@ -162,7 +219,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append the volume, delay, freshness and discrepancy findings that are new to the alerts."""
+    """Gather the findings on volume, gaps, freshness and discrepancies in one alert table.
+
+    An alert has the `observed` value, the `threshold` that it passed and a message for people. It
+    is 'critical' beyond twice the threshold. Only new findings are appended. Returns all alerts.
+    """
     discrepancies = (
         staging_serving_diff(spark, data_dir)
         .groupBy("feed", *named(day="CAST(date(loaded_at) AS timestamp_ntz)"))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from adloom.plans.reconciliation_sql import STAGING_SERVING_DIFF
-from adloom.plans.shared_sql import for_each_feed
+from adloom.plans.shared_sql import HOST, for_each_feed
 from adloom.tables import TIMED_FEEDS, Feed
 
 TOPIC_MESSAGES = """(
-    SELECT 'impressions' AS topic, topic_partition, topic_offset, received_at FROM impression_messages
+    SELECT 'impressions' AS topic, topic_partition, topic_offset, received_at
+    FROM impression_messages
     UNION ALL SELECT 'bids', topic_partition, topic_offset, received_at FROM bid_messages)"""
 
 
@@ -17,7 +18,8 @@ def _anomalies(feed: Feed) -> str:
         SELECT date_trunc('hour', {feed.time}) AS hour_start, count(*) AS n
         FROM {feed.serving_name} WHERE {feed.time} IS NOT NULL GROUP BY ALL),
     calendar AS (
-        SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+        SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+            AS hour_start
         FROM counts),
     sums AS (
         SELECT hour_start, coalesce(n, 0) AS n_rows, sum(n_rows) OVER day_before AS total,
@@ -25,9 +27,11 @@ def _anomalies(feed: Feed) -> str:
         FROM calendar LEFT JOIN counts USING (hour_start)
         WINDOW day_before AS (ORDER BY hour_start ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
         QUALIFY count(*) OVER day_before = 24)
-    SELECT hour_start, n_rows, total / 24 AS baseline_mean, sqrt(scatter / (24 * 23)) AS baseline_sd,
+    SELECT hour_start, n_rows, total / 24 AS baseline_mean,
+        sqrt(scatter / (24 * 23)) AS baseline_sd,
         (n_rows - baseline_mean) / baseline_sd AS z_score
-    FROM sums WHERE scatter > 0 AND 23 * (24 * n_rows - total) * (24 * n_rows - total) > 96 * scatter"""
+    FROM sums
+    WHERE scatter > 0 AND 23 * (24 * n_rows - total) * (24 * n_rows - total) > 96 * scatter"""
 
 
 def _gaps(feed: Feed) -> str:
@@ -46,7 +50,8 @@ def _freshness(feed: Feed) -> str:
         FROM {feed.staging.name})
     SELECT checked_at, max(loaded_at) AS last_loaded_at,
         (epoch_us(checked_at) - epoch_us(last_loaded_at)) / 1e6 AS load_age_seconds,
-        load_age_seconds > 3600 AS is_stale, max({time}) FILTER ({time} <= loaded_at) AS newest_event
+        load_age_seconds > 3600 AS is_stale,
+        max({time}) FILTER ({time} <= loaded_at) AS newest_event
     FROM checks JOIN {feed.staging.name} ON loaded_at <= checked_at GROUP BY checked_at"""
 
 
@@ -102,7 +107,30 @@ WITH findings AS (
     FROM ({STAGING_SERVING_DIFF}) GROUP BY feed, day)
 SELECT * EXCLUDE (wording),
     if(threshold > 0 AND observed > 2 * threshold, 'critical', 'warning') AS severity,
-    printf(wording, feed, round(observed, if(check_name = 'volume', 1, 0)), CAST(alert_at AS VARCHAR))
+    printf(wording, feed, round(observed, if(check_name = 'volume', 1, 0)),
+        CAST(alert_at AS VARCHAR))
         AS message
 FROM findings
 """
+
+TRAFFIC_MIX_DRIFT = f"""
+WITH items AS (
+    SELECT 'creative' AS dimension, CAST(ad_creative_id AS VARCHAR) AS item, impression_timestamp
+    FROM ad_impressions
+    UNION ALL SELECT 'host', {HOST}, impression_timestamp FROM ad_impressions),
+counts AS (
+    SELECT dimension, coalesce(item, '') AS item,
+        CAST(impression_timestamp AS DATE) AS impression_date, count(*) AS n
+    FROM items WHERE impression_timestamp IS NOT NULL GROUP BY ALL),
+shares AS (
+    SELECT *, n / sum(n) OVER (PARTITION BY dimension, impression_date) AS share FROM counts),
+shifts AS (
+    SELECT dimension, impression_date, today.n, yesterday.n AS n_before,
+        abs(coalesce(today.share, 0) - coalesce(yesterday.share, 0)) AS shift
+    FROM shares today
+    FULL JOIN (SELECT * REPLACE (impression_date + 1 AS impression_date) FROM shares) yesterday
+        USING (dimension, item, impression_date))
+SELECT dimension, impression_date, CAST(sum(n) AS BIGINT) AS n_impressions,
+    sum(shift) / 2 AS drift, max(shift) AS largest_shift
+FROM shifts GROUP BY ALL HAVING count(n) > 0 AND count(n_before) > 0
+"""

@@ -1,4 +1,4 @@
-"""Finding discrepancies between the raw feeds, staging and serving. Nothing here writes a table."""
+"""Finding discrepancies between the raw feeds, staging and serving. No table is changed."""
 
 from __future__ import annotations
 
@@ -11,12 +11,15 @@ from adloom.operators.merge import changed_columns, decide
 from adloom.operators.rows import stack_labelled, with_columns
 from adloom.plans.ingest import STANDARD_CHECKS
 from adloom.session import in_parallel
-from adloom.sources.tables import read_staged, read_table
+from adloom.sources.tables import read_raw, read_staged, read_table
 from adloom.tables import FEEDS, LONG, TEXT, TIME, Feed
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated and the missing ids in staging, telling redeliveries from rival versions."""
+    """Report the ids that staging holds more than once, and its rows without an id.
+
+    Returns each with its rows, loads and distinct versions. One version means mere redelivery.
+    """
 
     def report(feed: Feed) -> DataFrame:
         counts = named(
@@ -31,9 +34,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_serving_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids whose winning staged row isn't what is served.
+    """List the ids whose winning staged row isn't what is served, with the differing columns.
 
-    The next merge repairs those that are 'missing' or 'stale'. It overlooks the 'masked' ones.
+    The next merge repairs those that are 'missing' or 'stale'. The 'masked' ones differ only in
+    nulls that it overlooks, and need `merge_null_safe`.
     """
 
     def report(feed: Feed) -> DataFrame:
@@ -50,7 +54,10 @@ def staging_serving_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the ids of each feed divide between staging and serving."""
+    """Count each feed's ids that are only staged, only served or both.
+
+    `n_null_ids` and `n_surplus`, the rows beyond an id's first, account for the rest of staging.
+    """
 
     def report(feed: Feed) -> DataFrame:
         counts = named(
@@ -67,10 +74,14 @@ def key_set_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each feed's counts from raw input through validation to the ids already held."""
+    """Follow each feed's counts from raw input through validation to the ids already held.
+
+    The records read divide into accepted and not, the accepted into distinct ids and repeats, and
+    the ids into served, only staged and new. So every raw record is accounted for.
+    """
 
     def report(feed: Feed) -> DataFrame:
-        checked = STANDARD_CHECKS[feed](read_table(spark, data_dir, feed.raw))
+        checked = STANDARD_CHECKS[feed](read_raw(spark, data_dir, feed))
         records = checked.where("outcome IS NOT NULL").selectExpr(
             f"if(outcome = 'staged', {feed.key}, NULL) AS {feed.key}"
         )
@@ -94,14 +105,17 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, placeholders, distinct values and text length of each staged column per load day."""
+    """Profile each staged column per load day, so that a producer's slow decay shows.
+
+    Returns its nulls, placeholders (0 and blank text), exact distinct values and longest text.
+    """
 
     def cells(feed: Feed) -> DataFrame:
         slots = {"number": LONG, "text": TEXT, "time": TIME}
 
         def cell(column: str) -> str:
             values = (
-                f"CAST({column if feed.record[column] == kind else 'NULL'} AS {kind.simpleString()})"
+                column if feed.record[column] == kind else f"CAST(NULL AS {kind.simpleString()})"
                 for kind in slots.values()
             )
             return f"'{column}', {listed(values)}"

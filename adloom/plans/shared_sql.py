@@ -33,13 +33,14 @@ LAST_TOUCHES = f"""(
 
 
 def for_each_feed(query: Callable[[Feed], str], feeds: Iterable[Feed] = FEEDS) -> str:
-    return " UNION ALL ".join(f"SELECT '{feed.name}' AS feed, * FROM ({query(feed)})" for feed in feeds)
+    labelled = (f"SELECT '{feed.name}' AS feed, * FROM ({query(feed)})" for feed in feeds)
+    return " UNION ALL ".join(labelled)
 
 
 def is_json(text: str) -> str:
     """Whether a text is valid JSON whose top level repeats no key."""
-    keys = f"json_keys({text})"
-    return f"CASE WHEN json_valid({text}) THEN len({keys}) = len(list_distinct({keys})) ELSE false END"
+    keys_differ = f"len(json_keys({text})) = len(list_distinct(json_keys({text})))"
+    return f"CASE WHEN json_valid({text}) THEN {keys_differ} ELSE false END"
 
 
 def json_object(text: str) -> str:
@@ -74,11 +75,14 @@ def sorted_labels(*labels: str) -> str:
     return f"list_sort(list_distinct([{', '.join(labels)}]))"
 
 
-def winners(feed: Feed, staged: str | None = None) -> str:
-    order = ", ".join(f"{name} DESC NULLS LAST" for name in ("loaded_at", *feed.values))
+def winner_first(feed: Feed) -> str:
+    return ", ".join(f"{name} DESC NULLS LAST" for name in ("loaded_at", *feed.values))
+
+
+def winners(feed: Feed) -> str:
     return f"""(
-        FROM {staged or feed.staging.name} WHERE {feed.key} IS NOT NULL
-        QUALIFY 1 = row_number() OVER (PARTITION BY {feed.key} ORDER BY {order}))"""
+        FROM {feed.staging.name} WHERE {feed.key} IS NOT NULL
+        QUALIFY 1 = row_number() OVER (PARTITION BY {feed.key} ORDER BY {winner_first(feed)}))"""
 
 
 def would_update(feed: Feed, null_safe: bool = False) -> str:
@@ -97,19 +101,18 @@ def would_update(feed: Feed, null_safe: bool = False) -> str:
 
 
 def differing_columns(feed: Feed) -> str:
-    names = ", ".join(f"if(s.{name} IS DISTINCT FROM w.{name}, '{name}', NULL)" for name in feed.values)
+    names = ", ".join(f"if(s.{c} IS DISTINCT FROM w.{c}, '{c}', NULL)" for c in feed.values)
     return f"[name FOR name IN [{names}] IF name IS NOT NULL]"
 
 
-def merged(
-    feed: Feed, served: str | None = None, staged: str | None = None, null_safe: bool = False
-) -> str:
+def merged(feed: Feed, served: str | None = None, null_safe: bool = False) -> str:
     """The serving table after a merge, with each row's `merge_action`."""
-    is_written = f"(s.{feed.key} IS NULL OR w.{feed.key} IS NOT NULL AND {would_update(feed, null_safe)})"
+    is_updated = f"w.{feed.key} IS NOT NULL AND {would_update(feed, null_safe)}"
+    is_written = f"(s.{feed.key} IS NULL OR {is_updated})"
     values = ", ".join(f"if({is_written}, w.{name}, s.{name}) AS {name}" for name in feed.values)
     return f"""(
         SELECT coalesce(s.{feed.key}, w.{feed.key}) AS {feed.key}, {values},
             CASE WHEN s.{feed.key} IS NULL THEN 'insert' WHEN w.{feed.key} IS NULL THEN 'keep'
                 WHEN {is_written} THEN 'update' ELSE 'unchanged' END AS merge_action
         FROM {served or feed.serving_name} s
-        FULL JOIN {winners(feed, staged)} w ON s.{feed.key} = w.{feed.key})"""
+        FULL JOIN {winners(feed)} w ON s.{feed.key} = w.{feed.key})"""

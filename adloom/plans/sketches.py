@@ -31,7 +31,11 @@ DAILY_REACH = Table(
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each creative's users per day, and estimate daily and seven-day reach."""
+    """Store a sketch of each creative's users per day, and estimate daily and seven-day reach.
+
+    Distinct users of several days can't be added up, but their sketches can. Returns per creative
+    and day its exact impressions, `reach_1d` and `reach_7d`. See `reach_between` for other ranges.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     daily = (
         read_impressions(spark, data_dir)
@@ -66,7 +70,8 @@ def reach_between(warehouse: Warehouse, first_day: date, last_day: date) -> Data
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many responding users each pair of campaigns has in all and in common.
 
-    Only one sketch per campaign is paired up, and the pairs are divided over a grid of blocks.
+    Returns `n_either` and `n_both` for every pair. Users are never paired: each campaign is reduced
+    to one sketch, and the pairs of sketches are divided over a grid of blocks.
     """
     audiences = (
         read_events(spark, data_dir)
@@ -93,7 +98,11 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per feed and day the percentiles of the delay between an event and its load."""
+    """Estimate per feed and day the percentiles of the delay between an event and its load.
+
+    Returns the 50th, 95th and 99th in seconds, to within 0.05% in rank, and the exact number of
+    rows that came more than an hour late. This is what a stream's allowed delay should be set by.
+    """
     delays = {
         feed.name: read_staged(spark, data_dir, feed)
         .where(all_present(feed.time))

@@ -44,7 +44,11 @@ def publish_campaign_store(
 ) -> DataFrame:
     """Publish events with their last touch, split by date and sorted by campaign.
 
-    With `event_date` only that date is read and replaced. Returns what the store holds per date.
+    A query for some dates and campaigns then reads only those, and needs no join. With
+    `event_date` only that date is read and replaced.
+
+    Returns what the store holds per date: events, attributed events, campaigns, creatives and the
+    times of the first and last event. Events without a time are kept under a null date.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     events = with_columns(warehouse.read(CLICKS.serving), event_date="date(event_timestamp)")
@@ -75,7 +79,8 @@ def refresh_campaign_daily(
 ) -> DataFrame:
     """Merge staged events and restate the daily summary from the changes alone.
 
-    Only the dates that the merge touches are read and rewritten. Returns the restated groups.
+    Late rows and corrections reach back to days that are reported already. Only those dates are
+    read and rewritten. Returns each day and campaign that changed, with its old and new counts.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     _summarize_unless_current(warehouse)
@@ -89,7 +94,8 @@ def refresh_campaign_daily(
         restated = _restate(warehouse.read(DAILY_SUMMARY).where(is_touched), shifts)
 
         counts = {f"n_{counted}": f"new_{counted}" for counted in _COUNTED}
-        step.replace_dates(DAILY_SUMMARY, with_columns(restated.where("new_events > 0"), **counts), dates)
+        remaining = with_columns(restated.where("new_events > 0"), **counts)
+        step.replace_dates(DAILY_SUMMARY, remaining, dates)
         has_changed = any_of(f"old_{counted} <> new_{counted}" for counted in _COUNTED)
         step.replace(RESTATEMENTS, restated.where(has_changed))
     return warehouse.read(RESTATEMENTS)

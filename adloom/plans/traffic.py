@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import labels_where, listed, named
+from adloom.functions.sql import double_literal, labels_where, listed, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION
 from adloom.functions.time import HOUR, time_slice
 from adloom.operators.rows import stack, with_columns
@@ -27,7 +27,11 @@ _MIN_SPREAD = 0.25
 
 
 def bid_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each user from bid requests to impressions, clicks and conversions."""
+    """Follow each user from bid requests to impressions, clicks and conversions.
+
+    Bid requests have no time, so the feeds meet only per user. Returns every user with a bid
+    request, their four counts, their impressions per bid and the `furthest_step` they reached.
+    """
     event_step = f"CASE WHEN {IS_CLICK} THEN 'click' WHEN {IS_CONVERSION} THEN 'conversion' END"
     rows = [
         read_bids(spark, data_dir).selectExpr("user_id", "'bid' AS step"),
@@ -52,7 +56,11 @@ def filter_invalid_traffic(
     max_hourly_impressions: int = MAX_HOURLY_IMPRESSIONS,
     max_hourly_clicks: int = MAX_HOURLY_CLICKS,
 ) -> DataFrame:
-    """Write impressions and events without the users who exceed an hourly rate. Returns those."""
+    """Write impressions and events without the users who are too fast to be people.
+
+    One clock hour above either limit removes all of a user's rows. Returns those users, with their
+    hourly peaks and the number of rows removed.
+    """
     too_fast = f"peak_impressions > {max_hourly_impressions} OR peak_clicks > {max_hourly_clicks}"
     removed = {"n_impressions": "impressions_removed", "n_events": "events_removed"}
     users = _activity_per_user(_timed_activity(spark, data_dir))
@@ -75,10 +83,12 @@ def suspicious_user_scores(
     `main_signal` names the largest. This finds users who stay under every fixed rate limit.
     """
     bids = read_bids(spark, data_dir).selectExpr("user_id", "true AS is_bid")
-    users = materialize(_activity_per_user(stack([_timed_activity(spark, data_dir), bids])), "users")
-    (click_rate,) = users.selectExpr("zeroifnull(avg(least(n_clicks / (n_impressions + 1), 1)))").first()
+    activity = stack([_timed_activity(spark, data_dir), bids])
+    users = materialize(_activity_per_user(activity), "users")
+    own_rate = "least(n_clicks / (n_impressions + 1), 1)"
+    (click_rate,) = users.selectExpr(f"zeroifnull(avg({own_rate}))").first()
     # On the square root scale, the chance variation of a count doesn't depend on its size.
-    click_surprise = f"(sqrt(n_clicks) - sqrt(double('{click_rate}') * n_impressions))"
+    click_surprise = f"(sqrt(n_clicks) - sqrt({double_literal(click_rate)} * n_impressions))"
     signals = {
         "many_impressions": "log1p(n_impressions)",
         "many_bids": "log1p(n_bids)",
@@ -89,13 +99,16 @@ def suspicious_user_scores(
         "too_few_clicks": f"-{click_surprise}",
         "bids_without_impressions": "log(n_bids + 5) - log(n_impressions + 5)",
     }
-    percentiles = {name: f"approx_percentile({sql}, array(0.5, 0.95))" for name, sql in signals.items()}
+    percentiles = {
+        name: f"approx_percentile({signal}, array(0.5, 0.95))" for name, signal in signals.items()
+    }
     typical = users.agg(*named(**percentiles)).first()
 
     def excess(name: str) -> str:
         median, high = typical[name] or (0.0, 0.0)
         spread = max((high - median) / _Z_95, _MIN_SPREAD)
-        return f"greatest(({signals[name]} - double('{median}')) / double('{spread}'), 0)"
+        above_median = f"greatest({signals[name]} - {double_literal(median)}, 0)"
+        return f"{above_median} / {double_literal(spread)}"
 
     labelled = listed(f"struct({name} AS excess, '{name}' AS name)" for name in signals)
     return with_columns(users, **{name: excess(name) for name in signals}).selectExpr(

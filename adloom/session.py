@@ -1,4 +1,4 @@
-"""Helpers around the Spark session: shared scratch space, caching and concurrent actions."""
+"""Helpers around the Spark session: shared scratch space, parallelism and concurrent actions."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Less compressed input than this isn't worth a task of its own.
+_MIN_TASK_BYTES = 256 << 10
+# From this much input per core on, the splits of a file scan keep all cores busy by themselves.
+_AMPLE_BYTES_PER_CORE = 16 << 20
+
 _changing_settings = threading.RLock()
 
 
@@ -29,13 +34,17 @@ def build_session(app_name: str = "adloom", extra: Mapping[str, str] | None = No
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**tuning, **(extra or {})}).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave that setting unset. It then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -71,6 +80,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def tasks_worth(n_bytes: int, at_most: int) -> int:
+    """Into how many tasks it pays to divide this much compressed input."""
+    return min(n_bytes // _MIN_TASK_BYTES + 1, at_most)
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input of few file splits before costly work on each row, such as parsing.
+
+    Large inputs are returned as they are, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_tasks = tasks_worth(n_bytes, cores)
+    if n_tasks == 1 or n_bytes >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(n_tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a short block, one thread at a time."""
@@ -88,6 +115,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_job_group(spark: SparkSession, action: Callable[..., Result]) -> Callable[..., Result]:
     """Wrap `action` so that another thread runs it under this thread's job group and tags."""
     return inheritable_thread_target(spark)(action)

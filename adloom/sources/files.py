@@ -16,8 +16,10 @@ from adloom.tables import BIDS, CLICK_FILE_LINES
 # The short name 'avro' is known only with an optional package; the reader itself ships with Spark.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+_FILE_HASH = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
 _ORIGIN_OF_ROW = [
-    "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.file_modification_time), 2) AS file_id",
+    # Two bits stay free, so that a row's number can be added to its file's without overflow.
+    f"shiftrightunsigned({_FILE_HASH}, 2) AS file_id",
     "_metadata.file_block_start AS block_start",
     f"{from_instant('_metadata.file_modification_time')} AS received_at",
 ]
@@ -46,6 +48,7 @@ def watch_click_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def click_lines(texts: DataFrame) -> DataFrame:
+    """Number the lines of whole files, in the layout of `CLICK_FILE_LINES`."""
     lines = number_lines(texts).withColumnRenamed("value", "line_text")
     return lines.selectExpr(*CLICK_FILE_LINES.columns)
 
@@ -61,8 +64,9 @@ def read_bid_files(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(rows: DataFrame) -> DataFrame:
     """Add `line_no` to rows that come straight from a scan. A large file stays split in blocks."""
     in_scan_order = with_columns(rows, _place="monotonically_increasing_id()")
-    numbering = {"line_no": Total("sum", "1")}
-    numbered = running_totals(in_scan_order, ["file_id"], "_place", numbering, Slices("block_start"))
+    numbered = running_totals(
+        in_scan_order, ["file_id"], "_place", {"line_no": Total("sum", "1")}, Slices("block_start")
+    )
     return numbered.drop("_place", "block_start")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.text import event_kind
 from adloom.operators.rows import stack_labelled
+from adloom.session import spread_over_cores
 from adloom.storage.warehouse import Warehouse
 from adloom.tables import BIDS, CLICKS, ENVELOPE, IMPRESSIONS, Feed, Table
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
+def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's raw messages or lines, ready to be parsed on all cores."""
+    return spread_over_cores(read_table(spark, data_dir, feed.raw))
+
+
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's staged records with their `loaded_at`, without the lineage columns."""
     return read_table(spark, data_dir, feed.staging).selectExpr(*feed.columns, "loaded_at")

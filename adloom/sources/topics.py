@@ -19,17 +19,23 @@ _ENVELOPE_OF_RECORD = [
 
 def topic_options(servers: str, topic: str, batch_size: int | None = None) -> dict[str, str]:
     """Options to read a topic from its start, on a stream at most `batch_size` records a time."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """All records that a topic holds now. A load skips those that it has read before."""
     return spark.read.load(format="kafka", **topic_options(servers, topic))
 
 
 def stream_topic(
     spark: SparkSession, servers: str, topic: str, batch_size: int | None = None
 ) -> DataFrame:
+    """A topic's records as a stream, which goes on from its checkpoint if it has one."""
     return spark.readStream.load(format="kafka", **topic_options(servers, topic, batch_size))
 
 

@@ -18,6 +18,17 @@ class FileSystem:
         self._read = getattr(jvm, "org.apache.commons.io.IOUtils").toString
         self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
+    def absolute(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -24,10 +24,8 @@ from adloom.session import cached, in_job_group, literal_rows, scratch_folder
 from adloom.storage.files import FileSystem
 from adloom.tables import Table
 
-# An upsert writes only its own rows. Once this many have piled up, the table is written anew.
-MAX_UPSERT_PARTS = 16
-
 _STEPS = "_steps"
+_DEFINITION = "_table.json"
 _ADDS, _REPLACES = "adds", "replaces"
 _NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,8 +48,9 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
-        self.base = self.remember("_base", lambda: (base or "").rstrip("/"))
-        if base and base.rstrip("/") != self.base:
+        given = FileSystem(spark, base).absolute(base) if base else ""
+        self.base = self.remember("_base", lambda: given)
+        if given and given != self.base:
             raise ValueError(f"the warehouse {root} starts from '{self.base}', not from '{base}'")
         self.files.make_folder(f"{self.root}/{_STEPS}")
 
@@ -67,11 +66,16 @@ class Warehouse:
         return self.files.read_text(path)
 
     def create(self, *tables: Table) -> None:
-        """Create the tables that are missing. Raise if one exists with another schema."""
+        """Create the tables that are missing. Raise if one exists with another definition."""
         for table in tables:
-            stored = self.remember(f"{table.name}/_schema", table.schema.simpleString)
-            if stored != table.schema.simpleString():
-                raise ValueError(f"the table {table.name} exists with another schema: {stored}")
+            stored = self.remember(f"{table.name}/{_DEFINITION}", table.to_json)
+            if stored != table.to_json():
+                raise ValueError(f"the table {table.name} exists with another definition: {stored}")
+
+    def tables(self) -> list[Table]:
+        """All tables that have been created, by name."""
+        paths = [f"{self.root}/{name}/{_DEFINITION}" for name in self.files.names(self.root)]
+        return [Table.from_json(self.files.read_text(p)) for p in paths if self.files.exists(p)]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later steps don't change what the DataFrame returns."""
@@ -91,9 +95,9 @@ class Warehouse:
             added = latest_per_key(added, table.key, ["part"])
         return settled.unionByName(added.drop("part"))
 
-    def register_views(self, *tables: Table) -> None:
-        """Make the tables, as they are now, available to `spark.sql` under their names."""
-        for table in tables:
+    def register_views(self) -> None:
+        """Make all tables, as they are now, available to `spark.sql` under their names."""
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
     def version(self, table: Table) -> str:
@@ -110,29 +114,35 @@ class Warehouse:
         with ExitStack() as caches, ThreadPoolExecutor() as pool:
             step = Step(self, pool, caches)
             yield step
-            for write in step.writes.values():
-                write.result()
+            step.wait()
         self.files.make_folder(f"{self.root}/{_STEPS}/{step.token}-{name}")
-        for table in step.writes:
-            if table.key and len(self._live_parts(table)) > MAX_UPSERT_PARTS:
-                self.compact(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many steps added to as one part with files of even size."""
+    def compact(self, table: Table) -> bool:
+        """Rewrite a table that steps have added to as one part with files of even size.
+
+        An upsert writes only its own rows, and every later read has to lay them over the older
+        ones. Compacting pays for that once. Returns whether there was anything to do.
+        """
+        if all(part.mode == _REPLACES for part in self._live_parts(table)):
+            return False
         with self.step(f"compact-{table.name}") as step:
             step.replace(table, self.read(table).hint("rebalance"))
+        return True
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that no later read will need, for a retention job to delete."""
         live = self._live_parts(table)
         newest = live[-1].number if live else ""
-        return [p.path for p in self._all_parts(table) if p.number < newest and p not in live]
+        unused = set(self._all_parts(table)) - set(live)
+        return sorted(part.path for part in unused if part.number < newest)
 
     def new_part(self, table: Table, mode: str, token: str) -> str:
+        """The folder for a step's write to the table."""
         number = max((int(part.number) for part in self._all_parts(table)), default=0) + 1
         return f"{self.root}/{table.name}/part={number:09d}-{mode}-{token}"
 
     def _markers(self) -> dict[str, str]:
+        """The name of each finished step, by its token."""
         return dict(name.split("-", 1) for name in self.files.names(f"{self.root}/{_STEPS}"))
 
     def _all_parts(self, table: Table) -> list[_Part]:
@@ -166,8 +176,9 @@ class Warehouse:
         """The rows in some of the table's folders, with the name of their `part`."""
         if not folders:
             return literal_rows(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).selectExpr(*table.columns, "part")
+        reader = self.spark.read.schema(table.schema)
+        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        return rows.selectExpr(*table.columns, "part")
 
 
 class Step:
@@ -176,13 +187,14 @@ class Step:
     def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor, caches: ExitStack) -> None:
         self.warehouse = warehouse
         self.token = uuid.uuid4().hex[:16]
-        self.writes: dict[Table, Future[None]] = {}
+        self._writes: dict[str, Future[None]] = {}
         self._pool = pool
         self._caches = caches
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now and keep them until the step ends, for several writes to share."""
-        self._caches.enter_context(cached(rows)).selectExpr().write.save(format="noop", mode="append")
+        self._caches.enter_context(cached(rows))
+        rows.select().write.save(format="noop", mode="append")
         return rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -201,8 +213,13 @@ class Step:
         """Replace these dates of a split table by `rows`, and leave the other dates alone."""
         self._write(table, rows, _ADDS, [f"{table.split_by}={day or _NULL_DATE}" for day in dates])
 
+    def wait(self) -> None:
+        """Wait for all writes so far. Raise if one has failed."""
+        for write in self._writes.values():
+            write.result()
+
     def _write(self, table: Table, rows: DataFrame, mode: str, folders: Sequence[str] = ()) -> None:
-        if table in self.writes:
+        if table.name in self._writes:
             raise ValueError(f"this step has written to {table.name} already")
         warehouse = self.warehouse
 
@@ -210,16 +227,18 @@ class Step:
             warehouse.create(table)
             path = warehouse.new_part(table, mode, self.token)
             _laid_out(rows, table).write.parquet(path, partitionBy=table.split_by)
+            # A date that is left without rows needs its folder too, to hide the older one.
             for folder in folders:
                 warehouse.files.make_folder(f"{path}/{folder}")
 
-        self.writes[table] = self._pool.submit(in_job_group(warehouse.spark, write))
+        self._writes[table.name] = self._pool.submit(in_job_group(warehouse.spark, write))
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns of `rows`, with its types, clustered as the table asks."""
-    casts = [f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
-    typed = rows.selectExpr(*casts)
+    typed = rows.selectExpr(
+        *[f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
+    )
     if not table.split_by:
         return typed
     # Rebalancing gathers each date, yet splits one that is too large for a task.

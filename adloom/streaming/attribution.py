@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.time import SECOND, time_literal
+from adloom.functions.time import HOUR, SECOND, interval, time_literal
 from adloom.operators.rows import latest_per_key, stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys, replicated, salted
 from adloom.operators.touches import LAG_SECONDS, LOOKBACK, with_last_touch
@@ -59,14 +59,20 @@ def start_correlation(
     n = _SHARES_PER_HOT_USER
     shown = replicated(salted(shown, hot_viewers, "row", n), hot_responders, "column", n)
     happened = replicated(salted(happened, hot_responders, "column", n), hot_viewers, "row", n)
+    # The bounds on the watermarked columns tell Spark when to forget a row. They follow the clocks
+    # of the session's time zone, so they have an hour to spare, and the UTC times decide.
     is_eligible = f"""
         i.user_id = e.user_id AND i.row = e.row AND i.column = e.column
         AND shown_at <= happened_at
-        AND shown_at >= happened_at - INTERVAL {LOOKBACK // SECOND} SECONDS
+        AND shown_at >= happened_at - INTERVAL {(LOOKBACK + HOUR) // SECOND} SECONDS
+        AND impression_timestamp >= event_timestamp - {interval(LOOKBACK)}
     """
     pairs = happened.alias("e").join(shown.alias("i"), F.expr(is_eligible))
     rows = pairs.selectExpr(
-        "e.* EXCEPT (happened_at)", "impression_id", "impression_timestamp", f"{LAG_SECONDS} AS lag_seconds"
+        "e.* EXCEPT (happened_at)",
+        "impression_id",
+        "impression_timestamp",
+        f"{LAG_SECONDS} AS lag_seconds",
     )
     return append_batches(rows, warehouse, CORRELATED_PAIRS)
 
@@ -97,7 +103,10 @@ def recent_impressions(output: Table) -> Table:
 def stream_correlate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay both staging tables into all pairs of an event and an eligible impression."""
+    """Replay both staging tables into all pairs of an event and an eligible impression.
+
+    Returns each pair once, however often its rows were delivered, with its `lag_seconds`.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     start = partial(
         start_correlation,
@@ -111,7 +120,11 @@ def stream_correlate(
 def stream_last_touch(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay both staging tables into each event's last touch."""
+    """Replay both staging tables into each event's last touch.
+
+    An event waits until no on-time impression before it can still arrive, so no attribution is ever
+    revised. Returns the events that have one, with its id, time and creative.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, LAST_TOUCHES.name, TIMED_FEEDS, start_last_touch, pace)
     return warehouse.read(LAST_TOUCHES)
@@ -120,7 +133,10 @@ def stream_last_touch(
 def stream_unattributed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay both staging tables into the events for which no impression arrives."""
+    """Replay both staging tables into the events for which no impression arrives.
+
+    A rise in these shows within the hour that impression tracking has broken. Returns each once.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, UNATTRIBUTED_EVENTS.name, TIMED_FEEDS, start_unattributed, pace)
     return warehouse.read(UNATTRIBUTED_EVENTS)

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adloom.session import settings
 from adloom.storage.warehouse import Step, Warehouse
 from adloom.tables import Table
 
+# The session setting for the time between micro-batches. By default each follows the last at once.
+TRIGGER_INTERVAL = "spark.adloom.triggerInterval"
+
+# On a mounted file system, Spark's default way of saving progress starts several processes for each
+# file that it renames. This one uses the system's own rename, which is just as atomic.
+_FOR_MOUNTED_FOLDERS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def write_batches(
     rows: DataFrame,
@@ -23,9 +37,12 @@ def write_batches(
     Spark saves a batch's offsets only after the step. If it is stopped in between, it delivers the
     batch again, and the step's marker shows that nothing is left to write.
     """
+    checkpoint = f"_checkpoints/{name}"
+    # A new checkpoint counts its batches from 0 again. They must not pass for the old ones.
+    generation = warehouse.remember(f"{checkpoint}/generation", lambda: uuid.uuid4().hex[:8])
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        step_name = f"{name}-batch-{batch_id}"
+        step_name = f"{name}-{generation}-batch-{batch_id}"
         if step_name in warehouse.finished_steps():
             # Stateful operators save their state only when the batch is computed.
             batch.write.save(format="noop", mode="append")
@@ -33,8 +50,14 @@ def write_batches(
         with warehouse.step(step_name) as step:
             write(step, batch)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    return writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{name}")
+    spark = rows.sparkSession
+    writer = (
+        rows.writeStream.outputMode(output_mode)
+        .trigger(processingTime=spark.conf.get(TRIGGER_INTERVAL, "0 seconds"))
+        .foreachBatch(write_once)
+    )
+    with settings(spark, _FOR_MOUNTED_FOLDERS if warehouse.files.scheme == "file" else {}):
+        return writer.start(checkpointLocation=f"{warehouse.root}/{checkpoint}/progress")
 
 
 def append_batches(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamingQuery:

@@ -1,4 +1,7 @@
-"""Deduplicating, counting and sessionizing staged rows as they stream in."""
+"""Deduplicating, counting and sessionizing staged rows as they stream in.
+
+Only rows that are on time count; `event_time` says what that means and why.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +25,9 @@ from adloom.tables import CLICKS, IMPRESSIONS, LONG, TIME, Table
 
 SESSION_GAP = timedelta(minutes=30)
 
-DISTINCT_IMPRESSIONS = Table("impressions_distinct", {**IMPRESSIONS.record, "first_loaded_at": TIME})
+DISTINCT_IMPRESSIONS = Table(
+    "impressions_distinct", {**IMPRESSIONS.record, "first_loaded_at": TIME}
+)
 IMPRESSIONS_SET_ASIDE = Table("impressions_set_aside", {**IMPRESSIONS.record, "loaded_at": TIME})
 HOURLY_COUNTS = Table(
     "campaign_hourly_counts",
@@ -106,7 +111,11 @@ def start_sessions(
 def stream_dedup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay staged impressions, dropping redeliveries but letting corrections through."""
+    """Replay staged impressions, dropping redeliveries but letting corrections through.
+
+    Returns each distinct on-time row with its `first_loaded_at`. The rows that aren't on time are
+    kept in a table of their own.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, "impression-dedup", [IMPRESSIONS], start_dedup, pace)
     return warehouse.read(DISTINCT_IMPRESSIONS)
@@ -115,7 +124,10 @@ def stream_dedup(
 def stream_hourly_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay staged events into counts per campaign and hour of event time."""
+    """Replay staged events into counts per campaign and hour of event time.
+
+    Returns the events, clicks and conversions of each. A redelivered row counts once.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, "hourly-counts", [CLICKS], start_hourly_counts, pace, flush=False)
     return warehouse.read(HOURLY_COUNTS)
@@ -124,7 +136,11 @@ def stream_hourly_counts(
 def stream_sliding_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay staged impressions into alerts on users who get too many within an hour."""
+    """Replay staged impressions into alerts on users who get more than 50 within an hour.
+
+    The hours start every 15 minutes, so a burst can't hide across a full hour. Returns each user
+    and window above the limit, with its count.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, "rate-alerts", [IMPRESSIONS], start_rate_alerts, pace)
     return warehouse.read(RATE_ALERTS)
@@ -133,7 +149,10 @@ def stream_sliding_alerts(
 def stream_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay staged impressions into each user's visits."""
+    """Replay staged impressions into each user's visits, which end after half an hour's pause.
+
+    Returns each visit's first and last time and its number of impressions.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     replay_staged(warehouse, "sessions", [IMPRESSIONS], start_sessions, pace)
     return warehouse.read(SESSIONS)

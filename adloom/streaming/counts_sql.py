@@ -19,10 +19,12 @@ FROM (SELECT *, {KIND} AS kind FROM {ON_TIME_EVENTS}) GROUP BY ALL
 """
 
 STREAM_SLIDING_ALERTS = f"""
-SELECT user_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_impressions
+SELECT user_id, window_start, window_start + INTERVAL 1 HOUR AS window_end,
+    count(*) AS n_impressions
 FROM (
     SELECT user_id,
-        time_bucket(INTERVAL 15 MINUTE, shown_at) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+        time_bucket(INTERVAL 15 MINUTE, shown_at) - to_minutes(unnest([0, 15, 30, 45]))
+            AS window_start
     FROM {_SHOWINGS})
 GROUP BY ALL HAVING n_impressions > 50
 """

@@ -74,7 +74,10 @@ def replay_staged(
         rows = with_end_markers(rows, [_end_marker(feed) for feed in feeds], pace)
 
     def start_on_feeds(stream: DataFrame, target: Warehouse) -> StreamingQuery:
-        streams = [stream.where(f"feed = '{f.name}'").selectExpr(*f.columns, "loaded_at") for f in feeds]
+        streams = [
+            stream.where(f"feed = '{feed.name}'").selectExpr(*feed.columns, "loaded_at")
+            for feed in feeds
+        ]
         return start(*streams, target)
 
     replay(warehouse, name, rows, start_on_feeds, pace.stop_after)

@@ -8,25 +8,45 @@ from pyspark.sql.streaming import StreamingQuery
 from adloom.functions.sql import listed, named
 from adloom.functions.text import EVENT_COUNTS, event_kind
 from adloom.operators.rows import latest_per_key, stack, with_columns
-from adloom.plans.ingest import write_checked
-from adloom.session import materialize
+from adloom.plans.ingest import Check, write_checked
+from adloom.session import materialize, spread_over_cores
 from adloom.sources.files import click_lines, watch_click_files
+from adloom.sources.topics import bid_messages
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.streaming.batches import write_batches
 from adloom.streaming.replay import BATCH, Pace, by_arrival, replay
-from adloom.tables import BIDS, CLICKS, ENVELOPE, IMPRESSIONS, LONG, TEXT, TIME, Feed, Table
+from adloom.tables import (
+    BID_AVRO_FRAMES,
+    BID_AVRO_SCHEMAS,
+    BIDS,
+    CLICKS,
+    ENVELOPE,
+    IMPRESSIONS,
+    LONG,
+    TEXT,
+    TIME,
+    Feed,
+    Table,
+)
+from adloom.validation.bids import check_bids_by_row
 from adloom.validation.clicks import check_click_lines
 from adloom.validation.impressions import check_impressions
 
+# Unless told otherwise, a drain takes at most this many offsets of a partition at a time.
+MAX_DRAIN_BATCH = 1_000_000
+
 LANDED_BIDS = Table("bids_landed", {**ENVELOPE, **BIDS.record})
 SKIPPED_BIDS = Table("bids_skipped", {**ENVELOPE, "consumer_error": TEXT})
 
-# Which message each impression was last written from.
-IMPRESSION_SOURCES = Table(
-    "impression_sources",
-    {"impression_id": LONG, "received_at": TIME, **IMPRESSIONS.lineage},
-    key=("impression_id",),
-)
+# Which message each served row was last written from.
+SOURCE_MESSAGES = {
+    feed: Table(
+        f"{feed.serving_name}_sources",
+        {feed.key: LONG, "received_at": TIME, **feed.lineage},
+        key=(feed.key,),
+    )
+    for feed in (IMPRESSIONS, BIDS)
+}
 LATEST_CLICKS = Table(
     "clicks_latest",
     {**CLICKS.record, "received_at": TIME, **CLICKS.lineage},
@@ -51,14 +71,19 @@ def start_bid_landing(messages: DataFrame, warehouse: Warehouse) -> StreamingQue
 
 def start_impression_merge(messages: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Validate and stage impression messages, and serve each id's latest accepted one."""
+    return _start_merge(messages, warehouse, IMPRESSIONS, check_impressions)
 
-    def write(step: Step, batch: DataFrame) -> None:
-        checked = write_checked(step, IMPRESSIONS, check_impressions(batch))
-        newer = step.cache(_newer_records(checked, warehouse.read(IMPRESSION_SOURCES), IMPRESSIONS))
-        step.upsert(IMPRESSIONS.serving, newer)
-        step.upsert(IMPRESSION_SOURCES, newer)
 
-    return write_batches(messages, warehouse, "impression-merge", write)
+def start_bid_merge(frames: DataFrame, warehouse: Warehouse) -> StreamingQuery:
+    """Decode, validate and stage Avro bid frames, and serve each id's latest accepted one.
+
+    The warehouse's table of schemas is read for each batch, so a new version needs no restart.
+    """
+
+    def check(batch: DataFrame) -> DataFrame:
+        return check_bids_by_row(bid_messages(batch, warehouse.read(BID_AVRO_SCHEMAS)))
+
+    return _start_merge(frames, warehouse, BIDS, check)
 
 
 def start_click_totals(lines: DataFrame, warehouse: Warehouse) -> StreamingQuery:
@@ -78,11 +103,11 @@ def start_click_folder(folder: str, warehouse: Warehouse) -> StreamingQuery:
 
 def write_click_batch(step: Step, lines: DataFrame) -> None:
     """Stage whole click files, and move the campaign totals by what they add and correct."""
-    latest = step.warehouse.read(LATEST_CLICKS)
+    latest, totals = step.warehouse.read(LATEST_CLICKS), step.warehouse.read(CAMPAIGN_TOTALS)
     checked = write_checked(step, CLICKS, check_click_lines(lines))
     newer = step.cache(_newer_records(checked, latest, CLICKS))
     step.upsert(LATEST_CLICKS, newer)
-    step.replace(CAMPAIGN_TOTALS, _moved_totals(step.warehouse.read(CAMPAIGN_TOTALS), newer, latest))
+    step.replace(CAMPAIGN_TOTALS, _moved_totals(totals, newer, latest))
 
 
 def stream_bounded_drain(
@@ -92,9 +117,11 @@ def stream_bounded_drain(
     pace: Pace = Pace(),
     batch_size: int | None = None,
 ) -> DataFrame:
-    """Drain the bid topic, at most `batch_size` offsets of each partition at a time.
+    """Drain the bid topic into a landing table, in bounded batches, and end once all is read.
 
-    Without a size, one is chosen that gives `pace.n_batches`. Returns each partition's progress.
+    A batch takes at most `batch_size` offsets of each partition. Without a size, one is chosen that
+    gives at least `pace.n_batches`. Returns per partition the messages landed and skipped, the
+    first and the next offset, and the distinct bid ids.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     messages = warehouse.read(BIDS.raw)
@@ -102,7 +129,7 @@ def stream_bounded_drain(
     ranges = materialize(messages.groupBy("topic_partition").agg(*offsets), "offset-ranges")
     if batch_size is None:
         (longest,) = ranges.selectExpr("zeroifnull(max(next_offset - first_offset))").first()
-        batch_size = longest // pace.n_batches + 1
+        batch_size = min(longest // pace.n_batches + 1, MAX_DRAIN_BATCH)
     batches = messages.join(ranges, "topic_partition").selectExpr(
         *messages.columns, f"(topic_offset - first_offset) div {batch_size} AS {BATCH}"
     )
@@ -118,33 +145,73 @@ def stream_bounded_drain(
 def stream_merge_impressions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay the impression feed into serving. Returns serving with each row's source message."""
+    """Replay the impression feed from raw JSON through validation and staging into serving.
+
+    An id ends with the values of its latest accepted message. Returns the serving table with that
+    message's id as `source_message_id`, which is null for rows that the stream didn't touch.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     batches = by_arrival(warehouse.read(IMPRESSIONS.raw), "received_at", pace)
     replay(warehouse, "impression-merge", batches, start_impression_merge, pace.stop_after)
-    sources = warehouse.read(IMPRESSION_SOURCES).selectExpr(
-        "impression_id", "message_id AS source_message_id"
-    )
-    return warehouse.read(IMPRESSIONS.serving).join(sources, "impression_id", "left")
+    return _served_with_sources(warehouse, IMPRESSIONS)
+
+
+def stream_merge_bids(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Replay the bid feed from Avro frames through validation and staging into serving.
+
+    Returns the serving table with each row's `source_message_id`, as for impressions.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    batches = by_arrival(warehouse.read(BID_AVRO_FRAMES), "received_at", pace)
+    replay(warehouse, "bid-merge", batches, start_bid_merge, pace.stop_after)
+    return _served_with_sources(warehouse, BIDS)
 
 
 def stream_click_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay the click files. Returns campaign totals that count each id's latest record once."""
+    """Replay the click files into live campaign totals that resent files don't inflate.
+
+    Each id counts once, with its latest accepted record, so a correction takes back what the
+    earlier record added. Returns per campaign its events, clicks, conversions and last event time.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     lines = warehouse.read(CLICKS.raw)
-    files = materialize(lines.groupBy("file_id").agg(*named(arrived_at="min(received_at)")), "files")
-    batches = lines.join(by_arrival(files, "arrived_at", pace).drop("arrived_at"), "file_id")
+    arrivals = lines.groupBy("file_id").agg(*named(arrived_at="min(received_at)"))
+    files = by_arrival(materialize(arrivals, "file-arrivals"), "arrived_at", pace)
+    batches = spread_over_cores(lines).join(files.drop("arrived_at"), "file_id")
     replay(warehouse, "click-totals", batches, start_click_totals, pace.stop_after)
     return warehouse.read(CAMPAIGN_TOTALS)
 
 
+def _start_merge(raw: DataFrame, warehouse: Warehouse, feed: Feed, check: Check) -> StreamingQuery:
+    sources = SOURCE_MESSAGES[feed]
+
+    def write(step: Step, batch: DataFrame) -> None:
+        checked = write_checked(step, feed, check(batch))
+        newer = step.cache(_newer_records(checked, warehouse.read(sources), feed))
+        step.upsert(feed.serving, newer)
+        step.upsert(sources, newer)
+
+    return write_batches(raw, warehouse, f"{feed.name}-merge", write)
+
+
+def _served_with_sources(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    sources = warehouse.read(SOURCE_MESSAGES[feed])
+    message_ids = sources.selectExpr(feed.key, "message_id AS source_message_id")
+    return warehouse.read(feed.serving).join(message_ids, feed.key, "left")
+
+
 def _newer_records(checked: DataFrame, known: DataFrame, feed: Feed) -> DataFrame:
     """Each id's latest accepted record if it arrived after the `known` one, which it `replaces`."""
     arrival = ["received_at", *feed.lineage]
     accepted = checked.where("outcome = 'staged'").selectExpr(*feed.columns, *arrival)
-    stored = known.selectExpr(feed.key, "struct(*) AS replaces", f"struct({listed(arrival)}) AS since")
+    # While the batch is small, its ids sift the known rows in their scan, before any shuffle.
+    stored = known.join(accepted, feed.key, "left_semi").selectExpr(
+        feed.key, "struct(*) AS replaces", f"struct({listed(arrival)}) AS since"
+    )
     offers = latest_per_key(accepted, [feed.key], arrival).join(stored, feed.key, "left")
     return offers.where(f"since IS NULL OR struct({listed(arrival)}) > since").drop("since")
 
@@ -177,5 +244,6 @@ def _moved_totals(totals: DataFrame, newer: DataFrame, latest: DataFrame) -> Dat
         stack([totals, taken_back]).drop("last_event_at"),
         *[rows.selectExpr("ad_campaign_id", "last_event_at") for rows in (trusted, staying)],
     ]
-    sums = named(**{name: f"sum({name})" for name in EVENT_COUNTS}, last_event_at="max(last_event_at)")
-    return stack(entries).groupBy("ad_campaign_id").agg(*sums).where("n_events > 0")
+    sums = {name: f"sum({name})" for name in EVENT_COUNTS}
+    moved = named(**sums, last_event_at="max(last_event_at)")
+    return stack(entries).groupBy("ad_campaign_id").agg(*moved).where("n_events > 0")

@@ -28,6 +28,7 @@ WITH latest AS (
     SELECT *, {KIND} AS kind FROM {CHECKED_CLICKS} WHERE reasons = []
     QUALIFY 1 = row_number() OVER (
         PARTITION BY click_conversion_id ORDER BY received_at DESC, file_id DESC, line_no DESC))
-SELECT ad_campaign_id, count(*) AS n_events, {RESPONSE_COUNTS}, max(event_timestamp) AS last_event_at
+SELECT ad_campaign_id, count(*) AS n_events, {RESPONSE_COUNTS},
+    max(event_timestamp) AS last_event_at
 FROM latest GROUP BY ALL
 """

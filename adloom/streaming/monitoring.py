@@ -139,7 +139,11 @@ def start_lateness_watch(
 def stream_quality(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay the impression feed into its reject rate per hour of arrival."""
+    """Replay the impression feed into its reject rate per hour of arrival.
+
+    Returns each hour's messages, those rejected and those malformed. It `is_alert` if more than a
+    tenth were rejected.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     messages = warehouse.read(IMPRESSIONS.raw).selectExpr("received_at", "payload")
     batches = with_end_markers(
@@ -152,7 +156,11 @@ def stream_quality(
 def stream_silence_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Replay both topics into the stretches in which one of their partitions was silent."""
+    """Replay both topics into alerts on partitions that fall silent for over half an hour.
+
+    A topic's total volume hides one stalled partition. Returns each silence with the time of the
+    last message before it, and of the first after it if there is one.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     envelopes = read_topic_envelopes(spark, data_dir).selectExpr(*LAST_HEARD.columns)
     batches = by_arrival(envelopes, "received_at", pace)
@@ -166,7 +174,11 @@ def stream_late_report(
     warehouse_dir: str | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Replay staged impressions one load day at a time, and count those behind the watermark."""
+    """Replay staged impressions one load day at a time, and count those behind the watermark.
+
+    This shows what a watermark of one hour costs. Returns per day its watermark, and how many rows
+    had no time, were ahead of their load, were late, or were accepted. The late ones are kept.
+    """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     staged = read_staged(spark, data_dir, IMPRESSIONS)
     batches = with_columns(staged, **{BATCH: "unix_date(date(loaded_at))"})

@@ -1,6 +1,7 @@
-"""Feeding stored rows to a streaming job in order of arrival, for backfills and tests.
+"""Backfills: feeding stored rows to a streaming job in their order of arrival.
 
-The rows are written once, into one folder per batch. Moving a folder into the inbox that the
+A file stream takes files in the order they appear, and a table's files aren't ordered by arrival.
+So the rows are written once, into one folder per batch. Moving a folder into the inbox that the
 stream watches makes all of its files appear together, however many tasks wrote them.
 """
 
@@ -17,8 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from adloom.functions.sql import listed
 from adloom.functions.time import time_literal
 from adloom.operators.rows import stack, with_columns
-from adloom.session import literal_rows, settings
+from adloom.session import (
+    literal_rows,
+    settings,
+    shuffle_partitions,
+    spread_over_cores,
+    tasks_worth,
+)
 from adloom.storage.warehouse import Warehouse
+from adloom.streaming.batches import TRIGGER_INTERVAL
 
 BATCH = "batch_number"
 END_OF_TIME = datetime(9000, 1, 1)
@@ -34,10 +42,10 @@ class Pace:
 
 def by_arrival(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
     """Number the rows into batches of about equal size, in the order of the time `arrival`."""
-    fractions = [place / pace.n_batches for place in range(1, pace.n_batches + 1)]
-    (ends,) = rows.selectExpr(f"approx_percentile({arrival}, array({listed(fractions)}), 100)").first()
+    fractions = listed(place / pace.n_batches for place in range(1, pace.n_batches + 1))
+    (ends,) = rows.selectExpr(f"approx_percentile({arrival}, array({fractions}), 100)").first()
     passed = [f"int({arrival} > {time_literal(end)})" for end in (ends or [])[:-1]]
-    return with_columns(rows, **{BATCH: " + ".join(["0", *passed])})
+    return with_columns(spread_over_cores(rows), **{BATCH: " + ".join(["0", *passed])})
 
 
 def with_end_markers(
@@ -63,26 +71,45 @@ def replay(
 ) -> None:
     """Run the query that `start` makes of the rows, one `batch_number` at a time, to their end.
 
-    Calling this again with the same warehouse and `name` goes on where the last call stopped.
+    The first call fixes the rows. Calling again with the same warehouse and `name` goes on where
+    the last call stopped.
     """
     spark, files = warehouse.spark, warehouse.files
-    waiting, inbox = (f"{warehouse.root}/_replays/{name}/{folder}" for folder in ("waiting", "inbox"))
+    folder = f"{warehouse.root}/_replays/{name}"
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     if not files.exists(waiting):
         draft = f"{waiting}-{uuid.uuid4().hex}"
         rows.write.parquet(draft, partitionBy=BATCH)
         files.rename(draft, waiting)
     files.make_folder(inbox)
     prefix = f"{BATCH}="
-    numbers = sorted(int(n.removeprefix(prefix)) for n in files.names(waiting) if n.startswith(prefix))
-
-    stream = spark.readStream.schema(rows.drop(BATCH).schema).parquet(inbox, recursiveFileLookup=True)
-    # The next batch follows at once, so no empty one is needed to act on a new watermark.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        query = start(stream, warehouse)
+    batches = [entry for entry in files.names(waiting) if entry.startswith(prefix)]
+    numbers = sorted(int(batch.removeprefix(prefix)) for batch in batches)
+
+    batch_bytes = files.size(waiting) // max(len(numbers), 1)
+    tuning = {
+        TRIGGER_INTERVAL: "0 seconds",
+        # The next batch follows at once, so no empty one is needed to act on a new watermark.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Spark never coalesces the partitions of state, and each writes files in every batch.
+        "spark.sql.shuffle.partitions": warehouse.remember(
+            f"_replays/{name}/partitions",
+            lambda: str(tasks_worth(batch_bytes, shuffle_partitions(spark))),
+        ),
+    }
+    reader = spark.readStream.schema(rows.drop(BATCH).schema)
+    with settings(spark, tuning):
+        query = start(reader.parquet(inbox, recursiveFileLookup=True), warehouse)
     try:
         query.processAllAvailable()
         for number in numbers[:stop_after]:
             files.rename(f"{waiting}/{prefix}{number}", f"{inbox}/{number}")
-            query.processAllAvailable()
+            _process_new_files(query)
     finally:
         query.stop()
+
+
+def _process_new_files(query: StreamingQuery) -> None:
+    # The first wait can be ended by a look at the inbox that began before the files were there.
+    query.processAllAvailable()
+    query.processAllAvailable()

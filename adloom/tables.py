@@ -5,6 +5,7 @@ Every time is a `timestamp_ntz` that means UTC.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,6 +51,17 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
+    def to_json(self) -> str:
+        layout = {"key": self.key, "split_by": self.split_by, "sort_by": self.sort_by}
+        return json.dumps({"name": self.name, "schema": self.schema.jsonValue(), **layout})
+
+    @classmethod
+    def from_json(cls, text: str) -> Table:
+        stored = json.loads(text)
+        types = {field.name: field.dataType for field in T.StructType.fromJson(stored["schema"])}
+        key, sort_by = tuple(stored["key"]), tuple(stored["sort_by"])
+        return cls(stored["name"], types, key, stored["split_by"], sort_by)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -113,9 +125,15 @@ class Feed:
     @cached_property
     def change_log(self) -> Table:
         """What merges inserted and updated, with the values before and after."""
-        values = {f"{age}_{name}": self.record[name] for age in ("old", "new") for name in self.values}
-        head, tail = {self.key: LONG, "merge_action": TEXT}, {"changed_columns": TEXTS}
-        return Table(f"{self.serving_name}_changes", {**head, **values, **tail, "loaded_at": TIME})
+        types = {
+            self.key: LONG,
+            "merge_action": TEXT,
+            **{f"old_{name}": self.record[name] for name in self.values},
+            **{f"new_{name}": self.record[name] for name in self.values},
+            "changed_columns": TEXTS,
+            "loaded_at": TIME,
+        }
+        return Table(f"{self.serving_name}_changes", types)
 
     @cached_property
     def archive(self) -> Table:

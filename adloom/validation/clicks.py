@@ -43,7 +43,9 @@ def describe_files(lines: DataFrame) -> DataFrame:
 def check_click_lines(lines: DataFrame) -> DataFrame:
     """Type and judge each line by the header of its file, and add the file's `run_date`.
 
-    Headers and empty lines aren't records and have no outcome.
+    Headers and empty lines aren't records and have no outcome. The reasons 'refused_file' and
+    'bad_quoting' stand alone. Otherwise a record has all that apply of 'missing_key',
+    'bad_id:<column>', 'bad_timestamp' and 'too_long'.
     """
     # Written out, the files are broadcast while they are few. Beyond that both sides are plain
     # shuffles, which lets adaptive execution split a very large file.

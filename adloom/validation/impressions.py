@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.sql import labels_where, present
+from adloom.functions.json import opens_object
+from adloom.functions.sql import all_present, labels_where, present
 from adloom.functions.text import is_digits
 from adloom.functions.time import parse_time
-from adloom.operators.json_fields import integer_field, string_field, with_json_fields
+from adloom.operators.json_fields import (
+    holds_integer,
+    holds_string,
+    integer_field,
+    string_field,
+    with_field_types,
+    with_json_fields,
+)
 from adloom.operators.rows import computed_once, with_columns
 from adloom.tables import IMPRESSIONS, MAX_TEXT_LENGTH
 
@@ -21,15 +29,24 @@ REQUIRED_FIELDS = ("ad_creative_id", "user_id", "timestamp", "website")
 
 def check_schema(messages: DataFrame) -> DataFrame:
     """Add `schema_valid` and `failed_fields`: the required fields that are absent or mistyped."""
-    fields = with_json_fields(messages, "payload", ID_FIELDS, TEXT_FIELDS)
-    failed = labels_where({field: f"NOT {field}_ok" for field in sorted(REQUIRED_FIELDS)})
-    return computed_once(fields, failed_fields=failed).selectExpr(
+
+    def has_its_type(field: str) -> str:
+        return holds_integer(field, "payload") if field in ID_FIELDS else holds_string(field)
+
+    failed = labels_where({name: f"NOT {has_its_type(name)}" for name in sorted(REQUIRED_FIELDS)})
+    typed = with_field_types(messages, "payload", REQUIRED_FIELDS)
+    return computed_once(typed, failed_fields=failed).selectExpr(
         *messages.columns, "size(failed_fields) = 0 AS schema_valid", "failed_fields"
     )
 
 
 def check_impressions(messages: DataFrame) -> DataFrame:
-    """Type and judge each message by its `payload`. Works on streams too."""
+    """Type and judge each message by its `payload`. Works on streams too.
+
+    A payload that isn't valid JSON has the one reason 'malformed', and any other JSON value than
+    an object 'not_object'. Otherwise each field gives at most one reason, as in 'missing:website':
+    'missing', 'wrong_type', 'out_of_range' (an id beyond 64 bits), 'bad_timestamp' or 'too_long'.
+    """
     fields = with_json_fields(messages, "payload", ID_FIELDS, TEXT_FIELDS)
     return _judge(fields, messages.columns)
 
@@ -38,7 +55,7 @@ def check_with_repair(messages: DataFrame) -> DataFrame:
     """Like `check_impressions`, but read quoted ids as numbers and list the `repaired_fields`."""
     fields = with_json_fields(messages, "payload", ID_FIELDS, TEXT_FIELDS)
     is_quoted = {
-        field: f"{field}_type <=> 'STRING' AND {is_digits(f'{field}_text')}"
+        field: f"{holds_string(field)} AND {is_digits(f'{field}_text')}"
         for field in sorted(ID_FIELDS)
     }
     repaired = with_columns(
@@ -56,10 +73,11 @@ def _judge(fields: DataFrame, kept: list[str]) -> DataFrame:
         impression_timestamp=parse_time(string_field("timestamp")),
         website=string_field("website"),
     )
+    is_too_long = f"length(website) > {MAX_TEXT_LENGTH}"
     value_faults = {
         **{field: (f"{field} IS NULL", "out_of_range") for field in ID_FIELDS},
         "timestamp": ("impression_timestamp IS NULL", "bad_timestamp"),
-        "website": (f"length(website) > {MAX_TEXT_LENGTH}", "too_long"),
+        "website": (is_too_long, "too_long"),
     }
     field_faults = present(
         f"""CASE
@@ -70,8 +88,9 @@ def _judge(fields: DataFrame, kept: list[str]) -> DataFrame:
         for field, (is_faulty, fault) in value_faults.items()
     )
     reasons = f"""CASE
-        WHEN NOT is_json THEN array('malformed')
-        WHEN json_object IS NULL THEN array('not_object')
+        WHEN {all_present(*IMPRESSIONS.columns)} AND NOT {is_too_long} THEN array()
+        WHEN document IS NULL THEN array('malformed')
+        WHEN NOT {opens_object("payload")} THEN array('not_object')
         ELSE sort_array({field_faults})
     END"""
     return computed_once(typed, reasons=reasons).selectExpr(
