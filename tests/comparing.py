@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -18,6 +19,12 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    columns, rows = duckdb_rows(data_dir, sql)
+    assert result.columns == columns
+    assert_same_rows(result.collect(), rows)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
