@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("SERVERS", "SCHEMAS"),
         help="read topics from these brokers, with the Avro schemas in this Parquet table",
     )
+    load.add_argument(
+        "--since", type=date.fromisoformat, help="don't look at input received before this day"
+    )
     load.set_defaults(command=_load)
 
     sql = commands.add_parser("sql", help="query the tables of a warehouse")
@@ -137,16 +141,19 @@ def _compact(options: argparse.Namespace) -> int:
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[Feed, DataFrame]:
+    since = options.since
     if options.kafka:
         servers, schemas = options.kafka
         registry = spark.read.schema(BID_AVRO_SCHEMAS.schema).parquet(schemas)
-        shown = topics.impression_messages(topics.read_topic(spark, servers, options.impressions))
-        frames = topics.bid_frames(topics.read_topic(spark, servers, options.bids))
+        records = topics.read_topic(spark, servers, options.impressions, since)
+        shown = topics.impression_messages(records)
+        frames = topics.bid_frames(topics.read_topic(spark, servers, options.bids, since))
         bids = topics.bid_messages(frames, registry)
     else:
-        shown = files.read_impression_files(spark, options.impressions)
-        bids = files.read_bid_files(spark, options.bids)
-    return {IMPRESSIONS: shown, CLICKS: files.read_click_files(spark, options.clicks), BIDS: bids}
+        shown = files.read_impression_files(spark, options.impressions, since)
+        bids = files.read_bid_files(spark, options.bids, since)
+    clicks = files.read_click_files(spark, options.clicks, since)
+    return {IMPRESSIONS: shown, CLICKS: clicks, BIDS: bids}
 
 
 def _existing_warehouse(root: str) -> Warehouse:

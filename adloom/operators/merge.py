@@ -57,7 +57,8 @@ def decide(staged: DataFrame, served: DataFrame, feed: Feed, null_safe: bool = F
         WHEN {differs(feed, null_safe=null_safe)} THEN 'update'
         ELSE 'unchanged'
     END"""
-    return with_columns(offers.join(_old(served, feed), feed.key, "left"), merge_action=action)
+    compared = offers.join(_old(served, staged, feed), feed.key, "left")
+    return with_columns(compared, merge_action=action)
 
 
 def decide_in_turns(
@@ -86,7 +87,7 @@ def decide_in_turns(
         {stored} IS NULL OR {differs(feed, stored, "offer.new")},
         writes || array(CAST(struct(offer.turn, offer.loaded_at, offer.new, {stored}) AS {write})),
         writes))"""
-    played = gathered.join(_old(served, feed), feed.key, "left")
+    played = gathered.join(_old(served, staged, feed), feed.key, "left")
     writes = played.selectExpr(feed.key, f"inline({play})")
     return with_columns(writes, merge_action="if(old IS NULL, 'insert', 'update')")
 
@@ -96,11 +97,10 @@ def written_rows(decisions: DataFrame, feed: Feed) -> DataFrame:
     return decisions.where(IS_WRITE).selectExpr(feed.key, "new.*", "loaded_at")
 
 
-def merged_rows(decisions: DataFrame, served: DataFrame, feed: Feed) -> DataFrame:
-    """The serving table after the merge, with each row's action; 'keep' if it wasn't staged."""
+def decided_rows(decisions: DataFrame, feed: Feed) -> DataFrame:
+    """The serving rows of the decided ids after the merge, with their `merge_action`."""
     stored = [f"if({IS_WRITE}, new.{name}, old.{name}) AS {name}" for name in feed.values]
-    kept = served.join(decisions, feed.key, "left_anti").selectExpr("*", "'keep' AS merge_action")
-    return decisions.selectExpr(feed.key, *stored, "merge_action").unionByName(kept)
+    return decisions.selectExpr(feed.key, *stored, "merge_action")
 
 
 def change_log(decisions: DataFrame, feed: Feed) -> DataFrame:
@@ -119,7 +119,7 @@ def conflicts(staged: DataFrame, served: DataFrame, feed: Feed) -> DataFrame:
         .count()
         .selectExpr(feed.key, _packed(feed, "new"), "count AS n_copies")
     )
-    compared = join_lookup(versions, _old(served, feed), find_hot_keys(feed.key, staged))
+    compared = join_lookup(versions, _old(served, staged, feed), find_hot_keys(feed.key, staged))
     counts = named(
         conflict="if(bool_or(old IS NULL), 'duplicate_insert', 'ambiguous_update')",
         n_writers=f"sum(if(old IS NULL OR {differs(feed)}, n_copies, 0))",
@@ -132,5 +132,11 @@ def _packed(feed: Feed, name: str) -> str:
     return f"struct({listed(feed.values)}) AS {name}"
 
 
-def _old(served: DataFrame, feed: Feed) -> DataFrame:
-    return served.selectExpr(feed.key, _packed(feed, "old"))
+def _old(served: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
+    """The served values of the staged ids.
+
+    An outer join cannot broadcast its staged side, but this one can. So while Spark finds the ids
+    small enough, they sift the serving table in its scan. Beyond that both joins share one shuffle.
+    """
+    ids = staged.select(feed.key).distinct()
+    return served.join(ids, feed.key, "left_semi").selectExpr(feed.key, _packed(feed, "old"))

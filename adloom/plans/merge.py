@@ -23,8 +23,8 @@ from adloom.operators.merge import (
     conflicts,
     decide,
     decide_in_turns,
+    decided_rows,
     differs,
-    merged_rows,
     written_rows,
 )
 from adloom.operators.rows import repeat_rows, stack, stack_labelled, with_columns, without_keys
@@ -74,10 +74,13 @@ def set_keyless_aside(step: Step, feed: Feed) -> None:
 def merge_feed(warehouse: Warehouse, feed: Feed, null_safe: bool = False) -> DataFrame:
     """Merge all of staging into serving. Returns the merged table with each `merge_action`."""
     served = warehouse.read(feed.serving)
-    decisions = materialize(pending_decisions(warehouse, feed, null_safe), "decisions")
+    decisions = pending_decisions(warehouse, feed, null_safe)
     with warehouse.step(f"merge-{feed.name}") as step:
-        write_merge(step, feed, decisions)
-    return merged_rows(decisions, served, feed)
+        set_keyless_aside(step, feed)
+        decided = materialize(decided_rows(decisions, feed), "decided-rows")
+        step.upsert(feed.serving, decided.where(IS_WRITE))
+    kept = served.join(decided, feed.key, "left_anti")
+    return stack([decided, with_columns(kept, merge_action="'keep'")])
 
 
 def merge_impressions(

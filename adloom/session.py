@@ -20,7 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Less compressed input than this isn't worth a task of its own.
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 512 << 10
 # From this much input per core on, the splits of a file scan keep all cores busy by themselves.
 _AMPLE_BYTES_PER_CORE = 16 << 20
 

@@ -2,13 +2,17 @@
 
 A file is known by its path and modification time, which also counts as its arrival. For the two
 message feeds each file plays the part of a topic partition, and a row's number that of its offset.
+
+A load takes no file twice. Passing `since` also saves it from opening those of earlier days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from adloom.functions.time import from_instant
+from adloom.functions.time import DAY, from_instant
 from adloom.operators.ordered import Slices, Total, running_totals
 from adloom.operators.rows import with_columns
 from adloom.tables import BIDS, CLICK_FILE_LINES
@@ -31,15 +35,15 @@ _ENVELOPE_OF_ROW = [
 ]
 
 
-def read_impression_files(spark: SparkSession, path: str) -> DataFrame:
+def read_impression_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
     """Files with one JSON object per line, as impression messages."""
-    lines = number_lines(_with_origin(spark.read.text(path))).where("trim(value) <> ''")
-    return lines.selectExpr(*_ENVELOPE_OF_ROW, "value AS payload")
+    lines = number_lines(_with_origin(_reader(spark, since).text(path)))
+    return lines.where("trim(value) <> ''").selectExpr(*_ENVELOPE_OF_ROW, "value AS payload")
 
 
-def read_click_files(spark: SparkSession, path: str) -> DataFrame:
+def read_click_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
     """CSV files as their numbered lines, so that each can be read by its own header."""
-    return click_lines(_with_origin(spark.read.text(path)))
+    return click_lines(_with_origin(_reader(spark, since).text(path)))
 
 
 def watch_click_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,9 +57,9 @@ def click_lines(texts: DataFrame) -> DataFrame:
     return lines.selectExpr(*CLICK_FILE_LINES.columns)
 
 
-def read_bid_files(spark: SparkSession, path: str) -> DataFrame:
+def read_bid_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
     """Avro container files, of any version of the schema, as bid messages."""
-    records = spark.read.load(path, format=AVRO_FORMAT, schema=BIDS.serving.schema)
+    records = _reader(spark, since).load(path, format=AVRO_FORMAT, schema=BIDS.serving.schema)
     return number_lines(_with_origin(records)).selectExpr(
         *_ENVELOPE_OF_ROW, "string(NULL) AS consumer_error", *BIDS.columns
     )
@@ -70,5 +74,11 @@ def number_lines(rows: DataFrame) -> DataFrame:
     return numbered.drop("_place", "block_start")
 
 
+def _reader(spark: SparkSession, since: date | None) -> DataFrameReader:
+    if since is None:
+        return spark.read
+    return spark.read.options(modifiedAfter=f"{since - DAY}T23:59:59", timeZone="UTC")
+
+
 def _with_origin(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", *_ORIGIN_OF_ROW)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.time import from_instant
 from adloom.operators.avro_frames import decode_frames
+from adloom.session import materialize
 from adloom.tables import BIDS, ENVELOPE
 
 _OFFSET_BITS = 48
@@ -17,19 +20,31 @@ _ENVELOPE_OF_RECORD = [
 ]
 
 
-def topic_options(servers: str, topic: str, batch_size: int | None = None) -> dict[str, str]:
-    """Options to read a topic from its start, on a stream at most `batch_size` records a time."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-    }
-    return options | ({"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {})
-
+def topic_options(
+    servers: str, topic: str, batch_size: int | None = None, since: date | None = None
+) -> dict[str, str]:
+    """Options to read a topic from its start or a day, at most `batch_size` records a time."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
+    if since:
+        midnight = datetime.combine(since, time(), UTC)
+        options["startingTimestamp"] = str(int(midnight.timestamp()) * 1000)
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    else:
+        options["startingOffsets"] = "earliest"
+    if batch_size:
+        options["maxOffsetsPerTrigger"] = str(batch_size)
+    return options
+
+
+def read_topic(
+    spark: SparkSession, servers: str, topic: str, since: date | None = None
+) -> DataFrame:
+    """The records that a topic holds now. A load skips those that it has read before.
 
-def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """All records that a topic holds now. A load skips those that it has read before."""
-    return spark.read.load(format="kafka", **topic_options(servers, topic))
+    They are saved to scratch space, since a topic that is scanned twice has grown in between.
+    """
+    records = spark.read.load(format="kafka", **topic_options(servers, topic, since=since))
+    return materialize(records.select("partition", "offset", "timestamp", "value"), "topic")
 
 
 def stream_topic(

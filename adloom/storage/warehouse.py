@@ -121,12 +121,14 @@ class Warehouse:
         """Rewrite a table that steps have added to as one part with files of even size.
 
         An upsert writes only its own rows, and every later read has to lay them over the older
-        ones. Compacting pays for that once. Returns whether there was anything to do.
+        ones. Compacting pays for that once. A keyed table is stored in key order, so that a search
+        for some keys skips most files. Returns whether there was anything to do.
         """
         if all(part.mode == _REPLACES for part in self._live_parts(table)):
             return False
+        rows = self.read(table)
         with self.step(f"compact-{table.name}") as step:
-            step.replace(table, self.read(table).hint("rebalance"))
+            step.replace(table, rows.orderBy(*table.key) if table.key else rows.hint("rebalance"))
         return True
 
     def superseded_folders(self, table: Table) -> list[str]:

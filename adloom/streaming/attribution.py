@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import json
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adloom.functions.time import HOUR, SECOND, interval, time_literal
-from adloom.operators.rows import latest_per_key, stack, with_columns
+from adloom.operators.rows import latest_per_key, stack
 from adloom.operators.skew import HotKeys, find_hot_keys, replicated, salted
 from adloom.operators.touches import LAG_SECONDS, LOOKBACK, with_last_touch
+from adloom.session import shuffle_partitions
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.streaming.batches import append_batches, write_batches
 from adloom.streaming.event_time import distinct_on_time, is_on_time, replay_staged, settled
 from adloom.streaming.replay import Pace
-from adloom.tables import CLICKS, DOUBLE, IMPRESSIONS, LONG, TIME, TIMED_FEEDS, Feed, Table
+from adloom.tables import CLICKS, DOUBLE, IMPRESSIONS, LONG, TIME, TIMED_FEEDS, Table
 
-_NOBODY = HotKeys("user_id")
-_SHARES_PER_HOT_USER = 16
+_MAX_SHARES_PER_HOT_USER = 512
 
 _EVENT = {"click_conversion_id": LONG, "user_id": LONG, "event_timestamp": TIME}
 _TOUCH = {"impression_id": LONG, "impression_timestamp": TIME, "ad_creative_id": LONG}
@@ -41,22 +40,18 @@ UNATTRIBUTED_EVENTS = Table("unattributed_events", CLICKS.record)
 
 
 def start_correlation(
-    impressions: DataFrame,
-    events: DataFrame,
-    warehouse: Warehouse,
-    hot_viewers: HotKeys = _NOBODY,
-    hot_responders: HotKeys = _NOBODY,
+    impressions: DataFrame, events: DataFrame, warehouse: Warehouse
 ) -> StreamingQuery:
     """Append each pair of an event and an eligible impression as soon as both have arrived.
 
-    The join state of users with very many impressions or events is spread over several tasks.
-    These two sets must stay the same across restarts.
+    A user with very many rows in a staging table has those of that stream dealt out over many
+    tasks, and those of the other stream copied to each.
     """
+    hot_viewers, hot_responders, n = _layout_of_join_state(warehouse)
     shown = distinct_on_time(
         impressions, IMPRESSIONS, ["impression_id", "user_id", "impression_timestamp"], "shown_at"
     )
     happened = distinct_on_time(events, CLICKS, list(_EVENT), "happened_at")
-    n = _SHARES_PER_HOT_USER
     shown = replicated(salted(shown, hot_viewers, "row", n), hot_responders, "column", n)
     happened = replicated(salted(happened, hot_responders, "column", n), hot_viewers, "row", n)
     # The bounds on the watermarked columns tell Spark when to forget a row. They follow the clocks
@@ -108,12 +103,7 @@ def stream_correlate(
     Returns each pair once, however often its rows were delivered, with its `lag_seconds`.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    start = partial(
-        start_correlation,
-        hot_viewers=_lasting_hot_users(warehouse, IMPRESSIONS),
-        hot_responders=_lasting_hot_users(warehouse, CLICKS),
-    )
-    replay_staged(warehouse, CORRELATED_PAIRS.name, TIMED_FEEDS, start, pace, flush=False)
+    replay_staged(warehouse, "correlation", TIMED_FEEDS, start_correlation, pace, flush=False)
     return warehouse.read(CORRELATED_PAIRS)
 
 
@@ -126,7 +116,7 @@ def stream_last_touch(
     revised. Returns the events that have one, with its id, time and creative.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, LAST_TOUCHES.name, TIMED_FEEDS, start_last_touch, pace)
+    replay_staged(warehouse, "last-touch", TIMED_FEEDS, start_last_touch, pace)
     return warehouse.read(LAST_TOUCHES)
 
 
@@ -138,7 +128,7 @@ def stream_unattributed(
     A rise in these shows within the hour that impression tracking has broken. Returns each once.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, UNATTRIBUTED_EVENTS.name, TIMED_FEEDS, start_unattributed, pace)
+    replay_staged(warehouse, "unattributed", TIMED_FEEDS, start_unattributed, pace)
     return warehouse.read(UNATTRIBUTED_EVENTS)
 
 
@@ -175,11 +165,17 @@ def _start_attribution(
     return write_batches(settled(stack(on_time), "time"), warehouse, output.name, write)
 
 
-def _lasting_hot_users(warehouse: Warehouse, feed: Feed) -> HotKeys:
-    """The users who were hot in a staging table when this was first asked."""
+def _layout_of_join_state(warehouse: Warehouse) -> tuple[HotKeys, HotKeys, int]:
+    """The hot users of impressions and of events, and the number of shares for each.
+
+    Saved state is found only under the same layout, so it is chosen once per checkpoint.
+    """
 
-    def find() -> str:
-        return json.dumps(find_hot_keys("user_id", warehouse.read(feed.staging)).values)
+    def choose() -> str:
+        hot = [find_hot_keys("user_id", warehouse.read(feed.staging)) for feed in TIMED_FEEDS]
+        n_shares = min(2 * shuffle_partitions(warehouse.spark), _MAX_SHARES_PER_HOT_USER)
+        return json.dumps([*[users.values for users in hot], n_shares])
 
-    remembered = warehouse.remember(f"_checkpoints/hot-users-of-{feed.name}", find)
-    return HotKeys("user_id", tuple(json.loads(remembered)))
+    layout = warehouse.remember(f"_checkpoints/{CORRELATED_PAIRS.name}/layout", choose)
+    viewers, responders, n_shares = json.loads(layout)
+    return HotKeys("user_id", tuple(viewers)), HotKeys("user_id", tuple(responders)), n_shares

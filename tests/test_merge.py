@@ -9,7 +9,7 @@ import pytest
 from adloom.operators.rows import repeat_rows
 from adloom.plans import merge, merge_sql
 from adloom.storage.warehouse import Warehouse, open_warehouse
-from adloom.tables import BIDS, CLICKS, IMPRESSIONS
+from adloom.tables import BIDS, IMPRESSIONS
 from tests.building import at, frame, read_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_rows
 from tests.stopping import stopped_at

@@ -41,6 +41,14 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert {line.received_at for line in lines} == {at(1)}
 
 
+def test_files_of_earlier_days_can_be_left_unopened(spark, tmp_path):
+    deliver(tmp_path / "old.json", 23.9, payload(impression_id="1"))
+    deliver(tmp_path / "new.json", 24, payload(impression_id="2"))
+    messages = files.read_impression_files(spark, str(tmp_path), since=at(24).date())
+    assert [message.payload for message in messages.collect()] == [payload(impression_id="2")]
+    assert files.read_click_files(spark, str(tmp_path), since=at(48).date()).isEmpty()
+
+
 def test_files_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_dir, capsys):
     def command(*arguments):
         return cli.main([*arguments, f"--warehouse={warehouse_dir}"])
@@ -80,7 +88,7 @@ def test_topics_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_d
     # Records as Spark's Kafka source returns them. The second of each topic is broken on purpose.
     values = {"shown": [payload().encode(), b"\xff"], "asked": [bid, bid[:-1]]}
 
-    def read_topic(spark, servers, topic):
+    def read_topic(spark, servers, topic, since):
         received_at = at(11).replace(tzinfo=UTC)
         records = [(n, 7, received_at, value) for n, value in enumerate(values[topic])]
         return frame(spark, KAFKA_RECORD, records)
