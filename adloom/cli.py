@@ -1,44 +1,39 @@
-"""The command line: `python -m adloom list`, `run`, `load`, `sql` or `compact`."""
+"""The command line: `python -m adloom list`, `run`, `load`, `watch`, `sql` or `compact`."""
 
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
-from collections.abc import Callable, Sequence
-from datetime import date
+import typing
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom import plans, streaming
+from adloom.jobs import Job, find_jobs, writes_tables
 from adloom.plans.load import load_feeds
 from adloom.session import build_session
 from adloom.sources import files, topics
 from adloom.storage.warehouse import Warehouse
-from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, IMPRESSIONS, Feed
-
-Job = Callable[..., DataFrame]
+from adloom.streaming.ingest import start_bid_merge, start_click_folder, start_impression_merge
+from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, FEEDS, IMPRESSIONS, Feed
 
 _OUTPUT_HELP = "a new folder for the whole result, instead of showing its start"
-
-
-def find_jobs() -> dict[str, Job]:
-    """The public functions of `plans` and `streaming` that take a session and a data folder."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and _parameters(function)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
-
-
-def writes_tables(job: Job) -> bool:
-    return "warehouse_dir" in _parameters(job)
+_KAFKA_OPTION = {
+    "nargs": 2,
+    "metavar": ("SERVERS", "SCHEMAS"),
+    "help": "read topics from these brokers, with the Avro schemas in this Parquet table",
+}
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda text: pd.Timedelta(text).to_pytimedelta(),
+    Feed: lambda name: {feed.name: feed for feed in FEEDS}[name],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -62,6 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="a warehouse, or a folder of Parquet tables")
     run.add_argument("--warehouse", help="where a job on a folder of Parquet tables writes")
     run.add_argument("--output", help=_OUTPUT_HELP)
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as lookback=7d, start=2025-04-07 or feed=bids",
+    )
     run.set_defaults(command=_run)
 
     load = commands.add_parser("load", help="take new input through staging to serving")
@@ -69,17 +71,21 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--clicks", required=True, help="a folder of CSV files")
     load.add_argument("--bids", required=True, help="a folder of Avro files, or a topic")
     load.add_argument("--warehouse", required=True, help="the folder of the tables")
-    load.add_argument(
-        "--kafka",
-        nargs=2,
-        metavar=("SERVERS", "SCHEMAS"),
-        help="read topics from these brokers, with the Avro schemas in this Parquet table",
-    )
+    load.add_argument("--kafka", **_KAFKA_OPTION)
     load.add_argument(
         "--since", type=date.fromisoformat, help="don't look at input received before this day"
     )
     load.set_defaults(command=_load)
 
+    watch = commands.add_parser("watch", help="load the three feeds in real time, until stopped")
+    watch.add_argument("--impressions", required=True, help="a topic of JSON messages")
+    watch.add_argument("--clicks", required=True, help="a folder of CSV files")
+    watch.add_argument("--bids", required=True, help="a topic of Avro messages")
+    watch.add_argument("--warehouse", required=True, help="the folder of the tables")
+    watch.add_argument("--kafka", required=True, **_KAFKA_OPTION)
+    watch.add_argument("--batch-size", type=int, help="the most messages of a topic at a time")
+    watch.set_defaults(command=_watch)
+
     sql = commands.add_parser("sql", help="query the tables of a warehouse")
     sql.add_argument("query", help="a Spark SQL query")
     sql.add_argument("--warehouse", required=True, help="the folder of the tables")
@@ -96,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 def _list(options: argparse.Namespace) -> int:
     jobs = find_jobs()
     if options.job:
+        print(f"{options.job}{inspect.signature(jobs[options.job])}\n")
         print(inspect.getdoc(jobs[options.job]))
         return 0
     for name, job in jobs.items():
@@ -105,8 +112,10 @@ def _list(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     job = find_jobs()[options.job]
-    target = {"warehouse_dir": options.warehouse} if writes_tables(job) else {}
-    _deliver(job(build_session(f"adloom {options.job}"), options.data, **target), options.output)
+    arguments = dict(_parse_argument(job, assignment) for assignment in options.set)
+    if writes_tables(job):
+        arguments["warehouse_dir"] = options.warehouse
+    _deliver(job(build_session(f"adloom {options.job}"), options.data, **arguments), options.output)
     return 0
 
 
@@ -120,6 +129,24 @@ def _load(options: argparse.Namespace) -> int:
     return int(latest is not None and latest.run_status != "SUCCESS")
 
 
+def _watch(options: argparse.Namespace) -> int:
+    """Ends as soon as one of the streams does, so that a supervisor can start all three again."""
+    spark = build_session("adloom watch")
+    warehouse = Warehouse(spark, options.warehouse)
+    servers, schemas = options.kafka
+    shown = topics.stream_topic(spark, servers, options.impressions, options.batch_size)
+    bids = topics.stream_topic(spark, servers, options.bids, options.batch_size)
+    try:
+        start_impression_merge(topics.impression_messages(shown), warehouse)
+        start_click_folder(options.clicks, warehouse)
+        start_bid_merge(topics.bid_frames(bids), warehouse, lambda: _read_registry(spark, schemas))
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+    return 0
+
+
 def _sql(options: argparse.Namespace) -> int:
     warehouse = _existing_warehouse(options.warehouse)
     warehouse.register_views()
@@ -144,11 +171,10 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[Feed, Dat
     since = options.since
     if options.kafka:
         servers, schemas = options.kafka
-        registry = spark.read.schema(BID_AVRO_SCHEMAS.schema).parquet(schemas)
         records = topics.read_topic(spark, servers, options.impressions, since)
         shown = topics.impression_messages(records)
         frames = topics.bid_frames(topics.read_topic(spark, servers, options.bids, since))
-        bids = topics.bid_messages(frames, registry)
+        bids = topics.bid_messages(frames, _read_registry(spark, schemas))
     else:
         shown = files.read_impression_files(spark, options.impressions, since)
         bids = files.read_bid_files(spark, options.bids, since)
@@ -156,6 +182,10 @@ def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[Feed, Dat
     return {IMPRESSIONS: shown, CLICKS: clicks, BIDS: bids}
 
 
+def _read_registry(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(BID_AVRO_SCHEMAS.schema).parquet(path)
+
+
 def _existing_warehouse(root: str) -> Warehouse:
     spark = build_session()
     if not Warehouse.exists(spark, root):
@@ -170,5 +200,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _parameters(function: Job) -> list[str]:
-    return list(inspect.signature(function).parameters)
+def _parse_argument(job: Job, assignment: str) -> tuple[str, object]:
+    """Read NAME=VALUE as the type that the job declares for that parameter."""
+    name, _, text = assignment.partition("=")
+    declared = typing.get_type_hints(job).get(name)
+    for kind, parse in _PARSERS.items():
+        if declared in (kind, kind | None):
+            try:
+                return name, parse(text)
+            except (KeyError, ValueError):
+                raise SystemExit(f"{name} must be of type {kind.__name__}, not '{text}'") from None
+    raise SystemExit(f"{job.__name__} has no parameter '{name}' that can be set here")

@@ -30,6 +30,15 @@ def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
+def between_times(time: str, start: datetime, end: datetime) -> str:
+    """From `start` up to but not including `end`, in a form that reaches the file scan."""
+    return f"({time} >= {time_literal(start)} AND {time} < {time_literal(end)})"
+
+
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
 def interval(length: timedelta) -> str:
     return f"INTERVAL '{length.total_seconds():.6f}' SECOND"
 

@@ -7,10 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import all_present, double_literal, named
-from adloom.functions.time import interval, seconds_between, slice_start, time_slice
-from adloom.operators.ordered import Total, totals_as_of
+from adloom.functions.time import MICROSECOND, interval, seconds_between, slice_start, time_slice
+from adloom.operators.as_of import totals_as_of
+from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.skew import HotKeys, find_hot_keys, find_hot_timelines
 from adloom.operators.touches import LAG_SECONDS, LOOKBACK, eligible_pairs
 from adloom.session import materialize
 
@@ -69,7 +70,7 @@ def _by_running_sums(
     impressions: DataFrame,
     half_life: timedelta,
     lookback: timedelta,
-    hot: HotKeys,
+    busy: HotKeys,
 ) -> DataFrame:
     """The same credits without pairs.
 
@@ -78,12 +79,14 @@ def _by_running_sums(
     Weights are relative to the start of their block, so no sum needs to be subtracted from another.
     """
     block = time_slice("impression_timestamp", lookback)
-    into_block = seconds_between(slice_start(block, lookback), "impression_timestamp")
+    block_start = slice_start(block, lookback)
+    into_block = seconds_between(block_start, "impression_timestamp")
+    weight = f"power(2, {into_block} / {half_life.total_seconds()})"
     shown = impressions.where(all_present("user_id", "impression_timestamp")).select(
         "user_id",
         "impression_timestamp",
         "ad_creative_id",
-        *named(block=block, weight=f"power(2, {into_block} / {half_life.total_seconds()})"),
+        *named(block=block, block_start=block_start, weight=weight),
     )
     opens_at = f"event_timestamp - {interval(lookback)}"
     edges = conversions.where(all_present("user_id", "event_timestamp")).selectExpr(
@@ -94,8 +97,11 @@ def _by_running_sums(
         f"stack(2, true, {opens_at}, false, event_timestamp) AS (opens, at)",
     )
     placed = with_columns(edges, block=time_slice("at", lookback))
-    rates = _credit_rates(placed, shown, 0.5 ** (lookback / half_life), hot)
-    return _collect_credit(shown, materialize(rates, "credit-rates"), hot)
+    hot = find_hot_timelines("user_id", at=placed, impression_timestamp=shown)
+    fading = 0.5 ** (lookback / half_life)
+    rates = materialize(_credit_rates(placed, shown, fading, hot), "credit-rates")
+    stretches = materialize(_between_edges(shown, rates, hot), "credit-stretches")
+    return _collect_credit(stretches, rates, busy)
 
 
 def _credit_rates(edges: DataFrame, shown: DataFrame, fading: float, hot: HotKeys) -> DataFrame:
@@ -121,26 +127,40 @@ def _credit_rates(edges: DataFrame, shown: DataFrame, fading: float, hot: HotKey
     return measured.where("n > 0").select(*keys, "campaign", "opens", "at", *rates)
 
 
-def _collect_credit(shown: DataFrame, rates: DataFrame, hot: HotKeys) -> DataFrame:
-    """Sum up, per campaign, the lookbacks that opened before an impression or close after it."""
-    keys = ["user_id", "block", "campaign"]
-    payments = {"touches": "1", "linear": "per_impression", "decay": "per_weight"}
-    totals = {}
-    for name, rate in payments.items():
-        totals[f"{name}_opened"] = Total("sum", f"if(opens, {rate}, 0)")
-        totals[f"{name}_closing"] = Total("sum", f"if(opens, 0, {rate})", forward=True)
+def _between_edges(shown: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+    """Count and weigh, per creative, the impressions that no edge separates.
 
-    def paid(name: str) -> str:
-        return f"(zeroifnull({name}_opened) + zeroifnull({name}_closing))"
+    They all earn the same rates, so the first time of their stretch, `since`, can stand for them.
+    """
+    keys = ["user_id", "block"]
+    last_edge = {"last_edge": Total("max", "at")}
+    placed = totals_as_of(shown, edges, keys, "impression_timestamp", "at", last_edge, hot)
+    after_edge = f"coalesce(last_edge + {interval(MICROSECOND)}, block_start)"
+    stretch = named(since=f"least(impression_timestamp, {after_edge})")
+    sums = named(n_shown="count(*)", weight="sum(weight)")
+    return placed.groupBy(*keys, *stretch, "ad_creative_id").agg(*sums)
+
+
+def _collect_credit(stretches: DataFrame, rates: DataFrame, busy: HotKeys) -> DataFrame:
+    """Sum up, per campaign, the lookbacks that opened before a stretch or close after it."""
+    totals, paid = {}, {}
+    for name, rate in {"touches": "1", "linear": "per_impression", "decay": "per_weight"}.items():
+        totals[f"{name}_opened"] = Total("sum", f"if(opens, {rate}, 0)")
+        totals[f"{name}_closing"] = Total("sum", f"if(NOT opens, {rate}, 0)", forward=True)
+        paid[name] = f"{name}_opened + {name}_closing"
 
-    candidates = shown.join(rates.selectExpr(*keys).distinct(), ["user_id", "block"])
-    credits = named(
-        n_touches=paid("touches"),
-        linear_credit=paid("linear"),
-        decay_credit=f"weight * {paid('decay')}",
+    keys = ["user_id", "block", "campaign"]
+    starts = stretches.select("user_id", "block", "since").distinct()
+    asked = starts.join(rates.select(*keys).distinct(), ["user_id", "block"])
+    timeline = stack([with_columns(asked, at="since"), rates])
+    earnings = (
+        running_totals(timeline, keys, "at", totals, time_slices("at", busy))
+        .select("user_id", "since", "campaign.ad_campaign_id", *named(**paid))
+        .where("touches > 0")
     )
-    return (
-        totals_as_of(candidates, rates, keys, "impression_timestamp", "at", totals, hot)
-        .select("campaign.ad_campaign_id", "ad_creative_id", *credits)
-        .where("n_touches > 0")
+    credits = named(
+        n_touches="n_shown * touches",
+        linear_credit="n_shown * linear",
+        decay_credit="weight * decay",
     )
+    return stretches.join(earnings, ["user_id", "since"]).select(*_CREDITED, *credits)

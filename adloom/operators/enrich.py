@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from adloom.functions.json import opens_object, string_elements
 from adloom.functions.text import folded
+from adloom.operators.as_of import as_of_join
 from adloom.operators.json_fields import integer_field, string_field, with_json_fields
-from adloom.operators.ordered import as_of_join
-from adloom.operators.rows import computed_once, latest_per_key
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.rows import computed_once
+from adloom.operators.skew import HotKeys
 
 
 def with_profile(
@@ -19,10 +19,7 @@ def with_profile(
 
     Among rival versions the one with the greatest attributes wins.
     """
-    if hot is None:
-        hot = find_hot_keys("user_id", rows, profiles)
-    versions = latest_per_key(profiles, ["user_id", "updated_at"], []) if hot else profiles
-    joined = as_of_join(rows, versions, ["user_id"], time, "updated_at", name="_profile", hot=hot)
+    joined = as_of_join(rows, profiles, ["user_id"], time, "updated_at", name="_profile", hot=hot)
     flat = joined.selectExpr(*rows.columns, "_profile.*")
     return flat.withColumnRenamed("updated_at", "profile_updated_at")
 

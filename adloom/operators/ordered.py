@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from adloom.functions.sql import all_present, listed, named
 from adloom.functions.time import MINUTE, interval, time_slice
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.skew import HotKeys
 
 _POSITIONS_PER_SLICE = 1 << 15
 
@@ -35,8 +35,15 @@ class Total(NamedTuple):
     exclusive: bool = False
 
 
+# Totals by the name of the column that they go to.
+Totals = Mapping[str, Total]
+
+
 class Slices(NamedTuple):
-    """How to cut an order: a slice `number` that never falls along it, for the rows `where`."""
+    """How to cut an order: by a slice `number` that never falls along it.
+
+    Only the rows `where` count in other slices than their own.
+    """
 
     number: str
     where: str = "true"
@@ -53,7 +60,7 @@ def position_slices(position: str) -> Slices:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, totals: Mapping[str, Total], slices: Slices
+    rows: DataFrame, keys: Sequence[str], order: str, totals: Totals, slices: Slices
 ) -> DataFrame:
     """Add the `totals` over each key's rows along `order`. A total over no value is null."""
 
@@ -66,11 +73,8 @@ def running_totals(
     values = {name: total.value for name, total in totals.items()}
     placed = with_columns(rows, _order=order, _slice=slices.number, _is_row="true", **values)
     if slices.where != "false":
-        per_slice = (
-            placed.where(slices.where)
-            .groupBy(*keys, "_slice")
-            .agg(*named(**{name: f"{total.function}({name})" for name, total in totals.items()}))
-        )
+        by_slice = placed.where(slices.where).groupBy(*keys, "_slice")
+        per_slice = by_slice.agg(*named(**partial_totals(totals)))
         from_others = {name: accumulated(name, keys, "_slice", exclusive=True) for name in totals}
         # These rows have no `_order`, so they come first in their slice in either direction.
         placed = stack([placed, with_columns(per_slice, **from_others)])
@@ -83,70 +87,9 @@ def running_totals(
     return with_columns(spread, **in_slice).where("_is_row").drop("_order", "_slice", "_is_row")
 
 
-def totals_as_of(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    fact_time: str,
-    totals: Mapping[str, Total],
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add to each row the totals, as of its time, over the facts with its keys.
-
-    Rows and facts are sorted into one timeline and never paired, so the work is linear. Null keys
-    and times match nothing. `hot` names the hot values of the first key, if they are known.
-    """
-    if hot is None:
-        hot = find_hot_keys(keys[0], rows, facts)
-    slices = time_slices("_time", hot)
-    # Rows that can match nothing are scattered over negative slices, which hold no facts.
-    scattered = f"-1 - pmod(xxhash64({listed(rows.columns)}), {1 << 16})"
-    row_slice = f"if({all_present(*keys, row_time)}, {slices.number}, {scattered})"
-    placed_rows = rows.selectExpr(
-        "*", f"{row_time} AS _time", f"{row_slice} AS _place", "true AS _is_asked"
-    )
-    placed_facts = facts.where(all_present(*keys, fact_time)).selectExpr(
-        *keys,
-        f"{fact_time} AS _time",
-        f"{slices.number} AS _place",
-        *[f"{total.value} AS {name}" for name, total in totals.items()],
-    )
-    timeline = running_totals(
-        stack([placed_rows, placed_facts]),
-        keys,
-        "_time",
-        {name: total._replace(value=name) for name, total in totals.items()},
-        slices._replace(number="_place"),
-    )
-    return timeline.where("_is_asked").selectExpr(*rows.columns, *totals)
-
-
-def as_of_join(
-    rows: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    fact_time: str,
-    *,
-    name: str,
-    within: timedelta | None = None,
-    forward: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add the struct `name`: the latest fact with the row's keys at or before the row's time.
-
-    With `forward` it is the earliest at or after it. It is null without such a fact, or if that is
-    further away than `within`. Among facts with one time, the greatest by the remaining columns of
-    `facts` wins (the least if `forward`).
-    """
-    fields = [fact_time, *[column for column in facts.columns if column not in (*keys, fact_time)]]
-    nearest = Total("min" if forward else "max", f"struct({listed(fields)})", forward)
-    joined = totals_as_of(rows, facts, keys, row_time, fact_time, {name: nearest}, hot)
-    if within is None:
-        return joined
-    is_near = f"abs({name}.{fact_time} - {row_time}) <= {interval(within)}"
-    return with_columns(joined, **{name: f"if({is_near}, {name}, NULL)"})
+def partial_totals(totals: Totals) -> dict[str, str]:
+    """The aggregates that combine rows which hold each total's value under its name."""
+    return {name: f"{total.function}({name})" for name, total in totals.items()}
 
 
 def with_previous(

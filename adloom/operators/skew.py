@@ -1,4 +1,8 @@
-"""Finding the keys that would overload one task, and spreading their rows in joins."""
+"""Finding the keys that would overload one task, and spreading their rows in joins.
+
+Hot keys are estimated from a sample. That only decides how rows are spread over tasks: every row is
+processed either way, and no result depends on it.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.sql import all_present, listed
+from adloom.functions.sql import all_present, listed, named
+from adloom.functions.time import MINUTE, time_slice
 from adloom.operators.rows import stack, with_columns
 from adloom.session import shuffle_partitions
 
@@ -22,10 +27,14 @@ _SIGHTINGS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a whole-numbered column that have too many rows for one task."""
+    """The `values` of a whole-numbered column that have too many rows for one task.
+
+    Those that have as many even within a single minute are also `crowded`.
+    """
 
     column: str
     values: tuple[int, ...] = ()
+    crowded: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -40,17 +49,19 @@ class HotKeys:
 
 
 def find_hot_keys(column: str, *frames: DataFrame, min_rows: int | None = None) -> HotKeys:
-    """Estimate which keys have `min_rows` in `frames` together, in one scan of that column.
+    """Estimate which keys have `min_rows` in `frames` together, in one scan of that column."""
+    sample, enough = _sample(stack(rows.select(column) for rows in frames), column, min_rows)
+    counts = sample.groupBy(column).agg(*named(n="count(*)", n_in_one_minute="0"))
+    return _heaviest(counts, column, enough)
 
-    The answer only decides how rows are spread over tasks. No result depends on it.
-    """
-    keys = stack(rows.selectExpr(column) for rows in frames).where(all_present(column))
-    if min_rows is None:
-        min_rows = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    sightings = min(min_rows, _SIGHTINGS_PER_HOT_KEY)
-    counts = keys.sample(sightings / min_rows, seed=0).groupBy(column).count()
-    heaviest = counts.where(f"count >= {sightings}").orderBy(F.expr("-count")).take(_MAX_HOT_KEYS)
-    return HotKeys(column, tuple(sorted(row[column] for row in heaviest)))
+
+def find_hot_timelines(column: str, **frames_by_time: DataFrame) -> HotKeys:
+    """Like `find_hot_keys`, but also find the crowded ones. Each keyword names a frame's time."""
+    timed = stack(rows.selectExpr(column, f"{t} AS time") for t, rows in frames_by_time.items())
+    sample, enough = _sample(timed.where("time IS NOT NULL"), column)
+    minutes = sample.groupBy(column, *named(minute=time_slice("time", MINUTE))).count()
+    counts = minutes.groupBy(column).agg(*named(n="sum(count)", n_in_one_minute="max(count)"))
+    return _heaviest(counts, column, enough)
 
 
 def salted(rows: DataFrame, hot: HotKeys, name: str, n_salts: int) -> DataFrame:
@@ -76,3 +87,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
     shares = salted(rows, hot, "_salt", n_salts)
     copies = replicated(lookup, hot, "_salt", n_salts)
     return shares.join(copies, [hot.column, "_salt"], "left").drop("_salt")
+
+
+def _sample(rows: DataFrame, column: str, min_rows: int | None = None) -> tuple[DataFrame, int]:
+    """A sample of the rows with a key, and how often a key with `min_rows` is expected in it."""
+    if min_rows is None:
+        min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    sightings = min(min_rows, _SIGHTINGS_PER_HOT_KEY)
+    return rows.where(all_present(column)).sample(sightings / min_rows, seed=0), sightings
+
+
+def _heaviest(counts: DataFrame, column: str, enough: int) -> HotKeys:
+    heaviest = counts.where(f"n >= {enough}").orderBy(F.expr("-n")).take(_MAX_HOT_KEYS)
+    hot = sorted(row[column] for row in heaviest)
+    crowded = sorted(row[column] for row in heaviest if row.n_in_one_minute >= enough)
+    return HotKeys(column, tuple(hot), tuple(crowded))

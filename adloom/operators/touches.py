@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from adloom.functions.sql import all_present, named
 from adloom.functions.time import DAY, MICROSECOND, interval, seconds_between, time_slice
-from adloom.operators.ordered import Total, as_of_join, totals_as_of
+from adloom.operators.as_of import as_of_join, totals_as_of
+from adloom.operators.ordered import Total
 from adloom.operators.rows import with_columns
 from adloom.operators.skew import HotKeys, find_hot_keys
 

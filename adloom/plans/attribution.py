@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION
 from adloom.functions.time import interval
+from adloom.operators.as_of import as_of_join, totals_as_of
 from adloom.operators.credit import shared_credit
 from adloom.operators.markov import removal_effects
-from adloom.operators.ordered import Total, as_of_join, time_slices, totals_as_of, with_previous
+from adloom.operators.ordered import Total, time_slices, with_previous
 from adloom.operators.rows import with_columns
-from adloom.operators.skew import find_hot_keys, join_lookup
+from adloom.operators.skew import find_hot_keys, find_hot_timelines, join_lookup
 from adloom.operators.touches import (
     LAG_SECONDS,
     LOOKBACK,
@@ -154,7 +155,7 @@ def attribution_report(
     'view_through' if it has a last touch. Returns the `channel` with that click and impression.
     """
     events, shown = read_events(spark, data_dir), read_impressions(spark, data_dir)
-    hot = find_hot_keys("user_id", events, shown)
+    hot = find_hot_timelines("user_id", event_timestamp=events, impression_timestamp=shown)
     with_click = as_of_join(
         events.where(IS_CONVERSION),
         events.where(IS_CLICK).drop("kind"),

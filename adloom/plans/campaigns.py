@@ -8,11 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import all_present, listed, named
-from adloom.functions.text import EVENT_COUNTS, IS_CONVERSION
-from adloom.operators.ordered import Total, running_totals, time_slices
+from adloom.functions.text import EVENT_COUNTS, IS_CLICK, IS_CONVERSION
+from adloom.operators.as_of import totals_as_of
+from adloom.operators.ordered import Total
 from adloom.operators.percentiles import describe_distribution
-from adloom.operators.rows import with_columns
-from adloom.operators.skew import find_hot_keys
+from adloom.operators.rows import stack, with_columns
 from adloom.operators.touches import LAG_SECONDS, LOOKBACK, last_touches, with_last_touch
 from adloom.sources.tables import read_events, read_impressions
 
@@ -118,18 +118,14 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_clicked": Total("max", "kind = 'click'"),
         "will_purchase": Total("max", "kind = 'purchase'", forward=True),
     }
-    slices = time_slices("event_timestamp", find_hot_keys("user_id", events))
-    steps = events.where("kind IN ('click', 'signup', 'purchase')")
+    signups = events.where("kind = 'signup'").select(*keys, "event_timestamp")
+    others = events.where("kind IN ('click', 'purchase')")
+    judged = totals_as_of(signups, others, keys, "event_timestamp", "event_timestamp", surroundings)
+    progress = named(signed_up="bool_or(has_clicked)", purchased="bool_or(will_purchase)")
     users = (
-        running_totals(steps, keys, "event_timestamp", surroundings, slices)
-        .where("has_clicked")
+        stack([events.where(IS_CLICK).select(*keys), judged.where("has_clicked")])
         .groupBy(*keys)
-        .agg(
-            *named(
-                signed_up="bool_or(kind = 'signup')",
-                purchased="bool_or(kind = 'signup' AND will_purchase)",
-            )
-        )
+        .agg(*progress)
     )
     counts = named(
         n_clicked="count(*)", n_signed_up="count_if(signed_up)", n_purchased="count_if(purchased)"

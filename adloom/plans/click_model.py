@@ -16,7 +16,7 @@ from adloom.functions.text import IS_CLICK, host_name
 from adloom.functions.time import seconds_between, time_literal
 from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.skew import HotKeys, find_hot_timelines
 from adloom.operators.touches import last_touches
 from adloom.session import cached, materialize
 from adloom.sources.tables import read_events, read_impressions, read_table
@@ -59,7 +59,9 @@ def click_model(
     """
     shown, profiles = read_impressions(spark, data_dir), read_table(spark, data_dir, USER_PROFILES)
     clicks = read_events(spark, data_dir).where(IS_CLICK).selectExpr("user_id", "event_timestamp")
-    hot = find_hot_keys("user_id", shown, clicks, profiles)
+    hot = find_hot_timelines(
+        "user_id", impression_timestamp=shown, event_timestamp=clicks, updated_at=profiles
+    )
     clicked = (
         last_touches(clicks, shown, hot=hot)
         .groupBy("impression_id")

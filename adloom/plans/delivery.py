@@ -14,9 +14,9 @@ from adloom.operators.enrich import with_auction_fields, with_profile, with_targ
 from adloom.operators.ordered import Total, running_totals, time_slices
 from adloom.operators.percentiles import describe_distribution
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.skew import HotKeys, find_hot_timelines
 from adloom.operators.touches import LOOKBACK, last_touches
-from adloom.session import spread_over_cores
+from adloom.session import materialize, spread_over_cores
 from adloom.sources.tables import read_bids, read_events, read_impressions, read_table
 from adloom.tables import USER_PROFILES
 
@@ -34,7 +34,7 @@ def creative_ctr(spark: SparkSession, data_dir: str, lookback: timedelta = LOOKB
     One impression can draw several clicks, so `ctr` may exceed 1. `n_clicked` counts it once.
     """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
-    ledger = _ledger(shown, events, ["ad_creative_id"], lookback)
+    ledger = _ledger(shown, _responses(shown, events, ["ad_creative_id"], lookback))
     counts = named(
         n_impressions="count(is_showing)", **_RESPONSE_SUMS, n_clicked="count_if(n_clicks > 0)"
     )
@@ -61,7 +61,7 @@ def website_performance(
     All spellings of a site count under its bare `host`.
     """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
-    ledger = _ledger(shown, events, ["website"], lookback)
+    ledger = _ledger(shown, _responses(shown, events, ["website"], lookback))
     return _reach_and_response(with_columns(ledger, host=host_name()), ["host"])
 
 
@@ -74,8 +74,12 @@ def audience_performance(
     """
     shown, events = read_impressions(spark, data_dir), read_events(spark, data_dir)
     profiles = read_table(spark, data_dir, USER_PROFILES).drop("age_band")
-    hot = find_hot_keys("user_id", shown, events, profiles)
-    ledger = _ledger(shown, events, [], lookback, hot)
+    hot = find_hot_timelines(
+        "user_id", impression_timestamp=shown, event_timestamp=events, updated_at=profiles
+    )
+    responses = _responses(shown, events, [], lookback, hot)
+    # The rows of hot users are read twice below, which shouldn't attribute them twice.
+    ledger = _ledger(shown, materialize(responses, "responses") if hot else responses)
     profiled = with_profile(ledger, profiles, "impression_timestamp", hot)
     return _reach_and_response(profiled, ["country_code", "device_type"])
 
@@ -111,7 +115,7 @@ def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int =
     keys = ["user_id", "ad_creative_id"]
     shown = read_impressions(spark, data_dir).drop("website")
     clicks = read_events(spark, data_dir).where(IS_CLICK).selectExpr("user_id", "event_timestamp")
-    hot = find_hot_keys("user_id", shown, clicks)
+    hot = find_hot_timelines("user_id", impression_timestamp=shown, event_timestamp=clicks)
     # A click stands in the timeline as a twin of its last touch, and so gets the same number.
     twins = last_touches(clicks, shown, ["ad_creative_id"], hot=hot)
     numbered = running_totals(
@@ -165,24 +169,28 @@ def _auctions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_auction_fields(spread_over_cores(read_bids(spark, data_dir)))
 
 
-def _ledger(
+def _responses(
     shown: DataFrame,
     events: DataFrame,
     columns: Sequence[str],
     lookback: timedelta,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """One entry per impression (`is_showing`), and one per last touch with its event counts.
-
-    Both carry the impression's user, time and `columns`, so any grouping of the entries yields
-    impressions and responses together, with no join back to the impressions.
-    """
-    shared = ["user_id", "impression_timestamp", *columns]
+    """Each last touch's user, time and `columns`, with the counts of its events."""
     counts = named(n_clicks=f"count_if({IS_CLICK})", n_conversions=f"count_if({IS_CONVERSION})")
-    happened = events.selectExpr("user_id", "event_timestamp", "kind")
+    happened = events.select("user_id", "event_timestamp", "kind")
     touches = last_touches(happened, shown, columns, lookback, hot)
-    responses = touches.groupBy("impression_id", *shared).agg(*counts)
-    return stack([shown.selectExpr(*shared, "true AS is_showing"), responses.drop("impression_id")])
+    by_impression = touches.groupBy("impression_id", "user_id", "impression_timestamp", *columns)
+    return by_impression.agg(*counts)
+
+
+def _ledger(shown: DataFrame, responses: DataFrame) -> DataFrame:
+    """One entry per impression (`is_showing`), and one per response.
+
+    Any grouping of the entries yields both kinds of count, with no join back to the impressions.
+    """
+    shared = [name for name in responses.columns if name in shown.columns]
+    return stack([shown.selectExpr(*shared, "true AS is_showing"), responses])
 
 
 def _reach_and_response(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import double_literal, named
-from adloom.functions.time import HOUR, interval, time_literal
+from adloom.functions.time import HOUR, between_times, interval, time_literal
 from adloom.operators.rows import stack, with_columns
 from adloom.session import materialize
 from adloom.sources.tables import read_impressions
@@ -62,9 +62,9 @@ def volume_forecast(
 
 def _hourly_counts(shown: DataFrame, first_hour: datetime, n_hours: int) -> DataFrame:
     """`n_observed` for each of `n_hours` hours, the empty ones included."""
-    first, end = time_literal(first_hour), time_literal(first_hour + n_hours * HOUR)
-    in_range = shown.where(f"impression_timestamp >= {first} AND impression_timestamp < {end}")
-    numbered = in_range.selectExpr(
+    first = time_literal(first_hour)
+    is_in_range = between_times("impression_timestamp", first_hour, first_hour + n_hours * HOUR)
+    numbered = shown.where(is_in_range).selectExpr(
         f"(impression_timestamp - {first}) div {interval(HOUR)} AS hour", "true AS is_impression"
     )
     calendar = shown.sparkSession.range(0, n_hours, numPartitions=1).toDF("hour")

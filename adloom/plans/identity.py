@@ -68,7 +68,7 @@ def cross_device_attribution(
 
     tallies = {
         "n_conversions": conversions,
-        "n_same_id": last_touches(conversions, shown, lookback=lookback, hot=hot),
+        "n_same_id": last_touches(conversions, shown, lookback=lookback),
         "n_any_id": last_touches(by_group(conversions), by_group(shown), lookback=lookback),
     }
     marks = stack(rows.selectExpr("ad_campaign_id", f"1 AS {n}") for n, rows in tallies.items())

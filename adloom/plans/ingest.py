@@ -237,7 +237,7 @@ def _ingest(
 
 def _staged_from_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The staged rows without those that the warehouse started from, which have no lineage."""
-    staged = warehouse.read(feed.staging).where("run_date IS NOT NULL")
+    staged = warehouse.read(feed.staging, skip_base=True).where("run_date IS NOT NULL")
     return staged.selectExpr(*feed.lineage, *feed.columns)
 
 

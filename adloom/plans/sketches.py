@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import folded
-from adloom.functions.time import date_literal, seconds_between
+from adloom.functions.time import DAY, between_times, date_literal, midnight, seconds_between
 from adloom.operators.rows import stack_labelled, with_columns
 from adloom.sources.tables import read_events, read_impressions, read_staged
 from adloom.storage.warehouse import Warehouse, open_warehouse
@@ -29,22 +29,31 @@ DAILY_REACH = Table(
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Store a sketch of each creative's users per day, and estimate daily and seven-day reach.
 
-    Distinct users of several days can't be added up, but their sketches can. Returns per creative
-    and day its exact impressions, `reach_1d` and `reach_7d`. See `reach_between` for other ranges.
+    Distinct users of several days can't be added up, but their sketches can. With `day` only that
+    day's impressions are read, and the other days keep their stored sketches.
+
+    Returns per creative and day its exact impressions, `reach_1d` and `reach_7d`. `reach_between`
+    answers for any other range.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    shown = read_impressions(spark, data_dir)
+    if day:
+        start = midnight(day)
+        shown = shown.where(between_times("impression_timestamp", start, start + DAY))
     daily = (
-        read_impressions(spark, data_dir)
-        .where(all_present("ad_creative_id", "user_id", "impression_timestamp"))
+        shown.where(all_present("ad_creative_id", "user_id", "impression_timestamp"))
         .groupBy("ad_creative_id", *named(impression_date="date(impression_timestamp)"))
         .agg(*named(n_impressions="count(*)", users=f"hll_sketch_agg(user_id, {_LOG_CELLS})"))
     )
     with warehouse.step("sketch-daily-reach") as step:
-        step.replace(DAILY_REACH, daily)
+        if day:
+            step.replace_dates(DAILY_REACH, daily, [day])
+        else:
+            step.replace(DAILY_REACH, daily)
     reach = named(
         n_impressions="max(if(age = 0, n_impressions, NULL))",
         reach_1d="max(if(age = 0, hll_sketch_estimate(users), NULL))",

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import any_of, listed, named
 from adloom.functions.text import EVENT_COUNTS, event_kind
-from adloom.functions.time import DAY, date_literal, time_literal
+from adloom.functions.time import DAY, between_times, date_literal, midnight
 from adloom.operators.merge import IS_WRITE
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.touches import LOOKBACK, with_last_touch
@@ -54,9 +54,9 @@ def publish_campaign_store(
     events = with_columns(warehouse.read(CLICKS.serving), event_date="date(event_timestamp)")
     shown = warehouse.read(IMPRESSIONS.serving)
     if event_date:
-        start = datetime.combine(event_date, time())
-        events = events.where(_between("event_timestamp", start, start + DAY))
-        shown = shown.where(_between("impression_timestamp", start - LOOKBACK, start + DAY))
+        start = midnight(event_date)
+        events = events.where(between_times("event_timestamp", start, start + DAY))
+        shown = shown.where(between_times("impression_timestamp", start - LOOKBACK, start + DAY))
     attributed = with_last_touch(events, shown, ["ad_creative_id", "website"])
     with warehouse.step("publish-campaign-events") as step:
         if event_date:
@@ -101,10 +101,6 @@ def refresh_campaign_daily(
     return warehouse.read(RESTATEMENTS)
 
 
-def _between(column: str, start: datetime, end: datetime) -> str:
-    return f"{column} >= {time_literal(start)} AND {column} < {time_literal(end)}"
-
-
 def _summarize(events: DataFrame, further_keys: Sequence[str] = ()) -> DataFrame:
     dated = events.where("event_timestamp IS NOT NULL")
     keyed = with_columns(dated, event_date="date(event_timestamp)", kind=event_kind())

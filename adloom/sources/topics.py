@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.time import from_instant
+from adloom.functions.time import from_instant, midnight
 from adloom.operators.avro_frames import decode_frames
 from adloom.session import materialize
 from adloom.tables import BIDS, ENVELOPE
@@ -26,8 +26,8 @@ def topic_options(
     """Options to read a topic from its start or a day, at most `batch_size` records a time."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if since:
-        midnight = datetime.combine(since, time(), UTC)
-        options["startingTimestamp"] = str(int(midnight.timestamp()) * 1000)
+        start = midnight(since).replace(tzinfo=UTC)
+        options["startingTimestamp"] = str(int(start.timestamp()) * 1000)
         options["startingOffsetsByTimestampStrategy"] = "latest"
     else:
         options["startingOffsets"] = "earliest"

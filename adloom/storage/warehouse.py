@@ -77,15 +77,18 @@ class Warehouse:
         paths = [f"{self.root}/{name}/{_DEFINITION}" for name in self.files.names(self.root)]
         return [Table.from_json(self.files.read_text(p)) for p in paths if self.files.exists(p)]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later steps don't change what the DataFrame returns."""
+    def read(self, table: Table, skip_base: bool = False) -> DataFrame:
+        """The table as it is now. Later steps don't change what the DataFrame returns.
+
+        `skip_base` saves the scan of the base for a reader who would filter its rows out anyway.
+        """
         parts = self._live_parts(table)
         if table.split_by:
             return self._scan(table, self._newest_date_folders(table, parts)).drop("part")
         if parts and parts[0].mode == _REPLACES:
             settled = self._scan(table, [parts.pop(0).path]).drop("part")
         else:
-            settled = self._read_base(table)
+            settled = self._scan(table, []) if skip_base else self._read_base(table)
         if not parts:
             return settled
         added = self._scan(table, [part.path for part in parts])
@@ -254,6 +257,8 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     That is `data_dir` itself if it is a warehouse. Otherwise the tables start from those in
     `data_dir`, and change in `warehouse_dir` or, without one, in a new scratch folder.
     """
+    if not FileSystem(spark, data_dir).exists(data_dir):
+        raise FileNotFoundError(f"there is no folder {data_dir}")
     if not Warehouse.exists(spark, data_dir):
         return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), data_dir)
     if warehouse_dir not in (None, data_dir):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +35,7 @@ from adloom.validation.bids import check_bids_by_row
 from adloom.validation.clicks import check_click_lines
 from adloom.validation.impressions import check_impressions
 
-# Unless told otherwise, a drain takes at most this many offsets of a partition at a time.
+# Unless told otherwise, a drain takes at most about this many messages of a partition at a time.
 MAX_DRAIN_BATCH = 1_000_000
 
 LANDED_BIDS = Table("bids_landed", {**ENVELOPE, **BIDS.record})
@@ -74,14 +77,16 @@ def start_impression_merge(messages: DataFrame, warehouse: Warehouse) -> Streami
     return _start_merge(messages, warehouse, IMPRESSIONS, check_impressions)
 
 
-def start_bid_merge(frames: DataFrame, warehouse: Warehouse) -> StreamingQuery:
+def start_bid_merge(
+    frames: DataFrame, warehouse: Warehouse, read_registry: Callable[[], DataFrame]
+) -> StreamingQuery:
     """Decode, validate and stage Avro bid frames, and serve each id's latest accepted one.
 
-    The warehouse's table of schemas is read for each batch, so a new version needs no restart.
+    The table of schemas is read anew for each batch, so a new version needs no restart.
     """
 
     def check(batch: DataFrame) -> DataFrame:
-        return check_bids_by_row(bid_messages(batch, warehouse.read(BID_AVRO_SCHEMAS)))
+        return check_bids_by_row(bid_messages(batch, read_registry()))
 
     return _start_merge(frames, warehouse, BIDS, check)
 
@@ -102,10 +107,11 @@ def start_click_folder(folder: str, warehouse: Warehouse) -> StreamingQuery:
 
 
 def write_click_batch(step: Step, lines: DataFrame) -> None:
-    """Stage whole click files, and move the campaign totals by what they add and correct."""
+    """Stage and serve whole click files, and move the totals by what they add and correct."""
     latest, totals = step.warehouse.read(LATEST_CLICKS), step.warehouse.read(CAMPAIGN_TOTALS)
     checked = write_checked(step, CLICKS, check_click_lines(lines))
     newer = step.cache(_newer_records(checked, latest, CLICKS))
+    step.upsert(CLICKS.serving, newer)
     step.upsert(LATEST_CLICKS, newer)
     step.replace(CAMPAIGN_TOTALS, _moved_totals(totals, newer, latest))
 
@@ -126,10 +132,12 @@ def stream_bounded_drain(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     messages = warehouse.read(BIDS.raw)
     offsets = named(first_offset="min(topic_offset)", next_offset="max(topic_offset) + 1")
-    ranges = materialize(messages.groupBy("topic_partition").agg(*offsets), "offset-ranges")
+    partitions = messages.groupBy("topic_partition").agg(*offsets, *named(n="count(*)"))
+    ranges = materialize(partitions, "offset-ranges")
     if batch_size is None:
-        (longest,) = ranges.selectExpr("zeroifnull(max(next_offset - first_offset))").first()
-        batch_size = min(longest // pace.n_batches + 1, MAX_DRAIN_BATCH)
+        widest, fullest = ranges.selectExpr("max(next_offset - first_offset)", "max(n)").first()
+        n_batches = max(pace.n_batches, (fullest or 0) // MAX_DRAIN_BATCH + 1)
+        batch_size = (widest or 0) // n_batches + 1
     batches = messages.join(ranges, "topic_partition").selectExpr(
         *messages.columns, f"(topic_offset - first_offset) div {batch_size} AS {BATCH}"
     )
@@ -165,7 +173,8 @@ def stream_merge_bids(
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     batches = by_arrival(warehouse.read(BID_AVRO_FRAMES), "received_at", pace)
-    replay(warehouse, "bid-merge", batches, start_bid_merge, pace.stop_after)
+    start = partial(start_bid_merge, read_registry=lambda: warehouse.read(BID_AVRO_SCHEMAS))
+    replay(warehouse, "bid-merge", batches, start, pace.stop_after)
     return _served_with_sources(warehouse, BIDS)
 
 

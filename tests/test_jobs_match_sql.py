@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from adloom.cli import Job, find_jobs
+from adloom.jobs import Job, find_jobs
 from adloom.operators.skew import HOT_KEY_ROWS
 from adloom.session import scratch_folder
 from adloom.streaming.replay import Pace

@@ -8,7 +8,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from adloom.operators.skew import HOT_KEY_ROWS, find_hot_keys, join_lookup
+from adloom.operators.skew import (
+    HOT_KEY_ROWS,
+    HotKeys,
+    find_hot_keys,
+    find_hot_timelines,
+    join_lookup,
+)
 from adloom.operators.touches import eligible_pairs, with_last_touch
 from adloom.plans import attribution, campaigns, cleaning, feed_checks, stores
 from adloom.storage.warehouse import Warehouse
@@ -23,13 +29,15 @@ def cluster(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
     session.conf.set(HOT_KEY_ROWS, "2000")
     return session
 
 
 def skewed(session, id_column, time_column):
     """A month of rows, a third of them from user 7 and another third without a user."""
-    return session.range(N_ROWS).selectExpr(
+    return session.range(0, N_ROWS, numPartitions=8).selectExpr(
         f"id AS {id_column}",
         "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 100 + id END AS user_id",
         f"TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 90 SECONDS AS {time_column}",
@@ -47,7 +55,9 @@ def plan_of(rows, capsys):
 
 
 def test_only_the_hot_key_is_found(cluster):
-    assert find_hot_keys("user_id", skewed(cluster, "id", "time")).values == (7,)
+    rows = skewed(cluster, "id", "time")
+    assert find_hot_keys("user_id", rows) == HotKeys("user_id", (7,))
+    assert find_hot_timelines("user_id", time=rows) == HotKeys("user_id", (7,), crowded=())
 
 
 def test_no_task_of_an_as_of_join_gets_a_hot_or_null_user_whole(cluster):
@@ -58,6 +68,20 @@ def test_no_task_of_an_as_of_join_gets_a_hot_or_null_user_whole(cluster):
     assert largest_share(found) < 0.1
 
 
+def test_an_as_of_join_is_split_even_if_a_hot_user_has_only_one_time(cluster):
+    def at_one_time(id_column, time_column):
+        rows = skewed(cluster, id_column, time_column)
+        return rows.withColumn(time_column, F.expr("TIMESTAMP_NTZ '2025-03-01'"))
+
+    touched = with_last_touch(
+        at_one_time("click_conversion_id", "event_timestamp"),
+        at_one_time("impression_id", "impression_timestamp"),
+    )
+    of_hot_user = touched.where(f"impression_id = {N_ROWS - 3}")
+    assert of_hot_user.count() == N_ROWS // 3
+    assert largest_share(of_hot_user) < 0.3
+
+
 def test_no_task_forms_all_pairs_of_a_hot_user(cluster):
     events = skewed(cluster, "click_conversion_id", "event_timestamp")
     shown = skewed(cluster, "impression_id", "impression_timestamp")

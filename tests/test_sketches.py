@@ -66,6 +66,16 @@ def test_reach_over_a_day_a_week_and_any_range(spark, data_dir, warehouse_dir):
     assert ranged and all(is_near(r.reach, reach(r.ad_creative_id, last, 3)) for r in ranged)
 
 
+def test_sketches_can_be_added_day_by_day(spark, tmp_path, warehouse_dir):
+    visits = [(1, 0), (2, 0), (2, 24), (3, 24), (4, 48)]
+    shown = [(n, 10, user, at(hour), None) for n, (user, hour) in enumerate(visits)]
+    data_dir = write_tables(tmp_path, ad_impressions=shown)
+    days = [at(0).date(), at(24).date()]
+    for day in days:
+        reach = sketches.approx_rolling_reach(spark, data_dir, warehouse_dir, day)
+    assert sorted(reach.collect()) == [(10, days[0], 2, 2, 2), (10, days[1], 2, 2, 3)]
+
+
 def test_overlap_of_every_pair_of_campaigns(spark, data_dir):
     audiences = defaultdict(set)
     for event in read_rows(data_dir, "clicks_conversions"):

@@ -6,8 +6,10 @@ import os
 from datetime import UTC
 
 import pytest
+from pyspark.sql.streaming import StreamingQueryManager
 
 from adloom import cli
+from adloom.jobs import find_jobs
 from adloom.session import settings
 from adloom.sources import files, topics
 from adloom.storage.warehouse import Warehouse
@@ -82,7 +84,10 @@ def test_files_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_di
     assert "missing:user_id" in capsys.readouterr().out
 
 
-def test_topics_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_dir, monkeypatch):
+@pytest.mark.parametrize("command", ["load", "watch"])
+def test_topics_go_from_the_command_line_to_serving(
+    spark, tmp_path, warehouse_dir, monkeypatch, command
+):
     schema = avro_schema(**dict(zip(BIDS.columns, ["long", "long", "string", "string"])))
     bid = avro_frame(4, avro_body(schema, dict(zip(BIDS.columns, BID))))
     # Records as Spark's Kafka source returns them. The second of each topic is broken on purpose.
@@ -93,15 +98,26 @@ def test_topics_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_d
         records = [(n, 7, received_at, value) for n, value in enumerate(values[topic])]
         return frame(spark, KAFKA_RECORD, records)
 
+    def stream_topic(spark, servers, topic, batch_size):
+        read_topic(spark, servers, topic, None).write.parquet(f"{tmp_path}/{topic}")
+        return spark.readStream.schema(KAFKA_RECORD).parquet(f"{tmp_path}/{topic}")
+
+    def wait_until_drained(streams):
+        for query in streams.active:
+            query.processAllAvailable()
+
     monkeypatch.setattr(topics, "read_topic", read_topic)
+    monkeypatch.setattr(topics, "stream_topic", stream_topic)
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", wait_until_drained)
     frame(spark, BID_AVRO_SCHEMAS, [(4, schema)]).write.parquet(f"{tmp_path}/schemas")
     deliver(tmp_path / "clicks/1.csv", 11, CLICK_HEADER, "9,,3,20,click")
     sources = ["--impressions=shown", "--bids=asked", f"--clicks={tmp_path}/clicks"]
     kafka = ["--kafka", "broker.test:9092", f"{tmp_path}/schemas"]
-    assert cli.main(["load", *sources, *kafka, f"--warehouse={warehouse_dir}"]) == 0
+    assert cli.main([command, *sources, *kafka, f"--warehouse={warehouse_dir}"]) == 0
 
     warehouse = Warehouse(spark, warehouse_dir)
     assert warehouse.read(IMPRESSIONS.serving).collect() == [(1, 2, 3, at(10), "news.test")]
+    assert warehouse.read(CLICKS.serving).collect() == [(9, None, 3, 20, "click")]
     assert warehouse.read(BIDS.serving).collect() == [BID]
     assert warehouse.read(IMPRESSIONS.quarantine).first().reasons == ["malformed"]
     assert warehouse.read(BIDS.quarantine).first().consumer_error == "corrupt"
@@ -131,7 +147,17 @@ def test_a_watched_folder_gives_each_file_once(spark, tmp_path, warehouse_dir):
 def test_every_job_is_listed_with_a_summary(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
-    assert len(lines) == len(cli.find_jobs()) and all(line.endswith(".") for line in lines)
+    assert len(lines) == len(find_jobs()) and all(line.endswith(".") for line in lines)
+
+
+def test_parameters_of_a_job_can_be_set(spark, odd_dir, tmp_path):
+    run = ["run", "last_touch", f"--data={odd_dir}", f"--output={tmp_path}/out"]
+    with pytest.raises(SystemExit, match="no parameter 'lookahead'"):
+        cli.main([*run, "--set", "lookahead=2h"])
+    with pytest.raises(SystemExit, match="must be of type timedelta"):
+        cli.main([*run, "--set", "lookback=long"])
+    assert cli.main([*run, "--set", "lookback=2h"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").selectExpr("max(lag_seconds)").first() == (7200,)
 
 
 def test_a_mistyped_warehouse_is_not_created(spark, tmp_path):

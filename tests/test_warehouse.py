@@ -93,6 +93,11 @@ def test_a_warehouse_keeps_the_base_it_started_from(spark, odd_dir, empty_dir, w
         open_warehouse(spark, empty_dir, warehouse_dir)
 
 
+def test_a_mistyped_data_folder_is_not_taken_for_empty_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_warehouse(spark, f"{tmp_path}/typo", None)
+
+
 def test_without_a_folder_a_job_writes_to_the_shared_scratch_space(spark, empty_dir):
     root = open_warehouse(spark, empty_dir, None).root
     assert root.startswith(spark.conf.get("spark.checkpoint.dir"))
