@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import all_present, any_of, labels_where, listed, named
-from adloom.operators.rows import latest_per_key, with_columns
+from adloom.operators.rows import computed_once, latest_per_key, with_columns
 from adloom.operators.skew import find_hot_keys, join_lookup
 from adloom.tables import LONG, TEXT, Feed
 
@@ -68,7 +68,8 @@ def decide_in_turns(
 
     A staged row takes part in the merge of its `turn`, a date, and in later ones if `cumulative`.
     Catching up on many days so costs one join with the serving table instead of one per day. An id
-    is reduced to one offer per turn before its offers are gathered and played through.
+    is reduced to one offer per turn before its offers are gathered and played through. Its final
+    decision has `is_last_write`.
     """
     keyed = staged.where(all_present(feed.key)).selectExpr("turn", *feed.columns, "loaded_at")
     offers = latest_per_key(keyed, [feed.key, "turn"], ["loaded_at"]).selectExpr(
@@ -87,9 +88,12 @@ def decide_in_turns(
         {stored} IS NULL OR {differs(feed, stored, "offer.new")},
         writes || array(CAST(struct(offer.turn, offer.loaded_at, offer.new, {stored}) AS {write})),
         writes))"""
-    played = gathered.join(_old(served, staged, feed), feed.key, "left")
-    writes = played.selectExpr(feed.key, f"inline({play})")
-    return with_columns(writes, merge_action="if(old IS NULL, 'insert', 'update')")
+    compared = gathered.join(_old(served, staged, feed), feed.key, "left")
+    return with_columns(
+        computed_once(compared, writes=play).selectExpr(feed.key, "writes", "inline(writes)"),
+        merge_action="if(old IS NULL, 'insert', 'update')",
+        is_last_write="turn = element_at(writes, -1).turn",
+    ).drop("writes")
 
 
 def written_rows(decisions: DataFrame, feed: Feed) -> DataFrame:

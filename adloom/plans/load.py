@@ -23,7 +23,7 @@ from adloom.plans.ingest import LOAD_STATUS, stage_feed
 from adloom.plans.merge import set_keyless_aside
 from adloom.session import in_parallel, literal_rows, materialize
 from adloom.sources.tables import read_raw
-from adloom.storage.warehouse import Warehouse, open_warehouse
+from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.tables import DATE, FEEDS, LONG, TEXT, TIME, Feed, Table
 
 log = logging.getLogger(__name__)
@@ -33,39 +33,23 @@ STAGING_LOG = Table(
     "staging_log",
     {**_RUN, "n_read": LONG, "n_staged": LONG, "feed_status": TEXT, "run_status": TEXT},
 )
-_LOAD_COUNTS = dict.fromkeys(("n_insert", "n_update", "staging_rows", "serving_rows"), LONG)
-LOAD_LOG = Table("load_log", {**_RUN, "run_status": TEXT, **_LOAD_COUNTS}, key=tuple(_RUN))
+# `n_input` is how many raw records the run had in all feeds. A day that gets more is run again.
+_LOAD_COUNTS = ("n_insert", "n_update", "staging_rows", "serving_rows", "n_input")
+LOAD_LOG = Table(
+    "load_log", {**_RUN, "run_status": TEXT, **dict.fromkeys(_LOAD_COUNTS, LONG)}, key=tuple(_RUN)
+)
 ERROR_LOG = Table("error_log", {"failed_at": TIME, "phase": TEXT, "error": TEXT})
 
 
 class _Run(NamedTuple):
     """A day that is still to be loaded. It sees the staged rows of all days up to `horizon`."""
 
-    step_name: str
     run_date: date
     status: str
+    n_input: int
     horizon: date
 
 
-class _MergePlan(NamedTuple):
-    """One feed's decisions for all pending runs, and its row counts by what they count and day."""
-
-    decisions: DataFrame
-    counts: Counter[tuple[str, date]]
-
-    def total(self, counted: str, through: date) -> int:
-        days = [day for what, day in self.counts if what == counted and day <= through]
-        return sum(self.counts[counted, day] for day in days)
-
-    def log_counts(self, run: _Run) -> dict[str, int]:
-        return {
-            "n_insert": self.counts["insert", run.run_date],
-            "n_update": self.counts["update", run.run_date],
-            "staging_rows": self.total("staged", run.horizon),
-            "serving_rows": self.counts["served", date.min] + self.total("insert", run.run_date),
-        }
-
-
 def create_tables(warehouse: Warehouse) -> None:
     """Create the three staging and the three serving tables, unless they exist."""
     warehouse.create(*[table for feed in FEEDS for table in (feed.staging, feed.serving)])
@@ -83,18 +67,19 @@ def stage_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> Data
 def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataFrame:
     """Stage what is new, and merge on each day whose feeds all succeeded. Returns the load log.
 
-    A run's three merges and its log entry are one step, so a stop at any point is harmless.
+    The three merges and their log entries are one step, so a stop at any point is harmless.
     """
     spark = warehouse.spark
     create_tables(warehouse)
-    runs = _pending_runs(warehouse, stage_feeds(warehouse, sources))
-    if not runs:
-        return warehouse.read(LOAD_LOG)
-    with _errors_logged(warehouse, "merge"):
-        plans = in_parallel(spark, lambda feed: _plan_merges(warehouse, feed, runs), FEEDS)
-        for run in runs:
-            _finish_run(warehouse, run, plans)
-    return warehouse.read(LOAD_LOG)
+    runs = _pending_runs(stage_feeds(warehouse, sources), warehouse.read(LOAD_LOG))
+    if runs:
+        with _errors_logged(warehouse, "merge"), warehouse.step("merge-runs") as step:
+            by_feed = in_parallel(spark, lambda feed: _merge_runs(step, feed, runs), FEEDS)
+            entries = [entry for feed in FEEDS for entry in by_feed[feed]]
+            step.upsert(LOAD_LOG, literal_rows(spark, entries, LOAD_LOG.schema))
+    for run in runs:
+        log.info("the run of %s ended in %s", run.run_date, run.status)
+    return warehouse.read(LOAD_LOG).drop("n_input")
 
 
 def stage_all_feeds(
@@ -140,57 +125,68 @@ def _run_statuses(warehouse: Warehouse) -> DataFrame:
     return with_columns(judged, run_status=f"if({all_succeeded}, 'SUCCESS', 'ERROR')")
 
 
-def _pending_runs(warehouse: Warehouse, statuses: DataFrame) -> list[_Run]:
+def _pending_runs(staging_log: DataFrame, load_log: DataFrame) -> list[_Run]:
     """The days that were never run, or that have received more input since, in order."""
-    days = statuses.groupBy("run_date", "run_status").agg(*named(n_read="sum(n_read)")).collect()
-    by_step = {f"load-{day.run_date}-{day.n_read}": day for day in sorted(days)}
-    finished = warehouse.finished_steps()
+    progress = named(status="max(run_status)", n_input="sum(n_read)", n_loaded="max(n_input)")
+    both_logs = stack([staging_log, load_log.select("run_date", "n_input")])
+    days = sorted(both_logs.groupBy("run_date").agg(*progress).collect())
     # A day that comes late must not merge an older view of staging over a newer one.
-    loaded = {name.rsplit("-", 1)[0] for name in finished}
-    reached = max([date.min, *[day.run_date for day in days if f"load-{day.run_date}" in loaded]])
+    reached = max((day.run_date for day in days if day.n_loaded is not None), default=date.min)
     return [
-        _Run(name, day.run_date, day.run_status, max(day.run_date, reached))
-        for name, day in by_step.items()
-        if name not in finished
+        _Run(day.run_date, day.status, day.n_input, horizon=max(day.run_date, reached))
+        for day in days
+        if day.n_loaded != day.n_input
     ]
 
 
-def _plan_merges(warehouse: Warehouse, feed: Feed, runs: Sequence[_Run]) -> _MergePlan:
-    """Decide all pending merges of a feed at once. A staged row joins the first that sees it."""
+def _merge_runs(step: Step, feed: Feed, runs: Sequence[_Run]) -> list[dict[str, object]]:
+    """Write what the merges of these runs leave in a serving table. Returns their log entries."""
+    # The rows that the warehouse started from were there before every run.
     always = date_literal(date.min)
-    staged = with_columns(warehouse.read(feed.staging), run_date=f"coalesce(run_date, {always})")
-    served = warehouse.read(feed.serving)
-    merges_that_see_it = [
+    staged = step.warehouse.read(feed.staging)
+    staged = with_columns(staged, run_date=f"coalesce(run_date, {always})")
+    served = step.warehouse.read(feed.serving)
+    set_keyless_aside(step, feed)
+
+    offered = with_columns(staged, turn=_first_merge_to_see_row(runs)).where("turn IS NOT NULL")
+    decided = decide_in_turns(offered, served, feed, cumulative=True)
+    decisions = materialize(decided.drop("old"), "decisions")
+    step.upsert(feed.serving, written_rows(decisions.where("is_last_write"), feed))
+
+    tallied = [
+        decisions.selectExpr("merge_action AS counted", "turn AS day"),
+        staged.selectExpr("'staged' AS counted", "run_date AS day"),
+        served.selectExpr("'served' AS counted", f"{always} AS day"),
+    ]
+    tallies = stack(tallied).groupBy("counted", "day").count().collect()
+    counts = Counter({(counted, day): n for counted, day, n in tallies})
+    return [_log_entry(feed, run, counts) for run in runs]
+
+
+def _first_merge_to_see_row(runs: Sequence[_Run]) -> str:
+    """The date of the first successful run that sees a staged row, or null if none does."""
+    candidates = [
         f"if(run_date <= {date_literal(run.horizon)}, {date_literal(run.run_date)}, NULL)"
         for run in runs
         if run.status == "SUCCESS"
     ]
-    offered = with_columns(staged, turn=f"coalesce({listed([*merges_that_see_it, 'date(NULL)'])})")
-    decided = decide_in_turns(offered.where("turn IS NOT NULL"), served, feed, cumulative=True)
-    with warehouse.step(f"set-aside-{feed.name}") as step:
-        set_keyless_aside(step, feed)
-        decisions = materialize(decided.drop("old"), "decisions", folder_by="turn")
-    tallied = stack(
-        [
-            decisions.selectExpr("merge_action AS counted", "turn AS day"),
-            staged.selectExpr("'staged' AS counted", "run_date AS day"),
-            served.selectExpr("'served' AS counted", f"{always} AS day"),
-        ]
-    )
-    counts = tallied.groupBy("counted", "day").count().collect()
-    return _MergePlan(decisions, Counter({(counted, day): n for counted, day, n in counts}))
-
-
-def _finish_run(warehouse: Warehouse, run: _Run, plans: Mapping[Feed, _MergePlan]) -> None:
-    outcome = {"run_date": run.run_date, "run_status": run.status}
-    entries = [{**outcome, "feed": feed.name, **plans[feed].log_counts(run)} for feed in FEEDS]
-    with warehouse.step(run.step_name) as step:
-        step.upsert(LOAD_LOG, literal_rows(warehouse.spark, entries, LOAD_LOG.schema))
-        if run.status == "SUCCESS":
-            for feed, plan in plans.items():
-                decisions = plan.decisions.where(f"turn = {date_literal(run.run_date)}")
-                step.upsert(feed.serving, written_rows(decisions, feed))
-    log.info("the run of %s ended in %s", run.run_date, run.status)
+    return f"coalesce({listed([*candidates, 'date(NULL)'])})"
+
+
+def _log_entry(feed: Feed, run: _Run, counts: Counter[tuple[str, date]]) -> dict[str, object]:
+    def total(counted: str, through: date) -> int:
+        return sum(counts[what, day] for what, day in counts if what == counted and day <= through)
+
+    return {
+        "run_date": run.run_date,
+        "feed": feed.name,
+        "run_status": run.status,
+        "n_insert": counts["insert", run.run_date],
+        "n_update": counts["update", run.run_date],
+        "staging_rows": total("staged", run.horizon),
+        "serving_rows": counts["served", date.min] + total("insert", run.run_date),
+        "n_input": run.n_input,
+    }
 
 
 @contextmanager

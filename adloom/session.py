@@ -55,6 +55,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
+    """Write a new folder. Callers keep track of which are complete, so it gets no `_SUCCESS`."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=folder_by)
+
+
 def materialize(rows: DataFrame, label: str, folder_by: str | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
@@ -63,7 +69,7 @@ def materialize(rows: DataFrame, label: str, folder_by: str | None = None) -> Da
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, partitionBy=folder_by)
+    write_parquet(rows, path, folder_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

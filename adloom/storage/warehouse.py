@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.operators.rows import latest_per_key, without_keys
-from adloom.session import cached, in_job_group, literal_rows, scratch_folder
+from adloom.session import cached, in_job_group, literal_rows, scratch_folder, write_parquet
 from adloom.storage.files import FileSystem
 from adloom.tables import Table
 
@@ -231,7 +231,7 @@ class Step:
         def write() -> None:
             warehouse.create(table)
             path = warehouse.new_part(table, mode, self.token)
-            _laid_out(rows, table).write.parquet(path, partitionBy=table.split_by)
+            write_parquet(_laid_out(rows, table), path, table.split_by)
             # A date that is left without rows needs its folder too, to hide the older one.
             for folder in folders:
                 warehouse.files.make_folder(f"{path}/{folder}")

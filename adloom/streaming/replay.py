@@ -24,6 +24,7 @@ from adloom.session import (
     shuffle_partitions,
     spread_over_cores,
     tasks_worth,
+    write_parquet,
 )
 from adloom.storage.warehouse import Warehouse
 from adloom.streaming.batches import TRIGGER_INTERVAL
@@ -79,7 +80,7 @@ def replay(
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     if not files.exists(waiting):
         draft = f"{waiting}-{uuid.uuid4().hex}"
-        rows.write.parquet(draft, partitionBy=BATCH)
+        write_parquet(rows, draft, folder_by=BATCH)
         files.rename(draft, waiting)
     files.make_folder(inbox)
     prefix = f"{BATCH}="

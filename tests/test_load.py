@@ -8,8 +8,8 @@ from adloom.functions.time import time_literal
 from adloom.plans import ingest, ingest_sql, load, load_sql
 from adloom.sources.tables import read_raw
 from adloom.storage.warehouse import Warehouse, open_warehouse
-from adloom.tables import BIDS, FEEDS, IMPRESSIONS
-from tests.building import at, read_rows
+from adloom.tables import BIDS, CLICKS, FEEDS, IMPRESSIONS
+from tests.building import CLICK_HEADER, at, file_lines, frame, payload, read_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -71,15 +71,30 @@ def test_loading_day_by_day_equals_catching_up(spark, odd_dir, warehouse_dir, lo
     assert_same_tables(warehouse, loaded_at_once)
 
 
+def test_a_feed_that_comes_late_repairs_its_day_and_undoes_no_later_one(spark, warehouse_dir):
+    def load_with_clicks_of(days):
+        shown = [(d, 0, d, at(24 * d), payload(website=f'"day{d}.test"')) for d in (0, 1)]
+        bids = [(d, 0, d, at(24 * d), None, d, 3, "{}", "{}") for d in (0, 1)]
+        lines = [line for d in days for line in file_lines(d, at(24 * d), [CLICK_HEADER, str(d)])]
+        raw = {IMPRESSIONS: shown, CLICKS: lines, BIDS: bids}
+        runs = load.load_feeds(warehouse, {f: frame(spark, f.raw, raw[f]) for f in FEEDS})
+        return [run.run_status for run in sorted(runs.where("feed = 'clicks'").collect())]
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    assert load_with_clicks_of([1]) == ["ERROR", "SUCCESS"]
+    assert load_with_clicks_of([0, 1]) == ["SUCCESS", "SUCCESS"]
+    assert warehouse.read(CLICKS.serving).count() == 2
+    assert warehouse.read(IMPRESSIONS.serving).first().website == "day1.test"
+
+
 def test_a_load_that_is_stopped_again_and_again_ends_the_same(
     spark, odd_dir, warehouse_dir, loaded_at_once
 ):
-    stops = [("stage-clicks", False), ("load-2025-03-11", True), ("load-2025-03-13", False)]
+    stops = [("stage-clicks", False), ("merge-runs", False), ("merge-runs", True)]
     for step, after in stops:
         with stopped_at(step, after):
             load.run_full_load(spark, odd_dir, warehouse_dir)
-    for _ in range(2):
-        runs = load.run_full_load(spark, odd_dir, warehouse_dir)
+    runs = load.run_full_load(spark, odd_dir, warehouse_dir)
     assert_matches_sql(runs, odd_dir, load_sql.RUN_FULL_LOAD)
     warehouse = Warehouse(spark, warehouse_dir)
     assert_same_tables(warehouse, loaded_at_once)
