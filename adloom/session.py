@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 # Less compressed input than this isn't worth a task of its own.
 _MIN_TASK_BYTES = 512 << 10
 # From this much input per core on, the splits of a file scan keep all cores busy by themselves.
-_AMPLE_BYTES_PER_CORE = 16 << 20
+_AMPLE_BYTES_PER_CORE = 4 << 20
 
 _changing_settings = threading.RLock()
 
@@ -91,15 +91,15 @@ def tasks_worth(n_bytes: int, at_most: int) -> int:
     return min(n_bytes // _MIN_TASK_BYTES + 1, at_most)
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
+def spread_over_cores(rows: DataFrame, n_batches: int = 1) -> DataFrame:
     """Deal out an input of few file splits before costly work on each row, such as parsing.
 
-    Large inputs are returned as they are, without a shuffle.
+    An input that fills all cores in each of its `n_batches` is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     n_tasks = tasks_worth(n_bytes, cores)
-    if n_tasks == 1 or n_bytes >= cores * _AMPLE_BYTES_PER_CORE:
+    if n_tasks == 1 or n_bytes >= n_batches * cores * _AMPLE_BYTES_PER_CORE:
         return rows
     return rows.repartition(n_tasks)
 

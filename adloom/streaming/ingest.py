@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adloom.functions.sql import listed, named
 from adloom.functions.text import EVENT_COUNTS, event_kind
-from adloom.operators.rows import latest_per_key, stack, with_columns
+from adloom.operators.rows import latest_per_key, stack, stack_labelled, with_columns, without_keys
 from adloom.plans.ingest import Check, write_checked
 from adloom.session import materialize, spread_over_cores
 from adloom.sources.files import click_lines, watch_click_files
@@ -108,12 +108,18 @@ def start_click_folder(folder: str, warehouse: Warehouse) -> StreamingQuery:
 
 def write_click_batch(step: Step, lines: DataFrame) -> None:
     """Stage and serve whole click files, and move the totals by what they add and correct."""
-    latest, totals = step.warehouse.read(LATEST_CLICKS), step.warehouse.read(CAMPAIGN_TOTALS)
+    latest = step.warehouse.read(LATEST_CLICKS)
     checked = write_checked(step, CLICKS, check_click_lines(lines))
     newer = step.cache(_newer_records(checked, latest, CLICKS))
     step.upsert(CLICKS.serving, newer)
     step.upsert(LATEST_CLICKS, newer)
-    step.replace(CAMPAIGN_TOTALS, _moved_totals(totals, newer, latest))
+
+    totals = step.cache(_moved_totals(step.warehouse.read(CAMPAIGN_TOTALS), newer))
+    if not totals.where("needs_recount").isEmpty():
+        certain = totals.where("NOT needs_recount")
+        current = stack([latest.join(newer, CLICKS.key, "left_anti"), newer])
+        totals = stack([certain, _totals_of(without_keys(current, certain, ["ad_campaign_id"]))])
+    step.replace(CAMPAIGN_TOTALS, totals)
 
 
 def stream_bounded_drain(
@@ -190,7 +196,7 @@ def stream_click_files(
     lines = warehouse.read(CLICKS.raw)
     arrivals = lines.groupBy("file_id").agg(*named(arrived_at="min(received_at)"))
     files = by_arrival(materialize(arrivals, "file-arrivals"), "arrived_at", pace)
-    batches = spread_over_cores(lines).join(files.drop("arrived_at"), "file_id")
+    batches = spread_over_cores(lines, pace.n_batches).join(files.drop("arrived_at"), "file_id")
     replay(warehouse, "click-totals", batches, start_click_totals, pace.stop_after)
     return warehouse.read(CAMPAIGN_TOTALS)
 
@@ -218,41 +224,31 @@ def _newer_records(checked: DataFrame, known: DataFrame, feed: Feed) -> DataFram
     arrival = ["received_at", *feed.lineage]
     accepted = checked.where("outcome = 'staged'").selectExpr(*feed.columns, *arrival)
     # While the batch is small, its ids sift the known rows in their scan, before any shuffle.
-    stored = known.join(accepted, feed.key, "left_semi").selectExpr(
+    stored = known.join(accepted.select(feed.key).distinct(), feed.key, "left_semi").selectExpr(
         feed.key, "struct(*) AS replaces", f"struct({listed(arrival)}) AS since"
     )
     offers = latest_per_key(accepted, [feed.key], arrival).join(stored, feed.key, "left")
     return offers.where(f"since IS NULL OR struct({listed(arrival)}) > since").drop("since")
 
 
-def _moved_totals(totals: DataFrame, newer: DataFrame, latest: DataFrame) -> DataFrame:
-    """The totals plus the `newer` records, less the ones that they replace among the `latest`."""
+def _totals_of(records: DataFrame) -> DataFrame:
+    by_campaign = with_columns(records, kind=event_kind()).groupBy("ad_campaign_id")
+    return by_campaign.agg(*named(**EVENT_COUNTS, last_event_at="max(event_timestamp)"))
 
-    def summed(records: DataFrame, sign: int) -> DataFrame:
-        counts = {name: f"{sign} * {count}" for name, count in EVENT_COUNTS.items()}
-        by_campaign = with_columns(records, kind=event_kind()).groupBy("ad_campaign_id")
-        return by_campaign.agg(*named(**counts, last_event_at="max(event_timestamp)"))
 
-    # Counts can be taken back, but a maximum cannot. If a campaign's last event may be among those
-    # replaced, it is looked up again in the records that stay.
-    taken_back = summed(newer.where("replaces IS NOT NULL").selectExpr("replaces.*"), -1)
-    campaign = "struct(ad_campaign_id) AS campaign"
-    in_doubt = (
-        totals.selectExpr(campaign, "last_event_at")
-        .join(taken_back.selectExpr(campaign, "last_event_at"), ["campaign", "last_event_at"])
-        .drop("last_event_at")
-    )
-    trusted = totals.selectExpr("*", campaign).join(in_doubt, "campaign", "left_anti")
-    staying = (
-        latest.selectExpr("*", campaign, "event_timestamp AS last_event_at")
-        .join(in_doubt, "campaign", "left_semi")
-        .join(newer, CLICKS.key, "left_anti")
+def _moved_totals(totals: DataFrame, newer: DataFrame) -> DataFrame:
+    """The totals plus the `newer` records, less the ones that they replace.
+
+    Counts can be taken back, but a maximum cannot. So a campaign `needs_recount` if its last event
+    time is that of a replaced record, and of no new one.
+    """
+    replaced = newer.where("replaces IS NOT NULL").select("replaces.*")
+    entries = {"stored": totals, "added": _totals_of(newer), "replaced": _totals_of(replaced)}
+    latest_entry = "max_by(entry, struct(last_event_at, entry = 'added', entry = 'replaced'))"
+    moved = named(
+        **{name: f"sum(if(entry = 'replaced', -{name}, {name}))" for name in EVENT_COUNTS},
+        last_event_at="max(last_event_at)",
+        needs_recount=f"{latest_entry} = 'replaced'",
     )
-    entries = [
-        summed(newer, 1),
-        stack([totals, taken_back]).drop("last_event_at"),
-        *[rows.selectExpr("ad_campaign_id", "last_event_at") for rows in (trusted, staying)],
-    ]
-    sums = {name: f"sum({name})" for name in EVENT_COUNTS}
-    moved = named(**sums, last_event_at="max(last_event_at)")
-    return stack(entries).groupBy("ad_campaign_id").agg(*moved).where("n_events > 0")
+    by_campaign = stack_labelled("entry", entries).groupBy("ad_campaign_id")
+    return by_campaign.agg(*moved).where("n_events > 0")

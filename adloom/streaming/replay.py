@@ -46,7 +46,8 @@ def by_arrival(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
     fractions = listed(place / pace.n_batches for place in range(1, pace.n_batches + 1))
     (ends,) = rows.selectExpr(f"approx_percentile({arrival}, array({fractions}), 100)").first()
     passed = [f"int({arrival} > {time_literal(end)})" for end in (ends or [])[:-1]]
-    return with_columns(spread_over_cores(rows), **{BATCH: " + ".join(["0", *passed])})
+    number = " + ".join(["0", *passed])
+    return with_columns(spread_over_cores(rows, pace.n_batches), **{BATCH: number})
 
 
 def with_end_markers(

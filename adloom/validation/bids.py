@@ -11,6 +11,7 @@ from adloom.operators.rows import with_columns
 from adloom.tables import BIDS, MAX_TEXT_LENGTH
 from adloom.validation.rules import Rules, breaks, is_integer, is_string
 
+# How many records are loaded or refused together.
 BATCH_SIZE = 100
 
 # What every record of a batch must meet for the batch to be loaded.
