@@ -2,6 +2,8 @@
 
 There is one run per day on which input was received. Several pending days are caught up with in
 one pass over the data, with the same outcome as if each had been run in its turn.
+
+No input is loaded twice. Passing `since` also saves the scan of what was received before that day.
 """
 
 from __future__ import annotations
@@ -83,7 +85,7 @@ def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataF
 
 
 def stage_all_feeds(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Stage all three feeds, and give each day's run a status.
 
@@ -92,11 +94,12 @@ def stage_all_feeds(
 
     Returns per `run_date` and `feed` the rows read and staged, and both statuses.
     """
-    return stage_feeds(open_warehouse(spark, data_dir, warehouse_dir), _raw_feeds(spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return stage_feeds(warehouse, _raw_feeds(spark, data_dir, since))
 
 
 def run_full_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Take the three feeds from raw input to serving, day by day. This is the main entry point.
 
@@ -106,11 +109,12 @@ def run_full_load(
     Returns per `run_date` and `feed` the status, the ids inserted and updated, and the sizes of
     the staging and serving tables after the run.
     """
-    return load_feeds(open_warehouse(spark, data_dir, warehouse_dir), _raw_feeds(spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    return load_feeds(warehouse, _raw_feeds(spark, data_dir, since))
 
 
-def _raw_feeds(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
-    return {feed: read_raw(spark, data_dir, feed) for feed in FEEDS}
+def _raw_feeds(spark: SparkSession, data_dir: str, since: date | None) -> dict[Feed, DataFrame]:
+    return {feed: read_raw(spark, data_dir, feed, since) for feed in FEEDS}
 
 
 def _run_statuses(warehouse: Warehouse) -> DataFrame:

@@ -86,6 +86,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a size. For a plain scan that is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def tasks_worth(n_bytes: int, at_most: int) -> int:
     """Into how many tasks it pays to divide this much compressed input."""
     return min(n_bytes // _MIN_TASK_BYTES + 1, at_most)
@@ -97,7 +102,7 @@ def spread_over_cores(rows: DataFrame, n_batches: int = 1) -> DataFrame:
     An input that fills all cores in each of its `n_batches` is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    n_bytes = estimated_bytes(rows)
     n_tasks = tasks_worth(n_bytes, cores)
     if n_tasks == 1 or n_bytes >= n_batches * cores * _AMPLE_BYTES_PER_CORE:
         return rows

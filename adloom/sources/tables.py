@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.text import event_kind
+from adloom.functions.time import midnight, time_literal
 from adloom.operators.rows import stack_labelled
 from adloom.session import spread_over_cores
 from adloom.storage.warehouse import Warehouse
@@ -18,9 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def read_raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's raw messages or lines, ready to be parsed on all cores."""
-    return spread_over_cores(read_table(spark, data_dir, feed.raw))
+def read_raw(
+    spark: SparkSession, data_dir: str, feed: Feed, since: date | None = None
+) -> DataFrame:
+    """A feed's raw messages or lines, or those `since` a day, ready to be parsed on all cores."""
+    rows = spread_over_cores(read_table(spark, data_dir, feed.raw))
+    return rows.where(f"received_at >= {time_literal(midnight(since))}") if since else rows
 
 
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -71,7 +71,7 @@ def replay_staged(
     staged = {f.name: warehouse.read(f.staging).selectExpr(*f.columns, "loaded_at") for f in feeds}
     rows = by_arrival(stack_labelled("feed", staged), "loaded_at", pace)
     if flush:
-        rows = with_end_markers(rows, [_end_marker(feed) for feed in feeds], pace)
+        rows = with_end_markers(rows, [_end_marker(feed) for feed in feeds])
 
     def start_on_feeds(stream: DataFrame, target: Warehouse) -> StreamingQuery:
         streams = [

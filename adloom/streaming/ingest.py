@@ -35,9 +35,6 @@ from adloom.validation.bids import check_bids_by_row
 from adloom.validation.clicks import check_click_lines
 from adloom.validation.impressions import check_impressions
 
-# Unless told otherwise, a drain takes at most about this many messages of a partition at a time.
-MAX_DRAIN_BATCH = 1_000_000
-
 LANDED_BIDS = Table("bids_landed", {**ENVELOPE, **BIDS.record})
 SKIPPED_BIDS = Table("bids_skipped", {**ENVELOPE, "consumer_error": TEXT})
 
@@ -132,18 +129,16 @@ def stream_bounded_drain(
     """Drain the bid topic into a landing table, in bounded batches, and end once all is read.
 
     A batch takes at most `batch_size` offsets of each partition. Without a size, one is chosen that
-    gives at least `pace.n_batches`. Returns per partition the messages landed and skipped, the
-    first and the next offset, and the distinct bid ids.
+    suits the `pace`. Returns per partition the messages landed and skipped, the first and the next
+    offset, and the distinct bid ids.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     messages = warehouse.read(BIDS.raw)
     offsets = named(first_offset="min(topic_offset)", next_offset="max(topic_offset) + 1")
-    partitions = messages.groupBy("topic_partition").agg(*offsets, *named(n="count(*)"))
-    ranges = materialize(partitions, "offset-ranges")
+    ranges = materialize(messages.groupBy("topic_partition").agg(*offsets), "offset-ranges")
     if batch_size is None:
-        widest, fullest = ranges.selectExpr("max(next_offset - first_offset)", "max(n)").first()
-        n_batches = max(pace.n_batches, (fullest or 0) // MAX_DRAIN_BATCH + 1)
-        batch_size = (widest or 0) // n_batches + 1
+        (widest,) = ranges.selectExpr("zeroifnull(max(next_offset - first_offset))").first()
+        batch_size = widest // pace.batches_for(messages) + 1
     batches = messages.join(ranges, "topic_partition").selectExpr(
         *messages.columns, f"(topic_offset - first_offset) div {batch_size} AS {BATCH}"
     )
@@ -195,8 +190,9 @@ def stream_click_files(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     lines = warehouse.read(CLICKS.raw)
     arrivals = lines.groupBy("file_id").agg(*named(arrived_at="min(received_at)"))
-    files = by_arrival(materialize(arrivals, "file-arrivals"), "arrived_at", pace)
-    batches = spread_over_cores(lines, pace.n_batches).join(files.drop("arrived_at"), "file_id")
+    n_batches = pace.batches_for(lines)
+    files = by_arrival(materialize(arrivals, "file-arrivals"), "arrived_at", Pace(n_batches))
+    batches = spread_over_cores(lines, n_batches).join(files.drop("arrived_at"), "file_id")
     replay(warehouse, "click-totals", batches, start_click_totals, pace.stop_after)
     return warehouse.read(CAMPAIGN_TOTALS)
 

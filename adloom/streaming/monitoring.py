@@ -146,9 +146,8 @@ def stream_quality(
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     messages = warehouse.read(IMPRESSIONS.raw).selectExpr("received_at", "payload")
-    batches = with_end_markers(
-        by_arrival(messages, "received_at", pace), [{"received_at": END_OF_TIME}], pace
-    )
+    batches = by_arrival(messages, "received_at", pace)
+    batches = with_end_markers(batches, [{"received_at": END_OF_TIME}])
     replay(warehouse, "quality-watch", batches, start_quality_watch, pace.stop_after)
     return warehouse.read(QUALITY_METRICS)
 

@@ -19,6 +19,7 @@ from adloom.functions.sql import listed
 from adloom.functions.time import time_literal
 from adloom.operators.rows import stack, with_columns
 from adloom.session import (
+    estimated_bytes,
     literal_rows,
     settings,
     shuffle_partitions,
@@ -32,35 +33,50 @@ from adloom.streaming.batches import TRIGGER_INTERVAL
 BATCH = "batch_number"
 END_OF_TIME = datetime(9000, 1, 1)
 
+# The planner takes rows of unknown size for endless.
+_MAX_BATCHES = 10_000
+
 
 @dataclass(frozen=True)
 class Pace:
-    """Into how many batches a replay is cut, and after how many this run stops, if early."""
+    """How a replay is cut into batches, and after how many of them this run stops, if early.
+
+    There are at least `min_batches`, and as many more as it takes to keep a batch to about
+    `bytes_per_partition` of input for each shuffle partition. That bounds what a task holds.
+    """
 
-    n_batches: int = 3
+    min_batches: int = 3
+    bytes_per_partition: int = 32 << 20
     stop_after: int | None = None
 
+    def batches_for(self, rows: DataFrame) -> int:
+        batch_bytes = self.bytes_per_partition * shuffle_partitions(rows.sparkSession)
+        needed = estimated_bytes(rows) // batch_bytes + 1
+        return max(self.min_batches, min(needed, _MAX_BATCHES))
+
 
 def by_arrival(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
-    """Number the rows into batches of about equal size, in the order of the time `arrival`."""
-    fractions = listed(place / pace.n_batches for place in range(1, pace.n_batches + 1))
-    (ends,) = rows.selectExpr(f"approx_percentile({arrival}, array({fractions}), 100)").first()
-    passed = [f"int({arrival} > {time_literal(end)})" for end in (ends or [])[:-1]]
-    number = " + ".join(["0", *passed])
-    return with_columns(spread_over_cores(rows, pace.n_batches), **{BATCH: number})
+    """Number the rows into batches of about equal size, in the order of the time `arrival`.
+
+    The numbers end at 0, however many batches there are.
+    """
+    n_batches = pace.batches_for(rows)
+    fractions = listed(place / n_batches for place in range(1, n_batches + 1))
+    quantiles = f"approx_percentile({arrival}, array({fractions}), {30 * n_batches})"
+    ends = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
+    earlier_ends = f"CAST(array({listed(map(time_literal, ends))}) AS array<timestamp_ntz>)"
+    number = f"-size(filter({earlier_ends}, batch_end -> {arrival} <= batch_end))"
+    return with_columns(spread_over_cores(rows, n_batches), **{BATCH: number})
 
 
-def with_end_markers(
-    batches: DataFrame, markers: Sequence[Mapping[str, object]], pace: Pace
-) -> DataFrame:
-    """Close a replay with marker rows, which must be dated `END_OF_TIME`.
+def with_end_markers(batches: DataFrame, markers: Sequence[Mapping[str, object]]) -> DataFrame:
+    """Close the batches of `by_arrival` with marker rows, which must be dated `END_OF_TIME`.
 
     A stream has no end, so windows that are still open would stay in state for good. The markers
     move the watermark past all real rows, and are never released themselves. They are sent twice
     because a watermark takes effect one batch after the row that moved it.
     """
-    last_two = (pace.n_batches - 1, pace.n_batches)
-    rows = [{**marker, BATCH: number} for marker in markers for number in last_two]
+    rows = [{**marker, BATCH: number} for marker in markers for number in (0, 1)]
     return stack([batches, literal_rows(batches.sparkSession, rows, batches.schema)])
 
 

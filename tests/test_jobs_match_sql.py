@@ -46,8 +46,8 @@ def run_under_strain(session, job, data_dir):
     parameters = inspect.signature(job).parameters
     warehouse_dir = scratch_folder(session, "restarted")
     if "pace" in parameters:
-        job(session, data_dir, warehouse_dir, pace=Pace(n_batches=5, stop_after=2))
-        return job(session, data_dir, warehouse_dir, pace=Pace(n_batches=5))
+        job(session, data_dir, warehouse_dir, pace=Pace(min_batches=5, stop_after=2))
+        return job(session, data_dir, warehouse_dir, pace=Pace(min_batches=5))
     if "stop_after" in parameters:
         job(session, data_dir, warehouse_dir, stop_after=1)
         return job(session, data_dir, warehouse_dir)

@@ -71,6 +71,12 @@ def test_loading_day_by_day_equals_catching_up(spark, odd_dir, warehouse_dir, lo
     assert_same_tables(warehouse, loaded_at_once)
 
 
+def test_input_of_earlier_days_can_be_left_unread(spark, odd_dir):
+    runs = load.stage_all_feeds(spark, odd_dir, since=at(120).date())
+    last_day = f"FROM ({load_sql.STAGE_ALL_FEEDS}) WHERE run_date = '{at(120).date()}'"
+    assert_matches_sql(runs, odd_dir, last_day)
+
+
 def test_a_feed_that_comes_late_repairs_its_day_and_undoes_no_later_one(spark, warehouse_dir):
     def load_with_clicks_of(days):
         shown = [(d, 0, d, at(24 * d), payload(website=f'"day{d}.test"')) for d in (0, 1)]

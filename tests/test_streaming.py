@@ -41,6 +41,13 @@ def test_a_drained_topic_gives_nothing_more_to_write(spark, small_dir, warehouse
     assert Warehouse(spark, warehouse_dir).finished_steps() == steps
 
 
+def test_a_larger_input_is_cut_into_more_batches(spark, small_dir, warehouse_dir):
+    pace = Pace(bytes_per_partition=300)
+    sessions = counts.stream_sessions(spark, small_dir, warehouse_dir, pace)
+    assert len(Warehouse(spark, warehouse_dir).finished_steps()) > pace.min_batches + 1
+    assert_matches_sql(sessions, small_dir, counts_sql.STREAM_SESSIONS)
+
+
 @pytest.fixture(scope="module")
 def weekly_dir(tmp_path_factory):
     """Five loads a week apart, each with an impression and a click of ten new users."""
@@ -71,7 +78,7 @@ def test_state_stops_growing(spark, weekly_dir, start, feeds):
         return queries[-1]
 
     warehouse = open_warehouse(spark, weekly_dir, None)
-    replay_staged(warehouse, "test", feeds, start_and_keep, Pace(n_batches=5), flush=False)
+    replay_staged(warehouse, "test", feeds, start_and_keep, Pace(min_batches=5), flush=False)
     batches = [progress for progress in queries[0].recentProgress if progress.numInputRows]
     sizes = [[operator.numRowsTotal for operator in batch.stateOperators] for batch in batches]
     assert len(sizes) == 5 and sizes[2] == sizes[3] == sizes[4]
