@@ -34,6 +34,12 @@ def member(document: str, field: str, as_type: str = "variant") -> str:
     return f"try_variant_get({document}, '$[0].{field}', '{as_type}')"
 
 
+def string_member(document: str, field: str) -> str:
+    """A top-level field of a document if it is a string, or else null."""
+    is_string = f"schema_of_variant({member(document, field)}) = 'STRING'"
+    return f"if({is_string}, {member(document, field, 'string')}, NULL)"
+
+
 def members(document: str, as_type: str = "variant") -> str:
     """All top-level fields of a document as a map. Null if the document is no object."""
     return f"try_variant_get({document}, '$[0]', 'map<string, {as_type}>')"

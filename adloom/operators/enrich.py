@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from adloom.functions.json import opens_object, string_elements
+from adloom.functions.json import opens_object, string_elements, string_member
 from adloom.functions.text import folded
 from adloom.operators.as_of import as_of_join
-from adloom.operators.json_fields import integer_field, string_field, with_json_fields
+from adloom.operators.json_fields import (
+    integer_field,
+    string_field,
+    with_document,
+    with_json_fields,
+)
 from adloom.operators.rows import computed_once
 from adloom.operators.skew import HotKeys
 
+# The fields of `auction_details`, by JSON type.
+AUCTION_INTEGERS = ("auction_id", "floor_cents")
+AUCTION_STRINGS = ("exchange", "slot", "device_id")
+
 
 def with_profile(
     rows: DataFrame, profiles: DataFrame, time: str, hot: HotKeys | None = None
@@ -24,31 +35,34 @@ def with_profile(
     return flat.withColumnRenamed("updated_at", "profile_updated_at")
 
 
-def with_auction_fields(bids: DataFrame) -> DataFrame:
-    """Add the typed fields of `auction_details`. Absent and mistyped ones are null."""
-    fields = with_json_fields(
-        bids, "auction_details", ["auction_id", "floor_cents"], ["exchange", "slot", "device_id"]
-    )
-    typed = {
-        "details_ok": _is_object("auction_details"),
-        "auction_id": integer_field("auction_id"),
-        "floor_cents": integer_field("floor_cents"),
-        "exchange_name": folded(string_field("exchange")),
-        "slot": string_field("slot"),
-        "device_id": string_field("device_id"),
-    }
+def with_auction_fields(
+    bids: DataFrame,
+    integers: Sequence[str] = AUCTION_INTEGERS,
+    strings: Sequence[str] = AUCTION_STRINGS,
+) -> DataFrame:
+    """Add these fields of `auction_details`. Absent and mistyped ones are null.
+
+    Exchanges spell their names in many ways, so `exchange` comes in one, as `exchange_name`.
+    """
+    typed = {"details_ok": _is_object("auction_details")}
+    typed |= {field: integer_field(field) for field in integers}
+    for field in strings:
+        if field == "exchange":
+            typed["exchange_name"] = folded(string_field(field))
+        else:
+            typed[field] = string_field(field)
+    fields = with_json_fields(bids, "auction_details", integers, strings)
     return computed_once(fields, **typed).selectExpr(*bids.columns, *typed)
 
 
 def with_targeting_fields(bids: DataFrame) -> DataFrame:
     """Add the typed fields of `ad_targeting_criteria`, with `segments` as a clean, sorted set."""
-    fields = with_json_fields(bids, "ad_targeting_criteria", strings=["country", "device"])
     names = f"transform({string_elements('document', 'segments')}, name -> {folded('name')})"
-    return fields.selectExpr(
+    return with_document(bids, "ad_targeting_criteria").selectExpr(
         *bids.columns,
         f"{_is_object('ad_targeting_criteria')} AS criteria_ok",
-        f"{string_field('country')} AS country",
-        f"{string_field('device')} AS device",
+        f"{string_member('document', 'country')} AS country",
+        f"{string_member('document', 'device')} AS device",
         f"sort_array(array_except({names}, array(''))) AS segments",
     )
 

@@ -137,7 +137,7 @@ def bid_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request counts under each of its targeting segments, or under null if it has none.
     """
-    bids = with_targeting_fields(_auctions(spark, data_dir))
+    bids = with_targeting_fields(_priced_bids(spark, data_dir, ["exchange"]))
     demand = named(
         n_bids="count(*)",
         n_users="count(DISTINCT user_id)",
@@ -156,7 +156,7 @@ def exchange_floor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the number of priced requests, and their mean and exact quartiles in cents.
     """
     prices = describe_distribution(
-        _auctions(spark, data_dir),
+        _priced_bids(spark, data_dir, ["exchange", "slot"]),
         ["exchange_name", "slot"],
         "double(floor_cents)",
         {"p25_cents": 0.25, "median_cents": 0.5, "p75_cents": 0.75},
@@ -165,8 +165,10 @@ def exchange_floor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.withColumnsRenamed({"n_values": "n_priced", "mean": "mean_cents"})
 
 
-def _auctions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_auction_fields(spread_over_cores(read_bids(spark, data_dir)))
+def _priced_bids(spark: SparkSession, data_dir: str, strings: Sequence[str]) -> DataFrame:
+    """Bid requests with their floor price and these further fields of their auction."""
+    bids = spread_over_cores(read_bids(spark, data_dir))
+    return with_auction_fields(bids, ["floor_cents"], strings)
 
 
 def _responses(

@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.json import member
+from adloom.functions.json import string_member
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import IS_CONVERSION
 from adloom.operators.graph import connected_components
-from adloom.operators.json_fields import holds_string, with_field_types
+from adloom.operators.json_fields import with_document
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import find_hot_keys, join_lookup
 from adloom.operators.touches import LOOKBACK, last_touches
@@ -79,6 +79,5 @@ def cross_device_attribution(
 def _device_usage(bids: DataFrame) -> DataFrame:
     """Each user with each `device` of their requests, and with null if one names none."""
     of_users = spread_over_cores(bids).where("user_id IS NOT NULL")
-    device = f"if({holds_string('device_id')}, {member('document', 'device_id', 'string')}, '')"
-    typed = with_field_types(of_users, "auction_details", ["device_id"])
-    return typed.selectExpr("user_id", f"nullif({device}, '') AS device").distinct()
+    device = f"nullif({string_member('document', 'device_id')}, '') AS device"
+    return with_document(of_users, "auction_details").selectExpr("user_id", device).distinct()
