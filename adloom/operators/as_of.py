@@ -80,7 +80,7 @@ def totals_as_of(
 
     answers = []
     if hot.crowded:
-        is_crowded = f"({all_present(*keys, '_time')} AND {keys[0]} IN ({listed(hot.crowded)}))"
+        is_crowded = f"({all_present(*keys, '_time')} AND {hot.is_crowded})"
         crowded_sides = (side.where(is_crowded) for side in (asked, known))
         answers.append(_by_moment(*crowded_sides, keys, totals, hot))
         asked, known = (side.where(f"NOT {is_crowded}") for side in (asked, known))

@@ -42,11 +42,13 @@ Totals = Mapping[str, Total]
 class Slices(NamedTuple):
     """How to cut an order: by a slice `number` that never falls along it.
 
-    Only the rows `where` count in other slices than their own.
+    Only the rows `where` count in other slices than their own. If a key can have very many slices,
+    `coarser` says how to cut their order in turn, in terms of the column `slice`.
     """
 
     number: str
     where: str = "true"
+    coarser: Slices | None = None
 
 
 def time_slices(time: str, hot: HotKeys) -> Slices:
@@ -59,32 +61,55 @@ def position_slices(position: str) -> Slices:
     return Slices(f"({position} div {_POSITIONS_PER_SLICE})")
 
 
+def time_and_id_slices(time: str, id_column: str, hot: HotKeys) -> Slices:
+    """Like `time_slices`, for an order by time and id. Crowded keys are also cut within moments."""
+    by_minute = time_slices(time, hot)
+    if not hot.crowded:
+        return by_minute
+    within_minute = f"if({hot.is_crowded}, ({time}, {position_slices(id_column).number}), NULL)"
+    number = f"struct({by_minute.number} AS minute, {within_minute} AS within_minute)"
+    return Slices(number, by_minute.where, coarser=Slices("slice.minute"))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, totals: Totals, slices: Slices
 ) -> DataFrame:
     """Add the `totals` over each key's rows along `order`. A total over no value is null."""
-
-    def accumulated(name: str, partition: Sequence[str], by: str, exclusive: bool) -> str:
-        direction = "DESC" if totals[name].forward else "ASC"
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if exclusive else ""
-        window = f"PARTITION BY {listed(partition)} ORDER BY {by} {direction} NULLS FIRST {frame}"
-        return f"{totals[name].function}({name}) OVER ({window})"
-
     values = {name: total.value for name, total in totals.items()}
     placed = with_columns(rows, _order=order, _slice=slices.number, _is_row="true", **values)
     if slices.where != "false":
-        by_slice = placed.where(slices.where).groupBy(*keys, "_slice")
-        per_slice = by_slice.agg(*named(**partial_totals(totals)))
-        from_others = {name: accumulated(name, keys, "_slice", exclusive=True) for name in totals}
         # These rows have no `_order`, so they come first in their slice in either direction.
-        placed = stack([placed, with_columns(per_slice, **from_others)])
-    in_slice = {
-        name: accumulated(name, [*keys, "_slice"], "_order", total.exclusive)
-        for name, total in totals.items()
-    }
+        placed = stack([placed, _from_other_slices(placed, keys, totals, slices)])
     # Rows that are partitioned by `keys` already would otherwise stay so, hot keys and all.
     spread = placed.repartition(*keys, "_slice")
-    return with_columns(spread, **in_slice).where("_is_row").drop("_order", "_slice", "_is_row")
+    totalled = _accumulate(spread, [*keys, "_slice"], "_order", totals)
+    return totalled.where("_is_row").drop("_order", "_slice", "_is_row")
+
+
+def _from_other_slices(
+    placed: DataFrame, keys: Sequence[str], totals: Totals, slices: Slices
+) -> DataFrame:
+    """One row per slice, with the totals over the slices before it, or after it if `forward`."""
+    by_slice = placed.where(slices.where).groupBy(*keys, *named(slice="_slice"))
+    per_slice = by_slice.agg(*named(**partial_totals(totals)))
+    others = {name: total._replace(value=name, exclusive=True) for name, total in totals.items()}
+    if slices.coarser:
+        totalled = running_totals(per_slice, keys, "slice", others, slices.coarser)
+    else:
+        totalled = _accumulate(per_slice, keys, "slice", others)
+    return totalled.withColumnRenamed("slice", "_slice")
+
+
+def _accumulate(rows: DataFrame, partition: Sequence[str], order: str, totals: Totals) -> DataFrame:
+    """Replace each total's value, in the column of its name, by the total over a plain window."""
+
+    def windowed(name: str, total: Total) -> str:
+        direction = "DESC" if total.forward else "ASC"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING" if total.exclusive else ""
+        window = f"PARTITION BY {listed(partition)} ORDER BY {order} {direction} NULLS FIRST"
+        return f"{total.function}({name}) OVER ({window} {frame})"
+
+    return with_columns(rows, **{name: windowed(name, total) for name, total in totals.items()})
 
 
 def partial_totals(totals: Totals) -> dict[str, str]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.sql import all_present, listed, named
-from adloom.functions.time import MINUTE, time_slice
 from adloom.operators.rows import stack, with_columns
 from adloom.session import shuffle_partitions
 
@@ -29,7 +28,7 @@ _SIGHTINGS_PER_HOT_KEY = 100
 class HotKeys:
     """The `values` of a whole-numbered column that have too many rows for one task.
 
-    Those that have as many even within a single minute are also `crowded`.
+    Those that have as many even at a single moment are also `crowded`.
     """
 
     column: str
@@ -43,6 +42,10 @@ class HotKeys:
     def condition(self) -> str:
         return f"{self.column} IN ({listed(self.values)})" if self else "false"
 
+    @property
+    def is_crowded(self) -> str:
+        return HotKeys(self.column, self.crowded).condition
+
     def choose(self, if_hot: str, otherwise: str) -> str:
         """One expression for the rows of hot keys, and another for the rest."""
         return f"if({self.condition}, {if_hot}, {otherwise})" if self else otherwise
@@ -51,7 +54,7 @@ class HotKeys:
 def find_hot_keys(column: str, *frames: DataFrame, min_rows: int | None = None) -> HotKeys:
     """Estimate which keys have `min_rows` in `frames` together, in one scan of that column."""
     sample, enough = _sample(stack(rows.select(column) for rows in frames), column, min_rows)
-    counts = sample.groupBy(column).agg(*named(n="count(*)", n_in_one_minute="0"))
+    counts = sample.groupBy(column).agg(*named(n="count(*)", n_at_once="0"))
     return _heaviest(counts, column, enough)
 
 
@@ -59,8 +62,8 @@ def find_hot_timelines(column: str, **frames_by_time: DataFrame) -> HotKeys:
     """Like `find_hot_keys`, but also find the crowded ones. Each keyword names a frame's time."""
     timed = stack(rows.selectExpr(column, f"{t} AS time") for t, rows in frames_by_time.items())
     sample, enough = _sample(timed.where("time IS NOT NULL"), column)
-    minutes = sample.groupBy(column, *named(minute=time_slice("time", MINUTE))).count()
-    counts = minutes.groupBy(column).agg(*named(n="sum(count)", n_in_one_minute="max(count)"))
+    moments = sample.groupBy(column, "time").count()
+    counts = moments.groupBy(column).agg(*named(n="sum(count)", n_at_once="max(count)"))
     return _heaviest(counts, column, enough)
 
 
@@ -100,5 +103,5 @@ def _sample(rows: DataFrame, column: str, min_rows: int | None = None) -> tuple[
 def _heaviest(counts: DataFrame, column: str, enough: int) -> HotKeys:
     heaviest = counts.where(f"n >= {enough}").orderBy(F.expr("-n")).take(_MAX_HOT_KEYS)
     hot = sorted(row[column] for row in heaviest)
-    crowded = sorted(row[column] for row in heaviest if row.n_in_one_minute >= enough)
+    crowded = sorted(row[column] for row in heaviest if row.n_at_once >= enough)
     return HotKeys(column, tuple(hot), tuple(crowded))

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from adloom.functions.sql import all_present, named
 from adloom.functions.time import DAY, MICROSECOND, interval, seconds_between, time_slice
 from adloom.operators.as_of import as_of_join, totals_as_of
-from adloom.operators.ordered import Total
+from adloom.operators.ordered import Total, time_and_id_slices
 from adloom.operators.rows import with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys
+from adloom.operators.skew import HotKeys, find_hot_keys, find_hot_timelines
 
 LOOKBACK = DAY
 LAG_SECONDS = seconds_between("impression_timestamp", "event_timestamp")
@@ -101,13 +101,16 @@ def creative_paths(
 
     Events without any are left out.
     """
-    hot = find_hot_keys(_USER, impressions)
+    hot = find_hot_timelines(_USER, impression_timestamp=impressions)
     shown = impressions.where(all_present("ad_creative_id")).selectExpr(
         _USER, _SHOWN, "impression_id", "ad_creative_id"
     )
     # A lookback reaches over at least one end of every band that it touches. So only the first and
     # last impression of a run matter, and an event meets about as many rows as its path is long.
-    order = f"OVER (PARTITION BY {_USER}, _band ORDER BY {_SHOWN}, impression_id)"
+    stretch = f"{_USER}, _band"
+    if hot.crowded:
+        stretch += f", {time_and_id_slices(_SHOWN, 'impression_id', hot).number}"
+    order = f"OVER (PARTITION BY {stretch} ORDER BY {_SHOWN}, impression_id)"
     is_inside_run = " AND ".join(
         f"ad_creative_id <=> {neighbour}(ad_creative_id) {order}" for neighbour in ("lag", "lead")
     )

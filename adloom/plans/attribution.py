@@ -16,9 +16,9 @@ from adloom.functions.time import interval
 from adloom.operators.as_of import as_of_join, totals_as_of
 from adloom.operators.credit import shared_credit
 from adloom.operators.markov import removal_effects
-from adloom.operators.ordered import Total, time_slices, with_previous
+from adloom.operators.ordered import Total, time_and_id_slices, with_previous
 from adloom.operators.rows import with_columns
-from adloom.operators.skew import find_hot_keys, find_hot_timelines, join_lookup
+from adloom.operators.skew import find_hot_timelines, join_lookup
 from adloom.operators.touches import (
     LAG_SECONDS,
     LOOKBACK,
@@ -229,7 +229,7 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id")
         .agg(*named(converted_at="min(event_timestamp)"))
     )
-    hot = find_hot_keys("user_id", shown)
+    hot = find_hot_timelines("user_id", impression_timestamp=shown)
     journeys = join_lookup(shown, first_conversions, hot).where(
         "converted_at IS NULL OR impression_timestamp <= converted_at"
     )
@@ -237,7 +237,7 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         journeys,
         ["user_id"],
         ["impression_timestamp", "impression_id", "ad_creative_id"],
-        time_slices("impression_timestamp", hot),
+        time_and_id_slices("impression_timestamp", "impression_id", hot),
     )
     moves = steps.selectExpr(
         "previous.ad_creative_id AS source",

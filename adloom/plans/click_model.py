@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import IS_CLICK, host_name
 from adloom.functions.time import seconds_between, time_literal
-from adloom.operators.ordered import Total, running_totals, time_slices
+from adloom.operators.ordered import Total, running_totals, time_and_id_slices
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_timelines
 from adloom.operators.touches import last_touches
@@ -101,9 +101,8 @@ def describe_impressions(shown: DataFrame, profiles: DataFrame, hot: HotKeys) ->
         "last_shown": Total("max", shown_at, exclusive=True),
     }
     order = "struct(impression_timestamp, impression_id)"
-    known = running_totals(
-        timeline, ["user_id"], order, history, time_slices("impression_timestamp", hot)
-    )
+    slices = time_and_id_slices("impression_timestamp", "impression_id", hot)
+    known = running_totals(timeline, ["user_id"], order, history, slices)
     return known.where("impression_id IS NOT NULL").select(
         "impression_id", "impression_timestamp", *named(**_FEATURES)
     )

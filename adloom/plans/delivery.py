@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adloom.functions.sql import all_present, listed, named
 from adloom.functions.text import IS_CLICK, IS_CONVERSION, host_name
 from adloom.operators.enrich import with_auction_fields, with_profile, with_targeting_fields
-from adloom.operators.ordered import Total, running_totals, time_slices
+from adloom.operators.ordered import Total, running_totals, time_and_id_slices
 from adloom.operators.percentiles import describe_distribution
 from adloom.operators.rows import stack, with_columns
 from adloom.operators.skew import HotKeys, find_hot_timelines
@@ -123,7 +123,7 @@ def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int =
         keys,
         "struct(impression_timestamp, impression_id)",
         {"n_seen": Total("sum", "if(event_timestamp IS NULL, 1, 0)")},
-        time_slices("impression_timestamp", hot),
+        time_and_id_slices("impression_timestamp", "impression_id", hot),
     )
     exposure = named(exposure=f"least(n_seen, {last_exposure})")
     counts = named(

@@ -80,7 +80,8 @@ def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataF
             entries = [entry for feed in FEEDS for entry in by_feed[feed]]
             step.upsert(LOAD_LOG, literal_rows(spark, entries, LOAD_LOG.schema))
     for run in runs:
-        log.info("the run of %s ended in %s", run.run_date, run.status)
+        level = logging.INFO if run.status == "SUCCESS" else logging.WARNING
+        log.log(level, "the run of %s ended in %s", run.run_date, run.status)
     return warehouse.read(LOAD_LOG).drop("n_input")
 
 

@@ -41,9 +41,13 @@ def with_watermark(
 def distinct_on_time(
     staged: DataFrame, feed: Feed, columns: Sequence[str], name: str = "instant"
 ) -> DataFrame:
-    """Each combination of `columns` among the on-time rows, as soon as it first arrives."""
-    on_time = staged.where(is_on_time(feed)).selectExpr(*columns)
-    return with_watermark(on_time, feed.time, name).dropDuplicates()
+    """Each combination of `columns` among the on-time rows, as soon as it first arrives.
+
+    On a stream, `dropDuplicates` sends every copy of a row to one task. So the copies that each
+    reading task has seen are reduced to one first, each share in a task of its own.
+    """
+    on_time = staged.where(is_on_time(feed)).selectExpr(*columns, "spark_partition_id() AS share")
+    return with_watermark(on_time, feed.time, name).dropDuplicates().drop("share").dropDuplicates()
 
 
 def settled(on_time: DataFrame, time: str) -> DataFrame:

@@ -21,6 +21,8 @@ from tests.building import (
 )
 
 HOT_USER = 7
+# This one has many impressions at a single moment.
+CROWDED_USER = 4
 TICK = timedelta(microseconds=1)
 
 USERS = [None, 0, -5, 1, 2, 3, 4, 2**62, *[HOT_USER] * 4]
@@ -61,6 +63,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     events += [(2000, at(5), 99, 20, "signup")]
     bids = [_bid(rng, key) for key in range(80)]
     staged_burst = [(*row, at(30.25)) for row in shown[150:]]
+    shown += [(10_000 * n, rng.choice(CREATIVES), CROWDED_USER, at(), "") for n in range(1, 26)]
     return {
         "ad_impressions": shown,
         "clicks_conversions": events,

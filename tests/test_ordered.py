@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from adloom.operators.as_of import totals_as_of
-from adloom.operators.ordered import Slices, Total, with_previous
+from adloom.operators.ordered import Total, time_and_id_slices, with_previous
 from adloom.operators.percentiles import describe_distribution
 from adloom.operators.skew import HotKeys
 from tests.building import at, frame
@@ -23,11 +23,12 @@ def random_rows(seed):
     return [(n, rng.choice([None, 1, 2, 2, 3, 3, 3]), rng.choice(TIMES)) for n in range(60)]
 
 
-@pytest.mark.parametrize(
-    "hot",
-    [HotKeys("user_id"), HotKeys("user_id", (2, 3)), HotKeys("user_id", (2, 3), crowded=(3,))],
-    ids=["whole", "by minute", "by moment"],
-)
+@pytest.fixture(params=["whole", "by minute", "by moment"])
+def hot(request):
+    values = () if request.param == "whole" else (2, 3)
+    return HotKeys("user_id", values, crowded=(3,) if request.param == "by moment" else ())
+
+
 def test_totals_as_of_equal_a_search_through_all_facts(spark, hot):
     rows, facts = random_rows(1), random_rows(2)[:30]
     expected = []
@@ -43,15 +44,15 @@ def test_totals_as_of_equal_a_search_through_all_facts(spark, hot):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_the_previous_row_is_found_across_slices(spark, width):
-    rows = random_rows(3)
-    expected = [
-        (key, max((n for n, u, _ in rows if u == user and n < key), default=None))
-        for key, user, _ in rows
-    ]
-    slices = Slices(f"id div {width}")
-    found = with_previous(frame(spark, LAYOUT, rows), ["user_id"], ["id"], slices)
+def test_the_previous_row_is_found_across_slices(spark, hot):
+    rows = [((n - 30) * 3_000, user, time) for n, user, time in random_rows(3) if time]
+    expected = []
+    for key, user, time in rows:
+        earlier = [(t, n) for n, u, t in rows if u == user and (t, n) < (time, key)]
+        expected.append((key, max(earlier)[1] if earlier else None))
+
+    slices = time_and_id_slices("time", "id", hot)
+    found = with_previous(frame(spark, LAYOUT, rows), ["user_id"], ["time", "id"], slices)
     assert_same_rows(found.select("id", "previous.id").collect(), expected)
 
 
