@@ -1,36 +1,32 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour, itself included, with the lowest hash. That removes a
-fixed share of the nodes whatever the shape of the graph, so even long chains take few passes.
+In each pass every node takes the name of the neighbour with the lowest hash, and nodes of one name
+become one. That removes a fixed share of the nodes whatever the shape of the graph, so even long
+chains take few passes. In every second pass a node counts as its own neighbour, which closes single
+edges; the passes between fold a hub with all its leaves at once.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import named
-from adloom.session import materialize
+from adloom.session import materialize, materialize_counted
 
-# Once contraction has left this few edges (8 MB), one task finishes faster than further passes.
-MAX_EDGES_PER_TASK = 500_000
 
-
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 
     Every join has written tables on both sides, so adaptive execution can split a hub's edges.
     """
     passes = []
-    edges = materialize(edges.where("a <> b"), "edges")
-    while edges.count() > max_edges_per_task:
-        parents = materialize(_choose_parents(edges, seed=len(passes)), "parents")
-        edges = materialize(_contract(edges, parents), "edges")
-        passes.append(parents)
-    labels = materialize(_finish(edges), "components")
+    edges, n_edges = materialize_counted(edges.where("a <> b"), "edges")
+    while n_edges:
+        passes.append(materialize(_choose_parents(edges, len(passes)), "parents"))
+        edges, n_edges = materialize_counted(_contract(edges, passes[-1]), "edges")
+    if not passes:
+        return edges.selectExpr("a AS node", "b AS component")
+    labels = passes.pop().withColumnRenamed("parent", "component")
     for parents in reversed(passes):
         joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
         relabelled = joined.selectExpr("node", "coalesce(component, parent) AS component")
@@ -38,10 +34,11 @@ def connected_components(
     return labels
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS candidate"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", lower_end)
-    lowest = f"min_by(candidate, xxhash64(candidate, {seed}))"
+def _choose_parents(edges: DataFrame, turn: int) -> DataFrame:
+    lower_end = f"if(xxhash64(a, {turn}) < xxhash64(b, {turn}), a, b)"
+    for_a, for_b = (lower_end, lower_end) if turn % 2 else ("b", "a")
+    offers = edges.selectExpr(f"stack(2, a, {for_a}, b, {for_b}) AS (node, candidate)")
+    lowest = f"min_by(candidate, xxhash64(candidate, {turn}))"
     return offers.groupBy("node").agg(*named(parent=lowest))
 
 
@@ -52,19 +49,3 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     between = edges.where("parent_a <> parent_b")
     ends = named(a="least(parent_a, parent_b)", b="greatest(parent_a, parent_b)")
     return between.select(*ends).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a remainder of bounded size, by hooking roots together and jumping to them."""
-
-    def label(rest: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(rest[["a", "b"]].to_numpy(), return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy(*named(graph="'rest'")).applyInPandas(label, "node long, component long")

@@ -73,6 +73,12 @@ def materialize(rows: DataFrame, label: str, folder_by: str | None = None) -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also count the rows, which takes only the files' footers."""
+    stored = materialize(rows, label)
+    return stored, stored.count()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the length of a block that uses them more than once."""

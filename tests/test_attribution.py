@@ -99,13 +99,12 @@ def test_without_conversions_no_creative_has_an_effect(spark):
     assert_same_rows(found, [(1, 0.0, 0.0), (2, 0.0, 0.0)])
 
 
-@pytest.mark.parametrize("max_edges_per_task", [10, 10_000])
-def test_long_chains_and_hubs_each_form_one_component(spark, max_edges_per_task):
+def test_long_chains_and_hubs_each_form_one_component(spark):
     nodes = Random(0).sample(range(-(2**61), 2**61), 400)
     chain, star, pair = nodes[:250], nodes[250:398], nodes[398:]
     edges = [*pairwise(chain), *[(node, star[0]) for node in star], pair, pair[::-1]]
     members = defaultdict(list)
-    labels = connected_components(frame(spark, "a long, b long", edges), max_edges_per_task)
+    labels = connected_components(frame(spark, "a long, b long", edges))
     for node, component in sorted(labels.collect()):
         members[component].append(node)
     assert sorted(members.values()) == sorted(map(sorted, [chain, star, pair]))
