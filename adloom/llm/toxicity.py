@@ -63,7 +63,7 @@ def train_toxicity(
     n_clean, n_toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     ngrams, ratios = _log_count_ratios(examples, n_clean, n_toxic, max_features, min_evidence)
     if not len(ngrams):
-        return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_clean + 2)))
+        return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_clean + 1)))
 
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     vectors = examples.mapInArrow(partial(_vectorize, ngrams, ratios), schema)
