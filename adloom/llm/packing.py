@@ -30,7 +30,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     from a hash of their contents, so it is the same on any cluster.
     """
     rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row")
-    rows = with_columns(rows, length="coalesce(bigint(row.length), 0)", draw="xxhash64(row)")
+    rows = with_columns(rows, length="nvl(bigint(row.length), 0)", draw="xxhash64(string(row))")
     rows = checkpointed(with_columns(rows, share=f"pmod(draw, {_SHARES_PER_LENGTH})"), "pieces")
     plan = plan_slots(dict(rows.groupBy("length").count().collect()), capacity)
     schema = StructType([StructField(name, LongType()) for name in Slots._fields])
