@@ -46,7 +46,7 @@ def train_toxicity(
     labels: DataFrame,
     max_features: int = 1 << 14,
     min_evidence: float = 15.0,
-    regularization: float = 0.01,
+    regularization: float = 1e-4,
     max_iterations: int = 30,
 ) -> ToxicityModel:
     """Fit a model to the documents whose id has a `toxic` of 0 or 1 in `labels`.
