@@ -17,6 +17,8 @@ from adloom.session import materialize
 
 # From about this many conversions on, a user's are no longer paired with their impressions.
 BUSY_USER_CONVERSIONS = 1_000
+# Weights halve this often within a lookback at most, so that their products stay within a double.
+MAX_HALVINGS = 400
 
 _CREDITED = ["ad_campaign_id", "ad_creative_id"]
 _CREDITS = ("n_touches", "linear_credit", "decay_credit")
@@ -37,6 +39,8 @@ def shared_credit(
     Most users have few conversions, so their pairs are a small multiple of their impressions. The
     pairs of a busy user would grow with the square of their rows, and are never formed.
     """
+    if half_life * MAX_HALVINGS < lookback:
+        raise ValueError(f"half_life must be at least {lookback / MAX_HALVINGS} for this lookback")
     busy = find_hot_keys("user_id", conversions, min_rows=busy_from)
     of_others = [rows.where(f"NOT {busy.condition}") for rows in (conversions, impressions)]
     credits = [_by_pairs(*of_others, half_life, lookback)]

@@ -3,25 +3,31 @@
 Removing a state loses the walks that enter it and then convert. The chance of that is
 `visits / returns * success`: the expected visits to the state from the start, over the expected
 visits from the state itself, times the chance of converting from it. All three come from one
-matrix, `(I - T)^-1` for the transition chances `T`, so the chain is solved once and not per state.
+matrix, `(I - T)^-1` for the transition chances `T`, whose columns are found by one sparse
+iterative method. Blocks of states are spread over tasks, which each get the transition counts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from adloom.functions import sparse
 from adloom.functions.sql import double_literal, named
-from adloom.operators.rows import stack
-from adloom.session import materialize
+from adloom.operators.rows import stack, with_columns
+from adloom.session import materialize, shuffle_partitions
 
-# Up to this many states the matrix (32 MB) is inverted in one task; beyond, by repeated joins.
-MAX_DENSE_STATES = 2_000
-_TOLERANCE = 1e-12
+# The solver travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sparse)
 
+_MIN_STATES_PER_BLOCK = 48
+# How many numbers a task works on at once, which bounds its memory.
+_NUMBERS_AT_ONCE = 1 << 19
 
-def removal_effects(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+
+def removal_effects(moves: DataFrame) -> DataFrame:
     """Each `state` with its `removal_effect` and its share of the `credited_conversions`.
 
     `moves` has one row per step of a journey: its `source` state (null for the first step), its
@@ -34,13 +40,10 @@ def removal_effects(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES)
     if not n_converted:
         return states.selectExpr("state", "0D AS removal_effect", "0D AS credited_conversions")
 
-    chances = flows.join(states.withColumnRenamed("state", "source"), "source").selectExpr(
-        "source", "target", "n / n_visits AS value"
-    )
-    solve = _solve_in_memory if n_states <= max_dense_states else _solve_by_squaring
+    n_blocks = min(n_states // _MIN_STATES_PER_BLOCK + 1, shuffle_partitions(moves.sparkSession))
     # A chain estimated from the journeys reproduces their visits and their conversion rate.
     effect = f"n_visits * success / returns / {n_converted} AS removal_effect"
-    effects = materialize(solve(states, chances).selectExpr("state", effect), "markov-effects")
+    effects = materialize(_solve(states, flows, n_blocks).selectExpr("state", effect), "effects")
     (total,) = effects.selectExpr("sum(removal_effect)").first()
     credit = f"removal_effect * {double_literal(n_converted / total)} AS credited_conversions"
     return effects.selectExpr("*", credit)
@@ -54,43 +57,31 @@ def _states(flows: DataFrame) -> DataFrame:
     return stack([entering, leaving]).where("state IS NOT NULL").groupBy("state").agg(*balance)
 
 
-def _solve_in_memory(states: DataFrame, chances: DataFrame) -> DataFrame:
-    def invert(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+def _solve(states: DataFrame, flows: DataFrame, n_blocks: int) -> DataFrame:
+    """Each state's expected `returns` to itself, and its chance of `success`."""
+
+    def solve_block(key: tuple, nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        nodes = nodes.sort_values("state")
         place = pd.Index(nodes["state"]).get_indexer
-        matrix = np.eye(len(nodes))
-        matrix[place(edges["source"]), place(edges["target"])] -= edges["value"].to_numpy()
-        visits = np.linalg.inv(matrix)
-        converting = (nodes.pop("n_conversions") / nodes["n_visits"]).to_numpy()
-        return nodes.assign(returns=visits.diagonal(), success=visits @ converting)
-
-    chain = named(chain="'all'")
-    both = states.groupBy(*chain).cogroup(chances.groupBy(*chain))
-    return both.applyInPandas(invert, "state long, n_visits long, returns double, success double")
-
-
-def _solve_by_squaring(states: DataFrame, chances: DataFrame) -> DataFrame:
-    """Sum `I + T + T^2 + ...` as `(I + T)(I + T^2)(I + T^4)...`, until no walk is still going."""
-    visits = states.selectExpr("state AS source", "state AS target", "1D AS value")
-    power = chances
-    while (power.selectExpr("sum(value)").first()[0] or 0) > _TOLERANCE:
-        visits = _summed(stack([visits, _products(visits, power)]))
-        power = _summed(_products(power, power))
-    reached = visits.join(states.withColumnRenamed("state", "target"), "target")
-    return reached.groupBy(*named(state="source")).agg(
-        *named(
-            n_visits="max(if(source = target, n_visits, NULL))",
-            returns="max(if(source = target, value, NULL))",
-            success="sum(value * n_conversions / n_visits)",
-        )
+        source, target = place(edges["source"]), place(edges["target"])
+        # Scaling by the roots of the visits keeps the diagonal, and brings the norm down to 1.
+        roots = np.sqrt(nodes["n_visits"].to_numpy())
+        chances = edges["n"].to_numpy() / roots[source] / roots[target]
+        chain = sparse.SparseMatrix(source, target, chances)
+        success = chain.solve(nodes["n_conversions"].to_numpy()[None] / roots)[0] / roots
+
+        own, returns = np.arange(key[0], len(nodes), n_blocks), []
+        at_once = _NUMBERS_AT_ONCE // (len(edges) + len(nodes)) + 1
+        for some in np.split(own, range(at_once, len(own), at_once)):
+            is_own = some[:, None] == np.arange(len(nodes))
+            returns.extend(chain.solve(is_own.astype(float))[is_own])
+        return nodes.iloc[own][["state", "n_visits"]].assign(returns=returns, success=success[own])
+
+    nodes, edges = (
+        with_columns(rows, block=f"explode(sequence(0, {n_blocks - 1}))")
+        .repartition(n_blocks, "block")
+        .groupBy("block")
+        for rows in (states, flows.where("source IS NOT NULL"))
     )
-
-
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    first = left.selectExpr("source", "target AS via", "value AS first_value")
-    second = right.selectExpr("source AS via", "target", "value")
-    return first.join(second, "via").selectExpr("source", "target", "first_value * value AS value")
-
-
-def _summed(entries: DataFrame) -> DataFrame:
-    summed = entries.groupBy("source", "target").agg(*named(value="sum(value)"))
-    return materialize(summed, "markov-matrix")
+    schema = "state long, n_visits long, returns double, success double"
+    return nodes.cogroup(edges).applyInPandas(solve_block, schema)

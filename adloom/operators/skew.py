@@ -19,8 +19,10 @@ from adloom.session import shuffle_partitions
 HOT_KEY_ROWS = "spark.adloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key that isn't among this many of the heaviest has less than one in this many of all rows.
-_MAX_HOT_KEYS = 10_000
+# Up to this many hot keys are named one by one. More are known by the cells that they hash to,
+# which takes no more room however many they are, and at worst splits some ordinary keys too.
+_MAX_NAMED_KEYS = 1_000
+_CELLS = 1 << 16
 _SIGHTINGS_PER_HOT_KEY = 100
 
 
@@ -28,23 +30,28 @@ _SIGHTINGS_PER_HOT_KEY = 100
 class HotKeys:
     """The `values` of a whole-numbered column that have too many rows for one task.
 
-    Those that have as many even at a single moment are also `crowded`.
+    Those that have as many even at a single moment are also `crowded`. If `in_cells`, both
+    list hash cells in place of the keys.
     """
 
     column: str
     values: tuple[int, ...] = ()
     crowded: tuple[int, ...] = ()
+    in_cells: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.values)
 
     @property
     def condition(self) -> str:
-        return f"{self.column} IN ({listed(self.values)})" if self else "false"
+        if not self:
+            return "false"
+        tested = _cell_of(self.column) if self.in_cells else self.column
+        return f"{tested} IN ({listed(self.values)})"
 
     @property
     def is_crowded(self) -> str:
-        return HotKeys(self.column, self.crowded).condition
+        return HotKeys(self.column, self.crowded, in_cells=self.in_cells).condition
 
     def choose(self, if_hot: str, otherwise: str) -> str:
         """One expression for the rows of hot keys, and another for the rest."""
@@ -101,7 +108,14 @@ def _sample(rows: DataFrame, column: str, min_rows: int | None = None) -> tuple[
 
 
 def _heaviest(counts: DataFrame, column: str, enough: int) -> HotKeys:
-    heaviest = counts.where(f"n >= {enough}").orderBy(F.expr("-n")).take(_MAX_HOT_KEYS)
-    hot = sorted(row[column] for row in heaviest)
-    crowded = sorted(row[column] for row in heaviest if row.n_at_once >= enough)
-    return HotKeys(column, tuple(hot), tuple(crowded))
+    heavy = counts.where(f"n >= {enough}").selectExpr(column, f"n_at_once >= {enough} AS is_crowded")
+    found = heavy.orderBy(column).take(_MAX_NAMED_KEYS + 1)
+    in_cells = len(found) > _MAX_NAMED_KEYS
+    if in_cells:
+        found = heavy.groupBy(*named(cell=_cell_of(column))).agg(F.bool_or("is_crowded")).collect()
+    crowded = tuple(sorted(value for value, is_crowded in found if is_crowded))
+    return HotKeys(column, tuple(sorted(value for value, _ in found)), crowded, in_cells)
+
+
+def _cell_of(column: str) -> str:
+    return f"nvl2({column}, pmod(xxhash64(bigint({column})), {_CELLS}), NULL)"

@@ -16,13 +16,16 @@ from adloom.functions.time import DAY, MICROSECOND, interval, seconds_between, t
 from adloom.operators.as_of import as_of_join, totals_as_of
 from adloom.operators.ordered import Total, time_and_id_slices
 from adloom.operators.rows import with_columns
-from adloom.operators.skew import HotKeys, find_hot_keys, find_hot_timelines
+from adloom.operators.skew import HotKeys, find_hot_keys, find_hot_timelines, replicated, salted
+from adloom.session import shuffle_partitions
 
 LOOKBACK = DAY
 LAG_SECONDS = seconds_between("impression_timestamp", "event_timestamp")
 
 _USER, _SHOWN, _HAPPENED = "user_id", "impression_timestamp", "event_timestamp"
 _HOT_BAND = timedelta(minutes=15)
+_MAX_SHARES_PER_HOT_USER = 512
+_NOBODY = HotKeys(_USER)
 
 
 def with_last_touch(
@@ -90,8 +93,8 @@ def eligible_pairs(
     events: DataFrame, impressions: DataFrame, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Every event with each impression that is eligible for it."""
-    hot = find_hot_keys(_USER, impressions)
-    return _join_bands(events, _in_bands(impressions, lookback, hot), lookback, hot)
+    banded = _in_bands(impressions, lookback, _NOBODY)
+    return _join_bands(events, banded, lookback, _NOBODY, viewers=find_hot_keys(_USER, impressions))
 
 
 def creative_paths(
@@ -101,7 +104,7 @@ def creative_paths(
 
     Events without any are left out.
     """
-    hot = find_hot_timelines(_USER, impression_timestamp=impressions)
+    hot = find_hot_timelines(_USER, _band=with_columns(impressions, _band=time_slice(_SHOWN, _HOT_BAND)))
     shown = impressions.where(all_present("ad_creative_id")).selectExpr(
         _USER, _SHOWN, "impression_id", "ad_creative_id"
     )
@@ -116,8 +119,9 @@ def creative_paths(
     )
     marked = with_columns(_in_bands(shown, lookback, hot), _is_inside_run=is_inside_run)
     in_order = f"sort_array(collect_list(struct({_SHOWN}, impression_id, ad_creative_id)))"
+    bursts = HotKeys(_USER, hot.crowded, in_cells=hot.in_cells)
     seen = (
-        _join_bands(events, marked.where("NOT _is_inside_run"), lookback, hot)
+        _join_bands(events, marked.where("NOT _is_inside_run"), lookback, hot, viewers=bursts)
         .groupBy(*events.columns)
         .agg(*named(creatives=f"{in_order}.ad_creative_id"))
     )
@@ -136,11 +140,25 @@ def _in_bands(impressions: DataFrame, lookback: timedelta, hot: HotKeys) -> Data
 
 
 def _join_bands(
-    events: DataFrame, banded: DataFrame, lookback: timedelta, hot: HotKeys
+    events: DataFrame, banded: DataFrame, lookback: timedelta, hot: HotKeys, viewers: HotKeys
 ) -> DataFrame:
-    """Join each event to only those bands of its user's impressions that its lookback touches."""
+    """Join each event to only those bands of its user's impressions that its lookback touches.
+
+    The impressions of `viewers`, and the events of users who have very many, are also dealt out in
+    shares. The other side's rows are copied to each share, so no burst meets in one task.
+    """
     opens = f"({_HAPPENED} - {interval(lookback)})"
     bands = f"sequence({_band(opens, lookback, hot)}, {_band(_HAPPENED, lookback, hot)})"
     probes = with_columns(events.where(all_present(_USER, _HAPPENED)), _band=f"explode({bands})")
-    joined = probes.join(banded, [_USER, "_band"])
-    return joined.where(f"{_SHOWN} >= {opens} AND {_SHOWN} <= {_HAPPENED}").drop("_band")
+    keys = ["_band"]
+    n_shares = min(2 * shuffle_partitions(events.sparkSession), _MAX_SHARES_PER_HOT_USER)
+    if responders := find_hot_keys(_USER, events):
+        keys.append("_event_share")
+        probes = salted(probes, responders, keys[-1], n_shares)
+        banded = replicated(banded, responders, keys[-1], n_shares)
+    if viewers:
+        keys.append("_impression_share")
+        banded = salted(banded, viewers, keys[-1], n_shares)
+        probes = replicated(probes, viewers, keys[-1], n_shares)
+    joined = probes.join(banded, [_USER, *keys])
+    return joined.where(f"{_SHOWN} >= {opens} AND {_SHOWN} <= {_HAPPENED}").drop(*keys)

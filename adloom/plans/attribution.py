@@ -28,6 +28,7 @@ from adloom.operators.touches import (
     last_touches,
     with_last_touch,
 )
+from adloom.session import materialize
 from adloom.sources.tables import read_events, read_impressions
 
 CLICK_LOOKBACK = timedelta(days=7)
@@ -166,6 +167,9 @@ def attribution_report(
         within=click_lookback,
         hot=hot,
     )
+    if hot:
+        # A timeline with hot users reads its input twice, which would double the first one's work.
+        with_click = materialize(with_click, "clicked")
     return with_last_touch(with_click, shown, ["ad_creative_id"], lookback, hot).selectExpr(
         "click_conversion_id",
         "ad_campaign_id",
@@ -190,7 +194,8 @@ def multi_touch_attribution(
     """Share each conversion among all impressions in its lookback, not only the last.
 
     Returns per campaign and creative the `linear_credit` from even shares, and the `decay_credit`
-    from shares that halve with every `half_life`. Each adds up to the attributed conversions.
+    from shares that halve with every `half_life`. Each adds up to the attributed conversions. A
+    half-life under a 400th of the lookback is refused: shorten the lookback with it.
     """
     conversions = read_events(spark, data_dir).where(IS_CONVERSION)
     return shared_credit(conversions, read_impressions(spark, data_dir), half_life, lookback)

@@ -87,11 +87,34 @@ def moves_of(spark, journeys):
     return frame(spark, "source long, target long, converts boolean", moves)
 
 
-def test_a_chain_too_large_for_one_task_gives_the_same_effects(spark):
+def test_a_chain_of_thousands_of_states_gives_the_effects_of_its_parts(spark):
+    """Journeys in 100 separate sets of 30 creatives, each of which can be solved by itself."""
+    rng = Random(0)
+    parts = [
+        [(rng.sample(range(first, first + 30), 30)[: n or 30], n % 3 == 0) for n in range(12)]
+        for first in range(0, 3000, 30)
+    ]
+    expected = {c: effect / 100 for part in parts for c, effect, _ in effects_by_removal(part)}
+    found = removal_effects(moves_of(spark, [journey for part in parts for journey in part]))
+    assert dict(found.drop("credited_conversions").collect()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_one_endless_journey_does_not_stall_the_solver(spark):
     rng = Random(0)
     journeys = [(rng.choices(range(6), k=rng.randint(1, 3)), rng.random() < 0.4) for _ in range(40)]
-    found = removal_effects(moves_of(spark, journeys), max_dense_states=0).collect()
-    assert_same_rows(found, effects_by_removal(journeys))
+    journeys.append((rng.choices(range(5, 60), k=50_000), True))
+    found = dict(removal_effects(moves_of(spark, journeys)).drop("credited_conversions").collect())
+    assert found == pytest.approx({c: e for c, e, _ in effects_by_removal(journeys)}, abs=1e-9)
+
+
+@pytest.mark.parametrize("busy_from", [1, 10**6], ids=["running sums", "pairs"])
+def test_credits_add_up_for_the_shortest_half_life_that_is_accepted(spark, odd_dir, busy_from):
+    sides = read_events(spark, odd_dir).where(IS_CONVERSION), read_impressions(spark, odd_dir)
+    credits = shared_credit(*sides, timedelta(seconds=216), busy_from=busy_from)
+    linear, decayed = credits.selectExpr("sum(linear_credit)", "sum(decay_credit)").first()
+    assert decayed == pytest.approx(linear) and linear == pytest.approx(round(linear))
+    with pytest.raises(ValueError, match="at least 0:03:36"):
+        shared_credit(*sides, timedelta(minutes=1), busy_from=busy_from)
 
 
 def test_without_conversions_no_creative_has_an_effect(spark):
