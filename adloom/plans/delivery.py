@@ -118,6 +118,9 @@ def frequency_response(spark: SparkSession, data_dir: str, last_exposure: int =
     hot = find_hot_timelines("user_id", impression_timestamp=shown, event_timestamp=clicks)
     # A click stands in the timeline as a twin of its last touch, and so gets the same number.
     twins = last_touches(clicks, shown, ["ad_creative_id"], hot=hot)
+    if hot:
+        # A timeline with hot users reads its input twice, which would double the first one's work.
+        twins = materialize(twins, "twins")
     numbered = running_totals(
         stack([shown, twins]).where(all_present(*keys, "impression_timestamp")),
         keys,
@@ -150,6 +153,36 @@ def bid_segment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_segment.groupBy("segment", "exchange_name").agg(*demand)
 
 
+def segment_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which targeting segments convert above average for each campaign.
+
+    The population is all users with a bid request, and a user is in every segment of any of theirs.
+    Returns per segment and campaign with a converter: the segment's users, its converters, their
+    share as `segment_rate`, the same for the population as `base_rate`, and the ratio as `lift`.
+    """
+    bids = spread_over_cores(read_bids(spark, data_dir).select("user_id", "ad_targeting_criteria"))
+    # The population rides along as one more segment, which has no name.
+    memberships = with_targeting_fields(bids.where(all_present("user_id"))).selectExpr(
+        "user_id", "explode(array_append(coalesce(segments, array()), NULL)) AS segment"
+    )
+    members = materialize(memberships.distinct(), "segment-members")
+    conversions = read_events(spark, data_dir).where(IS_CONVERSION)
+    converters = conversions.select("user_id", "ad_campaign_id").dropna().distinct()
+    sizes = members.groupBy("segment").agg(*named(n_users="count(*)"))
+    by_pair = members.join(converters, "user_id").groupBy("segment", "ad_campaign_id")
+    sized = with_columns(
+        stack([by_pair.agg(*named(n_converters="count(*)")), sizes]),
+        n_segment_users="max(n_users) OVER (PARTITION BY segment)",
+    )
+    rated = with_columns(sized.where("n_converters > 0"), segment_rate="n_converters / n_segment_users")
+    base_rate = "max(if(segment IS NULL, segment_rate, NULL)) OVER (PARTITION BY ad_campaign_id)"
+    compared = with_columns(rated, base_rate=base_rate).where("segment IS NOT NULL")
+    return compared.selectExpr(
+        *("segment", "ad_campaign_id", "n_segment_users", "n_converters"),
+        *("segment_rate", "base_rate", "segment_rate / base_rate AS lift"),
+    )
+
+
 def exchange_floor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the floor prices of each exchange and slot, to see what a bid must be to compete.
 

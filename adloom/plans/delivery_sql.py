@@ -1,7 +1,7 @@
 """What the reports of `delivery` return, in DuckDB SQL."""
 
 from adloom.plans.cleaning_sql import ENRICH_WITH_PROFILES, STANDARDIZE_BIDS
-from adloom.plans.shared_sql import HOST, LAST_TOUCHES
+from adloom.plans.shared_sql import CONVERSIONS, HOST, LAST_TOUCHES
 
 _CREDITED_IMPRESSIONS = f"""(
     SELECT i.*, count(*) FILTER (kind = 'click') AS clicks,
@@ -66,6 +66,22 @@ FROM (SELECT *, unnest(if(segments = [], [NULL], segments)) AS segment FROM ({ST
 GROUP BY ALL
 """
 
+SEGMENT_CAMPAIGN_LIFT = f"""
+WITH members AS (
+    SELECT *, count(*) OVER (PARTITION BY segment) AS n_segment_users
+    FROM (SELECT DISTINCT user_id, unnest(segments) AS segment FROM ({STANDARDIZE_BIDS}))
+    WHERE user_id IS NOT NULL),
+converters AS (
+    SELECT *, count(*) OVER (PARTITION BY ad_campaign_id)
+        / (SELECT count(DISTINCT user_id) FROM bid_requests) AS base_rate
+    FROM (SELECT DISTINCT user_id, ad_campaign_id FROM {CONVERSIONS})
+    WHERE ad_campaign_id IS NOT NULL AND user_id IN (SELECT user_id FROM bid_requests))
+SELECT segment, ad_campaign_id, n_segment_users, count(*) AS n_converters,
+    n_converters / n_segment_users AS segment_rate, base_rate, segment_rate / base_rate AS lift
+FROM members JOIN converters USING (user_id)
+GROUP BY segment, ad_campaign_id, n_segment_users, base_rate
+"""
+
 EXCHANGE_FLOOR_PRICES = f"""
 SELECT exchange_name, slot, count(*) AS n_priced, avg(floor_cents) AS mean_cents,
     quantile_cont(floor_cents, 0.25) AS p25_cents, quantile_cont(floor_cents, 0.5) AS median_cents,
