@@ -13,11 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.jobs import Job, find_jobs, writes_tables
+from adloom.plans.ingest import Source, next_offsets
 from adloom.plans.load import load_feeds
 from adloom.session import build_session
 from adloom.sources import files, topics
+from adloom.storage.progress import unread_files
 from adloom.storage.warehouse import Warehouse
-from adloom.streaming.ingest import start_bid_merge, start_click_folder, start_impression_merge
+from adloom.streaming.alerts import start_feed_watch
+from adloom.streaming.following import FOLLOWERS, follow_staging
+from adloom.streaming.ingest import live_bid_frames, live_folder, serve_latest
+from adloom.streaming.loading import LiveFeed
 from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, FEEDS, IMPRESSIONS, Feed
 
 _OUTPUT_HELP = "a new folder for the whole result, instead of showing its start"
@@ -66,23 +71,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
-    load = commands.add_parser("load", help="take new input through staging to serving")
-    load.add_argument("--impressions", required=True, help="a folder of JSON lines, or a topic")
-    load.add_argument("--clicks", required=True, help="a folder of CSV files")
-    load.add_argument("--bids", required=True, help="a folder of Avro files, or a topic")
-    load.add_argument("--warehouse", required=True, help="the folder of the tables")
-    load.add_argument("--kafka", **_KAFKA_OPTION)
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--impressions", required=True, help="a folder of JSON lines, or a topic")
+    feeds.add_argument("--clicks", required=True, help="a folder of CSV files")
+    feeds.add_argument("--bids", required=True, help="a folder of Avro files, or a topic")
+    feeds.add_argument("--warehouse", required=True, help="the folder of the tables")
+    feeds.add_argument("--kafka", **_KAFKA_OPTION)
+
+    load = commands.add_parser("load", parents=[feeds], help="take new input through to serving")
     load.add_argument(
         "--since", type=date.fromisoformat, help="don't look at input received before this day"
     )
     load.set_defaults(command=_load)
 
-    watch = commands.add_parser("watch", help="load the three feeds in real time, until stopped")
-    watch.add_argument("--impressions", required=True, help="a topic of JSON messages")
-    watch.add_argument("--clicks", required=True, help="a folder of CSV files")
-    watch.add_argument("--bids", required=True, help="a topic of Avro messages")
-    watch.add_argument("--warehouse", required=True, help="the folder of the tables")
-    watch.add_argument("--kafka", required=True, **_KAFKA_OPTION)
+    watch = commands.add_parser("watch", parents=[feeds], help="load and alert in real time")
+    watch.add_argument(
+        "--follow", nargs="+", default=[], choices=FOLLOWERS, help="live jobs on the staged rows"
+    )
     watch.add_argument("--batch-size", type=int, help="the most messages of a topic at a time")
     watch.set_defaults(command=_watch)
 
@@ -122,7 +127,8 @@ def _run(options: argparse.Namespace) -> int:
 def _load(options: argparse.Namespace) -> int:
     """Exits with 1 if the latest run ended in an error, so that a scheduler notices."""
     spark = build_session("adloom load")
-    runs = load_feeds(Warehouse(spark, options.warehouse), _sources(spark, options))
+    warehouse = Warehouse(spark, options.warehouse)
+    runs = load_feeds(warehouse, {feed: _source(warehouse, feed, options) for feed in FEEDS})
     newest_first = runs.orderBy("run_date", "feed", ascending=[False, True])
     newest_first.show()
     latest = newest_first.first()
@@ -130,16 +136,14 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _watch(options: argparse.Namespace) -> int:
-    """Ends as soon as one of the streams does, so that a supervisor can start all three again."""
+    """Ends as soon as one of the streams does, so that a supervisor can start them all again."""
     spark = build_session("adloom watch")
     warehouse = Warehouse(spark, options.warehouse)
-    servers, schemas = options.kafka
-    shown = topics.stream_topic(spark, servers, options.impressions, options.batch_size)
-    bids = topics.stream_topic(spark, servers, options.bids, options.batch_size)
+    feeds = {feed: _live_feed(spark, feed, options) for feed in FEEDS}
     try:
-        start_impression_merge(topics.impression_messages(shown), warehouse)
-        start_click_folder(options.clicks, warehouse)
-        start_bid_merge(topics.bid_frames(bids), warehouse, lambda: _read_registry(spark, schemas))
+        start_feed_watch(feeds, warehouse, then=[serve_latest], by_partition=bool(options.kafka))
+        for name in options.follow:
+            follow_staging(warehouse, name)
         spark.streams.awaitAnyTermination()
     finally:
         for query in spark.streams.active:
@@ -167,19 +171,28 @@ def _compact(options: argparse.Namespace) -> int:
     return 0
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[Feed, DataFrame]:
-    since = options.since
-    if options.kafka:
-        servers, schemas = options.kafka
-        records = topics.read_topic(spark, servers, options.impressions, since)
-        shown = topics.impression_messages(records)
-        frames = topics.bid_frames(topics.read_topic(spark, servers, options.bids, since))
-        bids = topics.bid_messages(frames, _read_registry(spark, schemas))
-    else:
-        shown = files.read_impression_files(spark, options.impressions, since)
-        bids = files.read_bid_files(spark, options.bids, since)
-    clicks = files.read_click_files(spark, options.clicks, since)
-    return {IMPRESSIONS: shown, CLICKS: clicks, BIDS: bids}
+def _source(warehouse: Warehouse, feed: Feed, options: argparse.Namespace) -> Source:
+    """A folder's unread files, or a topic from the saved offsets on."""
+    spark, place, since = warehouse.spark, getattr(options, feed.name), options.since
+    if not options.kafka or feed is CLICKS:
+        paths, progress = unread_files(warehouse, place, f"{feed.name}-files")
+        return Source(files.READERS[feed](spark, paths, since), None if since else progress)
+    servers, schemas = options.kafka
+    records = topics.read_topic(spark, servers, place, since, next_offsets(warehouse, feed))
+    if feed is IMPRESSIONS:
+        return Source(topics.impression_messages(records))
+    return Source(topics.bid_messages(topics.bid_frames(records), _read_registry(spark, schemas)))
+
+
+def _live_feed(spark: SparkSession, feed: Feed, options: argparse.Namespace) -> LiveFeed:
+    place = getattr(options, feed.name)
+    if not options.kafka or feed is CLICKS:
+        return live_folder(spark, feed, place)
+    servers, schemas = options.kafka
+    records = topics.stream_topic(spark, servers, place, options.batch_size)
+    if feed is BIDS:
+        return live_bid_frames(topics.bid_frames(records), lambda: _read_registry(spark, schemas))
+    return LiveFeed(topics.impression_messages(records))
 
 
 def _read_registry(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ with bytes left over. Here each row has its own writer schema, and any flaw mark
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 
 _FIXED_WIDTHS = {"null": 0, "float": 4, "double": 8}
 _MAX_VARINT_BYTES = 10
+_CONTAINER_MAGIC, _SYNC_BYTES = b"Obj\x01", 16
 
 
 class _Cursor:
@@ -53,12 +55,9 @@ class _Cursor:
         bounds = np.append(np.column_stack([start, self.position[rows]]), len(self.data))
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.data)]
         texts = pa.Array.from_buffers(pa.large_binary(), 2 * len(rows), buffers)[::2]
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            is_utf8 = np.array([t.decode(errors="ignore").encode() == t for t in texts.to_pylist()])
-            self.is_sound[rows] &= is_utf8
-            return texts.take(pa.array(np.arange(len(rows)), mask=~is_utf8)).cast(pa.string())
+        decoded = _valid_texts(texts)
+        self.is_sound[rows] &= decoded.is_valid().to_numpy(zero_copy_only=False)
+        return decoded
 
     def read(self, rows: np.ndarray, avro_type: str) -> pa.Array | None:
         """Read a primitive. Only whole numbers and strings are returned; the rest is checked."""
@@ -89,29 +88,68 @@ class _Cursor:
         return [(rows[choice == place], _type_name(each)) for place, each in enumerate(declared)]
 
 
-def decode_records(bodies: pa.Array, schemas: pa.Array, wanted: pa.StructType) -> pa.StructArray:
-    """Decode each body with the schema beside it. Null if it is corrupt or has no schema.
+def decode_records(
+    bodies: pa.Array, schema_ids: pa.Array, schemas: Mapping[int, str], wanted: pa.StructType
+) -> pa.StructArray:
+    """Decode each body with the schema of its id. Null if it is corrupt or has no schema.
 
     The result has the `wanted` fields, which are null where the writer has none of that type.
     """
     cursor = _Cursor(bodies.fill_null(b""))
     found: dict[str, list[tuple[np.ndarray, pa.Array]]] = {field.name: [] for field in wanted}
-    coded = schemas.dictionary_encode()
-    schema_of_row = coded.indices.fill_null(-1).to_numpy()
-    for place, schema in enumerate(coded.dictionary.to_pylist()):
-        written_with_it = np.flatnonzero(schema_of_row == place)
-        for field in json.loads(schema)["fields"]:
+    schema_of_row = schema_ids.fill_null(-1).to_numpy()
+    known_ids = [number for number in np.unique(schema_of_row).tolist() if number in schemas]
+    for schema_id in known_ids:
+        written_with_it = np.flatnonzero(schema_of_row == schema_id)
+        for field in json.loads(schemas[schema_id])["fields"]:
             name = field["name"]
             for rows, avro_type in cursor.branches(written_with_it, field["type"]):
                 values = cursor.read(rows, avro_type)
                 if name in found and values is not None and values.type == wanted[name].type:
                     found[name].append((rows, values))
 
-    is_whole = cursor.is_sound & (cursor.position == cursor.end) & (schema_of_row >= 0)
+    is_whole = cursor.is_sound & (cursor.position == cursor.end) & np.isin(schema_of_row, known_ids)
     columns = [_scatter(found[field.name], field.type, len(bodies)) for field in wanted]
     return pa.StructArray.from_arrays(columns, fields=list(wanted), mask=pa.array(~is_whole))
 
 
+def count_container_records(content: bytes) -> int | None:
+    """How many records the blocks of a container file declare, or None if they aren't whole."""
+    if not content.startswith(_CONTAINER_MAGIC):
+        return None
+    cursor, file = _Cursor(pa.array([content], pa.large_binary())), np.array([0])
+    cursor.skip(file, len(_CONTAINER_MAGIC))
+    while cursor.is_sound[0] and (n_entries := cursor.read_long(file)[0]):
+        # A negative count is followed by the size of its entries, which are pairs of byte strings.
+        for _ in range(2 * int(n_entries) if n_entries > 0 else 1):
+            cursor.skip(file, cursor.read_long(file))
+            if not cursor.is_sound[0]:
+                return None
+
+    def marker() -> bytes:
+        (start,) = cursor.skip(file, _SYNC_BYTES)
+        return content[start : start + _SYNC_BYTES]
+
+    sync, n_records = marker(), 0
+    while cursor.is_sound[0] and cursor.position[0] < len(content):
+        n_records += int(cursor.read_long(file)[0])
+        cursor.skip(file, cursor.read_long(file))
+        if marker() != sync:
+            return None
+    return n_records if cursor.is_sound[0] else None
+
+
+def _valid_texts(texts: pa.Array) -> pa.Array:
+    """The bytes as strings, with null for those that aren't UTF-8. Halving narrows those down."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        if len(texts) == 1:
+            return pa.nulls(1, pa.string())
+        half = len(texts) // 2
+        return pa.concat_arrays([_valid_texts(texts[:half]), _valid_texts(texts[half:])])
+
+
 def _type_name(declared: Any) -> str:
     return declared["type"] if isinstance(declared, dict) else declared
 

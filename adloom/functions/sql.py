@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
+def is_among(expression: str, values: Collection[date | int | None]) -> str:
+    """Whether a date or whole number is one of `values`, with null matching null."""
+    known = [f"DATE '{v}'" if isinstance(v, date) else v for v in values if v is not None]
+    tests = [f"{expression} IN ({listed(known)})"] if known else []
+    return any_of([*tests, f"{expression} IS NULL"] if None in values else tests)
+
+
 def all_present(*columns: str) -> str:
     """Whether none of the columns is null, in a form that reaches the file scan."""
     return f"({' AND '.join(f'{name} IS NOT NULL' for name in columns)})"

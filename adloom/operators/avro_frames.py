@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from adloom.functions import avro
+from adloom.functions.sql import is_among
 from adloom.operators.rows import with_columns
 
 # The decoder travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(avro)
 
+# The registry travels with them too, so that a frame goes to Python with only its schema's id.
+_MAX_REGISTRY_BYTES = 64 << 20
+
 
 def decode_frames(frames: DataFrame, registry: DataFrame, record: StructType) -> DataFrame:
     """Add `schema_id`, `decode_status` and the fields of `record` to each row's `frame_bytes`.
@@ -22,23 +26,32 @@ def decode_frames(frames: DataFrame, registry: DataFrame, record: StructType) ->
     `registry` has one `schema_json` per `schema_id`. The status is 'ok', 'bad_frame',
     'unknown_schema' or 'corrupt'; the fields are null unless it is 'ok'.
     """
-    wanted = to_arrow_type(record)
+    wanted, schemas = to_arrow_type(record), _schemas(registry)
 
     @F.arrow_udf(record)
-    def decode(bodies: pa.Array, schemas: pa.Array) -> pa.Array:
-        return avro.decode_records(bodies, schemas, wanted)
+    def decode(bodies: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        return avro.decode_records(bodies, schema_ids, schemas, wanted)
 
     is_framed = "length(frame_bytes) >= 5 AND substr(frame_bytes, 1, 1) = X'00'"
     schema_id = f"if({is_framed}, bigint(conv(hex(substr(frame_bytes, 2, 4)), 16, 10)), NULL)"
-    decoded = (
-        with_columns(frames, schema_id=schema_id)
-        .join(registry, "schema_id", "left")
-        .withColumn("record", decode(F.expr("substr(frame_bytes, 6)"), "schema_json"))
-    )
-    status = """CASE
+    identified = with_columns(frames, schema_id=schema_id)
+    decoded = identified.withColumn("record", decode(F.expr("substr(frame_bytes, 6)"), "schema_id"))
+    status = f"""CASE
         WHEN schema_id IS NULL THEN 'bad_frame'
-        WHEN schema_json IS NULL THEN 'unknown_schema'
+        WHEN NOT {is_among("schema_id", schemas)} THEN 'unknown_schema'
         WHEN record IS NULL THEN 'corrupt'
         ELSE 'ok'
     END AS decode_status"""
     return decoded.selectExpr(*frames.columns, status, "schema_id", "record.*")
+
+
+def declared_records(content: str) -> Column:
+    """The records that a container file's bytes declare, or null if its blocks aren't whole."""
+    return F.udf(avro.count_container_records, "long", useArrow=True)(content)
+
+
+def _schemas(registry: DataFrame) -> dict[int, str]:
+    (n_bytes,) = registry.selectExpr("zeroifnull(sum(octet_length(schema_json)))").first()
+    if n_bytes > _MAX_REGISTRY_BYTES:
+        raise ValueError(f"a registry of {n_bytes} bytes is too large; pass only the topic's schemas")
+    return dict(registry.select("schema_id", "schema_json").dropna().collect())

@@ -40,6 +40,11 @@ def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def distinct_values(rows: DataFrame, expression: str) -> list:
+    """Bring the values of an expression that has few, such as a date, to the caller."""
+    return [value for (value,) in rows.selectExpr(expression).distinct().collect()]
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import named
+from adloom.functions.sql import is_among, named
 from adloom.operators.avro_frames import decode_frames
-from adloom.operators.rows import stack, with_columns
-from adloom.sources.tables import read_raw, read_table
+from adloom.operators.rows import distinct_values, stack, with_columns
+from adloom.sources.tables import read_table, received_since
+from adloom.storage.progress import Progress, unread_rows
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.tables import (
     BID_AVRO_FRAMES,
@@ -27,9 +30,10 @@ from adloom.tables import (
     Feed,
     Table,
 )
-from adloom.validation.bids import check_bids_by_row, check_bids_in_batches
+from adloom.validation.bids import STANDARD_RULES, check_bids_by_row, check_bids_in_batches
 from adloom.validation.clicks import check_click_lines
 from adloom.validation.impressions import check_impressions, check_with_repair
+from adloom.validation.rules import Rules
 
 log = logging.getLogger(__name__)
 
@@ -66,24 +70,54 @@ class LoadReport(NamedTuple):
     status: str
 
 
+class Source(NamedTuple):
+    """A feed's `raw` rows, and the `progress` to save once they are staged, if there is any."""
+
+    raw: DataFrame
+    progress: Progress | None = None
+
+    def stage(self, warehouse: Warehouse, feed: Feed, check: Check | None = None) -> LoadReport:
+        save = (lambda step, _: self.progress.save(step)) if self.progress else None
+        return stage_feed(warehouse, feed, self.raw, check, then=save)
+
+
+def stored_source(warehouse: Warehouse, feed: Feed, since: date | None = None) -> Source:
+    """The files of a feed's raw table that no load has read. With `since`, only part of them."""
+    unread = unread_rows(warehouse, feed.raw, "stage")
+    return Source(received_since(unread.rows, since), None if since else unread.progress)
+
+
 def stage_feed(
-    warehouse: Warehouse, feed: Feed, raw: DataFrame, check: Check | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    raw: DataFrame,
+    check: Check | None = None,
+    then: Callable[[Step, DataFrame], None] | None = None,
+    step_name: str | None = None,
 ) -> LoadReport:
     """Check the rows of `raw` that no earlier load has read, and stage or quarantine each.
 
     The receipts that say how far the feed has been read are saved in the same step as the rows,
-    so neither a rerun nor a restart loses or repeats one.
+    so neither a rerun nor a restart loses or repeats one. `then` may add writes to that step.
     """
-    unread = _unread(raw, warehouse.read(feed.receipts), feed)
-    with warehouse.step(f"stage-{feed.name}") as step:
+    unread = _unread(warehouse, feed, raw) if warehouse.version(feed.receipts) else raw
+    with warehouse.step(step_name or f"stage-{feed.name}") as step:
         checked = write_checked(step, feed, (check or STANDARD_CHECKS[feed])(unread))
         step.append(feed.receipts, _receipts(checked, feed))
+        if then:
+            then(step, checked)
         counts = checked.agg(*named(**_LOAD_COUNTS))
         report = LoadReport(*counts.selectExpr("*", LOAD_STATUS).first())
     log.info("loaded %s into staging: %s", feed.name, report)
     return report
 
 
+def next_offsets(warehouse: Warehouse, feed: Feed) -> dict[int, int]:
+    """For each topic partition that a load has read from, the offset after the highest one."""
+    receipts = warehouse.read(feed.receipts).groupBy("source_id")
+    return dict(receipts.agg(*named(next_offset="max(last_position) + 1")).collect())
+
+
 def write_checked(step: Step, feed: Feed, checked: DataFrame) -> DataFrame:
     """Append checked rows to staging or to the quarantine. Returns them, cached for the step."""
     # The raw text of a staged row is of no further use, and would double the size of the cache.
@@ -128,15 +162,21 @@ def ingest_click_files(
     return _staged_from_feed(_ingest(spark, data_dir, warehouse_dir, CLICKS), CLICKS)
 
 
-def ingest_bids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def ingest_bids(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    rules: Rules = STANDARD_RULES,
+) -> DataFrame:
     """Load the bid feed in batches of 100 that are staged or refused whole.
 
-    One record that breaks a column rule casts doubt on those around it, so its batch goes to the
-    quarantine. Messages that the consumer couldn't read are skipped and belong to no batch.
+    One record on which one of the `rules` fails or raises casts doubt on those around it, so its
+    batch goes to the quarantine. Unreadable messages are skipped and belong to no batch.
 
     Returns every row staged from a message, with its `message_id` and `batch_no`.
     """
-    return _staged_from_feed(_ingest(spark, data_dir, warehouse_dir, BIDS), BIDS)
+    check = partial(check_bids_in_batches, rules=rules)
+    return _staged_from_feed(_ingest(spark, data_dir, warehouse_dir, BIDS, check), BIDS)
 
 
 def ingest_bids_by_row(
@@ -209,7 +249,10 @@ def decode_bid_avro(
     def handled() -> DataFrame:
         return stack([warehouse.read(DECODED_BIDS), warehouse.read(UNREADABLE_FRAMES)])
 
-    frames = read_table(spark, data_dir, BID_AVRO_FRAMES).join(handled(), "message_id", "left_anti")
+    unread = unread_rows(warehouse, BID_AVRO_FRAMES, "decode")
+    frames = unread.rows
+    if unread.from_start:
+        frames = frames.join(handled(), "message_id", "left_anti")
     registry = read_table(spark, data_dir, BID_AVRO_SCHEMAS)
     with warehouse.step("decode-bids") as step:
         decoded = step.cache(
@@ -220,6 +263,7 @@ def decode_bid_avro(
         )
         step.append(DECODED_BIDS, decoded.where("decode_status = 'ok'"))
         step.append(UNREADABLE_FRAMES, decoded.where("decode_status <> 'ok'"))
+        unread.progress.save(step)
     return handled().selectExpr("message_id", "decode_status", "schema_id", *BIDS.columns)
 
 
@@ -231,34 +275,43 @@ def _ingest(
     check: Check | None = None,
 ) -> Warehouse:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    stage_feed(warehouse, feed, read_raw(spark, data_dir, feed), check)
+    stored_source(warehouse, feed).stage(warehouse, feed, check)
     return warehouse
 
 
 def _staged_from_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The staged rows without those that the warehouse started from, which have no lineage."""
-    staged = warehouse.read(feed.staging, skip_base=True).where("run_date IS NOT NULL")
+    staged = warehouse.read_written(feed.staging).where("run_date IS NOT NULL")
     return staged.selectExpr(*feed.lineage, *feed.columns)
 
 
-def _unread(raw: DataFrame, receipts: DataFrame, feed: Feed) -> DataFrame:
-    """Whole files without a receipt, or messages beyond the last offset read of their day."""
+def _unread(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+    """Whole files without a receipt, or the messages that aren't stored yet.
+
+    Offsets have holes, which a late export may fill. So where messages fall inside the range of a
+    receipt, the ids that were stored on its day decide.
+    """
+    receipts = warehouse.read(feed.receipts).withColumnRenamed("source_id", feed.source)
     if feed is CLICKS:
-        return raw.join(receipts.selectExpr("source_id AS file_id"), "file_id", "left_anti")
-    bookmarks = receipts.groupBy(*named(topic_partition="source_id"), "received_date").agg(
-        *named(last_position="max(last_position)", last_batch_no="max(last_batch_no)")
-    )
-    return (
-        with_columns(raw, received_date="date(received_at)")
-        .join(bookmarks, ["topic_partition", "received_date"], "left")
-        .where("last_position IS NULL OR topic_offset > last_position")
-        .selectExpr(*raw.columns, "last_batch_no")
-    )
+        return raw.join(receipts, "file_id", "left_anti")
+    ranges = raw.groupBy(feed.source).agg(*named(low="min(topic_offset)", high="max(topic_offset)"))
+    overlaps = receipts.join(ranges, feed.source).where("first_position <= high AND low <= last_position")
+    if days := distinct_values(overlaps, "run_date"):
+        tables = (feed.staging, feed.archive, feed.quarantine)
+        stored = stack(warehouse.read_written(table) for table in tables)
+        raw = raw.join(stored.where(is_among("run_date", days)), "message_id", "left_anti")
+    if "batch_no" not in feed.lineage:
+        return raw
+    batch = [feed.source, "received_date"]
+    numbers = receipts.groupBy(*batch).agg(*named(last_batch_no="max(last_batch_no)"))
+    dated = with_columns(raw, received_date="date(received_at)")
+    return dated.join(numbers, batch, "left").select(*raw.columns, "last_batch_no")
 
 
 def _receipts(checked: DataFrame, feed: Feed) -> DataFrame:
     source = named(received_date="date(received_at)", source_id=feed.source)
     progress = named(
+        first_position=f"min({feed.position})",
         last_position=f"max({feed.position})",
         last_batch_no="max(batch_no)" if "batch_no" in feed.lineage else "NULL",
         **_LOAD_COUNTS,

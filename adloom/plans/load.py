@@ -3,7 +3,8 @@
 There is one run per day on which input was received. Several pending days are caught up with in
 one pass over the data, with the same outcome as if each had been run in its turn.
 
-No input is loaded twice. Passing `since` also saves the scan of what was received before that day.
+A run opens only the raw files that no earlier one has read, and merges only what was staged since
+the last merge. Passing `since` also leaves out what was received before that day.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,14 @@ from adloom.functions.sql import listed, named, quoted
 from adloom.functions.time import date_literal
 from adloom.operators.merge import decide_in_turns, written_rows
 from adloom.operators.rows import stack, stack_labelled, with_columns
-from adloom.plans.ingest import LOAD_STATUS, stage_feed
-from adloom.plans.merge import set_keyless_aside
+from adloom.plans.ingest import LOAD_STATUS, Source, stored_source
+from adloom.plans.merge import set_keyless_aside, with_rivals
 from adloom.session import in_parallel, literal_rows, materialize
-from adloom.sources.tables import read_raw
+from adloom.storage.progress import unread_rows
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
-from adloom.tables import DATE, FEEDS, LONG, TEXT, TIME, Feed, Table
+from adloom.tables import BIDS, DATE, FEEDS, LONG, TEXT, TIME, Feed, Table
+from adloom.validation.bids import STANDARD_RULES, check_bids_in_batches
+from adloom.validation.rules import Rules
 
 log = logging.getLogger(__name__)
 
@@ -57,23 +61,28 @@ def create_tables(warehouse: Warehouse) -> None:
     warehouse.create(*[table for feed in FEEDS for table in (feed.staging, feed.serving)])
 
 
-def stage_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataFrame:
+def stage_feeds(
+    warehouse: Warehouse, sources: Mapping[Feed, Source], bid_rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Stage what is new in the three raw feeds. Returns the status of every run so far."""
+    checks = {BIDS: partial(check_bids_in_batches, rules=bid_rules)}
     with _errors_logged(warehouse, "staging"):
-        in_parallel(warehouse.spark, lambda feed: stage_feed(warehouse, feed, sources[feed]), FEEDS)
+        in_parallel(warehouse.spark, lambda f: sources[f].stage(warehouse, f, checks.get(f)), FEEDS)
         with warehouse.step("log-staging") as step:
             step.replace(STAGING_LOG, _run_statuses(warehouse))
     return warehouse.read(STAGING_LOG)
 
 
-def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataFrame:
+def load_feeds(
+    warehouse: Warehouse, sources: Mapping[Feed, Source], bid_rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Stage what is new, and merge on each day whose feeds all succeeded. Returns the load log.
 
     The three merges and their log entries are one step, so a stop at any point is harmless.
     """
     spark = warehouse.spark
     create_tables(warehouse)
-    runs = _pending_runs(stage_feeds(warehouse, sources), warehouse.read(LOAD_LOG))
+    runs = _pending_runs(stage_feeds(warehouse, sources, bid_rules), warehouse.read(LOAD_LOG))
     if runs:
         with _errors_logged(warehouse, "merge"), warehouse.step("merge-runs") as step:
             by_feed = in_parallel(spark, lambda feed: _merge_runs(step, feed, runs), FEEDS)
@@ -86,7 +95,11 @@ def load_feeds(warehouse: Warehouse, sources: Mapping[Feed, DataFrame]) -> DataF
 
 
 def stage_all_feeds(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    since: date | None = None,
+    bid_rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Stage all three feeds, and give each day's run a status.
 
@@ -96,11 +109,15 @@ def stage_all_feeds(
     Returns per `run_date` and `feed` the rows read and staged, and both statuses.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    return stage_feeds(warehouse, _raw_feeds(spark, data_dir, since))
+    return stage_feeds(warehouse, _raw_feeds(warehouse, since), bid_rules)
 
 
 def run_full_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    since: date | None = None,
+    bid_rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """Take the three feeds from raw input to serving, day by day. This is the main entry point.
 
@@ -111,11 +128,11 @@ def run_full_load(
     the staging and serving tables after the run.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    return load_feeds(warehouse, _raw_feeds(spark, data_dir, since))
+    return load_feeds(warehouse, _raw_feeds(warehouse, since), bid_rules)
 
 
-def _raw_feeds(spark: SparkSession, data_dir: str, since: date | None) -> dict[Feed, DataFrame]:
-    return {feed: read_raw(spark, data_dir, feed, since) for feed in FEEDS}
+def _raw_feeds(warehouse: Warehouse, since: date | None) -> dict[Feed, Source]:
+    return {feed: stored_source(warehouse, feed, since) for feed in FEEDS}
 
 
 def _run_statuses(warehouse: Warehouse) -> DataFrame:
@@ -145,33 +162,45 @@ def _pending_runs(staging_log: DataFrame, load_log: DataFrame) -> list[_Run]:
 
 
 def _merge_runs(step: Step, feed: Feed, runs: Sequence[_Run]) -> list[dict[str, object]]:
-    """Write what the merges of these runs leave in a serving table. Returns their log entries."""
-    # The rows that the warehouse started from were there before every run.
-    always = date_literal(date.min)
-    staged = step.warehouse.read(feed.staging)
-    staged = with_columns(staged, run_date=f"coalesce(run_date, {always})")
-    served = step.warehouse.read(feed.serving)
+    """Write what the merges of these runs leave in a serving table. Returns their log entries.
+
+    Merging an id's winner a second time changes nothing, so only ids with unmerged rows take part.
+    """
+    warehouse = step.warehouse
+    unmerged = unread_rows(warehouse, feed.staging, "load")
+    contenders = unmerged.rows if unmerged.from_start else with_rivals(warehouse, feed, unmerged.rows)
+    served = warehouse.read(feed.serving)
     set_keyless_aside(step, feed)
 
-    offered = with_columns(staged, turn=_first_merge_to_see_row(runs)).where("turn IS NOT NULL")
-    decided = decide_in_turns(offered, served, feed, cumulative=True)
+    offered = with_columns(contenders, turn=_first_merge_to_see_row(runs)).where("turn IS NOT NULL")
+    stored = served if unmerged.from_start else warehouse.lookup(feed.serving, unmerged.rows)
+    decided = decide_in_turns(offered, stored, feed, cumulative=True)
     decisions = materialize(decided.drop("old"), "decisions")
     step.upsert(feed.serving, written_rows(decisions.where("is_last_write"), feed))
 
+    # The sizes of whole tables come from their files' footers.
+    always = date_literal(date.min)
     tallied = [
         decisions.selectExpr("merge_action AS counted", "turn AS day"),
-        staged.selectExpr("'staged' AS counted", "run_date AS day"),
+        unmerged.rows.selectExpr("'unmerged' AS counted", f"coalesce(run_date, {always}) AS day"),
+        warehouse.read(feed.staging).selectExpr("'staged' AS counted", f"{always} AS day"),
         served.selectExpr("'served' AS counted", f"{always} AS day"),
     ]
     tallies = stack(tallied).groupBy("counted", "day").count().collect()
     counts = Counter({(counted, day): n for counted, day, n in tallies})
+    reached = max((run.horizon for run in runs if run.status == "SUCCESS"), default=None)
+    if reached and all(day <= reached for counted, day in counts if counted == "unmerged"):
+        unmerged.progress.save(step)
     return [_log_entry(feed, run, counts) for run in runs]
 
 
 def _first_merge_to_see_row(runs: Sequence[_Run]) -> str:
-    """The date of the first successful run that sees a staged row, or null if none does."""
+    """The date of the first successful run that sees a staged row, or null if none does.
+
+    The rows that the warehouse started from have no `run_date`, and every run sees them.
+    """
     candidates = [
-        f"if(run_date <= {date_literal(run.horizon)}, {date_literal(run.run_date)}, NULL)"
+        f"if(run_date > {date_literal(run.horizon)}, NULL, {date_literal(run.run_date)})"
         for run in runs
         if run.status == "SUCCESS"
     ]
@@ -182,13 +211,14 @@ def _log_entry(feed: Feed, run: _Run, counts: Counter[tuple[str, date]]) -> dict
     def total(counted: str, through: date) -> int:
         return sum(counts[what, day] for what, day in counts if what == counted and day <= through)
 
+    n_unseen = total("unmerged", date.max) - total("unmerged", run.horizon)
     return {
         "run_date": run.run_date,
         "feed": feed.name,
         "run_status": run.status,
         "n_insert": counts["insert", run.run_date],
         "n_update": counts["update", run.run_date],
-        "staging_rows": total("staged", run.horizon),
+        "staging_rows": counts["staged", date.min] - n_unseen,
         "serving_rows": counts["served", date.min] + total("insert", run.run_date),
         "n_input": run.n_input,
     }

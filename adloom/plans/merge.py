@@ -27,9 +27,17 @@ from adloom.operators.merge import (
     differs,
     written_rows,
 )
-from adloom.operators.rows import repeat_rows, stack, stack_labelled, with_columns, without_keys
+from adloom.operators.rows import (
+    distinct_values,
+    repeat_rows,
+    stack,
+    stack_labelled,
+    with_columns,
+    without_keys,
+)
 from adloom.session import in_parallel, literal_rows, materialize
 from adloom.sources.tables import read_staged, read_table
+from adloom.storage.progress import unread_rows
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.tables import (
     BIDS,
@@ -68,7 +76,24 @@ def write_merge(step: Step, feed: Feed, decisions: DataFrame) -> None:
 
 def set_keyless_aside(step: Step, feed: Feed) -> None:
     """Quarantine the staged rows without an id, which a merge would insert anew on every run."""
-    step.replace(feed.keyless, step.warehouse.read(feed.staging).where(f"{feed.key} IS NULL"))
+    staged = unread_rows(step.warehouse, feed.staging, "keyless")
+    if staged.has_changed:
+        write = step.replace if staged.from_start else step.append
+        write(feed.keyless, staged.rows.where(f"{feed.key} IS NULL"))
+        staged.progress.save(step)
+
+
+def with_rivals(warehouse: Warehouse, feed: Feed, staged: DataFrame) -> DataFrame:
+    """Some staged rows, and all others of their ids that might win against one of them.
+
+    A row can be staged after rows with a later `loaded_at`, as one recovered from quarantine is.
+    Files that were loaded wholly before these rows are skipped by their statistics.
+    """
+    (oldest,) = staged.selectExpr("min(loaded_at)").first()
+    if oldest is None:
+        return staged
+    rivals = warehouse.read(feed.staging).where(f"loaded_at >= {time_literal(oldest)}")
+    return rivals.join(staged.select(feed.key).distinct(), feed.key, "left_semi")
 
 
 def merge_feed(warehouse: Warehouse, feed: Feed, null_safe: bool = False) -> DataFrame:
@@ -173,7 +198,7 @@ def promote(warehouse: Warehouse) -> str:
 
     counts = in_parallel(warehouse.spark, attempt, FEEDS)
     status = "SUCCESS" if all(counts.values()) else "FAILURE"
-    run_no = 1 + sum(name.startswith("promotion-") for name in warehouse.finished_steps())
+    run_no = 1 + warehouse.parts.last_number(PROMOTION_LOG.name)
     run = {"run_no": run_no, "run_status": status}
     entries = [{**run, "feed": feed.name, **counts[feed]} for feed in FEEDS]
     with warehouse.step(f"promotion-{run_no}") as step:
@@ -228,31 +253,33 @@ def merge_incremental_loads(
 ) -> DataFrame:
     """Merge the loads after the bookmark, one day at a time, optionally only `through` a date.
 
-    Each day's rows and the bookmark are saved in one step, so no day is applied twice. Returns the
-    serving table with each row's `n_writes` and `last_write_date`.
+    Each day's rows and the bookmark are saved in one step, so no day is applied twice. Rows that
+    are staged later for a day up to the bookmark are merged first, unless their id has a newer one.
+
+    Returns the serving table with `n_writes`, the number of days whose rows were written to each
+    id, and its `last_write_date`.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    bookmark = Table(f"{feed.serving_name}_bookmark", {"load_date": DATE, "loaded_at": TIME})
-    pending = with_columns(warehouse.read(feed.staging), turn="date(loaded_at)")
-    if merged := warehouse.read(bookmark).first():
-        pending = pending.where(f"loaded_at > {time_literal(merged.loaded_at)}")
-    if through:
-        pending = pending.where(f"turn <= {date_literal(through)}")
-
-    decided = decide_in_turns(pending, warehouse.read(feed.serving), feed, cumulative=False)
-    with warehouse.step(f"set-aside-{feed.name}") as step:
-        set_keyless_aside(step, feed)
+    bookmark = f"{feed.serving_name}_bookmark"
+    unmerged = unread_rows(warehouse, feed.staging, "daily-merge")
+    pending = _in_turns(warehouse, feed, unmerged.rows, merged_through=warehouse.note(bookmark))
+    days = sorted(distinct_values(pending, "turn"))
+    due = [day for day in days if day <= (through or date.max)]
+    if due:
+        offered = pending.where(f"turn <= {date_literal(due[-1])}")
+        decided = decide_in_turns(offered, warehouse.read(feed.serving), feed, cumulative=False)
         decisions = materialize(decided, "decisions", folder_by="turn")
-    days = pending.groupBy(*named(load_date="turn")).agg(*named(loaded_at="max(loaded_at)"))
-    for day in sorted(days.collect()):
-        on_day = f"turn = {date_literal(day.load_date)}"
-        with warehouse.step(f"merge-{feed.name}-{day.load_date}") as step:
-            step.upsert(feed.serving, written_rows(decisions.where(on_day), feed))
-            step.append(feed.change_log, change_log(decisions.where(on_day), feed))
-            step.replace(bookmark, literal_rows(spark, [day.asDict()], bookmark.schema))
-
-    writes = warehouse.read(feed.change_log).groupBy(feed.key)
-    history = writes.agg(*named(n_writes="count(*)", last_write_date="max(date(loaded_at))"))
+    for day in due:
+        of_day = decisions.where(f"turn = {date_literal(day)}")
+        with warehouse.step(f"merge-{feed.name}-{day}") as step:
+            write_merge(step, feed, of_day)
+            step.append(feed.change_log, change_log(of_day, feed))
+            step.note(bookmark, day.isoformat())
+            if day == days[-1]:
+                unmerged.progress.save(step)
+
+    writes = warehouse.read(feed.change_log).selectExpr(feed.key, "date(loaded_at) AS day").distinct()
+    history = writes.groupBy(feed.key).agg(*named(n_writes="count(*)", last_write_date="max(day)"))
     served = warehouse.read(feed.serving).join(history, feed.key, "left")
     return with_columns(served, n_writes="coalesce(n_writes, 0)")
 
@@ -277,6 +304,18 @@ def compact_staging(
     return warehouse.read(feed.staging).selectExpr(*feed.columns, "loaded_at")
 
 
+def _in_turns(
+    warehouse: Warehouse, feed: Feed, staged: DataFrame, merged_through: str | None
+) -> DataFrame:
+    """Add the `turn` of each row: its day, or the last merged one if that is later."""
+    if merged_through is None:
+        return with_columns(staged, turn="date(loaded_at)")
+    is_late = f"date(loaded_at) <= DATE '{merged_through}'"
+    late = with_rivals(warehouse, feed, staged.where(is_late)).where(is_late)
+    turn = f"greatest(date(loaded_at), DATE '{merged_through}')"
+    return with_columns(stack([late, staged.where(f"NOT {is_late}")]), turn=turn)
+
+
 def _merge_and_count(warehouse: Warehouse, feed: Feed) -> dict[str, int]:
     """Merge a feed, and return the counts for the promotion log."""
     with warehouse.step(f"merge-{feed.name}") as step:

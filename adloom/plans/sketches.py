@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import all_present, named
 from adloom.functions.text import folded
-from adloom.functions.time import DAY, between_times, date_literal, midnight, seconds_between
+from adloom.functions.time import date_literal, seconds_between
 from adloom.operators.rows import stack_labelled, with_columns
-from adloom.sources.tables import read_events, read_impressions, read_staged
+from adloom.session import materialize_counted
+from adloom.sources.tables import read_days, read_events, read_impressions, read_staged
 from adloom.storage.warehouse import Warehouse, open_warehouse
-from adloom.tables import BYTES, DATE, LONG, TIMED_FEEDS, Table
+from adloom.tables import BYTES, DATE, IMPRESSIONS, LONG, TIMED_FEEDS, Table, by_date
 
 # Distinct-count sketches have 2^14 cells, for a standard error of 0.8%.
 _LOG_CELLS = 14
 _RANK_ACCURACY = 2_000
-_PAIR_BLOCKS = 8
-_TRACKED_ITEMS = 8_000
+_CAMPAIGNS_PER_BLOCK = 64
+# A sketch of n items undercounts by at most 4/n of the total. Spark tracks a million at most.
+_ERROR_PER_ITEM, _MAX_ERROR, _MAX_TRACKED_ITEMS = 4, 0.0005, 1_000_000
 _ITEM_SHARDS = 64
 
 DAILY_REACH = Table(
     "creative_daily_reach",
     {"ad_creative_id": LONG, "n_impressions": LONG, "users": BYTES, "impression_date": DATE},
-    split_by="impression_date",
+    split=by_date("impression_date"),
 )
 
 
@@ -40,20 +43,14 @@ def approx_rolling_reach(
     answers for any other range.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    shown = read_impressions(spark, data_dir)
-    if day:
-        start = midnight(day)
-        shown = shown.where(between_times("impression_timestamp", start, start + DAY))
+    shown = read_days(warehouse, IMPRESSIONS, [day]) if day else warehouse.read(IMPRESSIONS.serving)
     daily = (
         shown.where(all_present("ad_creative_id", "user_id", "impression_timestamp"))
         .groupBy("ad_creative_id", *named(impression_date="date(impression_timestamp)"))
         .agg(*named(n_impressions="count(*)", users=f"hll_sketch_agg(user_id, {_LOG_CELLS})"))
     )
     with warehouse.step("sketch-daily-reach") as step:
-        if day:
-            step.replace_dates(DAILY_REACH, daily, [day])
-        else:
-            step.replace(DAILY_REACH, daily)
+        step.replace(DAILY_REACH, daily, [day] if day else None)
     reach = named(
         n_impressions="max(if(age = 0, n_impressions, NULL))",
         reach_1d="max(if(age = 0, hll_sketch_estimate(users), NULL))",
@@ -80,7 +77,8 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many responding users each pair of campaigns has in all and in common.
 
     Returns `n_either` and `n_both` for every pair. Users are never paired: each campaign is reduced
-    to one sketch, and the pairs of sketches are divided over a grid of blocks.
+    to one sketch, and the pairs of sketches are divided over one triangle of a grid, whose
+    blocks stay the same size however many campaigns there are.
     """
     audiences = (
         read_events(spark, data_dir)
@@ -88,19 +86,23 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ad_campaign_id")
         .agg(*named(users=f"theta_sketch_agg(user_id, {_LOG_CELLS})"))
     )
+    audiences, n_campaigns = materialize_counted(audiences, "audiences")
+    last_block = n_campaigns // _CAMPAIGNS_PER_BLOCK
+    placed = with_columns(audiences, block=f"pmod(hash(ad_campaign_id), {last_block + 1})")
 
-    def side(own: str, other: str) -> DataFrame:
-        return audiences.selectExpr(
-            f"ad_campaign_id AS campaign_{own}",
+    def side(own: str, other: str, others: str) -> DataFrame:
+        return placed.selectExpr(
+            f"ad_campaign_id AS id_{own}",
             f"users AS users_{own}",
-            f"pmod(hash(ad_campaign_id), {_PAIR_BLOCKS}) AS block_{own}",
-            f"explode(sequence(0, {_PAIR_BLOCKS - 1})) AS block_{other}",
+            f"block AS block_{own}",
+            f"explode(sequence({others})) AS block_{other}",
         )
 
-    pairs = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"])
-    return pairs.where("campaign_a < campaign_b").selectExpr(
-        "campaign_a",
-        "campaign_b",
+    lower, upper = side("a", "b", f"block, {last_block}"), side("b", "a", "0, block")
+    pairs = lower.join(upper.hint("merge"), ["block_a", "block_b"])
+    return pairs.where("block_a < block_b OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS campaign_a",
+        "greatest(id_a, id_b) AS campaign_b",
         f"theta_sketch_estimate(theta_union(users_a, users_b, {_LOG_CELLS})) AS n_either",
         "least(n_either, theta_sketch_estimate(theta_intersection(users_a, users_b))) AS n_both",
     )
@@ -132,8 +134,13 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The users and websites that have at least `min_share` of all impressions.
 
-    Counts are off by at most 0.05% of the total, so items just below the share may be listed too.
+    Counts are off by at most 0.05% of the total, or by a tenth of the share if that is less. So
+    items just below the share may be listed too.
     """
+    least_share = 10 * _ERROR_PER_ITEM / _MAX_TRACKED_ITEMS
+    if min_share < least_share:
+        raise ValueError(f"a sketch cannot find shares under {least_share}; count those exactly")
+    n_tracked = math.ceil(_ERROR_PER_ITEM / min(_MAX_ERROR, min_share / 10))
     items = read_impressions(spark, data_dir).selectExpr(
         f"pmod(spark_partition_id(), {_ITEM_SHARDS}) AS shard",
         f"stack(2, 'user', string(user_id), 'website', {folded('website')}) AS (dimension, item)",
@@ -142,14 +149,14 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float =
     shards = (
         items.where("item <> ''")
         .groupBy("dimension", "shard")
-        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(item, {_TRACKED_ITEMS})"))
+        .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(item, {n_tracked})"))
     )
     merged = shards.groupBy("dimension").agg(
-        *named(n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_ITEMS})")
+        *named(n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {n_tracked})")
     )
     heaviest = merged.selectExpr(
         "dimension",
-        f"inline(approx_top_k_estimate(sketch, {_TRACKED_ITEMS})) AS (item, n_estimate)",
+        f"inline(approx_top_k_estimate(sketch, {n_tracked})) AS (item, n_estimate)",
         "n_total",
     )
     return heaviest.where(f"n_estimate >= {min_share} * n_total")

@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.functions.sql import any_of, listed, named
+from adloom.functions.sql import any_of, is_among, named
 from adloom.functions.text import EVENT_COUNTS, event_kind
-from adloom.functions.time import DAY, between_times, date_literal, midnight
-from adloom.operators.merge import IS_WRITE
-from adloom.operators.rows import stack, with_columns
-from adloom.operators.touches import LOOKBACK, with_last_touch
+from adloom.operators.merge import IS_WRITE, written_rows
+from adloom.operators.restating import Days, affected_days, attributed_on
+from adloom.operators.rows import distinct_values, stack, with_columns
+from adloom.operators.touches import with_last_touch
 from adloom.plans.merge import pending_decisions, write_merge
+from adloom.session import in_parallel, materialize
+from adloom.sources.tables import read_days
 from adloom.storage.warehouse import Warehouse, open_warehouse
-from adloom.tables import CLICKS, DATE, IMPRESSIONS, LONG, TEXT, Table
+from adloom.tables import CLICKS, DATE, IMPRESSIONS, LONG, TEXT, TIMED_FEEDS, Feed, Table, by_date
 
 _TOUCH = {"impression_id": LONG, "ad_creative_id": LONG, "website": TEXT}
+_TOUCH_DETAILS = ["ad_creative_id", "website"]
 CAMPAIGN_EVENTS = Table(
     "campaign_events",
     {**CLICKS.record, **_TOUCH, "event_date": DATE},
-    split_by="event_date",
+    split=by_date("event_date"),
     sort_by=("ad_campaign_id", "event_timestamp"),
 )
+_COMPARED = [
+    (age, name) for age in ("old", "new") for name in ("event_date", "impression_id", "ad_creative_id")
+]
+ATTRIBUTION_CHANGES = Table(
+    "attribution_changes",
+    {CLICKS.key: LONG, "change_kind": TEXT}
+    | {f"{age}_{name}": CAMPAIGN_EVENTS.types[name] for age, name in _COMPARED},
+)
 
 _GROUP = {"event_date": DATE, "ad_campaign_id": LONG}
 DAILY_SUMMARY = Table(
-    "campaign_daily_summary", {**_GROUP, **dict.fromkeys(EVENT_COUNTS, LONG)}, split_by="event_date"
+    "campaign_daily_summary",
+    {**_GROUP, **dict.fromkeys(EVENT_COUNTS, LONG)},
+    split=by_date("event_date"),
 )
 _COUNTED = ("events", "clicks", "conversions")
 RESTATEMENTS = Table(
@@ -51,18 +65,13 @@ def publish_campaign_store(
     times of the first and last event. Events without a time are kept under a null date.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    events = with_columns(warehouse.read(CLICKS.serving), event_date="date(event_timestamp)")
-    shown = warehouse.read(IMPRESSIONS.serving)
-    if event_date:
-        start = midnight(event_date)
-        events = events.where(between_times("event_timestamp", start, start + DAY))
-        shown = shown.where(between_times("impression_timestamp", start - LOOKBACK, start + DAY))
-    attributed = with_last_touch(events, shown, ["ad_creative_id", "website"])
     with warehouse.step("publish-campaign-events") as step:
         if event_date:
-            step.replace_dates(CAMPAIGN_EVENTS, attributed, [event_date])
+            attributed = attributed_on([event_date], partial(read_days, warehouse), _TOUCH_DETAILS)
+            step.replace(CAMPAIGN_EVENTS, attributed, [event_date])
         else:
-            step.replace(CAMPAIGN_EVENTS, attributed)
+            step.replace(CAMPAIGN_EVENTS, _attribute_all(warehouse))
+            step.note(CAMPAIGN_EVENTS.name, _versions(warehouse, TIMED_FEEDS))
     contents = named(
         n_events="count(*)",
         n_attributed="count(impression_id)",
@@ -74,6 +83,42 @@ def publish_campaign_store(
     return warehouse.read(CAMPAIGN_EVENTS).groupBy("event_date").agg(*contents)
 
 
+def restate_attribution(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Merge staged impressions and events, and bring the published attribution up to date.
+
+    A late or corrected impression can win or lose events that weren't staged themselves. Only the
+    days that the merges can affect are read and replaced, in the same step as the merges.
+
+    Returns each event whose stored row changed, with its old and new date, impression and creative.
+    Its `change_kind` is the first that applies of 'new_event', 'event_corrected', 'reattributed'
+    (its last touch is another) and 'touch_corrected'.
+    """
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
+    _build_unless_current(warehouse, CAMPAIGN_EVENTS, TIMED_FEEDS, _attribute_all)
+    with warehouse.step("restate-attribution") as step:
+
+        def merge(feed: Feed) -> DataFrame:
+            writes = materialize(pending_decisions(warehouse, feed).where(IS_WRITE), "changes")
+            write_merge(step, feed, writes)
+            return writes
+
+        changes = in_parallel(spark, merge, TIMED_FEEDS)
+
+        def merged(feed: Feed, days: Days) -> DataFrame:
+            kept = read_days(warehouse, feed, days).join(changes[feed], feed.key, "left_anti")
+            written = written_rows(changes[feed], feed).select(*feed.columns)
+            return kept.unionByName(written.where(is_among(f"date({feed.time})", days)))
+
+        days = affected_days(changes)
+        restated = materialize(attributed_on(days, merged, _TOUCH_DETAILS), "restated")
+        step.replace(CAMPAIGN_EVENTS, restated, days)
+        step.replace(ATTRIBUTION_CHANGES, _changed(warehouse.read(CAMPAIGN_EVENTS, days), restated))
+        step.note(CAMPAIGN_EVENTS.name, [step.attempt.token] * len(TIMED_FEEDS))
+    return warehouse.read(ATTRIBUTION_CHANGES)
+
+
 def refresh_campaign_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -83,19 +128,19 @@ def refresh_campaign_daily(
     read and rewritten. Returns each day and campaign that changed, with its old and new counts.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    _summarize_unless_current(warehouse)
+    _build_unless_current(warehouse, DAILY_SUMMARY, [CLICKS], _summarize_all)
     with warehouse.step("refresh-campaign-daily") as step:
         changes = step.cache(pending_decisions(warehouse, CLICKS).where(IS_WRITE))
         write_merge(step, CLICKS, changes)
         versions = changes.selectExpr("stack(2, -1, old, 1, new) AS (sign, event)")
         shifts = step.cache(_summarize(versions.selectExpr("sign", "event.*"), ["sign"]))
-        dates = [day for (day,) in shifts.selectExpr("event_date").distinct().collect()]
-        is_touched = f"event_date IN ({listed(map(date_literal, dates)) or 'NULL'})"
-        restated = _restate(warehouse.read(DAILY_SUMMARY).where(is_touched), shifts)
+        dates = distinct_values(shifts, "event_date")
+        restated = _restate(warehouse.read(DAILY_SUMMARY, dates), shifts)
 
         counts = {f"n_{counted}": f"new_{counted}" for counted in _COUNTED}
         remaining = with_columns(restated.where("new_events > 0"), **counts)
-        step.replace_dates(DAILY_SUMMARY, remaining, dates)
+        step.replace(DAILY_SUMMARY, remaining, dates)
+        step.note(DAILY_SUMMARY.name, [step.attempt.token])
         has_changed = any_of(f"old_{counted} <> new_{counted}" for counted in _COUNTED)
         step.replace(RESTATEMENTS, restated.where(has_changed))
     return warehouse.read(RESTATEMENTS)
@@ -107,14 +152,45 @@ def _summarize(events: DataFrame, further_keys: Sequence[str] = ()) -> DataFrame
     return keyed.groupBy(*_GROUP, *further_keys).agg(*named(**EVENT_COUNTS))
 
 
-def _summarize_unless_current(warehouse: Warehouse) -> None:
-    """Build the summary anew if there is none, or if another job has merged events since."""
-    served_version = warehouse.version(CLICKS.serving)
-    step_name = f"summarize-{served_version}"
-    was_refreshed = warehouse.version(DAILY_SUMMARY) == served_version != "base"
-    if not was_refreshed and step_name not in warehouse.finished_steps():
-        with warehouse.step(step_name) as step:
-            step.replace(DAILY_SUMMARY, _summarize(warehouse.read(CLICKS.serving)))
+def _summarize_all(warehouse: Warehouse) -> DataFrame:
+    return _summarize(warehouse.read(CLICKS.serving))
+
+
+def _attribute_all(warehouse: Warehouse) -> DataFrame:
+    events = with_columns(warehouse.read(CLICKS.serving), event_date="date(event_timestamp)")
+    return with_last_touch(events, warehouse.read(IMPRESSIONS.serving), _TOUCH_DETAILS)
+
+
+def _versions(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[str | None]:
+    return [warehouse.version(feed.serving) for feed in feeds]
+
+
+def _build_unless_current(
+    warehouse: Warehouse, table: Table, feeds: Sequence[Feed], build: Callable[[Warehouse], DataFrame]
+) -> None:
+    """Build a derived table anew if there is none, or if another job has merged its feeds since."""
+    versions = _versions(warehouse, feeds)
+    if warehouse.note(table.name) != versions:
+        with warehouse.step(f"build-{table.name}") as step:
+            step.replace(table, build(warehouse))
+            step.note(table.name, versions)
+
+
+def _changed(stored: DataFrame, restated: DataFrame) -> DataFrame:
+    def differ(*columns: str) -> str:
+        return any_of(f"NOT old.{name} <=> new.{name}" for name in columns)
+
+    old = stored.selectExpr(CLICKS.key, "struct(*) AS old")
+    new = restated.selectExpr(CLICKS.key, "struct(*) AS new")
+    kind = f"""CASE
+        WHEN old IS NULL THEN 'new_event'
+        WHEN {differ(*CLICKS.values)} THEN 'event_corrected'
+        WHEN {differ("impression_id")} THEN 'reattributed'
+        WHEN {differ(*_TOUCH_DETAILS)} THEN 'touch_corrected'
+    END"""
+    values = {f"{age}_{name}": f"{age}.{name}" for age, name in _COMPARED}
+    compared = with_columns(new.join(old, CLICKS.key, "left"), change_kind=kind, **values)
+    return compared.where("change_kind IS NOT NULL")
 
 
 def _restate(stored: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the jobs of `stores` return, in DuckDB SQL."""
 
-from adloom.plans.shared_sql import KIND, LAST_TOUCHES, merged
-from adloom.tables import CLICKS
+from adloom.plans.shared_sql import KIND, LAST_TOUCHES, merged, with_last_touch
+from adloom.tables import CLICKS, IMPRESSIONS
 
 PUBLISH_CAMPAIGN_STORE = f"""
 SELECT CAST(e.event_timestamp AS DATE) AS event_date, count(*) AS n_events,
@@ -26,3 +26,23 @@ SELECT CAST(event_timestamp AS DATE) AS event_date, ad_campaign_id,
 FROM versions WHERE event_timestamp IS NOT NULL GROUP BY ALL
 HAVING old_events <> new_events OR old_clicks <> new_clicks OR old_conversions <> new_conversions
 """
+
+
+def _differ(*columns: str) -> str:
+    return " OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in columns)
+
+
+RESTATE_ATTRIBUTION = f"""
+SELECT n.click_conversion_id,
+    CASE WHEN o.click_conversion_id IS NULL THEN 'new_event'
+        WHEN {_differ(*CLICKS.values)} THEN 'event_corrected'
+        WHEN {_differ("impression_id")} THEN 'reattributed'
+        WHEN {_differ("ad_creative_id", "website")} THEN 'touch_corrected' END AS change_kind,
+    o.event_date AS old_event_date, o.impression_id AS old_impression_id,
+    o.ad_creative_id AS old_ad_creative_id, n.event_date AS new_event_date,
+    n.impression_id AS new_impression_id, n.ad_creative_id AS new_ad_creative_id
+FROM {with_last_touch(merged(CLICKS), merged(IMPRESSIONS))} n
+LEFT JOIN {with_last_touch("clicks_conversions", "ad_impressions")} o
+    ON o.click_conversion_id = n.click_conversion_id
+WHERE change_kind IS NOT NULL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -34,6 +36,7 @@ def build_session(app_name: str = "adloom", extra: Mapping[str, str] | None = No
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
         "spark.ui.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
@@ -43,14 +46,17 @@ def build_session(app_name: str = "adloom", extra: Mapping[str, str] | None = No
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave that setting unset. It then gets a temporary folder.
+    Only a local session may leave that setting unset. It then gets a temporary folder, which lasts
+    as long as the process.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="adloom-"))
+        own = tempfile.mkdtemp(prefix="adloom-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
 

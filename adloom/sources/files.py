@@ -1,32 +1,37 @@
 """Reading the three feeds from files: JSON lines, CSV and Avro containers.
 
-A file is known by its path and modification time, which also counts as its arrival. For the two
-message feeds each file plays the part of a topic partition, and a row's number that of its offset.
+A file is known by its path and its content, so touching it doesn't make it new. Its modification
+time counts as its arrival. For the two message feeds each file plays the part of a topic partition,
+and a row's number that of its offset.
 
-A load takes no file twice. Passing `since` also saves it from opening those of earlier days.
+Each reader takes a folder or a list of files. With `since` it doesn't open those of earlier days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from adloom.functions.sql import listed, named
 from adloom.functions.time import DAY, from_instant
+from adloom.operators.avro_frames import declared_records
 from adloom.operators.ordered import Slices, Total, running_totals
-from adloom.operators.rows import with_columns
-from adloom.tables import BIDS, CLICK_FILE_LINES
+from adloom.operators.rows import distinct_values, stack, with_columns
+from adloom.session import materialize
+from adloom.storage.files import as_pattern
+from adloom.tables import BIDS, CLICK_FILE_LINES, CLICKS, IMPRESSIONS, Feed
+
+Paths = str | Sequence[str]
 
 # The short name 'avro' is known only with an optional package; the reader itself ships with Spark.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_FILE_HASH = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
-_ORIGIN_OF_ROW = [
-    # Two bits stay free, so that a row's number can be added to its file's without overflow.
-    f"shiftrightunsigned({_FILE_HASH}, 2) AS file_id",
-    "_metadata.file_block_start AS block_start",
-    f"{from_instant('_metadata.file_modification_time')} AS received_at",
-]
+_LISTING = "path string, modificationTime timestamp_ltz, length long, content binary"
+_PATH_HASH = "xxhash64(_metadata.file_path) AS path_hash"
+_ARRIVAL = f"{from_instant('_metadata.file_modification_time')} AS received_at"
 _ENVELOPE_OF_ROW = [
     "file_id + line_no AS message_id",
     "file_id AS topic_partition",
@@ -35,50 +40,90 @@ _ENVELOPE_OF_ROW = [
 ]
 
 
-def read_impression_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
-    """Files with one JSON object per line, as impression messages."""
-    lines = number_lines(_with_origin(_reader(spark, since).text(path)))
-    return lines.where("trim(value) <> ''").selectExpr(*_ENVELOPE_OF_ROW, "value AS payload")
+class BidFiles(NamedTuple):
+    """The `files` with their `file_id`, `path` and `is_damaged`, and the `messages` they give."""
+
+    files: DataFrame
+    messages: DataFrame
 
 
-def read_click_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+def read_impression_files(spark: SparkSession, paths: Paths, since: date | None = None) -> DataFrame:
+    """Files with one JSON object per line, as impression messages. A blank line is one too."""
+    return _read_lines(spark, paths, since).selectExpr(*_ENVELOPE_OF_ROW, "value AS payload")
+
+
+def read_click_files(spark: SparkSession, paths: Paths, since: date | None = None) -> DataFrame:
     """CSV files as their numbered lines, so that each can be read by its own header."""
-    return click_lines(_with_origin(_reader(spark, since).text(path)))
+    lines = _read_lines(spark, paths, since).withColumnRenamed("value", "line_text")
+    return lines.select(*CLICK_FILE_LINES.columns)
+
+
+def read_bid_files(spark: SparkSession, paths: Paths, since: date | None = None) -> DataFrame:
+    """The messages of `open_bid_files`."""
+    return open_bid_files(spark, paths, since).messages
+
+
+def open_bid_files(spark: SparkSession, paths: Paths, since: date | None = None) -> BidFiles:
+    """Avro container files of under 2 GB, in any version of the schema, as bid messages.
+
+    Spark's reader would stop the job at a damaged file, or keep what comes before the damage
+    without a word. Here a file is damaged unless its blocks are whole and all the records that they
+    declare can be read. It then gives one message, whose `consumer_error` names it.
+    """
+    reader = _reader(spark, since).option("ignoreCorruptFiles", True)
+    records = _with_origin(reader.load(paths, AVRO_FORMAT, BIDS.serving.schema))
+    contents = _reader(spark, since).load(paths, "binaryFile")
+    described = contents.selectExpr(_PATH_HASH, _ARRIVAL, "path", "content")
+    declared = with_columns(described, file_id=_file_id("content"))
+    declared = declared.withColumn("n_declared", declared_records("content")).drop("content")
+    counted = declared.join(records.groupBy("path_hash").count(), "path_hash", "left")
+    files = materialize(with_columns(counted, is_damaged="NOT n_declared <=> nvl(count, 0)"), "files")
+    intact = files.where("NOT is_damaged").select("path_hash", "file_id")
+    damaged = with_columns(
+        files.where("is_damaged"), line_no="0L", consumer_error="'damaged_file: ' || path"
+    )
+    messages = stack([_numbered(records).join(intact, "path_hash"), damaged])
+    return BidFiles(files, messages.selectExpr(*_ENVELOPE_OF_ROW, "consumer_error", *BIDS.columns))
 
 
-def watch_click_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of the CSV files that appear in a folder. Pass each batch to `click_lines`."""
-    return _with_origin(spark.readStream.text(path))
+READERS = {IMPRESSIONS: read_impression_files, CLICKS: read_click_files, BIDS: read_bid_files}
 
 
-def click_lines(texts: DataFrame) -> DataFrame:
-    """Number the lines of whole files, in the layout of `CLICK_FILE_LINES`."""
-    lines = number_lines(texts).withColumnRenamed("value", "line_text")
-    return lines.selectExpr(*CLICK_FILE_LINES.columns)
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the `path` of each file that appears. Pass its batches to `read_listed`."""
+    listing = spark.readStream.load(folder, "binaryFile", _LISTING, recursiveFileLookup=True)
+    return listing.select("path")
 
 
-def read_bid_files(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
-    """Avro container files, of any version of the schema, as bid messages."""
-    records = _reader(spark, since).load(path, format=AVRO_FORMAT, schema=BIDS.serving.schema)
-    return number_lines(_with_origin(records)).selectExpr(
-        *_ENVELOPE_OF_ROW, "string(NULL) AS consumer_error", *BIDS.columns
-    )
+def read_listed(feed: Feed, listing: DataFrame) -> DataFrame:
+    """The raw rows of a feed in the files of a batch of `watch_folder`."""
+    paths = [as_pattern(path) for path in distinct_values(listing, "path")]
+    return READERS[feed](listing.sparkSession, paths)
+
+
+def _read_lines(spark: SparkSession, paths: Paths, since: date | None) -> DataFrame:
+    lines = _with_origin(_reader(spark, since).load(paths, "text"))
+    checksums = ("count(*)", "sum(hash(value))", "bit_xor(xxhash64(value))")
+    files = lines.groupBy("path_hash").agg(*named(file_id=_file_id(listed(checksums))))
+    return _numbered(lines).join(materialize(files, "files"), "path_hash")
 
 
-def number_lines(rows: DataFrame) -> DataFrame:
+def _file_id(content: str) -> str:
+    """Two bits stay free, so that a row's number can be added to its file's without overflow."""
+    return f"shiftrightunsigned(xxhash64(path_hash, {content}), 2)"
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
     """Add `line_no` to rows that come straight from a scan. A large file stays split in blocks."""
     in_scan_order = with_columns(rows, _place="monotonically_increasing_id()")
-    numbered = running_totals(
-        in_scan_order, ["file_id"], "_place", {"line_no": Total("sum", "1")}, Slices("block_start")
-    )
-    return numbered.drop("_place", "block_start")
+    count = {"line_no": Total("sum", "1")}
+    return running_totals(in_scan_order, ["path_hash"], "_place", count, Slices("block_start"))
 
 
 def _reader(spark: SparkSession, since: date | None) -> DataFrameReader:
-    if since is None:
-        return spark.read
-    return spark.read.options(modifiedAfter=f"{since - DAY}T23:59:59", timeZone="UTC")
+    reader = spark.read.option("recursiveFileLookup", True)
+    return reader.options(modifiedAfter=f"{since - DAY}T23:59:59", timeZone="UTC") if since else reader
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", *_ORIGIN_OF_ROW)
+    return scan.selectExpr("*", _PATH_HASH, _ARRIVAL, "_metadata.file_block_start AS block_start")

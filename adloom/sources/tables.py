@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,24 @@ def read_raw(
     spark: SparkSession, data_dir: str, feed: Feed, since: date | None = None
 ) -> DataFrame:
     """A feed's raw messages or lines, or those `since` a day, ready to be parsed on all cores."""
-    rows = spread_over_cores(read_table(spark, data_dir, feed.raw))
+    return received_since(read_table(spark, data_dir, feed.raw), since)
+
+
+def received_since(raw: DataFrame, since: date | None) -> DataFrame:
+    rows = spread_over_cores(raw)
     return rows.where(f"received_at >= {time_literal(midnight(since))}") if since else rows
 
 
+def read_days(warehouse: Warehouse, feed: Feed, days: Collection[date | None]) -> DataFrame:
+    """A feed's served rows of these days, from their folders alone. None stands for no time."""
+    rows = warehouse.read(feed.serving, days)
+    if None in days or not days:
+        return rows
+    # A table that still lies in its base has no folders, but there the scan can use these bounds.
+    first, last = (time_literal(midnight(day)) for day in (min(days), max(days)))
+    return rows.where(f"{feed.time} >= {first} AND {feed.time} < {last} + INTERVAL 1 DAY")
+
+
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's staged records with their `loaded_at`, without the lineage columns."""
     return read_table(spark, data_dir, feed.staging).selectExpr(*feed.columns, "loaded_at")

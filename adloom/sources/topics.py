@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from datetime import UTC, date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from adloom.session import materialize
 from adloom.tables import BIDS, ENVELOPE
 
 _OFFSET_BITS = 48
+# Files count as partitions too, but their numbers are far beyond those of a topic.
+_MAX_PARTITIONS = 1 << (63 - _OFFSET_BITS)
+_EARLIEST = -2
 _ENVELOPE_OF_RECORD = [
     f"shiftleft(bigint(`partition`), {_OFFSET_BITS}) + `offset` AS message_id",
     "bigint(`partition`) AS topic_partition",
@@ -21,14 +26,24 @@ _ENVELOPE_OF_RECORD = [
 
 
 def topic_options(
-    servers: str, topic: str, batch_size: int | None = None, since: date | None = None
+    servers: str,
+    topic: str,
+    batch_size: int | None = None,
+    since: date | None = None,
+    offsets: Mapping[int, int] | None = None,
 ) -> dict[str, str]:
-    """Options to read a topic from its start or a day, at most `batch_size` records a time."""
+    """Options to read a topic, at most `batch_size` records a time.
+
+    It is read from a day, else from the `offsets` of its partitions, else from its start.
+    """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if since:
         start = midnight(since).replace(tzinfo=UTC)
         options["startingTimestamp"] = str(int(start.timestamp()) * 1000)
         options["startingOffsetsByTimestampStrategy"] = "latest"
+    elif known := [number for number in offsets or () if number < _MAX_PARTITIONS]:
+        starts = {number: offsets.get(number, _EARLIEST) for number in range(max(known) + 1)}
+        options["startingOffsets"] = json.dumps({topic: starts})
     else:
         options["startingOffsets"] = "earliest"
     if batch_size:
@@ -37,14 +52,25 @@ def topic_options(
 
 
 def read_topic(
-    spark: SparkSession, servers: str, topic: str, since: date | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    since: date | None = None,
+    offsets: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """The records that a topic holds now. A load skips those that it has read before.
+    """The records that a topic holds now, from where `topic_options` says.
 
-    They are saved to scratch space, since a topic that is scanned twice has grown in between.
+    They are saved to scratch space, since a topic that is scanned twice has grown in between. If
+    it has partitions beyond those of `offsets`, it is read from its start this once.
     """
-    records = spark.read.load(format="kafka", **topic_options(servers, topic, since=since))
-    return materialize(records.select("partition", "offset", "timestamp", "value"), "topic")
+    options = topic_options(servers, topic, since=since, offsets=offsets)
+    records = spark.read.load(format="kafka", **options)
+    try:
+        return materialize(records.select("partition", "offset", "timestamp", "value"), "topic")
+    except Exception as error:
+        if not offsets or "KAFKA_START_OFFSET_DOES_NOT_MATCH_ASSIGNED" not in str(error):
+            raise
+        return read_topic(spark, servers, topic)
 
 
 def stream_topic(

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder. A folder has no length.
+_STATUS = re.compile(r"path=(.*); isDirectory=\w+(?:; length=(\d+))?.*; modification_time=(\d+)")
+
+
+def as_pattern(path: str) -> str:
+    """The pattern that names only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
 class FileSystem:
     """The file system that holds `path`. It can list, create and rename, but never deletes."""
@@ -41,12 +51,26 @@ class FileSystem:
         listing = self._to_sequence(paths).mkString("\n")
         return sorted(path.rsplit("/", 1)[-1] for path in listing.split("\n") if path)
 
+    def stamps(self, path: str) -> dict[str, str]:
+        """The size and time of each data file at or under a path, by its full name."""
+        listing = self._to_sequence(self._system.listStatus(self._path(path))).mkString("\n")
+        found = {}
+        for entry, size, time in _STATUS.findall(listing):
+            if not entry.rsplit("/", 1)[-1].startswith(("_", ".")):
+                found |= {entry: f"{size}@{time}"} if size else self.stamps(entry)
+        return found
+
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
 
     def rename(self, source: str, target: str) -> None:
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+        paths = self._path(source), self._path(target)
+        try:
+            is_done = not self.exists(target) and self._system.rename(*paths)
+        except Py4JJavaError as error:
+            raise OSError(f"cannot rename {source} to {target}") from error
+        if not is_done:
             raise OSError(f"cannot rename {source} to {target}")
 
     def read_text(self, path: str) -> str:

@@ -1,40 +1,45 @@
 """A folder of Parquet tables that jobs can write to and be stopped at any moment.
 
 Plain Parquet has no MERGE, and overwriting a folder loses it if the job dies. So nothing here is
-overwritten or deleted. A job works in steps; each write of a step goes to a new folder
-`<table>/part=<number>-<mode>-<token>`, and the step ends by creating one marker for its token.
-Readers see only the parts that have a marker, so a step's tables change together or not at all.
+overwritten or deleted. A job works in steps, whose writes go to new folders and take effect
+together (see `parts`). An upsert is resolved as it is written, by replacing the dates or id ranges
+that it touches. Every read is therefore a plain scan.
 
 One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import copy
+import json
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from datetime import date
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.operators.rows import latest_per_key, without_keys
+from adloom.functions.sql import any_of, is_among, named
+from adloom.operators.rows import distinct_values, with_columns, without_keys
 from adloom.session import cached, in_job_group, literal_rows, scratch_folder, write_parquet
 from adloom.storage.files import FileSystem
-from adloom.tables import Table
+from adloom.storage.parts import ADDS, MARKERS, REPLACES, Attempt, Part, Parts
+from adloom.tables import Table, by_id_range
 
-_STEPS = "_steps"
-_DEFINITION = "_table.json"
-_ADDS, _REPLACES = "adds", "replaces"
-_NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+log = logging.getLogger(__name__)
 
+# Values of a table's split column, such as dates.
+Splits = Collection[date | int | None]
 
-class _Part(NamedTuple):
-    path: str
-    number: str
-    mode: str
-    token: str
+_DEFINITION = "_table.json"
+# In each part of a split table: the part that holds each split, as of that step.
+_SPLITS = "_splits.json"
+_NOTES, _NOTE = "_notes", "note.json"
+_NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
+# A filter of more ranges costs more than the row groups that it skips.
+_MAX_PUSHED_RANGES = 64
 
 
 class Warehouse:
@@ -48,15 +53,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
+        self.parts = Parts(self.files, self.root)
+        self.checkpoints = "_checkpoints"
         given = FileSystem(spark, base).absolute(base) if base else ""
         self.base = self.remember("_base", lambda: given)
         if given and given != self.base:
             raise ValueError(f"the warehouse {root} starts from '{self.base}', not from '{base}'")
-        self.files.make_folder(f"{self.root}/{_STEPS}")
+        self.files.make_folder(f"{self.root}/{MARKERS}")
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
-        return FileSystem(spark, root).exists(f"{root}/{_STEPS}")
+        return FileSystem(spark, root).exists(f"{root}/{MARKERS}")
+
+    def with_checkpoints(self, folder: str) -> Warehouse:
+        """The same tables, for streaming queries that keep their progress in another folder."""
+        other = copy.copy(self)
+        other.checkpoints = folder
+        return other
 
     def remember(self, name: str, decide: Callable[[], str]) -> str:
         """A short text that is decided the first time it is asked for, and never changes."""
@@ -65,6 +78,10 @@ class Warehouse:
             self.files.write_text(path, decide())
         return self.files.read_text(path)
 
+    def note(self, name: str) -> Any:
+        """What the last step noted under this name, such as how far a job has read, or None."""
+        return self._last_json(f"{_NOTES}/{name}", _NOTE)
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are missing. Raise if one exists with another definition."""
         for table in tables:
@@ -77,122 +94,139 @@ class Warehouse:
         paths = [f"{self.root}/{name}/{_DEFINITION}" for name in self.files.names(self.root)]
         return [Table.from_json(self.files.read_text(p)) for p in paths if self.files.exists(p)]
 
-    def read(self, table: Table, skip_base: bool = False) -> DataFrame:
-        """The table as it is now. Later steps don't change what the DataFrame returns.
-
-        `skip_base` saves the scan of the base for a reader who would filter its rows out anyway.
+    def read(self, table: Table, splits: Splits | None = None) -> DataFrame:
+        """The table as it is now, or only some `splits` of it. Later steps don't change that."""
+        if table.split:
+            return self._read_splits(table, splits)
+        parts = self.parts.live(table.name)
+        written = self.scan(table, [part.path for part in parts])
+        base = None if parts and parts[0].mode == REPLACES else self.base_path(table)
+        if not base:
+            return written
+        given = self.scan(table, [base], base)
+        return given.unionByName(written) if parts else given
+
+    def read_written(self, table: Table) -> DataFrame:
+        """The rows that steps have written to an unsplit table, without a scan of its base."""
+        return self.scan(table, [part.path for part in self.parts.live(table.name)])
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a table with one whole-numbered key whose key is also in `wanted`.
+
+        Files are in key order, so the scan skips what lies outside the ranges of those keys. While
+        Spark finds the keys small enough, they sift the rest before any shuffle.
         """
-        parts = self._live_parts(table)
-        if table.split_by:
-            return self._scan(table, self._newest_date_folders(table, parts)).drop("part")
-        if parts and parts[0].mode == _REPLACES:
-            settled = self._scan(table, [parts.pop(0).path]).drop("part")
-        else:
-            settled = self._scan(table, []) if skip_base else self._read_base(table)
-        if not parts:
-            return settled
-        added = self._scan(table, [part.path for part in parts])
-        if table.key:
-            settled = without_keys(settled, added, table.key)
-        if table.key and len(parts) > 1:
-            added = latest_per_key(added, table.key, ["part"])
-        return settled.unionByName(added.drop("part"))
+        (key,) = table.key
+        if not self.version(table) and not self.base_path(table):
+            return self.read(table)
+        split, ends = by_id_range(key), named(low=f"min({key})", high=f"max({key})")
+        keys = wanted.select(key).dropna()
+        ranges = keys.groupBy(*named(number=split.sql)).agg(*ends).collect()
+        stored = self.read(table, [r.number for r in ranges] if table.split == split else None)
+        if len(ranges) <= _MAX_PUSHED_RANGES:
+            stored = stored.where(any_of(f"{key} >= {r.low} AND {key} <= {r.high}" for r in ranges))
+        return stored.join(keys.distinct(), key, "left_semi")
+
+    def follow(self, table: Table) -> DataFrame:
+        """A stream of the rows that steps append to a table. It sees only finished steps."""
+        self.create(table)
+        appended = f"{self.root}/{table.name}/part=?????????-{ADDS}-*"
+        reader = self.spark.readStream.schema(table.schema)
+        return reader.parquet(appended, recursiveFileLookup=True)
+
+    def scan(self, table: Table, paths: Sequence[str], under: str | None = None) -> DataFrame:
+        """The rows in some files or folders, which lie `under` the table's own unless given."""
+        return self._scan(table, paths, under).select(*table.columns)
+
+    def base_path(self, table: Table) -> str | None:
+        """The dataset that the table starts from, if it has one."""
+        path = f"{self.base}/{table.name}.parquet"
+        return path if self.base and FileSystem(self.spark, path).exists(path) else None
 
     def register_views(self) -> None:
         """Make all tables, as they are now, available to `spark.sql` under their names."""
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
-    def version(self, table: Table) -> str:
-        """The token of the last step that wrote to the table, or 'base'."""
-        parts = self._live_parts(table)
-        return parts[-1].token if parts else "base"
+    def version(self, table: Table) -> str | None:
+        """The token of the last step that wrote to the table, if any did."""
+        parts = self.parts.finished(table.name)
+        return parts[-1].attempt.token if parts else None
 
     def finished_steps(self) -> set[str]:
-        return set(self._markers().values())
+        """The names of all steps that ever took effect, for audits."""
+        return set(filter(self.parts.has_finished, self.files.names(f"{self.root}/{MARKERS}")))
 
     @contextmanager
     def step(self, name: str) -> Iterator[Step]:
         """Collect writes that run side by side and take effect together when the block ends."""
-        with ExitStack() as caches, ThreadPoolExecutor() as pool:
-            step = Step(self, pool, caches)
+        with ExitStack() as caches, ThreadPoolExecutor(max_workers=16) as pool:
+            step = Step(self, Attempt.at(name), pool, caches)
             yield step
-            step.wait()
-        self.files.make_folder(f"{self.root}/{_STEPS}/{step.token}-{name}")
+            drafts = step.wait()
+        self.parts.publish(step.attempt, drafts)
 
     def compact(self, table: Table) -> bool:
-        """Rewrite a table that steps have added to as one part with files of even size.
-
-        An upsert writes only its own rows, and every later read has to lay them over the older
-        ones. Compacting pays for that once. A keyed table is stored in key order, so that a search
-        for some keys skips most files. Returns whether there was anything to do.
-        """
-        if all(part.mode == _REPLACES for part in self._live_parts(table)):
+        """Rewrite a table of many appends with files of even size. Returns whether it had any."""
+        if table.split or all(part.mode == REPLACES for part in self.parts.live(table.name)):
             return False
-        rows = self.read(table)
         with self.step(f"compact-{table.name}") as step:
-            step.replace(table, rows.orderBy(*table.key) if table.key else rows.hint("rebalance"))
+            step.replace(table, self.read(table).hint("rebalance"))
         return True
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that no later read will need, for a retention job to delete."""
-        live = self._live_parts(table)
-        newest = live[-1].number if live else ""
-        unused = set(self._all_parts(table)) - set(live)
-        return sorted(part.path for part in unused if part.number < newest)
-
-    def new_part(self, table: Table, mode: str, token: str) -> str:
-        """The folder for a step's write to the table."""
-        number = max((int(part.number) for part in self._all_parts(table)), default=0) + 1
-        return f"{self.root}/{table.name}/part={number:09d}-{mode}-{token}"
-
-    def _markers(self) -> dict[str, str]:
-        """The name of each finished step, by its token."""
-        return dict(name.split("-", 1) for name in self.files.names(f"{self.root}/{_STEPS}"))
-
-    def _all_parts(self, table: Table) -> list[_Part]:
-        folder = f"{self.root}/{table.name}"
-        names = [name for name in self.files.names(folder) if name.startswith("part=")]
-        return [_Part(f"{folder}/{name}", *name.removeprefix("part=").split("-")) for name in names]
-
-    def _live_parts(self, table: Table) -> list[_Part]:
-        """The parts of finished steps, oldest first, from the last one that replaced the table."""
-        finished = self._markers()
-        parts = [part for part in self._all_parts(table) if part.token in finished]
-        return parts[max((i for i, p in enumerate(parts) if p.mode == _REPLACES), default=0) :]
-
-    def _newest_date_folders(self, table: Table, parts: Sequence[_Part]) -> list[str]:
-        newest = {
-            name: f"{part.path}/{name}"
-            for part in parts
-            for name in self.files.names(part.path)
-            if name.startswith(f"{table.split_by}=")
-        }
-        return list(newest.values())
-
-    def _read_base(self, table: Table) -> DataFrame:
-        path = f"{self.base}/{table.name}.parquet"
-        is_given = self.base and FileSystem(self.spark, path).exists(path)
-        if is_given:
-            return self.spark.read.schema(table.schema).parquet(path)
-        return literal_rows(self.spark, [], table.schema)
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, with the name of their `part`."""
-        if not folders:
-            return literal_rows(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema)
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return rows.selectExpr(*table.columns, "part")
+        unused = [draft.draft for draft in self.parts.abandoned(table.name)]
+        parts = self.parts.finished(table.name)
+        if not table.split:
+            return unused + [part.path for part in parts[: -len(self.parts.live(table.name))]]
+        holders = self.split_holders(table) or {}
+        for part in parts[:-1]:
+            if part.name not in holders.values():
+                unused.append(part.path)
+                continue
+            splits = [name for name in self.files.names(part.path) if "=" in name]
+            unused += [f"{part.path}/{name}" for name in splits if holders.get(name) != part.name]
+        return unused
+
+    def split_holders(self, table: Table) -> dict[str, str] | None:
+        """The part that holds each split's folder, or None before the table's first write."""
+        return self._last_json(table.name, _SPLITS)
+
+    def _last_json(self, folder: str, name: str) -> Any:
+        parts = self.parts.finished(folder)
+        return json.loads(self.files.read_text(f"{parts[-1].path}/{name}")) if parts else None
+
+    def _read_splits(self, table: Table, splits: Splits | None) -> DataFrame:
+        holders = self.split_holders(table)
+        if holders is None and (base := self.base_path(table)):
+            rows, split = self._scan(table, [base], base), table.split.sql
+        else:
+            wanted = holders or {} if splits is None else _split_folders(table, splits)
+            held = [f"{part}/{name}" for name, part in (holders or {}).items() if name in wanted]
+            rows = self._scan(table, [f"{self.root}/{table.name}/{folder}" for folder in held])
+            split = table.split.column
+        chosen = rows if splits is None else rows.where(is_among(split, splits))
+        return chosen.select(*table.columns)
+
+    def _scan(self, table: Table, paths: Sequence[str], under: str | None = None) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], table.stored_schema)
+        reader = self.spark.read.schema(table.stored_schema)
+        if list(paths) != [under]:
+            reader = reader.option("basePath", under or f"{self.root}/{table.name}")
+        return reader.parquet(*paths)
 
 
 class Step:
     """The writes of one `Warehouse.step`, at most one per table. Each starts at once."""
 
-    def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor, caches: ExitStack) -> None:
+    def __init__(
+        self, warehouse: Warehouse, attempt: Attempt, pool: ThreadPoolExecutor, caches: ExitStack
+    ) -> None:
         self.warehouse = warehouse
-        self.token = uuid.uuid4().hex[:16]
-        self._writes: dict[str, Future[None]] = {}
+        self.attempt = attempt
+        self._writes: dict[str, Future[Part]] = {}
         self._pool = pool
         self._caches = caches
 
@@ -202,53 +236,93 @@ class Step:
         rows.select().write.save(format="noop", mode="append")
         return rows
 
+    def note(self, name: str, value: Any) -> None:
+        """Save a small JSON value together with the step's rows."""
+        text, files = json.dumps(value), self.warehouse.files
+        self._start(
+            f"{_NOTES}/{name}", REPLACES, lambda new: files.write_text(f"{new.draft}/{_NOTE}", text)
+        )
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, _ADDS)
+        if table.key or table.split:
+            raise ValueError(f"the table {table.name} is keyed or split, and takes no appends")
+        self._start(table.name, ADDS, lambda part: self._write(part, table, rows))
+
+    def replace(self, table: Table, rows: DataFrame, splits: Splits | None = None) -> None:
+        """Replace the table by `rows`, or only its `splits`, to which all the rows must belong."""
+        self._start(table.name, REPLACES, lambda part: self._write(part, table, rows, splits))
+
+    def upsert(self, table: Table, rows: DataFrame, keep: str = "true") -> None:
+        """Insert rows into a keyed table, or replace those with their keys. One row per key.
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows into a keyed table, or replace those with their keys. One row per key."""
+        A row that fails the condition `keep` only takes its key out. The rows are read several
+        times, so they should be cached or stored.
+        """
         if not table.key:
             raise ValueError(f"the table {table.name} has no key")
-        self._write(table, rows, _ADDS)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, _REPLACES)
+        def write(part: Part) -> None:
+            splits = self._touched_splits(table, rows)
+            others = without_keys(self.warehouse.read(table, splits), rows, table.key)
+            self._write(part, table, others.unionByName(_typed(rows.where(keep), table)), splits)
 
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date | None]) -> None:
-        """Replace these dates of a split table by `rows`, and leave the other dates alone."""
-        self._write(table, rows, _ADDS, [f"{table.split_by}={day or _NULL_DATE}" for day in dates])
+        self._start(table.name, REPLACES, write)
 
-    def wait(self) -> None:
+    def wait(self) -> list[Part]:
         """Wait for all writes so far. Raise if one has failed."""
-        for write in self._writes.values():
-            write.result()
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, folders: Sequence[str] = ()) -> None:
-        if table.name in self._writes:
-            raise ValueError(f"this step has written to {table.name} already")
+        return [write.result() for write in self._writes.values()]
+
+    def _start(self, folder: str, mode: str, write: Callable[[Part], None]) -> None:
+        if folder in self._writes:
+            raise ValueError(f"this step has written to {folder} already")
+
+        def draft() -> Part:
+            part = self.warehouse.parts.new(folder, mode, self.attempt)
+            write(part)
+            return part
+
+        self._writes[folder] = self._pool.submit(in_job_group(self.warehouse.spark, draft))
+
+    def _touched_splits(self, table: Table, rows: DataFrame) -> Splits | None:
+        """Those that the rows enter or leave. A table's first write takes over its whole base."""
+        if not table.split or not self.warehouse.version(table):
+            return None
+        touched = rows.select(*named(split=table.split.sql))
+        if table.split.rows_move:
+            touched = touched.union(self.warehouse.lookup(table, rows).selectExpr(table.split.sql))
+        return distinct_values(touched, "split")
+
+    def _write(
+        self, part: Part, table: Table, rows: DataFrame, splits: Splits | None = None
+    ) -> None:
         warehouse = self.warehouse
-
-        def write() -> None:
-            warehouse.create(table)
-            path = warehouse.new_part(table, mode, self.token)
-            write_parquet(_laid_out(rows, table), path, table.split_by)
-            # A date that is left without rows needs its folder too, to hide the older one.
-            for folder in folders:
-                warehouse.files.make_folder(f"{path}/{folder}")
-
-        self._writes[table.name] = self._pool.submit(in_job_group(warehouse.spark, write))
-
-
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns of `rows`, with its types, clustered as the table asks."""
-    typed = rows.selectExpr(
+        warehouse.create(table)
+        if not table.split:
+            write_parquet(_typed(rows, table), part.draft)
+            return
+        column = table.split.column
+        if splits is None or splits:
+            placed = with_columns(_typed(rows, table), **{column: table.split.sql})
+            # Rebalancing gathers each split, yet divides one that is too large for a task.
+            by_split = placed.hint("rebalance", column)
+            ordered = by_split.sortWithinPartitions(column, *table.sort_by, *table.key)
+            write_parquet(ordered, part.draft, column)
+        before = {} if splits is None else warehouse.split_holders(table) or {}
+        replaced = _split_folders(table, splits or ())
+        holders = {name: holder for name, holder in before.items() if name not in replaced}
+        holders |= {name: part.name for name in warehouse.files.names(part.draft) if "=" in name}
+        warehouse.files.write_text(f"{part.draft}/{_SPLITS}", json.dumps(holders))
+
+
+def _typed(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns of `rows`, with its types."""
+    return rows.selectExpr(
         *[f"CAST({name} AS {kind.simpleString()}) AS {name}" for name, kind in table.types.items()]
     )
-    if not table.split_by:
-        return typed
-    # Rebalancing gathers each date, yet splits one that is too large for a task.
-    by_date = typed.hint("rebalance", table.split_by)
-    return by_date.sortWithinPartitions(table.split_by, *table.sort_by)
+
+
+def _split_folders(table: Table, splits: Splits) -> set[str]:
+    return {f"{table.split.column}={_NULL_SPLIT if value is None else value}" for value in splits}
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
@@ -259,8 +333,11 @@ def open_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     if not FileSystem(spark, data_dir).exists(data_dir):
         raise FileNotFoundError(f"there is no folder {data_dir}")
-    if not Warehouse.exists(spark, data_dir):
-        return Warehouse(spark, warehouse_dir or scratch_folder(spark, "warehouse"), data_dir)
-    if warehouse_dir not in (None, data_dir):
-        raise ValueError(f"the warehouse {data_dir} cannot be the base of another")
-    return Warehouse(spark, data_dir)
+    if Warehouse.exists(spark, data_dir):
+        if warehouse_dir not in (None, data_dir):
+            raise ValueError(f"the warehouse {data_dir} cannot be the base of another")
+        return Warehouse(spark, data_dir)
+    if not warehouse_dir:
+        warehouse_dir = scratch_folder(spark, "warehouse")
+        log.info("no warehouse was named, so the tables are written to %s", warehouse_dir)
+    return Warehouse(spark, warehouse_dir, data_dir)

@@ -3,5 +3,5 @@
 Each `start_*` function takes live streams and a warehouse and returns the running query. Each
 `stream_*` function replays stored tables through one of them and returns the final result, which
 doesn't depend on where the batches begin. Called again with the same `warehouse_dir`, it goes on
-from where it was stopped.
+from where it was stopped, and takes the rows that have been added since.
 """

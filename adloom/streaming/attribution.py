@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.time import HOUR, SECOND, interval, time_literal
-from adloom.operators.rows import latest_per_key, stack
-from adloom.operators.skew import HotKeys, find_hot_keys, replicated, salted
+from adloom.functions.time import HOUR, SECOND, interval, time_literal, time_slice
+from adloom.operators.rows import latest_per_key, stack, with_columns
 from adloom.operators.touches import LAG_SECONDS, LOOKBACK, with_last_touch
-from adloom.session import shuffle_partitions
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
-from adloom.streaming.batches import append_batches, write_batches
-from adloom.streaming.event_time import distinct_on_time, is_on_time, replay_staged, settled
+from adloom.streaming.batches import append_batches, held_state, write_batches
+from adloom.streaming.event_time import distinct_on_time, from_staging, is_on_time, with_watermark
 from adloom.streaming.replay import Pace
 from adloom.tables import CLICKS, DOUBLE, IMPRESSIONS, LONG, TIME, TIMED_FEEDS, Table
 
-_MAX_SHARES_PER_HOT_USER = 512
+# The state of the join is divided by user and by stretches of this length.
+_BAND = HOUR
+# Remembered impressions are cleared out once some are this much older than the lookback.
+_CLEARING_DELAY = HOUR
 
 _EVENT = {"click_conversion_id": LONG, "user_id": LONG, "event_timestamp": TIME}
 _TOUCH = {"impression_id": LONG, "impression_timestamp": TIME, "ad_creative_id": LONG}
@@ -37,6 +36,7 @@ CORRELATED_PAIRS = Table(
 )
 LAST_TOUCHES = Table("last_touches", {**_EVENT, **_TOUCH})
 UNATTRIBUTED_EVENTS = Table("unattributed_events", CLICKS.record)
+_BELONGS_TO = {LAST_TOUCHES: "impression_id IS NOT NULL", UNATTRIBUTED_EVENTS: "impression_id IS NULL"}
 
 
 def start_correlation(
@@ -44,20 +44,21 @@ def start_correlation(
 ) -> StreamingQuery:
     """Append each pair of an event and an eligible impression as soon as both have arrived.
 
-    A user with very many rows in a staging table has those of that stream dealt out over many
-    tasks, and those of the other stream copied to each.
+    An impression is kept under its user and hour, and an event under each hour of its lookback. So
+    the state of any user, however busy they turn out to be, is spread over a day's worth of keys.
     """
-    hot_viewers, hot_responders, n = _layout_of_join_state(warehouse)
     shown = distinct_on_time(
         impressions, IMPRESSIONS, ["impression_id", "user_id", "impression_timestamp"], "shown_at"
     )
     happened = distinct_on_time(events, CLICKS, list(_EVENT), "happened_at")
-    shown = replicated(salted(shown, hot_viewers, "row", n), hot_responders, "column", n)
-    happened = replicated(salted(happened, hot_responders, "column", n), hot_viewers, "row", n)
+    shown = with_columns(shown, band=time_slice("impression_timestamp", _BAND))
+    first = time_slice(f"(event_timestamp - {interval(LOOKBACK)})", _BAND)
+    bands = f"sequence({first}, {time_slice('event_timestamp', _BAND)})"
+    happened = with_columns(happened, band=f"explode({bands})")
     # The bounds on the watermarked columns tell Spark when to forget a row. They follow the clocks
     # of the session's time zone, so they have an hour to spare, and the UTC times decide.
     is_eligible = f"""
-        i.user_id = e.user_id AND i.row = e.row AND i.column = e.column
+        i.user_id = e.user_id AND i.band = e.band
         AND shown_at <= happened_at
         AND shown_at >= happened_at - INTERVAL {(LOOKBACK + HOUR) // SECOND} SECONDS
         AND impression_timestamp >= event_timestamp - {interval(LOOKBACK)}
@@ -76,25 +77,29 @@ def start_last_touch(
     impressions: DataFrame, events: DataFrame, warehouse: Warehouse
 ) -> StreamingQuery:
     """Append each event's last touch, once no later impression can still arrive for it."""
-    return _start_attribution(
-        impressions, events, warehouse, LAST_TOUCHES, keep="impression_id IS NOT NULL"
-    )
+    return _start_attribution(impressions, events, warehouse, LAST_TOUCHES)
 
 
 def start_unattributed(
     impressions: DataFrame, events: DataFrame, warehouse: Warehouse
 ) -> StreamingQuery:
     """Append each event without an eligible impression, once none can still arrive for it."""
-    return _start_attribution(
-        impressions, events, warehouse, UNATTRIBUTED_EVENTS, keep="impression_id IS NULL"
-    )
+    return _start_attribution(impressions, events, warehouse, UNATTRIBUTED_EVENTS)
 
 
 def recent_impressions(output: Table) -> Table:
-    """What the job that writes `output` remembers: each user's last impression that may matter."""
+    """What the job that writes `output` remembers: the impressions that may still be a last touch."""
     return Table(f"{output.name}_recent_impressions", {"user_id": LONG, **_TOUCH})
 
 
+def read_attributed(warehouse: Warehouse, output: Table) -> DataFrame:
+    """`LAST_TOUCHES` or `UNATTRIBUTED_EVENTS`, with the waiting events as they stand so far."""
+    final, state = warehouse.read(output), held_state(warehouse, output.name)
+    if state is None:
+        return final
+    return final.unionByName(_attributed(state.select("key.*"), warehouse, output))
+
+
 def stream_correlate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -102,9 +107,8 @@ def stream_correlate(
 
     Returns each pair once, however often its rows were delivered, with its `lag_seconds`.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "correlation", TIMED_FEEDS, start_correlation, pace, flush=False)
-    return warehouse.read(CORRELATED_PAIRS)
+    job = from_staging(TIMED_FEEDS, start_correlation, CORRELATED_PAIRS)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(CORRELATED_PAIRS)
 
 
 def stream_last_touch(
@@ -115,9 +119,9 @@ def stream_last_touch(
     An event waits until no on-time impression before it can still arrive, so no attribution is ever
     revised. Returns the events that have one, with its id, time and creative.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "last-touch", TIMED_FEEDS, start_last_touch, pace)
-    return warehouse.read(LAST_TOUCHES)
+    output = LAST_TOUCHES
+    job = from_staging(TIMED_FEEDS, start_last_touch, output, recent_impressions(output))
+    return read_attributed(job.run(open_warehouse(spark, data_dir, warehouse_dir), pace), output)
 
 
 def stream_unattributed(
@@ -127,55 +131,56 @@ def stream_unattributed(
 
     A rise in these shows within the hour that impression tracking has broken. Returns each once.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "unattributed", TIMED_FEEDS, start_unattributed, pace)
-    return warehouse.read(UNATTRIBUTED_EVENTS)
+    output = UNATTRIBUTED_EVENTS
+    job = from_staging(TIMED_FEEDS, start_unattributed, output, recent_impressions(output))
+    return read_attributed(job.run(open_warehouse(spark, data_dir, warehouse_dir), pace), output)
 
 
 def _start_attribution(
-    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, output: Table, keep: str
+    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, output: Table
 ) -> StreamingQuery:
-    """Give distinct events their last touch, and append those that meet `keep` to `output`.
+    """Give distinct events their last touch, and append those that belong to `output`.
 
-    A stream-stream join would hold a whole lookback of impressions and form every pair. Here the
-    watermark only puts both streams into event time order. Each batch is then an as-of join, for
-    which one earlier impression per user is all there is to remember.
+    A stream-stream join would hold a whole lookback of impressions and form every pair. Here an
+    aggregation holds each distinct row back until the slower stream's watermark has passed it, so
+    every batch lies wholly after the one before. A batch is then an as-of join, and leaves one
+    impression per user to remember.
     """
     memory = recent_impressions(output)
-    event_columns = [name for name in CLICKS.columns if name in output.columns]
-    on_time = [
-        rows.where(is_on_time(feed)).selectExpr(*columns, f"{feed.time} AS time", "loaded_at")
-        for rows, feed, columns in [
-            (impressions, IMPRESSIONS, memory.columns),
-            (events, CLICKS, event_columns),
-        ]
-    ]
+    sides = [(impressions, IMPRESSIONS, memory.columns), (events, CLICKS, _event_columns(output))]
+    both = stack(
+        with_watermark(rows.where(is_on_time(feed)).select(*columns), feed.time)
+        for rows, feed, columns in sides
+    )
 
     def write(step: Step, batch: DataFrame) -> None:
-        (newest,) = step.cache(batch).selectExpr("max(time)").first()
-        if newest is None:
-            return
-        due = batch.where("click_conversion_id IS NOT NULL").selectExpr(*event_columns)
-        arrived = batch.where("impression_id IS NOT NULL").selectExpr(*memory.columns)
-        shown = stack([warehouse.read(memory), arrived])
-        in_reach = shown.where(f"impression_timestamp >= {time_literal(newest - LOOKBACK)}")
-        step.replace(memory, latest_per_key(in_reach, ["user_id"], ["impression_timestamp"]))
-        step.append(output, with_last_touch(due, shown, ["ad_creative_id"]).where(keep))
-
-    return write_batches(settled(stack(on_time), "time"), warehouse, output.name, write)
+        step.append(output, _attributed(step.cache(batch), warehouse, output))
+        _remember(step, memory, batch)
 
+    return write_batches(both.groupBy(*both.columns).count(), warehouse, output.name, write)
 
-def _layout_of_join_state(warehouse: Warehouse) -> tuple[HotKeys, HotKeys, int]:
-    """The hot users of impressions and of events, and the number of shares for each.
 
-    Saved state is found only under the same layout, so it is chosen once per checkpoint.
-    """
+def _event_columns(output: Table) -> list[str]:
+    return [name for name in CLICKS.columns if name in output.columns]
 
-    def choose() -> str:
-        hot = [find_hot_keys("user_id", warehouse.read(feed.staging)) for feed in TIMED_FEEDS]
-        n_shares = min(2 * shuffle_partitions(warehouse.spark), _MAX_SHARES_PER_HOT_USER)
-        return json.dumps([*[users.values for users in hot], n_shares])
 
-    layout = warehouse.remember(f"_checkpoints/{CORRELATED_PAIRS.name}/layout", choose)
-    viewers, responders, n_shares = json.loads(layout)
-    return HotKeys("user_id", tuple(viewers)), HotKeys("user_id", tuple(responders)), n_shares
+def _attributed(rows: DataFrame, warehouse: Warehouse, output: Table) -> DataFrame:
+    """What the events among `rows` add to `output`, given its impressions and the remembered."""
+    memory = recent_impressions(output)
+    due = rows.where("click_conversion_id IS NOT NULL").select(*_event_columns(output))
+    shown = stack([warehouse.read(memory), rows.select(*memory.columns)])
+    touched = with_last_touch(due, shown, ["ad_creative_id"])
+    return touched.where(_BELONGS_TO[output]).select(*output.columns)
+
+
+def _remember(step: Step, memory: Table, batch: DataFrame) -> None:
+    """Append each user's last impression. About once an hour, rewrite what is still of use."""
+    arrived = batch.where("impression_id IS NOT NULL").select(*memory.columns)
+    stored = step.warehouse.read(memory)
+    ends = ("min(impression_timestamp)", "max(nvl(impression_timestamp, event_timestamp))")
+    oldest, newest = stack([stored, batch]).selectExpr(*ends).first()
+    if oldest is None or newest - oldest <= LOOKBACK + _CLEARING_DELAY:
+        step.append(memory, latest_per_key(arrived, ["user_id"], ["impression_timestamp"]))
+        return
+    in_reach = stack([stored, arrived]).where(f"impression_timestamp >= {time_literal(newest - LOOKBACK)}")
+    step.replace(memory, latest_per_key(in_reach, ["user_id"], ["impression_timestamp"]))

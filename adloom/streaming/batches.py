@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adloom.functions.sql import named
+from adloom.operators.rows import distinct_values, stack, with_columns
 from adloom.session import settings
 from adloom.storage.warehouse import Step, Warehouse
 from adloom.tables import Table
@@ -37,13 +39,13 @@ def write_batches(
     Spark saves a batch's offsets only after the step. If it is stopped in between, it delivers the
     batch again, and the step's marker shows that nothing is left to write.
     """
-    checkpoint = f"_checkpoints/{name}"
+    checkpoint = f"{warehouse.checkpoints}/{name}"
     # A new checkpoint counts its batches from 0 again. They must not pass for the old ones.
     generation = warehouse.remember(f"{checkpoint}/generation", lambda: uuid.uuid4().hex[:8])
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         step_name = f"{name}-{generation}-batch-{batch_id}"
-        if step_name in warehouse.finished_steps():
+        if warehouse.parts.has_finished(step_name):
             # Stateful operators save their state only when the batch is computed.
             batch.write.save(format="noop", mode="append")
             return
@@ -57,9 +59,37 @@ def write_batches(
         .foreachBatch(write_once)
     )
     with settings(spark, _FOR_MOUNTED_FOLDERS if warehouse.files.scheme == "file" else {}):
-        return writer.start(checkpointLocation=f"{warehouse.root}/{checkpoint}/progress")
+        return writer.start(checkpointLocation=_progress_folder(warehouse, name))
 
 
 def append_batches(rows: DataFrame, warehouse: Warehouse, table: Table) -> StreamingQuery:
     """Start a query that appends the stream to `table`."""
     return write_batches(rows, warehouse, table.name, lambda step, batch: step.append(table, batch))
+
+
+def held_state(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """The `key` and `value` of what the last stateful operator of a query still holds back.
+
+    That is None before the query's first batch. Reading it changes nothing, so a result can include
+    the open windows while the stream goes on to extend them.
+    """
+    folder = _progress_folder(warehouse, name)
+    batches = [int(n) for n in warehouse.files.names(f"{folder}/commits") if n.isdigit()]
+    if not batches:
+        return None
+    return warehouse.spark.read.load(folder, "statestore", batchId=max(batches))
+
+
+def add_counts(step: Step, table: Table, counts: DataFrame) -> DataFrame:
+    """Add `counts` to those that a split table has under the same keys. Returns the new sums."""
+    step.cache(counts)
+    stored = step.warehouse.read(table, distinct_values(counts, table.split.sql))
+    sums = {name: f"sum({name})" for name in table.columns if name not in table.key}
+    by_key = stack([stored, with_columns(counts, is_new="true")]).groupBy(*table.key)
+    summed = step.cache(by_key.agg(*named(**sums, is_new="max(is_new)")).where("is_new"))
+    step.upsert(table, summed)
+    return summed.drop("is_new")
+
+
+def _progress_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/{warehouse.checkpoints}/{name}/progress"

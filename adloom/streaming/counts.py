@@ -18,10 +18,10 @@ from adloom.operators.rows import stack, with_columns
 from adloom.plans.traffic import MAX_HOURLY_IMPRESSIONS
 from adloom.session import settings
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
-from adloom.streaming.batches import append_batches, write_batches
-from adloom.streaming.event_time import distinct_on_time, is_on_time, replay_staged, settled
+from adloom.streaming.batches import append_batches, held_state, write_batches
+from adloom.streaming.event_time import distinct_on_time, from_staging, is_on_time
 from adloom.streaming.replay import Pace
-from adloom.tables import CLICKS, IMPRESSIONS, LONG, TIME, Table
+from adloom.tables import CLICKS, IMPRESSIONS, LONG, TIME, Table, by_day_of
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -33,10 +33,13 @@ HOURLY_COUNTS = Table(
     "campaign_hourly_counts",
     {"hour_start": TIME, "ad_campaign_id": LONG, **dict.fromkeys(EVENT_COUNTS, LONG)},
     key=("hour_start", "ad_campaign_id"),
+    split=by_day_of("hour_start"),
 )
 RATE_ALERTS = Table(
     "impression_rate_alerts",
     {"user_id": LONG, "window_start": TIME, "window_end": TIME, "n_impressions": LONG},
+    key=("user_id", "window_start"),
+    split=by_day_of("window_start"),
 )
 SESSIONS = Table(
     "user_sessions",
@@ -45,17 +48,19 @@ SESSIONS = Table(
 
 
 def start_dedup(impressions: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-    """Pass each distinct on-time impression once, and set all rows that aren't on time aside."""
-    on_time = is_on_time(IMPRESSIONS)
-    rows = impressions.selectExpr(*IMPRESSIONS.columns, "loaded_at")
+    """Pass each distinct on-time impression at once, and set the rows that aren't on time aside."""
+    columns, on_time = IMPRESSIONS.columns, is_on_time(IMPRESSIONS)
+    rows = impressions.selectExpr(*columns, "loaded_at", "false AS is_new")
+    # The state knows which rows are new, but not which copy in their batch was loaded first.
+    news = with_columns(distinct_on_time(impressions, IMPRESSIONS, columns), is_new="true")
 
     def write(step: Step, batch: DataFrame) -> None:
-        step.cache(batch)
-        step.append(DISTINCT_IMPRESSIONS, batch.where("first_loaded_at IS NOT NULL"))
-        step.append(IMPRESSIONS_SET_ASIDE, batch.where("first_loaded_at IS NULL"))
+        copies = step.cache(batch).where(f"is_new OR {on_time}").groupBy(*columns)
+        firsts = copies.agg(*named(first_loaded_at="min(loaded_at)", is_new="bool_or(is_new)"))
+        step.append(DISTINCT_IMPRESSIONS, firsts.where("is_new"))
+        step.append(IMPRESSIONS_SET_ASIDE, batch.where(f"NOT is_new AND NOT {on_time}"))
 
-    both = stack([settled(rows.where(on_time), IMPRESSIONS.time), rows.where(f"NOT {on_time}")])
-    return write_batches(both, warehouse, "impression-dedup", write)
+    return write_batches(stack([rows, news.drop("instant")]), warehouse, "impression-dedup", write)
 
 
 def start_hourly_counts(events: DataFrame, warehouse: Warehouse) -> StreamingQuery:
@@ -65,19 +70,17 @@ def start_hourly_counts(events: DataFrame, warehouse: Warehouse) -> StreamingQue
         .groupBy(F.window("instant", "1 hour"), "ad_campaign_id")
         .agg(*named(**EVENT_COUNTS))
     )
-    return write_batches(
-        with_columns(counts, hour_start=from_instant("window.start")),
-        warehouse,
-        HOURLY_COUNTS.name,
-        lambda step, batch: step.upsert(HOURLY_COUNTS, batch),
-        output_mode="update",
-    )
+    hours = with_columns(counts, hour_start=from_instant("window.start"))
+    return _upsert_updates(hours, warehouse, HOURLY_COUNTS)
 
 
 def start_rate_alerts(
     impressions: DataFrame, warehouse: Warehouse, limit: int = MAX_HOURLY_IMPRESSIONS
 ) -> StreamingQuery:
-    """Alert on each hour, sliding by quarters, in which a user gets over `limit` impressions."""
+    """Alert on each hour, sliding by quarters, in which a user gets over `limit` impressions.
+
+    An alert is raised as soon as the limit is passed, and its count grows while the hour is open.
+    """
     counts = (
         _distinct_showings(impressions)
         .groupBy(F.window("instant", "1 hour", "15 minutes"), "user_id")
@@ -88,7 +91,7 @@ def start_rate_alerts(
         window_start=from_instant("window.start"),
         window_end=from_instant("window.end"),
     )
-    return append_batches(alerts, warehouse, RATE_ALERTS)
+    return _upsert_updates(alerts, warehouse, RATE_ALERTS)
 
 
 def start_sessions(
@@ -108,6 +111,14 @@ def start_sessions(
         return append_batches(sessions, warehouse, SESSIONS)
 
 
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    """The visits that `start_sessions` has appended, and those that are still open."""
+    ended, state = warehouse.read(SESSIONS), held_state(warehouse, SESSIONS.name)
+    if state is None:
+        return ended
+    return ended.union(state.select("key.user_id", "value.min", "value.max", "value.count"))
+
+
 def stream_dedup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -116,9 +127,8 @@ def stream_dedup(
     Returns each distinct on-time row with its `first_loaded_at`. The rows that aren't on time are
     kept in a table of their own.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "impression-dedup", [IMPRESSIONS], start_dedup, pace)
-    return warehouse.read(DISTINCT_IMPRESSIONS)
+    job = from_staging([IMPRESSIONS], start_dedup, DISTINCT_IMPRESSIONS, IMPRESSIONS_SET_ASIDE)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(DISTINCT_IMPRESSIONS)
 
 
 def stream_hourly_counts(
@@ -128,9 +138,8 @@ def stream_hourly_counts(
 
     Returns the events, clicks and conversions of each. A redelivered row counts once.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "hourly-counts", [CLICKS], start_hourly_counts, pace, flush=False)
-    return warehouse.read(HOURLY_COUNTS)
+    job = from_staging([CLICKS], start_hourly_counts, HOURLY_COUNTS)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(HOURLY_COUNTS)
 
 
 def stream_sliding_alerts(
@@ -141,9 +150,8 @@ def stream_sliding_alerts(
     The hours start every 15 minutes, so a burst can't hide across a full hour. Returns each user
     and window above the limit, with its count.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "rate-alerts", [IMPRESSIONS], start_rate_alerts, pace)
-    return warehouse.read(RATE_ALERTS)
+    job = from_staging([IMPRESSIONS], start_rate_alerts, RATE_ALERTS)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(RATE_ALERTS)
 
 
 def stream_sessions(
@@ -153,11 +161,17 @@ def stream_sessions(
 
     Returns each visit's first and last time and its number of impressions.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    replay_staged(warehouse, "sessions", [IMPRESSIONS], start_sessions, pace)
-    return warehouse.read(SESSIONS)
+    job = from_staging([IMPRESSIONS], start_sessions, SESSIONS)
+    return read_sessions(job.run(open_warehouse(spark, data_dir, warehouse_dir), pace))
 
 
 def _distinct_showings(impressions: DataFrame) -> DataFrame:
     columns = ["impression_id", "user_id", "impression_timestamp"]
     return distinct_on_time(impressions.where("user_id IS NOT NULL"), IMPRESSIONS, columns)
+
+
+def _upsert_updates(counts: DataFrame, warehouse: Warehouse, table: Table) -> StreamingQuery:
+    def write(step: Step, batch: DataFrame) -> None:
+        step.upsert(table, step.cache(batch))
+
+    return write_batches(counts, warehouse, table.name, write, output_mode="update")

@@ -9,17 +9,14 @@ results don't depend on where batches begin, and Spark drops nothing silently.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.sql import named
 from adloom.functions.time import HOUR, SECOND, interval, to_instant
-from adloom.operators.rows import stack_labelled, with_columns
-from adloom.storage.warehouse import Warehouse
-from adloom.streaming.replay import END_OF_TIME, Pace, by_arrival, replay, with_end_markers
-from adloom.tables import Feed
+from adloom.operators.rows import with_columns
+from adloom.streaming.replay import Backfill, InOrder, by_arrival
+from adloom.tables import Feed, Table
 
 ALLOWED_DELAY = HOUR
 
@@ -29,13 +26,11 @@ def is_on_time(feed: Feed) -> str:
     return f"({feed.key} IS NOT NULL AND {feed.time} IS NOT NULL AND {in_time})"
 
 
-def with_watermark(
-    rows: DataFrame, time: str, name: str = "instant", delay: timedelta = ALLOWED_DELAY
-) -> DataFrame:
-    """Add `time` as the event time column `name`, for rows that come at most `delay` late."""
-    timed = with_columns(rows, **{name: to_instant(time)})
+def with_watermark(on_time: DataFrame, time: str, name: str = "instant") -> DataFrame:
+    """Add `time` as the event time column `name`."""
+    timed = with_columns(on_time, **{name: to_instant(time)})
     # Spark also drops rows that lie exactly on the watermark, hence the further second.
-    return timed.withWatermark(name, f"{delay // SECOND + 1} seconds")
+    return timed.withWatermark(name, f"{ALLOWED_DELAY // SECOND + 1} seconds")
 
 
 def distinct_on_time(
@@ -50,43 +45,10 @@ def distinct_on_time(
     return with_watermark(on_time, feed.time, name).dropDuplicates().drop("share").dropDuplicates()
 
 
-def settled(on_time: DataFrame, time: str) -> DataFrame:
-    """Each distinct row with its `first_loaded_at`, held back until nothing as early can follow.
-
-    Every batch of the result thus lies wholly after the one before it in event time.
-    """
-    marked = with_watermark(on_time, time)
-    columns = [name for name in marked.columns if name != "loaded_at"]
-    return marked.groupBy(*columns).agg(*named(first_loaded_at="min(loaded_at)")).drop("instant")
-
-
-def replay_staged(
-    warehouse: Warehouse,
-    name: str,
-    feeds: Sequence[Feed],
-    start: Callable[..., StreamingQuery],
-    pace: Pace,
-    flush: bool = True,
-) -> None:
-    """Replay staging tables in load order through `start(*streams, warehouse)`.
-
-    `flush` is for jobs that hold rows back until the watermark has passed them.
-    """
-    staged = {f.name: warehouse.read(f.staging).selectExpr(*f.columns, "loaded_at") for f in feeds}
-    rows = by_arrival(stack_labelled("feed", staged), "loaded_at", pace)
-    if flush:
-        rows = with_end_markers(rows, [_end_marker(feed) for feed in feeds])
-
-    def start_on_feeds(stream: DataFrame, target: Warehouse) -> StreamingQuery:
-        streams = [
-            stream.where(f"feed = '{feed.name}'").selectExpr(*feed.columns, "loaded_at")
-            for feed in feeds
-        ]
-        return start(*streams, target)
-
-    replay(warehouse, name, rows, start_on_feeds, pace.stop_after)
-
-
-def _end_marker(feed: Feed) -> dict[str, object]:
-    times = {feed.time: END_OF_TIME, "loaded_at": END_OF_TIME}
-    return {"feed": feed.name, feed.key: 0, "user_id": 0, **times}
+def from_staging(
+    feeds: Sequence[Feed], start: Callable[..., StreamingQuery], *outputs: Table
+) -> Backfill:
+    """The backfill that feeds staging tables in load order to a job that writes `outputs`."""
+    tables = [feed.staging.only(*feed.columns, "loaded_at") for feed in feeds]
+    in_order = InOrder("loaded_at", outputs)
+    return Backfill(outputs[0].name, tables, by_arrival("loaded_at"), start, in_order)

@@ -8,16 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.sql import listed, named
+from adloom.functions.sql import named
 from adloom.functions.text import EVENT_COUNTS, event_kind
-from adloom.operators.rows import latest_per_key, stack, stack_labelled, with_columns, without_keys
-from adloom.plans.ingest import Check, write_checked
-from adloom.session import materialize, spread_over_cores
-from adloom.sources.files import click_lines, watch_click_files
+from adloom.operators.rows import stack, stack_labelled, with_columns, without_keys
+from adloom.session import materialize
+from adloom.sources import files
 from adloom.sources.topics import bid_messages
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.streaming.batches import write_batches
-from adloom.streaming.replay import BATCH, Pace, by_arrival, replay
+from adloom.streaming.loading import Checked, LiveFeed, keep_latest, start_loading
+from adloom.streaming.replay import BATCH, Backfill, Pace, by_arrival, by_arrival_of_files
 from adloom.tables import (
     BID_AVRO_FRAMES,
     BID_AVRO_SCHEMAS,
@@ -30,10 +30,8 @@ from adloom.tables import (
     TIME,
     Feed,
     Table,
+    by_id_range,
 )
-from adloom.validation.bids import check_bids_by_row
-from adloom.validation.clicks import check_click_lines
-from adloom.validation.impressions import check_impressions
 
 LANDED_BIDS = Table("bids_landed", {**ENVELOPE, **BIDS.record})
 SKIPPED_BIDS = Table("bids_skipped", {**ENVELOPE, "consumer_error": TEXT})
@@ -42,21 +40,41 @@ SKIPPED_BIDS = Table("bids_skipped", {**ENVELOPE, "consumer_error": TEXT})
 SOURCE_MESSAGES = {
     feed: Table(
         f"{feed.serving_name}_sources",
-        {feed.key: LONG, "received_at": TIME, **feed.lineage},
+        {feed.key: LONG, "loaded_at": TIME, **feed.lineage},
         key=(feed.key,),
+        split=by_id_range(feed.key),
     )
     for feed in (IMPRESSIONS, BIDS)
 }
-LATEST_CLICKS = Table(
-    "clicks_latest",
-    {**CLICKS.record, "received_at": TIME, **CLICKS.lineage},
-    key=("click_conversion_id",),
-)
+LATEST_CLICKS = CLICKS.latest("clicks_latest")
 CAMPAIGN_TOTALS = Table(
     "campaign_totals",
     {"ad_campaign_id": LONG, **dict.fromkeys(EVENT_COUNTS, LONG), "last_event_at": TIME},
 )
 
+_OFFSETS = {"first_offset": "min(topic_offset)", "next_offset": "max(topic_offset) + 1"}
+_AS_RECEIVED = by_arrival("received_at")
+
+
+def live_folder(spark: SparkSession, feed: Feed, folder: str) -> LiveFeed:
+    """A feed whose files appear in a folder."""
+    return LiveFeed(files.watch_folder(spark, folder), partial(files.read_listed, feed))
+
+
+def live_bid_frames(frames: DataFrame, read_registry: Callable[[], DataFrame]) -> LiveFeed:
+    """Bids as Avro frames. The schemas are read for each batch, so a new one needs no restart."""
+    return LiveFeed(frames, lambda batch: bid_messages(batch, read_registry()))
+
+
+def serve_latest(step: Step, checked: Checked) -> None:
+    """Serve each id's latest accepted record, and move the campaign totals by the events'."""
+    for feed, rows in checked.items():
+        arrivals = LATEST_CLICKS if feed is CLICKS else SOURCE_MESSAGES[feed]
+        newer = keep_latest(step, arrivals, feed, rows.where("outcome = 'staged'"))
+        step.upsert(feed.serving, newer)
+        if feed is CLICKS:
+            _move_totals(step, newer)
+
 
 def start_bid_landing(messages: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Append readable bid messages to the landing table as they are, and record the others."""
@@ -71,52 +89,27 @@ def start_bid_landing(messages: DataFrame, warehouse: Warehouse) -> StreamingQue
 
 def start_impression_merge(messages: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Validate and stage impression messages, and serve each id's latest accepted one."""
-    return _start_merge(messages, warehouse, IMPRESSIONS, check_impressions)
+    feeds = {IMPRESSIONS: LiveFeed(messages)}
+    return start_loading(feeds, warehouse, "impressions-merge", [serve_latest])
 
 
 def start_bid_merge(
     frames: DataFrame, warehouse: Warehouse, read_registry: Callable[[], DataFrame]
 ) -> StreamingQuery:
-    """Decode, validate and stage Avro bid frames, and serve each id's latest accepted one.
-
-    The table of schemas is read anew for each batch, so a new version needs no restart.
-    """
-
-    def check(batch: DataFrame) -> DataFrame:
-        return check_bids_by_row(bid_messages(batch, read_registry()))
-
-    return _start_merge(frames, warehouse, BIDS, check)
+    """Decode, validate and stage Avro bid frames, and serve each id's latest accepted one."""
+    feeds = {BIDS: live_bid_frames(frames, read_registry)}
+    return start_loading(feeds, warehouse, "bids-merge", [serve_latest])
 
 
 def start_click_totals(lines: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Stage click files, which must each come whole in one batch, and keep the campaign totals."""
-    return write_batches(lines, warehouse, "click-totals", write_click_batch)
+    return start_loading({CLICKS: LiveFeed(lines)}, warehouse, "click-totals", [serve_latest])
 
 
 def start_click_folder(folder: str, warehouse: Warehouse) -> StreamingQuery:
     """Like `start_click_totals`, for the CSV files that appear in a folder."""
-    return write_batches(
-        watch_click_files(warehouse.spark, folder),
-        warehouse,
-        "click-folder",
-        lambda step, texts: write_click_batch(step, step.cache(click_lines(texts))),
-    )
-
-
-def write_click_batch(step: Step, lines: DataFrame) -> None:
-    """Stage and serve whole click files, and move the totals by what they add and correct."""
-    latest = step.warehouse.read(LATEST_CLICKS)
-    checked = write_checked(step, CLICKS, check_click_lines(lines))
-    newer = step.cache(_newer_records(checked, latest, CLICKS))
-    step.upsert(CLICKS.serving, newer)
-    step.upsert(LATEST_CLICKS, newer)
-
-    totals = step.cache(_moved_totals(step.warehouse.read(CAMPAIGN_TOTALS), newer))
-    if not totals.where("needs_recount").isEmpty():
-        certain = totals.where("NOT needs_recount")
-        current = stack([latest.join(newer, CLICKS.key, "left_anti"), newer])
-        totals = stack([certain, _totals_of(without_keys(current, certain, ["ad_campaign_id"]))])
-    step.replace(CAMPAIGN_TOTALS, totals)
+    feeds = {CLICKS: live_folder(warehouse.spark, CLICKS, folder)}
+    return start_loading(feeds, warehouse, "click-folder", [serve_latest])
 
 
 def stream_bounded_drain(
@@ -132,22 +125,12 @@ def stream_bounded_drain(
     suits the `pace`. Returns per partition the messages landed and skipped, the first and the next
     offset, and the distinct bid ids.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    messages = warehouse.read(BIDS.raw)
-    offsets = named(first_offset="min(topic_offset)", next_offset="max(topic_offset) + 1")
-    ranges = materialize(messages.groupBy("topic_partition").agg(*offsets), "offset-ranges")
-    if batch_size is None:
-        (widest,) = ranges.selectExpr("zeroifnull(max(next_offset - first_offset))").first()
-        batch_size = widest // pace.batches_for(messages) + 1
-    batches = messages.join(ranges, "topic_partition").selectExpr(
-        *messages.columns, f"(topic_offset - first_offset) div {batch_size} AS {BATCH}"
-    )
-    replay(warehouse, "bid-landing", batches, start_bid_landing, pace.stop_after)
-
+    job = Backfill("bid-landing", [BIDS.raw], partial(_by_offsets, batch_size), start_bid_landing)
+    warehouse = job.run(open_warehouse(spark, data_dir, warehouse_dir), pace)
     counts = named(n_landed="count_if(consumer_error IS NULL)", n_skipped="count(consumer_error)")
     drained = stack([warehouse.read(LANDED_BIDS), warehouse.read(SKIPPED_BIDS)])
     return drained.groupBy("topic_partition").agg(
-        *counts, *offsets, *named(n_bid_ids="count(DISTINCT bid_request_id)")
+        *counts, *named(**_OFFSETS, n_bid_ids="count(DISTINCT bid_request_id)")
     )
 
 
@@ -159,9 +142,8 @@ def stream_merge_impressions(
     An id ends with the values of its latest accepted message. Returns the serving table with that
     message's id as `source_message_id`, which is null for rows that the stream didn't touch.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    batches = by_arrival(warehouse.read(IMPRESSIONS.raw), "received_at", pace)
-    replay(warehouse, "impression-merge", batches, start_impression_merge, pace.stop_after)
+    job = Backfill("impression-merge", [IMPRESSIONS.raw], _AS_RECEIVED, start_impression_merge)
+    warehouse = job.run(open_warehouse(spark, data_dir, warehouse_dir), pace)
     return _served_with_sources(warehouse, IMPRESSIONS)
 
 
@@ -173,9 +155,8 @@ def stream_merge_bids(
     Returns the serving table with each row's `source_message_id`, as for impressions.
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    batches = by_arrival(warehouse.read(BID_AVRO_FRAMES), "received_at", pace)
     start = partial(start_bid_merge, read_registry=lambda: warehouse.read(BID_AVRO_SCHEMAS))
-    replay(warehouse, "bid-merge", batches, start, pace.stop_after)
+    Backfill("bid-merge", [BID_AVRO_FRAMES], _AS_RECEIVED, start).run(warehouse, pace)
     return _served_with_sources(warehouse, BIDS)
 
 
@@ -187,26 +168,18 @@ def stream_click_files(
     Each id counts once, with its latest accepted record, so a correction takes back what the
     earlier record added. Returns per campaign its events, clicks, conversions and last event time.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    lines = warehouse.read(CLICKS.raw)
-    arrivals = lines.groupBy("file_id").agg(*named(arrived_at="min(received_at)"))
-    n_batches = pace.batches_for(lines)
-    files = by_arrival(materialize(arrivals, "file-arrivals"), "arrived_at", Pace(n_batches))
-    batches = spread_over_cores(lines, n_batches).join(files.drop("arrived_at"), "file_id")
-    replay(warehouse, "click-totals", batches, start_click_totals, pace.stop_after)
-    return warehouse.read(CAMPAIGN_TOTALS)
-
+    job = Backfill("click-totals", [CLICKS.raw], by_arrival_of_files, start_click_totals)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(CAMPAIGN_TOTALS)
 
-def _start_merge(raw: DataFrame, warehouse: Warehouse, feed: Feed, check: Check) -> StreamingQuery:
-    sources = SOURCE_MESSAGES[feed]
-
-    def write(step: Step, batch: DataFrame) -> None:
-        checked = write_checked(step, feed, check(batch))
-        newer = step.cache(_newer_records(checked, warehouse.read(sources), feed))
-        step.upsert(feed.serving, newer)
-        step.upsert(sources, newer)
 
-    return write_batches(raw, warehouse, f"{feed.name}-merge", write)
+def _by_offsets(batch_size: int | None, messages: DataFrame, pace: Pace) -> DataFrame:
+    ranges = materialize(messages.groupBy("topic_partition").agg(*named(**_OFFSETS)), "offsets")
+    if batch_size is None:
+        (widest,) = ranges.selectExpr("zeroifnull(max(next_offset - first_offset))").first()
+        batch_size = widest // pace.batches_for(messages) + 1
+    return messages.join(ranges, "topic_partition").selectExpr(
+        *messages.columns, f"(topic_offset - first_offset) div {batch_size} AS {BATCH}"
+    )
 
 
 def _served_with_sources(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -215,16 +188,14 @@ def _served_with_sources(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return warehouse.read(feed.serving).join(message_ids, feed.key, "left")
 
 
-def _newer_records(checked: DataFrame, known: DataFrame, feed: Feed) -> DataFrame:
-    """Each id's latest accepted record if it arrived after the `known` one, which it `replaces`."""
-    arrival = ["received_at", *feed.lineage]
-    accepted = checked.where("outcome = 'staged'").selectExpr(*feed.columns, *arrival)
-    # While the batch is small, its ids sift the known rows in their scan, before any shuffle.
-    stored = known.join(accepted.select(feed.key).distinct(), feed.key, "left_semi").selectExpr(
-        feed.key, "struct(*) AS replaces", f"struct({listed(arrival)}) AS since"
-    )
-    offers = latest_per_key(accepted, [feed.key], arrival).join(stored, feed.key, "left")
-    return offers.where(f"since IS NULL OR struct({listed(arrival)}) > since").drop("since")
+def _move_totals(step: Step, newer: DataFrame) -> None:
+    totals = step.cache(_moved_totals(step.warehouse.read(CAMPAIGN_TOTALS), newer))
+    if not totals.where("needs_recount").isEmpty():
+        certain = totals.where("NOT needs_recount")
+        others = step.warehouse.read(LATEST_CLICKS).join(newer, CLICKS.key, "left_anti")
+        current = without_keys(stack([others, newer]), certain, ["ad_campaign_id"])
+        totals = stack([certain, _totals_of(current)])
+    step.replace(CAMPAIGN_TOTALS, totals)
 
 
 def _totals_of(records: DataFrame) -> DataFrame:

@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adloom.functions.sql import named
-from adloom.functions.time import from_instant, interval, time_literal
-from adloom.operators.ordered import time_cells
-from adloom.operators.rows import stack, with_columns
+from adloom.functions.sql import listed, named
+from adloom.functions.time import date_literal, hour_start, interval, time_literal, time_slice
+from adloom.operators.rows import stack, stack_labelled, with_columns
 from adloom.plans.monitoring import MAX_GAP
-from adloom.sources.tables import read_staged, read_topic_envelopes
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
-from adloom.streaming.batches import write_batches
-from adloom.streaming.event_time import ALLOWED_DELAY, with_watermark
-from adloom.streaming.replay import BATCH, END_OF_TIME, Pace, by_arrival, replay, with_end_markers
-from adloom.tables import DATE, DOUBLE, FLAG, IMPRESSIONS, LONG, TEXT, TIME, Table
+from adloom.streaming.batches import add_counts, write_batches
+from adloom.streaming.event_time import ALLOWED_DELAY
+from adloom.streaming.replay import BATCH, Backfill, InOrder, Pace, by_arrival
+from adloom.tables import BIDS, DATE, DOUBLE, IMPRESSIONS, LONG, TEXT, TIME, Table, by_day_of
 from adloom.validation.impressions import check_impressions
 
 MAX_REJECT_RATE = 0.1
-# How far one partition of a topic may be read behind the others before its hours are closed.
-MAX_PARTITION_LAG = timedelta(minutes=5)
 
-_REJECT_COUNTS = dict.fromkeys(("n_messages", "n_rejected", "n_malformed"), LONG)
-_HOURLY_QUALITY = {"hour_start": TIME, **_REJECT_COUNTS, "reject_rate": DOUBLE}
-QUALITY_METRICS = Table("impression_quality", {**_HOURLY_QUALITY, "is_alert": FLAG})
-QUALITY_ALERTS = Table("impression_quality_alerts", _HOURLY_QUALITY)
+_REJECT_COUNTS = {
+    "n_messages": "count(*)",
+    "n_rejected": "count_if(outcome <> 'staged')",
+    "n_malformed": "count_if(array_contains(reasons, 'malformed'))",
+}
+_HOUR = {"hour_start": TIME, **dict.fromkeys(_REJECT_COUNTS, LONG)}
+_BY_HOUR = {"key": ("hour_start",), "split": by_day_of("hour_start")}
+QUALITY_METRICS = Table("impression_quality", _HOUR, **_BY_HOUR)
+QUALITY_ALERTS = Table("impression_quality_alerts", {**_HOUR, "reject_rate": DOUBLE}, **_BY_HOUR)
 
 _PARTITION = {"topic": TEXT, "topic_partition": LONG}
-LAST_HEARD = Table("partitions_last_heard", {**_PARTITION, "received_at": TIME})
+_IN_ORDER = f"PARTITION BY {listed(_PARTITION)} ORDER BY first_time"
+# The stretches between a partition's silences.
+ACTIVITY = Table("partition_activity", {**_PARTITION, "first_time": TIME, "last_time": TIME})
 SILENCES = Table(
     "partition_silences",
     {**_PARTITION, "silent_from": TIME, "resumed_at": TIME},
@@ -57,25 +60,17 @@ LATENESS_LOG = Table(
 def start_quality_watch(
     messages: DataFrame, warehouse: Warehouse, max_reject_rate: float = MAX_REJECT_RATE
 ) -> StreamingQuery:
-    """Append each hour's reject rate when the hour is over, and an alert if it is too high."""
-    counts = named(
-        n_messages="count(*)",
-        n_rejected="count_if(outcome <> 'staged')",
-        n_malformed="count_if(array_contains(reasons, 'malformed'))",
-    )
-    timed = with_watermark(check_impressions(messages), "received_at", delay=MAX_PARTITION_LAG)
-    metrics = with_columns(
-        timed.groupBy(F.window("instant", "1 hour")).agg(*counts),
-        hour_start=from_instant("window.start"),
-        reject_rate="n_rejected / n_messages",
-        is_alert=f"n_rejected > {max_reject_rate} * n_messages",
-    )
+    """Keep each hour's rejects, and one alert for as long as their rate is too high.
+
+    Each batch is added to the stored hours, so a message counts however far behind it is read.
+    """
 
     def write(step: Step, batch: DataFrame) -> None:
-        step.append(QUALITY_METRICS, step.cache(batch))
-        step.append(QUALITY_ALERTS, batch.where("is_alert"))
+        by_hour = check_impressions(batch).groupBy(*named(hour_start=hour_start("received_at")))
+        hours = add_counts(step, QUALITY_METRICS, by_hour.agg(*named(**_REJECT_COUNTS)))
+        step.upsert(QUALITY_ALERTS, _rated(hours, max_reject_rate), keep="is_alert")
 
-    return write_batches(metrics, warehouse, "quality-watch", write)
+    return write_batches(messages, warehouse, "quality-watch", write)
 
 
 def start_silence_watch(
@@ -86,36 +81,52 @@ def start_silence_watch(
     The alert is open, with a null `resumed_at`, until the partition's next message closes it. The
     clock is each topic's own latest `received_at`, which one shared watermark could not express.
     """
-    partition = list(_PARTITION)
 
     def write(step: Step, batch: DataFrame) -> None:
-        heard = stack([warehouse.read(LAST_HEARD), batch.selectExpr(*LAST_HEARD.columns)])
-        cells = step.cache(time_cells(heard, partition, "received_at", max_gap))
-        ended = cells.where("after_pause AND previous_time IS NOT NULL").selectExpr(
-            *partition, "previous_time AS silent_from", "first_time AS resumed_at"
-        )
-        last_heard = cells.groupBy(*partition).agg(*named(received_at="max(last_time)"))
-        lasting = (
-            with_columns(last_heard, now="max(received_at) OVER (PARTITION BY topic)")
-            .where(f"now > received_at + {interval(max_gap)}")
-            .selectExpr(*partition, "received_at AS silent_from")
-        )
-        step.replace(LAST_HEARD, last_heard)
-        step.upsert(SILENCES, stack([ended, lasting]))
+        changed = changed_silences(step, ACTIVITY, batch, max_gap)
+        step.upsert(SILENCES, step.cache(changed), keep="holds")
 
     return write_batches(envelopes, warehouse, "silence-watch", write)
 
 
+def changed_silences(
+    step: Step, activity: Table, envelopes: DataFrame, max_gap: timedelta = MAX_GAP
+) -> DataFrame:
+    """Add messages, in any order, to the stored `activity`, and return the silences that change.
+
+    Each says whether it `holds`, or has been filled by messages that were read late.
+    """
+    before = step.warehouse.read(activity)
+    cells = envelopes.groupBy(*_PARTITION, *named(cell=time_slice("received_at", max_gap)))
+    heard = cells.agg(*named(first_time="min(received_at)", last_time="max(received_at)"))
+    after = step.cache(_joined_stretches(stack([before, heard.drop("cell")]), max_gap))
+    step.replace(activity, after)
+    both = stack_labelled("age", {"old": _silences(before, max_gap), "new": _silences(after, max_gap)})
+    verdicts = named(
+        holds="bool_or(age = 'new')",
+        is_same="count(*) = 2 AND min_by(resumed_at, age) <=> max_by(resumed_at, age)",
+        resumed_at="min_by(resumed_at, age)",
+    )
+    return both.groupBy(*SILENCES.key).agg(*verdicts).where("NOT is_same")
+
+
 def start_lateness_watch(
-    impressions: DataFrame, warehouse: Warehouse, delay: timedelta = ALLOWED_DELAY
+    impressions: DataFrame,
+    warehouse: Warehouse,
+    delay: timedelta = ALLOWED_DELAY,
+    daily: bool = False,
 ) -> StreamingQuery:
     """Count and keep the rows behind the watermark, which Spark's own would drop unseen.
 
-    The watermark is derived from the log of earlier batches, so it survives a restart.
+    The watermark is derived from the log of earlier batches, so it survives a restart. If `daily`,
+    only those of earlier days count, however many batches a day comes in.
     """
 
     def write(step: Step, batch: DataFrame) -> None:
-        (newest,) = warehouse.read(LATENESS_LOG).selectExpr("max(newest_accepted)").first()
+        earlier = warehouse.read(LATENESS_LOG)
+        if daily and (day := batch.selectExpr("min(date(loaded_at))").first()[0]):
+            earlier = earlier.where(f"batch_date < {date_literal(day)}")
+        (newest,) = earlier.selectExpr("max(newest_accepted)").first()
         watermark = time_literal(newest - delay) if newest else "CAST(NULL AS timestamp_ntz)"
         timing = f"""CASE
             WHEN impression_timestamp IS NULL THEN 'no_time'
@@ -144,12 +155,10 @@ def stream_quality(
     Returns each hour's messages, those rejected and those malformed. It `is_alert` if more than a
     tenth were rejected.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    messages = warehouse.read(IMPRESSIONS.raw).selectExpr("received_at", "payload")
-    batches = by_arrival(messages, "received_at", pace)
-    batches = with_end_markers(batches, [{"received_at": END_OF_TIME}])
-    replay(warehouse, "quality-watch", batches, start_quality_watch, pace.stop_after)
-    return warehouse.read(QUALITY_METRICS)
+    messages = IMPRESSIONS.raw.only("received_at", "payload")
+    job = Backfill("quality-watch", [messages], by_arrival("received_at"), start_quality_watch)
+    warehouse = job.run(open_warehouse(spark, data_dir, warehouse_dir), pace)
+    return _rated(warehouse.read(QUALITY_METRICS), MAX_REJECT_RATE)
 
 
 def stream_silence_alerts(
@@ -160,11 +169,14 @@ def stream_silence_alerts(
     A topic's total volume hides one stalled partition. Returns each silence with the time of the
     last message before it, and of the first after it if there is one.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    envelopes = read_topic_envelopes(spark, data_dir).selectExpr(*LAST_HEARD.columns)
-    batches = by_arrival(envelopes, "received_at", pace)
-    replay(warehouse, "silence-watch", batches, start_silence_watch, pace.stop_after)
-    return warehouse.read(SILENCES)
+
+    def start(shown: DataFrame, bids: DataFrame, target: Warehouse) -> StreamingQuery:
+        topics = {IMPRESSIONS.name: shown, BIDS.name: bids}
+        return start_silence_watch(stack_labelled("topic", topics), target)
+
+    envelopes = [feed.raw.only("topic_partition", "received_at") for feed in (IMPRESSIONS, BIDS)]
+    job = Backfill("silence-watch", envelopes, by_arrival("received_at"), start)
+    return job.run(open_warehouse(spark, data_dir, warehouse_dir), pace).read(SILENCES)
 
 
 def stream_late_report(
@@ -178,8 +190,37 @@ def stream_late_report(
     This shows what a watermark of one hour costs. Returns per day its watermark, and how many rows
     had no time, were ahead of their load, were late, or were accepted. The late ones are kept.
     """
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    staged = read_staged(spark, data_dir, IMPRESSIONS)
-    batches = with_columns(staged, **{BATCH: "unix_date(date(loaded_at))"})
-    replay(warehouse, "lateness-watch", batches, start_lateness_watch, stop_after)
-    return warehouse.read(LATENESS_LOG).drop("newest_accepted")
+    job = Backfill(
+        "lateness-watch",
+        [IMPRESSIONS.staging.only(*IMPRESSIONS.columns, "loaded_at")],
+        lambda rows, _: with_columns(rows, **{BATCH: "unix_date(date(loaded_at))"}),
+        partial(start_lateness_watch, daily=True),
+        InOrder("date(loaded_at)", [LATENESS_LOG, LATE_IMPRESSIONS]),
+    )
+    warehouse = job.run(open_warehouse(spark, data_dir, warehouse_dir), Pace(stop_after=stop_after))
+    sums = named(**{f"n_{counted}": f"sum(n_{counted})" for counted in ("rows", *_TIMINGS)})
+    return warehouse.read(LATENESS_LOG).groupBy("batch_date", "watermark_at").agg(*sums)
+
+
+def _rated(hours: DataFrame, max_reject_rate: float) -> DataFrame:
+    is_alert = f"n_rejected > {max_reject_rate} * n_messages"
+    return with_columns(hours, reject_rate="n_rejected / n_messages", is_alert=is_alert)
+
+
+def _joined_stretches(stretches: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Make one of those that overlap or lie at most `max_gap` apart."""
+    reached = f"max(last_time) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = with_columns(stretches, is_apart=f"first_time > {reached} + {interval(max_gap)}")
+    numbered = with_columns(marked, number=f"count_if(is_apart) OVER ({_IN_ORDER})")
+    ends = named(first_time="min(first_time)", last_time="max(last_time)")
+    return numbered.groupBy(*_PARTITION, "number").agg(*ends).drop("number")
+
+
+def _silences(activity: DataFrame, max_gap: timedelta) -> DataFrame:
+    pauses = with_columns(
+        activity,
+        silent_from="last_time",
+        resumed_at=f"lead(first_time) OVER ({_IN_ORDER})",
+        now="max(last_time) OVER (PARTITION BY topic)",
+    )
+    return pauses.where(f"now > silent_from + {interval(max_gap)}").select(*SILENCES.columns)

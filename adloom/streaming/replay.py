@@ -1,45 +1,52 @@
-"""Backfills: feeding stored rows to a streaming job in their order of arrival.
+"""Backfills: running a streaming job over what has been added to stored tables.
 
 A file stream takes files in the order they appear, and a table's files aren't ordered by arrival.
-So the rows are written once, into one folder per batch. Moving a folder into the inbox that the
-stream watches makes all of its files appear together, however many tasks wrote them.
+So each call sorts the rows that no earlier call has fed into one folder per batch. Moving a folder
+into the inbox that the stream watches makes all of its files appear together.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from adloom.functions.sql import listed
 from adloom.functions.time import time_literal
-from adloom.operators.rows import stack, with_columns
+from adloom.operators.rows import stack_labelled, with_columns
 from adloom.session import (
     estimated_bytes,
     literal_rows,
+    materialize,
     settings,
     shuffle_partitions,
     spread_over_cores,
     tasks_worth,
     write_parquet,
 )
+from adloom.storage.progress import Unread, unread_rows
 from adloom.storage.warehouse import Warehouse
 from adloom.streaming.batches import TRIGGER_INTERVAL
+from adloom.tables import TEXT, Table
+
+log = logging.getLogger(__name__)
 
 BATCH = "batch_number"
-END_OF_TIME = datetime(9000, 1, 1)
 
+_ORIGIN = "table_name"
 # The planner takes rows of unknown size for endless.
 _MAX_BATCHES = 10_000
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a replay is cut into batches, and after how many of them this run stops, if early.
+    """How new input is cut into batches, and after how many of them this run stops, if early.
 
     There are at least `min_batches`, and as many more as it takes to keep a batch to about
     `bytes_per_partition` of input for each shuffle partition. That bounds what a task holds.
@@ -55,79 +62,167 @@ class Pace:
         return max(self.min_batches, min(needed, _MAX_BATCHES))
 
 
-def by_arrival(rows: DataFrame, arrival: str, pace: Pace) -> DataFrame:
-    """Number the rows into batches of about equal size, in the order of the time `arrival`.
+# Adds to rows the number of their batch, as the column `BATCH`.
+Cut = Callable[[DataFrame, Pace], DataFrame]
 
-    The numbers end at 0, however many batches there are.
-    """
-    n_batches = pace.batches_for(rows)
-    fractions = listed(place / n_batches for place in range(1, n_batches + 1))
-    quantiles = f"approx_percentile({arrival}, array({fractions}), {30 * n_batches})"
-    ends = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
-    earlier_ends = f"CAST(array({listed(map(time_literal, ends))}) AS array<timestamp_ntz>)"
-    number = f"-size(filter({earlier_ends}, batch_end -> {arrival} <= batch_end))"
-    return with_columns(spread_over_cores(rows, n_batches), **{BATCH: number})
 
+def by_arrival(arrival: str) -> Cut:
+    """Batches of about equal size, in the order of the time `arrival`."""
 
-def with_end_markers(batches: DataFrame, markers: Sequence[Mapping[str, object]]) -> DataFrame:
-    """Close the batches of `by_arrival` with marker rows, which must be dated `END_OF_TIME`.
+    def cut(rows: DataFrame, pace: Pace) -> DataFrame:
+        n_batches = pace.batches_for(rows)
+        number = _batch_number(rows, arrival, n_batches)
+        return with_columns(spread_over_cores(rows, n_batches), **{BATCH: number})
 
-    A stream has no end, so windows that are still open would stay in state for good. The markers
-    move the watermark past all real rows, and are never released themselves. They are sent twice
-    because a watermark takes effect one batch after the row that moved it.
-    """
-    rows = [{**marker, BATCH: number} for marker in markers for number in (0, 1)]
-    return stack([batches, literal_rows(batches.sparkSession, rows, batches.schema)])
+    return cut
 
 
-def replay(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    start: Callable[[DataFrame, Warehouse], StreamingQuery],
-    stop_after: int | None = None,
-) -> None:
-    """Run the query that `start` makes of the rows, one `batch_number` at a time, to their end.
+def by_arrival_of_files(rows: DataFrame, pace: Pace) -> DataFrame:
+    """Batches in the order of `received_at`, in which all lines of a file come with its first."""
+    numbered = by_arrival("received_at")(rows, pace)
+    lines = numbered.where("file_id IS NOT NULL")
+    firsts = materialize(lines.groupBy("file_id").min(BATCH).toDF("file_id", BATCH), "files")
+    return numbered.where("file_id IS NULL").unionByName(lines.drop(BATCH).join(firsts, "file_id"))
 
-    The first call fixes the rows. Calling again with the same warehouse and `name` goes on where
-    the last call stopped.
+
+class InOrder(NamedTuple):
+    """Says that a job needs its rows in the order of `arrival`, as one with a watermark does.
+
+    If new rows are older than some that it has had, its `outputs` are built anew from the start.
     """
-    spark, files = warehouse.spark, warehouse.files
-    folder = f"{warehouse.root}/_replays/{name}"
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    if not files.exists(waiting):
-        draft = f"{waiting}-{uuid.uuid4().hex}"
-        write_parquet(rows, draft, folder_by=BATCH)
-        files.rename(draft, waiting)
-    files.make_folder(inbox)
-    prefix = f"{BATCH}="
-    batches = [entry for entry in files.names(waiting) if entry.startswith(prefix)]
-    numbers = sorted(int(batch.removeprefix(prefix)) for batch in batches)
-
-    batch_bytes = files.size(waiting) // max(len(numbers), 1)
-    tuning = {
-        TRIGGER_INTERVAL: "0 seconds",
-        # The next batch follows at once, so no empty one is needed to act on a new watermark.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # Spark never coalesces the partitions of state, and each writes files in every batch.
-        "spark.sql.shuffle.partitions": warehouse.remember(
-            f"_replays/{name}/partitions",
-            lambda: str(tasks_worth(batch_bytes, shuffle_partitions(spark))),
-        ),
-    }
-    reader = spark.readStream.schema(rows.drop(BATCH).schema)
-    with settings(spark, tuning):
-        query = start(reader.parquet(inbox, recursiveFileLookup=True), warehouse)
-    try:
-        query.processAllAvailable()
-        for number in numbers[:stop_after]:
-            files.rename(f"{waiting}/{prefix}{number}", f"{inbox}/{number}")
-            _process_new_files(query)
-    finally:
-        query.stop()
 
+    arrival: str
+    outputs: Sequence[Table]
+
+
+class _Intake(NamedTuple):
+    """The `deliveries` of batches under `folder`, one per call, and the `newest` arrival in them."""
+
+    folder: str
+    deliveries: Sequence[str] = ()
+    newest: str = ""
 
-def _process_new_files(query: StreamingQuery) -> None:
-    # The first wait can be ended by a look at the inbox that began before the files were there.
-    query.processAllAvailable()
-    query.processAllAvailable()
+    def inbox(self, warehouse: Warehouse) -> str:
+        warehouse.files.make_folder(path := f"{warehouse.root}/{self.folder}/inbox")
+        return path
+
+    def waiting(self, warehouse: Warehouse) -> list[str]:
+        """The batches that aren't in the inbox yet, in their order."""
+        batches = []
+        for delivery in self.deliveries:
+            path = f"{warehouse.root}/{self.folder}/{delivery}"
+            numbers = [int(name.partition("=")[2]) for name in warehouse.files.names(path)]
+            batches += [f"{path}/{BATCH}={number}" for number in sorted(numbers)]
+        return batches
+
+
+@dataclass(frozen=True)
+class Backfill:
+    """The job `name`, whose queries `start` makes of one stream per table and a warehouse."""
+
+    name: str
+    tables: Sequence[Table]
+    cut: Cut
+    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]]
+    in_order: InOrder | None = None
+
+    def run(self, warehouse: Warehouse, pace: Pace = Pace()) -> Warehouse:
+        """Feed the job all rows that it hasn't had. Returns the warehouse with its checkpoints."""
+        intake = self._take_new_rows(warehouse, pace)
+        own = warehouse.with_checkpoints(f"{intake.folder}/checkpoints")
+        inbox, waiting, files = intake.inbox(warehouse), intake.waiting(warehouse), warehouse.files
+        queries = self._start(own, inbox, files.size(waiting[0]) if waiting else 0)
+        try:
+            _process_new_files(queries)
+            for batch in waiting[: pace.stop_after]:
+                files.rename(batch, f"{inbox}/{uuid.uuid4().hex}")
+                _process_new_files(queries)
+        finally:
+            for query in queries:
+                query.stop()
+        return own
+
+    @property
+    def _schema(self) -> StructType:
+        types = {name: kind for table in self.tables for name, kind in table.types.items()}
+        return Table(self.name, {_ORIGIN: TEXT, **types}).schema
+
+    def _take_new_rows(self, warehouse: Warehouse, pace: Pace) -> _Intake:
+        """Sort the new rows, if there are any, into a further delivery."""
+        fresh = f"_backfills/{self.name}/{uuid.uuid4().hex[:8]}"
+        intake = _Intake(*warehouse.note(self.name) or [fresh])
+        unread = {table: unread_rows(warehouse, table, self.name) for table in self.tables}
+        if not any(news.has_changed for news in unread.values()):
+            return intake
+        rows = stack_labelled(
+            _ORIGIN, {t.name: self._new(warehouse, intake, t, news) for t, news in unread.items()}
+        )
+        with warehouse.step(f"take-{self.name}") as step:
+            oldest, newest = self._arrivals(rows) or (intake.newest, intake.newest)
+            if oldest < intake.newest:
+                log.warning("%s starts anew, since rows of %s have come late", self.name, oldest)
+                rows = rows.unionByName(self._taken(warehouse, intake))
+                intake = _Intake(fresh, (), intake.newest)
+                for table in self.in_order.outputs:
+                    step.replace(table, literal_rows(warehouse.spark, [], table.schema))
+            delivery = uuid.uuid4().hex
+            write_parquet(self.cut(rows, pace), f"{warehouse.root}/{intake.folder}/{delivery}", BATCH)
+            intake = _Intake(intake.folder, [*intake.deliveries, delivery], max(intake.newest, newest))
+            step.note(self.name, intake)
+            for news in unread.values():
+                news.progress.save(step)
+        return intake
+
+    def _new(self, warehouse: Warehouse, intake: _Intake, table: Table, news: Unread) -> DataFrame:
+        """If a table's files were rewritten, only comparing its rows tells which are new."""
+        if not news.from_start or not intake.deliveries:
+            return news.rows
+        known = _rows_of(table, self._taken(warehouse, intake))
+        return materialize(news.rows.exceptAll(known), "new-rows")
+
+    def _taken(self, warehouse: Warehouse, intake: _Intake) -> DataFrame:
+        reader = warehouse.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(intake.inbox(warehouse), *intake.waiting(warehouse))
+
+    def _arrivals(self, rows: DataFrame) -> tuple[str, str] | None:
+        """The first and the last arrival, as texts that sort alike, if the job minds their order."""
+        if not self.in_order:
+            return None
+        ends = [f"string({end}({self.in_order.arrival}))" for end in ("min", "max")]
+        return rows.selectExpr(*ends).dropna().first()
+
+    def _start(self, warehouse: Warehouse, inbox: str, batch_bytes: int) -> list[StreamingQuery]:
+        spark = warehouse.spark
+        tuning = {
+            TRIGGER_INTERVAL: "0 seconds",
+            # What a watermark has yet to release is read from the state, so no empty batch is due.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # Spark never coalesces the partitions of state, and each writes files in every batch.
+            "spark.sql.shuffle.partitions": warehouse.remember(
+                f"{warehouse.checkpoints}/partitions",
+                lambda: str(tasks_worth(batch_bytes, shuffle_partitions(spark))),
+            ),
+        }
+        stream = spark.readStream.schema(self._schema).parquet(inbox, recursiveFileLookup=True)
+        with settings(spark, tuning):
+            started = self.start(*(_rows_of(table, stream) for table in self.tables), warehouse)
+        return [started] if isinstance(started, StreamingQuery) else list(started)
+
+
+def _rows_of(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_ORIGIN} = '{table.name}'").select(*table.columns)
+
+
+def _batch_number(rows: DataFrame, arrival: str, n_batches: int) -> str:
+    fractions = listed(place / n_batches for place in range(1, n_batches + 1))
+    quantiles = f"approx_percentile({arrival}, array({fractions}), {30 * n_batches})"
+    ends = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
+    earlier_ends = f"CAST(array({listed(map(time_literal, ends))}) AS array<timestamp_ntz>)"
+    return f"size(filter({earlier_ends}, batch_end -> {arrival} > batch_end))"
+
+
+def _process_new_files(queries: Iterable[StreamingQuery]) -> None:
+    for query in queries:
+        # The first wait can be ended by a look for files that began before they were there.
+        query.processAllAvailable()
+        query.processAllAvailable()

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import types as T
 
@@ -27,20 +28,49 @@ MAX_CONVERSION_TYPE_LENGTH = 50
 
 Columns = dict[str, T.DataType]
 
+# Ids that are handed out in order fill one range of 2^24 after the other. Ranges wrap around, so
+# that random ids give a bounded number of them too.
+_ID_RANGE_BITS, _ID_RANGES = 24, 1024
+
+
+class Split(NamedTuple):
+    """How a table is divided into folders: by a `column` of this `type`, which `sql` computes.
+
+    `rows_move` if that depends on more than the key, so that an update may change a row's folder.
+    """
+
+    column: str
+    sql: str
+    type: str = "date"
+    rows_move: bool = False
+
+
+def by_date(column: str) -> Split:
+    """By a date that is a column of the table."""
+    return Split(column, column)
+
+
+def by_day_of(time: str, rows_move: bool = False) -> Split:
+    return Split("day", f"date({time})", rows_move=rows_move)
+
+
+def by_id_range(key: str) -> Split:
+    return Split("id_range", f"pmod(shiftright({key}, {_ID_RANGE_BITS}), {_ID_RANGES})", "long")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A named table with a fixed schema.
 
     A table with a `key` holds one row per key, and a later row replaces an earlier one. A table
-    with `split_by` is stored by that date column, in the order `sort_by`, and can be replaced date
-    by date. Any other table only grows, until it is replaced whole.
+    with a `split` is stored in folders, ordered by `sort_by` and key, that are read and replaced
+    one by one. Any other table only grows, until it is replaced whole.
     """
 
     name: str
     types: Columns
     key: tuple[str, ...] = ()
-    split_by: str | None = None
+    split: Split | None = None
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -51,16 +81,26 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The schema, with the split column if that isn't one of the table's own."""
+        is_derived = self.split and self.split.column not in self.types
+        return self.schema.add(self.split.column, self.split.type) if is_derived else self.schema
+
+    def only(self, *columns: str) -> Table:
+        """The same unsplit table for a reader of some columns."""
+        return Table(self.name, {name: self.types[name] for name in columns})
+
     def to_json(self) -> str:
-        layout = {"key": self.key, "split_by": self.split_by, "sort_by": self.sort_by}
+        layout = {"key": self.key, "split": self.split, "sort_by": self.sort_by}
         return json.dumps({"name": self.name, "schema": self.schema.jsonValue(), **layout})
 
     @classmethod
     def from_json(cls, text: str) -> Table:
         stored = json.loads(text)
         types = {field.name: field.dataType for field in T.StructType.fromJson(stored["schema"])}
-        key, sort_by = tuple(stored["key"]), tuple(stored["sort_by"])
-        return cls(stored["name"], types, key, stored["split_by"], sort_by)
+        split = Split(*stored["split"]) if stored["split"] else None
+        return cls(stored["name"], types, tuple(stored["key"]), split, tuple(stored["sort_by"]))
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,13 +136,20 @@ class Feed:
 
     @cached_property
     def serving(self) -> Table:
-        return Table(self.serving_name, self.record, key=(self.key,))
+        """One row per id, stored by the day of its time or, if it has none, by ranges of ids."""
+        split = by_day_of(self.time, rows_move=True) if self.time else by_id_range(self.key)
+        return Table(self.serving_name, self.record, key=(self.key,), split=split)
 
     @cached_property
     def staging(self) -> Table:
         types = {**self.record, "loaded_at": TIME, "run_date": DATE, **self.lineage}
         return Table(f"{self.serving_name}_stg", types)
 
+    def latest(self, name: str) -> Table:
+        """A table like `serving` that also says when and from where each row arrived."""
+        types = {**self.record, "loaded_at": TIME, **self.lineage}
+        return Table(name, types, self.serving.key, self.serving.split)
+
     @cached_property
     def quarantine(self) -> Table:
         """Raw rows that were not staged, with the reasons."""
@@ -111,9 +158,9 @@ class Feed:
 
     @cached_property
     def receipts(self) -> Table:
-        """How far each topic partition or file has been read, and what came of it."""
+        """Which stretch of each topic partition or file a load has read, and what came of it."""
         source = {"run_date": DATE, "received_date": DATE, "source_id": LONG}
-        progress = {"last_position": LONG, "last_batch_no": LONG}
+        progress = {"first_position": LONG, "last_position": LONG, "last_batch_no": LONG}
         counts = {"n_read": LONG, "n_staged": LONG, "n_refused": LONG}
         return Table(f"{self.name}_receipts", {**source, **progress, **counts})
 

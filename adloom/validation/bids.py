@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from adloom.functions.sql import any_of, labels_where
+from adloom.functions.sql import any_of, labels_where, named
 from adloom.operators.ordered import Total, position_slices, running_totals
 from adloom.operators.rows import with_columns
+from adloom.session import materialize
 from adloom.tables import BIDS, MAX_TEXT_LENGTH
-from adloom.validation.rules import Rules, breaks, is_integer, is_string
+from adloom.validation.rules import Rules, is_integer, is_string, outcome_of
 
 # How many records are loaded or refused together.
 BATCH_SIZE = 100
@@ -48,15 +48,13 @@ def check_bids_in_batches(
 
     Batches are formed per topic partition and day, in offset order. Their `batch_no` goes on from
     the column `last_batch_no`, if there is one. A refused record's reasons name each rule that its
-    batch broke, as 'batch_rule:<column>'. A rule on a missing column refuses every batch.
+    batch broke, as 'batch_rule:<name>', and each that raised, as 'rule_error:<name>'. A rule on a
+    missing column refuses every batch.
     """
     source = ["topic_partition", "_day"]
-    broken = {
-        f"_breaks_{column}": breaks(column, rule) if column in messages.columns else F.lit(True)
-        for column, rule in rules.items()
-    }
+    flagged, flags = _with_rule_flags(messages, rules)
     numbered = running_totals(
-        with_columns(messages, _day="date(received_at)").withColumns(broken),
+        with_columns(flagged, _day="date(received_at)"),
         source,
         "struct(topic_offset, message_id)",
         {"_number": Total("sum", f"if({_IS_SKIPPED}, 0, 1)")},
@@ -69,10 +67,36 @@ def check_bids_in_batches(
         _alone=f"if({_IS_SKIPPED}, message_id, NULL)",
     )
     batch = "PARTITION BY topic_partition, _day, batch_no, _alone"
-    spread = with_columns(batched, **{flag: f"bool_or({flag}) OVER ({batch})" for flag in broken})
-    batch_faults = {f"batch_rule:{column}": f"_breaks_{column}" for column in rules}
-    judged = _judge(spread, {**batch_faults, **_STORAGE_FAULTS}, is_refused=any_of(broken))
-    return judged.drop("_day", "_number", "_alone", *broken)
+    spread = {flag: f"bool_or({flag}) OVER ({batch})" for flag in flags.values()}
+    judged = _judge(with_columns(batched, **spread), flags | _STORAGE_FAULTS, any_of(spread))
+    return judged.drop("_day", "_number", "_alone", *spread)
+
+
+def check_bids_by_file(messages: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Like `check_bids_in_batches`, with each file (its `topic_partition`) as one batch.
+
+    Each message also gets the sorted names of its file's `failed_rules` and `raised_rules`.
+    """
+    flagged, flags = _with_rule_flags(messages, rules)
+    found = {flag: f"bool_or({flag} AND NOT {_IS_SKIPPED})" for flag in flags.values()}
+    files = materialize(flagged.groupBy("topic_partition").agg(*named(batch_no="1L", **found)), "files")
+    judged = _judge(messages.join(files, "topic_partition"), flags | _STORAGE_FAULTS, any_of(found))
+    return with_columns(
+        judged,
+        failed_rules=labels_where({name: flags[f"batch_rule:{name}"] for name in sorted(rules)}),
+        raised_rules=labels_where({name: flags[f"rule_error:{name}"] for name in sorted(rules)}),
+    ).drop(*found)
+
+
+def _with_rule_flags(messages: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, str]]:
+    """Add whether each rule fails and whether it raises. Returns those columns' names by reason."""
+    conditions = {}
+    for name, rule in rules.items():
+        outcome = outcome_of(messages, name, rule)
+        conditions[f"batch_rule:{name}"] = outcome.eqNullSafe(False)
+        conditions[f"rule_error:{name}"] = outcome.isNull()
+    flags = {reason: f"_flag_{place}" for place, reason in enumerate(conditions)}
+    return messages.withColumns({flags[reason]: conditions[reason] for reason in flags}), flags
 
 
 def _judge(messages: DataFrame, faults: dict[str, str], is_refused: str) -> DataFrame:

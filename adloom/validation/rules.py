@@ -1,21 +1,30 @@
-"""Column rules: a map from column name to a condition that all of its values must meet."""
+"""Column rules: a map from a name to a condition that all values of a column must meet."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.sql import listed, named, quoted
-from adloom.session import materialize
 
 log = logging.getLogger(__name__)
 
 # A rule turns a column into a condition. A pandas UDF that returns booleans is one too.
 Rule = Callable[[Column], Column]
-Rules = Mapping[str, Rule]
+
+
+class On(NamedTuple):
+    """A rule on a column that isn't the one it is named after."""
+
+    column: str
+    rule: Rule
+
+
+Rules = Mapping[str, Rule | On]
 
 
 def is_integer(value: Column) -> Column:
@@ -28,9 +37,29 @@ def is_string(value: Column) -> Column:
     return (F.typeof(value) == "string") & value.isNotNull()
 
 
-def breaks(column: str, rule: Rule) -> Column:
-    """Whether a row fails a rule. A condition that is null fails."""
-    return ~F.coalesce(rule(F.col(column)), F.lit(False))
+def outcome_of(rows: DataFrame, name: str, rule: Rule | On) -> Column:
+    """True where a row meets a rule, false where it doesn't, and null where the rule raises.
+
+    A null condition is not met, and nor is any rule on a missing column. A rule that can't be built
+    raises on every row. So does one in Python that raises on any, as that ends its whole task.
+    """
+    column, rule = _column_and_rule(name, rule)
+    if column not in rows.columns:
+        return F.lit(False)
+    try:
+        is_met = F.coalesce(rule(F.col(column)), F.lit(False))
+        trial = rows.where(is_met)
+        if "PythonUDF" in trial._jdf.queryExecution().analyzed().condition().toJSON():
+            trial.count()
+    except Exception as error:
+        # If the fault lies with the input or the cluster, reading without the rule raises it again.
+        rows.select(F.count(column)).first()
+        log.warning("the rule %s raised: %s", name, error)
+        return F.lit(None).cast("boolean")
+    # `try_to_binary` gives null for any error in its argument. The condition around the rule is
+    # always true, and keeps Spark from computing parts of it ahead, outside of that protection.
+    shielded = F.when(F.hash(column) % 2 < 2, is_met.cast("string"))
+    return F.try_to_binary(shielded, F.lit("utf-8")) == F.lit(b"true")
 
 
 def check_rule_sets(
@@ -41,51 +70,27 @@ def check_rule_sets(
     The verdict is 'pass', 'invalid_values', 'missing_column', or 'rule_error' for a rule that
     raises, be it while it is built or while it runs. No rule's failure hides another's verdict.
     """
-    usable = {
-        (set_name, column): rule
-        for set_name, rules in rule_sets.items()
-        for column, rule in rules.items()
-        if column in rows.columns
-    }
-    try:
-        counts = _count_failures(rows, usable, by)
-    except Exception:
-        # If the fault lies with the input or the cluster, counting without rules raises it again.
-        usable = {key: rule for key, rule in usable.items() if _runs(rows, key[1], rule)}
-        counts = _count_failures(rows, usable, by)
-
-    n_bad = {key: f"n_bad_{place}" for place, key in enumerate(usable)}
-
-    def finding(set_name: str, column: str) -> str:
-        count = n_bad.get((set_name, column))
-        if count:
-            verdict = f"if({count} > 0, 'invalid_values', 'pass')"
-        else:
-            verdict = "'rule_error'" if column in rows.columns else "'missing_column'"
-        all_pass = (f"{n_bad.get((set_name, other), 1)} = 0" for other in rule_sets[set_name])
-        return f"""struct(
-            {quoted(set_name)} AS rule_set, {quoted(column)} AS column_name, n_rows,
-            bigint({count or "NULL"}) AS n_bad, {verdict} AS verdict,
-            {" AND ".join(all_pass)} AS set_valid)"""
-
-    findings = (finding(name, column) for name, rules in rule_sets.items() for column in rules)
-    return counts.selectExpr(*by, f"inline(array({listed(findings)}))")
-
-
-def _count_failures(
-    rows: DataFrame, rules: Mapping[tuple[str, str], Rule], by: Sequence[str]
-) -> DataFrame:
-    failures = [
-        F.count_if(breaks(column, rule)).alias(f"n_bad_{place}")
-        for place, ((_, column), rule) in enumerate(rules.items())
-    ]
-    return materialize(rows.groupBy(*by).agg(*named(n_rows="count(*)"), *failures), "rule-counts")
-
-
-def _runs(rows: DataFrame, column: str, rule: Rule) -> bool:
-    try:
-        rows.where(breaks(column, rule)).count()
-    except Exception as error:
-        log.warning("the rule on %s raised: %s", column, error)
-        return False
-    return True
+    rules = {(own, name): rule for own in rule_sets for name, rule in rule_sets[own].items()}
+    n_bad = {key: f"n_bad_{place}" for place, key in enumerate(rules)}
+    outcomes = [outcome_of(rows, key[1], rule).alias(n_bad[key]) for key, rule in rules.items()]
+    counts = {n: f"if(count({n}) = count(*), count_if(NOT {n}), NULL)" for n in n_bad.values()}
+    counted = rows.select(*by, *outcomes).groupBy(*by).agg(*named(n_rows="count(*)", **counts))
+
+    def finding(set_name: str, name: str) -> str:
+        count, (column, _) = n_bad[set_name, name], _column_and_rule(name, rules[set_name, name])
+        verdict = f"nvl2({count}, if({count} > 0, 'invalid_values', 'pass'), 'rule_error')"
+        if column not in rows.columns:
+            count, verdict = "bigint(NULL)", "'missing_column'"
+        return f"struct({quoted(name)} AS column_name, n_rows, {count} AS n_bad, {verdict} AS verdict)"
+
+    sets = (
+        f"{quoted(set_name)}, array({listed(finding(set_name, name) for name in own)})"
+        for set_name, own in rule_sets.items()
+    )
+    by_set = counted.selectExpr(*by, f"stack({len(rule_sets)}, {listed(sets)}) AS (rule_set, found)")
+    all_pass = "forall(found, finding -> finding.verdict = 'pass') AS set_valid"
+    return by_set.selectExpr(*by, "rule_set", "inline(found)", all_pass)
+
+
+def _column_and_rule(name: str, rule: Rule | On) -> On:
+    return rule if isinstance(rule, On) else On(name, rule)

@@ -46,8 +46,8 @@ quickly = settings(max_examples=200, deadline=None, database=None)
 
 
 def decode(bodies, schema):
-    schemas = pa.array([schema] * len(bodies), pa.string())
-    return decode_records(pa.array(bodies, pa.binary()), schemas, WANTED).to_pylist()
+    ids, schemas = pa.array([1] * len(bodies), pa.int64()), {1: schema} if schema else {}
+    return decode_records(pa.array(bodies, pa.binary()), ids, schemas, WANTED).to_pylist()
 
 
 def decode_one(body: bytes, schema: str) -> dict | None:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from adloom.functions.time import time_literal
-from adloom.plans import ingest, ingest_sql, load, load_sql
+from adloom.plans import deliveries, ingest, ingest_sql, load, load_sql, merge
+from adloom.plans.ingest import Source
 from adloom.sources.tables import read_raw
 from adloom.storage.warehouse import Warehouse, open_warehouse
 from adloom.tables import BIDS, CLICKS, FEEDS, IMPRESSIONS
-from tests.building import CLICK_HEADER, at, file_lines, frame, payload, read_rows
+from adloom.validation.rules import On, is_integer
+from tests.building import CLICK_HEADER, at, file_lines, frame, payload, read_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -67,7 +70,8 @@ def test_loading_day_by_day_equals_catching_up(spark, odd_dir, warehouse_dir, lo
     warehouse = open_warehouse(spark, odd_dir, warehouse_dir)
     for day_end in (at(96), at(120), at(144)):
         so_far = f"received_at < {time_literal(day_end)}"
-        load.load_feeds(warehouse, {f: read_raw(spark, odd_dir, f).where(so_far) for f in FEEDS})
+        sources = {feed: Source(read_raw(spark, odd_dir, feed).where(so_far)) for feed in FEEDS}
+        load.load_feeds(warehouse, sources)
     assert_same_tables(warehouse, loaded_at_once)
 
 
@@ -83,7 +87,7 @@ def test_a_feed_that_comes_late_repairs_its_day_and_undoes_no_later_one(spark, w
         bids = [(d, 0, d, at(24 * d), None, d, 3, "{}", "{}") for d in (0, 1)]
         lines = [line for d in days for line in file_lines(d, at(24 * d), [CLICK_HEADER, str(d)])]
         raw = {IMPRESSIONS: shown, CLICKS: lines, BIDS: bids}
-        runs = load.load_feeds(warehouse, {f: frame(spark, f.raw, raw[f]) for f in FEEDS})
+        runs = load.load_feeds(warehouse, {f: Source(frame(spark, f.raw, raw[f])) for f in FEEDS})
         return [run.run_status for run in sorted(runs.where("feed = 'clicks'").collect())]
 
     warehouse = Warehouse(spark, warehouse_dir)
@@ -106,3 +110,61 @@ def test_a_load_that_is_stopped_again_and_again_ends_the_same(
     assert_same_tables(warehouse, loaded_at_once)
     errors = warehouse.read(load.ERROR_LOG).orderBy("failed_at").collect()
     assert [error.phase for error in errors] == ["staging", "merge", "merge"]
+
+
+@pytest.mark.parametrize("feed", [IMPRESSIONS, BIDS], ids=lambda feed: feed.name)
+def test_messages_that_fill_holes_in_the_offsets_are_taken_once(spark, empty_dir, odd_dir, feed):
+    warehouse, raw = open_warehouse(spark, empty_dir, None), read_raw(spark, odd_dir, feed)
+    for share in ("pmod(message_id, 3) = 0", "pmod(message_id, 3) < 2", "true"):
+        ingest.stage_feed(warehouse, feed, raw.where(share))
+    stored = [warehouse.read(table).select("message_id") for table in (feed.staging, feed.quarantine)]
+    assert_same_rows(stored[0].union(stored[1]).collect(), raw.select("message_id").collect())
+
+
+def test_a_delivery_is_accounted_for_and_the_offset_never_goes_back(spark, warehouse_dir):
+    def deliver(kind, offsets):
+        messages = [(n, 0, n, at(n), "{" if n == 2 else payload()) for n in offsets]
+        rows = frame(spark, IMPRESSIONS.raw, messages)
+        deliveries.load_delivery(warehouse, IMPRESSIONS, rows, at().date(), kind)
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    runs = [("live", [0, 1, 4]), ("export", [1, 2, 3]), ("export", [1, 2, 3]), ("again", [2, 3])]
+    for kind, offsets in runs:
+        deliver(kind, offsets)
+    log = warehouse.read(deliveries.delivery_log(IMPRESSIONS)).drop("run_date", "topic_partition")
+    expected = [("live", 3, 0, 3, 0, 4), ("export", 3, 1, 1, 1, 4), ("again", 2, 2, 0, 0, 4)]
+    assert_same_rows(log.collect(), expected)
+    assert ingest.next_offsets(warehouse, IMPRESSIONS) == {0: 5}
+
+
+def test_recovered_rows_reach_serving_unless_their_id_has_a_newer_one(spark, tmp_path, warehouse_dir):
+    messages = [
+        (0, 0, 0, at(1), payload(impression_id="1", user_id='"30"')),
+        (1, 0, 1, at(1), payload(impression_id="2", user_id='"30"')),
+        (2, 0, 2, at(25), payload(impression_id="2")),
+        (3, 0, 3, at(25), payload(impression_id="3")),
+        (4, 0, 4, at(26), payload(impression_id="3", user_id='"30"')),
+    ]
+    data_dir = write_tables(tmp_path, impression_messages=messages)
+    for job in (ingest.ingest_impressions, ingest.replay_rejected_impressions):
+        job(spark, data_dir, warehouse_dir)
+        served = merge.merge_incremental_loads(spark, data_dir, warehouse_dir, IMPRESSIONS)
+    found = served.select("impression_id", "user_id", "n_writes", "last_write_date").collect()
+    first_day, second_day = at(1).date(), at(25).date()
+    assert_same_rows(found, [(1, 30, 1, first_day), (2, 3, 1, second_day), (3, 30, 1, second_day)])
+
+
+def test_a_rule_that_raises_refuses_its_batch_while_the_others_run(spark, tmp_path, warehouse_dir):
+    bids = [(0, 0, 0, at(), None, 1, 3, "5", "{}"), (1, 1, 0, at(), None, 2, None, "five", "{}")]
+    rules = {
+        "user_id": is_integer,
+        "floor": On("auction_details", lambda text: text.cast("int").between(1, 9)),
+    }
+    data_dir = write_tables(tmp_path, bid_messages=bids)
+    runs = load.stage_all_feeds(spark, data_dir, warehouse_dir, bid_rules=rules)
+    assert runs.where("feed = 'bids'").first()[2:5] == (2, 1, "ERROR")
+    refused = Warehouse(spark, warehouse_dir).read(BIDS.quarantine).select("outcome", "reasons")
+    assert refused.collect() == [("refused", ["batch_rule:user_id", "rule_error:floor"])]
+
+    in_python = {"auction_details": F.udf(lambda text: int(text) > 0, "boolean")}
+    assert ingest.ingest_bids(spark, data_dir, rules=in_python).isEmpty()

@@ -17,7 +17,10 @@ from adloom.operators.skew import (
 )
 from adloom.operators.touches import eligible_pairs, with_last_touch
 from adloom.plans import attribution, campaigns, cleaning, feed_checks, stores
+from adloom.sources.tables import read_days
 from adloom.storage.warehouse import Warehouse
+from adloom.tables import IMPRESSIONS
+from tests.building import at, frame
 
 N_ROWS = 30_000
 
@@ -88,6 +91,46 @@ def test_no_task_forms_all_pairs_of_a_hot_user(cluster):
     assert largest_share(eligible_pairs(events, shown)) < 0.1
 
 
+@pytest.mark.parametrize("busy_side", ["events", "impressions"])
+def test_pairs_are_spread_for_a_burst_on_one_side_only(cluster, busy_side):
+    def side(name, id_column, time_column):
+        rows = skewed(cluster, id_column, time_column).where("user_id = 7")
+        at_once = rows.withColumn(time_column, F.expr("TIMESTAMP_NTZ '2025-03-01'"))
+        return at_once if name == busy_side else at_once.where(f"{id_column} < 9")
+
+    events = side("events", "click_conversion_id", "event_timestamp")
+    pairs = eligible_pairs(events, side("impressions", "impression_id", "impression_timestamp"))
+    assert pairs.count() == N_ROWS and largest_share(pairs) < 0.2
+
+
+def test_no_hot_key_is_missed_however_many_there_are(cluster):
+    rows = cluster.range(9_000).selectExpr("if(id < 6000, id div 2, id) AS user_id")
+    hot = find_hot_keys("user_id", rows, min_rows=2)
+    taken = rows.where(hot.condition).selectExpr("count_if(user_id < 3000)", "count(*)").first()
+    assert hot.in_cells and taken[0] == 6_000 and taken[1] < 6_300
+
+
+def test_a_hot_user_does_not_multiply_the_scans_of_chained_timelines(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "60")
+    assert find_hot_keys("user_id", session.read.parquet(f"{odd_dir}/ad_impressions.parquet"))
+    plan = plan_of(attribution.attribution_report(session, odd_dir), capsys)
+    assert plan.count(") Scan parquet") == 4 and plan.count(") Exchange") == 3
+
+
+def test_a_day_of_an_often_merged_table_is_one_plain_scan(spark, warehouse_dir, capsys):
+    warehouse = Warehouse(spark, warehouse_dir)
+    for number in range(20):
+        rows = [(n, 10, number, at(24 * ((n + number) % 4)), "a") for n in (number, number + 1)]
+        with warehouse.step("merge") as step:
+            step.upsert(IMPRESSIONS.serving, frame(spark, IMPRESSIONS.serving, rows))
+    one_day = read_days(warehouse, IMPRESSIONS, [date(2025, 3, 10)]).select("user_id")
+    plan = plan_of(one_day, capsys)
+    assert re.search(r"PartitionFilters: .*day#\d+ = 2025-03-10", plan) and "website" not in plan
+    assert not re.search("Aggregate|Exchange|Join|Union", plan) and len(one_day.inputFiles()) == 1
+    assert sorted(row.user_id for row in one_day.collect()) == list(range(1, 20, 2))
+
+
 def test_no_task_of_a_lookup_gets_a_hot_user_whole(cluster):
     rows = skewed(cluster, "id", "time").where("user_id IS NOT NULL")
     joined = join_lookup(rows, rows.groupBy("user_id").count(), find_hot_keys("user_id", rows))

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQueryManager
 
 from adloom import cli
 from adloom.jobs import find_jobs
+from adloom.plans.deliveries import load_bid_files
 from adloom.session import settings
 from adloom.sources import files, topics
 from adloom.storage.warehouse import Warehouse
+from adloom.streaming.alerts import FEED_ALERTS
 from adloom.streaming.ingest import CAMPAIGN_TOTALS, start_click_folder
+from adloom.streaming.report import CAMPAIGN_REPORT
 from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, FEEDS, IMPRESSIONS
 from tests.building import CLICK_HEADER, at, avro_body, avro_frame, avro_schema, frame, payload
 from tests.comparing import assert_same_rows
@@ -66,11 +69,15 @@ def test_files_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_di
         arrive(path, 11)
     assert load() == 0
 
-    # On the next day only one feed delivers, so its correction waits in staging.
+    # On the next day only one feed delivers, so its correction waits in staging. The file of the
+    # day before is touched, which doesn't make it new.
     deliver(tmp_path / "impressions/2.json", 35, payload(website='"other.test"'))
+    arrive(tmp_path / "impressions/1.json", 36)
     assert load() == 1
     warehouse = Warehouse(spark, warehouse_dir)
     assert warehouse.read(IMPRESSIONS.staging).count() == 2
+    rejected = warehouse.read(IMPRESSIONS.quarantine).select("reasons").collect()
+    assert_same_rows(rejected, [(["malformed"],), (["missing:user_id"],)])
     assert_same_rows(warehouse.read(BIDS.serving).collect(), [BID])
 
     assert command("run", "last_touch", f"--data={warehouse_dir}", f"--output={tmp_path}/out") == 0
@@ -78,8 +85,8 @@ def test_files_go_from_the_command_line_to_serving(spark, tmp_path, warehouse_di
     assert_same_rows(touches, [(9, 3, 20, 1, 2, "news.test", 300.0)])
 
     capsys.readouterr()
-    assert command("compact", "ad_impressions") == 0
-    assert "ad_impressions/part=000000001" in capsys.readouterr().out
+    assert command("compact", "ad_impressions_stg") == 0
+    assert "ad_impressions_stg/part=000000001" in capsys.readouterr().out
     assert command("sql", "SELECT reasons FROM impressions_quarantine") == 0
     assert "missing:user_id" in capsys.readouterr().out
 
@@ -93,13 +100,13 @@ def test_topics_go_from_the_command_line_to_serving(
     # Records as Spark's Kafka source returns them. The second of each topic is broken on purpose.
     values = {"shown": [payload().encode(), b"\xff"], "asked": [bid, bid[:-1]]}
 
-    def read_topic(spark, servers, topic, since):
+    def read_topic(spark, servers, topic, since=None, offsets=None):
         received_at = at(11).replace(tzinfo=UTC)
         records = [(n, 7, received_at, value) for n, value in enumerate(values[topic])]
         return frame(spark, KAFKA_RECORD, records)
 
     def stream_topic(spark, servers, topic, batch_size):
-        read_topic(spark, servers, topic, None).write.parquet(f"{tmp_path}/{topic}")
+        read_topic(spark, servers, topic).write.parquet(f"{tmp_path}/{topic}")
         return spark.readStream.schema(KAFKA_RECORD).parquet(f"{tmp_path}/{topic}")
 
     def wait_until_drained(streams):
@@ -128,6 +135,59 @@ def test_a_topic_is_streamed_from_its_start_in_bounded_batches():
     assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "100")
 
 
+def test_a_load_reads_a_topic_from_the_saved_offsets():
+    options = topics.topic_options("broker.test:9092", "bids", offsets={0: 17, 2: 5})
+    assert options["startingOffsets"] == '{"bids": {"0": 17, "1": -2, "2": 5}}'
+
+
+def test_a_damaged_avro_file_is_quarantined_whole_and_stops_no_other(spark, tmp_path, warehouse_dir):
+    bids = [(n, 3, f"auction {n * 7919:x}" * 9, "{}") for n in range(3000)]
+    frame(spark, BIDS.serving, bids).write.save(f"{tmp_path}/made", format=files.AVRO_FORMAT)
+    whole = next((tmp_path / "made").glob("*.avro")).read_bytes()
+    middle = len(whole) // 2
+    # All but the first are broken on purpose.
+    contents = {
+        "whole [1]": whole,
+        "cut": whole[:-20],
+        "scrambled": whole[:middle] + bytes(8) + whole[middle + 8 :],
+        "foreign": b"not a container",
+    }
+    (tmp_path / "bids").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "bids" / f"{name}.avro").write_bytes(content)
+    warehouse = Warehouse(spark, warehouse_dir)
+    for _ in range(2):
+        log = load_bid_files(warehouse, f"{tmp_path}/bids").select("file_status", "n_staged")
+        assert_same_rows(log.collect(), [("loaded", 3000), *[("damaged", 0)] * 3])
+        arrive(tmp_path / "bids/whole [1].avro", 0)
+    assert warehouse.read(BIDS.staging).count() == 3000
+    errors = sorted(row.consumer_error for row in warehouse.read(BIDS.quarantine).collect())
+    assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:3]]
+
+
+def test_bad_input_raises_an_alert_while_the_watch_runs(spark, tmp_path, warehouse_dir, monkeypatch):
+    def drop_in(feed, name, hour, *lines):
+        deliver(tmp_path / name, hour, *lines)
+        (tmp_path / name).rename(tmp_path / feed.name / name)
+        for query in [*spark.streams.active] * 4:
+            query.processAllAvailable()
+
+    def while_it_runs(_):
+        warehouse = Warehouse(spark, warehouse_dir)
+        drop_in(CLICKS, "1.csv", 10.5, CLICK_HEADER, "9,2025-03-08T10:05:00,3,20,click")
+        assert warehouse.read(FEED_ALERTS).isEmpty()
+        assert warehouse.read(CAMPAIGN_REPORT).collect() == [(at().date(), 20, None, 1, 0, 1, 0)]
+        drop_in(IMPRESSIONS, "1.json", 10.6, payload(), "cut off {")
+        assert warehouse.read(FEED_ALERTS).collect() == [("quality", "impressions", None, at(10), 0.5)]
+        assert warehouse.read(CAMPAIGN_REPORT).collect() == [(at().date(), 20, 2, 1, 1, 1, 0)]
+
+    for feed in FEEDS:
+        (tmp_path / feed.name).mkdir()
+    monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", while_it_runs)
+    sources = [f"--{feed.name}={tmp_path / feed.name}" for feed in FEEDS]
+    assert cli.main(["watch", *sources, f"--warehouse={warehouse_dir}", "--follow=campaign-report"]) == 0
+
+
 def test_a_watched_folder_gives_each_file_once(spark, tmp_path, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = [

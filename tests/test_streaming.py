@@ -7,10 +7,11 @@ import pytest
 from adloom.session import scratch_folder
 from adloom.storage.warehouse import Warehouse, open_warehouse
 from adloom.streaming import attribution, counts, counts_sql, ingest, ingest_sql, monitoring
-from adloom.streaming.event_time import replay_staged
-from adloom.streaming.replay import BATCH, Pace, replay
-from adloom.tables import CLICKS, IMPRESSIONS, TIMED_FEEDS
-from tests.building import at, frame, write_tables
+from adloom.streaming.event_time import from_staging
+from adloom.streaming.following import follow_staging
+from adloom.streaming.replay import BATCH, Backfill, Pace
+from adloom.tables import CLICKS, IMPRESSIONS, LONG, TEXT, TIME, TIMED_FEEDS, Table
+from tests.building import at, frame, payload, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -78,7 +79,7 @@ def test_state_stops_growing(spark, weekly_dir, start, feeds):
         return queries[-1]
 
     warehouse = open_warehouse(spark, weekly_dir, None)
-    replay_staged(warehouse, "test", feeds, start_and_keep, Pace(min_batches=5), flush=False)
+    from_staging(feeds, start_and_keep, Table("test", {})).run(warehouse, Pace(min_batches=5))
     batches = [progress for progress in queries[0].recentProgress if progress.numInputRows]
     sizes = [[operator.numRowsTotal for operator in batch.stateOperators] for batch in batches]
     assert len(sizes) == 5 and sizes[2] == sizes[3] == sizes[4]
@@ -93,30 +94,75 @@ def test_attribution_waits_for_late_impressions_and_forgets_old_ones(spark, tmp_
             (3, 12, 6, at(2), "a", at(2)),
             (4, 13, 7, at(100), "a", at(100)),
             (5, 13, 7, at(100), "a", at(100)),
+            *[(6, 13, None, at(hour), "a", at(hour)) for hour in (110, 111)],
+        ],
+        clicks_conversions_stg=[
+            (9, at(1), 5, 20, "click", at(1)),
+            (10, at(110), None, 20, "click", at(110)),
         ],
-        clicks_conversions_stg=[(9, at(1), 5, 20, "click", at(1))],
     )
     folder = scratch_folder(spark, "warehouse")
-    assert attribution.stream_last_touch(spark, data_dir, folder, Pace(stop_after=2)).isEmpty()
+    so_far = attribution.stream_last_touch(spark, data_dir, folder, Pace(8, stop_after=1))
+    warehouse = Warehouse(spark, folder)
+    assert so_far.first().impression_id == 1 and warehouse.read(attribution.LAST_TOUCHES).isEmpty()
     touches = attribution.stream_last_touch(spark, data_dir, folder).collect()
     assert_same_rows(touches, [(9, 5, at(1), 2, at(1), 11)])
-    memory = Warehouse(spark, folder).read(attribution.recent_impressions(attribution.LAST_TOUCHES))
+    assert_same_rows(warehouse.read(attribution.LAST_TOUCHES).collect(), touches)
+    memory = warehouse.read(attribution.recent_impressions(attribution.LAST_TOUCHES))
     assert [row.impression_id for row in memory.collect()] == [5]
 
 
+def deliver(warehouse, table, rows, start):
+    """Add rows to a table, and run the query that `start` makes over them as one batch."""
+    with warehouse.step("deliver") as step:
+        step.append(table, frame(warehouse.spark, table, rows))
+    Backfill("test", [table], lambda new, _: new.selectExpr("*", f"0 AS {BATCH}"), start).run(warehouse)
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, warehouse_dir):
-    heard = [(0, 0, 0), (1, 0, 0), (1, 30, 0), (1, 31, 1), (0, 50, 2)]
-    batches = frame(
-        spark,
-        f"topic string, topic_partition long, received_at timestamp_ntz, {BATCH} int",
-        [("bids", partition, at(minutes=minute), batch) for partition, minute, batch in heard],
-    )
+    heard = Table("heard", {"topic": TEXT, "topic_partition": LONG, "received_at": TIME})
+    batches = [
+        ([(0, 0), (1, 0), (1, 30)], []),
+        ([(1, 31)], [("bids", 0, at(), None)]),
+        ([(0, 50)], [("bids", 0, at(), at(minutes=50))]),
+        ([(0, 25)], []),
+    ]
     warehouse = Warehouse(spark, warehouse_dir)
-    for expected in ([], [("bids", 0, at(), None)], [("bids", 0, at(), at(minutes=50))]):
-        replay(warehouse, "test", batches, monitoring.start_silence_watch, stop_after=1)
+    for messages, expected in batches:
+        rows = [("bids", partition, at(minutes=minute)) for partition, minute in messages]
+        deliver(warehouse, heard, rows, monitoring.start_silence_watch)
         assert_same_rows(warehouse.read(monitoring.SILENCES).collect(), expected)
 
 
+def test_messages_of_a_lagging_partition_count_and_can_withdraw_an_alert(spark, warehouse_dir):
+    warehouse, start = Warehouse(spark, warehouse_dir), monitoring.start_quality_watch
+    deliver(warehouse, IMPRESSIONS.raw, [(0, 0, 0, at(0), "{"), (1, 0, 1, at(5), payload())], start)
+    assert warehouse.read(monitoring.QUALITY_ALERTS).collect() == [(at(0), 1, 1, 1, 1.0)]
+    deliver(warehouse, IMPRESSIONS.raw, [(n, 1, n, at(0.5), payload()) for n in range(2, 11)], start)
+    hours = warehouse.read(monitoring.QUALITY_METRICS).collect()
+    assert_same_rows(hours, [(at(0), 10, 1, 1), (at(5), 1, 0, 0)])
+    assert warehouse.read(monitoring.QUALITY_ALERTS).isEmpty()
+
+
+def test_a_row_passes_deduplication_in_the_batch_that_brings_it(spark, weekly_dir):
+    assert counts.stream_dedup(spark, weekly_dir, pace=Pace(5, stop_after=1)).count() == 10
+
+
+def test_the_state_of_a_user_who_turns_hot_midway_is_spread(spark, warehouse_dir):
+    warehouse = Warehouse(spark, warehouse_dir)
+    query = follow_staging(warehouse, "correlation")
+    rows = [(n, 10, 7, at(minutes=n), "a", at(minutes=n), None, n) for n in range(24 * 60)]
+    with warehouse.step("stage") as step:
+        step.append(IMPRESSIONS.staging, frame(spark, IMPRESSIONS.staging, rows))
+    query.processAllAvailable()
+    query.processAllAvailable()
+    query.stop()
+    checkpoint = f"{warehouse_dir}/_checkpoints/{attribution.CORRELATED_PAIRS.name}/progress"
+    state = spark.read.load(checkpoint, "statestore", joinSide="right")
+    sizes = [n for _, n in state.groupBy("partition_id").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 0.3 * len(rows)
+
+
 def test_each_hour_with_too_many_rejects_raises_one_alert(spark, odd_dir, warehouse_dir):
     hours = monitoring.stream_quality(spark, odd_dir, warehouse_dir)
     alerts = Warehouse(spark, warehouse_dir).read(monitoring.QUALITY_ALERTS).collect()

@@ -8,14 +8,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from adloom.storage.files import FileSystem
+from adloom.storage.progress import unread_rows
 from adloom.storage.warehouse import Warehouse, open_warehouse
-from adloom.tables import DATE, LONG, TEXT, Table
-from tests.building import frame
+from adloom.tables import DATE, LONG, TEXT, TIME, Table, by_date, by_day_of
+from tests.building import at, frame
 from tests.comparing import assert_same_rows
+from tests.stopping import stopped_at
 
 LOG = Table("log", {"id": LONG, "text": TEXT})
 KEYED = Table("keyed", LOG.types, key=("id",))
-DAILY = Table("daily", {"id": LONG, "day": DATE}, split_by="day", sort_by=("id",))
+DAILY = Table("daily", {"id": LONG, "day": DATE}, split=by_date("day"), sort_by=("id",))
+TIMED = Table("timed", {"id": LONG, "time": TIME}, ("id",), by_day_of("time", rows_move=True))
 MONDAY, TUESDAY = date(2025, 3, 10), date(2025, 3, 11)
 
 
@@ -43,20 +47,78 @@ def test_appends_add_up_until_the_table_is_replaced(warehouse):
     assert_same_rows(before.collect(), [(1, "a"), (1, "a")])
 
 
-def test_the_latest_upsert_of_a_key_holds_before_and_after_compaction(warehouse):
+def test_the_latest_upsert_of_a_key_holds_without_compaction(warehouse):
     write(warehouse, "replace", KEYED, [(1, "z"), (2, "z"), (None, "z")])
     write(warehouse, "upsert", KEYED, [(1, "y"), (3, "y"), (None, "y")])
     write(warehouse, "upsert", KEYED, [(1, None)])
     expected = [(1, None), (2, "z"), (3, "y"), (None, "y")]
     assert_holds(warehouse, KEYED, expected)
-    assert warehouse.superseded_folders(KEYED) == []
-
-    assert warehouse.compact(KEYED)
-    assert_holds(warehouse, KEYED, expected)
-    assert len(warehouse.superseded_folders(KEYED)) == 3
+    assert len(warehouse.superseded_folders(KEYED)) == 2
     assert not warehouse.compact(KEYED)
 
 
+def test_compaction_makes_one_part_of_many_appends(warehouse):
+    for number in range(3):
+        write(warehouse, "append", LOG, [(number, "a")])
+    assert warehouse.superseded_folders(LOG) == []
+    assert warehouse.compact(LOG) and not warehouse.compact(LOG)
+    assert_holds(warehouse, LOG, [(0, "a"), (1, "a"), (2, "a")])
+    assert len(warehouse.superseded_folders(LOG)) == 3
+
+
+def test_an_upsert_rewrites_only_the_days_that_rows_enter_or_leave(warehouse):
+    write(warehouse, "upsert", TIMED, [(1, at(0)), (2, at(24)), (3, at(48)), (-(2**63), None)])
+    before = set(warehouse.read(TIMED).inputFiles())
+    write(warehouse, "upsert", TIMED, [(1, at(25)), (-(2**63), at(26)), (2, at(24))], "id <> 2")
+    assert_holds(warehouse, TIMED, [(1, at(25)), (3, at(48)), (-(2**63), at(26))])
+    (untouched,) = before & set(warehouse.read(TIMED).inputFiles())
+    assert "day=2025-03-10" in untouched
+    superseded = warehouse.superseded_folders(TIMED)
+    assert len(superseded) == 3 and not any(folder in untouched for folder in superseded)
+
+
+def test_a_step_that_died_right_after_its_marker_is_finished_by_the_next_reader(
+    spark, warehouse, monkeypatch
+):
+    warehouse.create(LOG, KEYED)
+    with pytest.raises(TypeError), monkeypatch.context() as patch, warehouse.step("test") as step:
+        step.append(LOG, frame(spark, LOG, [(1, "a")]))
+        step.upsert(KEYED, frame(spark, LOG, [(2, "b")]))
+        patch.setattr(FileSystem, "rename", None)
+    assert_holds(warehouse, LOG, [(1, "a")])
+    assert_holds(warehouse, KEYED, [(2, "b")])
+
+
+def test_a_stream_on_a_table_sees_only_finished_appends(spark, warehouse, tmp_path):
+    seen = []
+    writer = warehouse.follow(LOG).writeStream.foreachBatch(lambda b, _: seen.extend(b.collect()))
+    query = writer.start(checkpointLocation=str(tmp_path))
+    write(warehouse, "append", LOG, [(1, "a")])
+    with stopped_at("test"):
+        write(warehouse, "append", LOG, [(2, "never finished")])
+    warehouse.compact(LOG)
+    write(warehouse, "append", LOG, [(3, "c")])
+    query.processAllAvailable()
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(seen, [(1, "a"), (3, "c")])
+
+
+def test_a_reader_gets_each_append_once_and_a_rewritten_table_whole(warehouse):
+    def take():
+        unread = unread_rows(warehouse, LOG, "reader")
+        with warehouse.step("read") as step:
+            unread.progress.save(step)
+        return sorted(row.id for row in unread.rows.collect()), unread.from_start
+
+    write(warehouse, "append", LOG, [(1, "a")])
+    assert take() == ([1], True)
+    write(warehouse, "append", LOG, [(2, "b")])
+    assert (take(), take()) == (([2], False), ([], False))
+    warehouse.compact(LOG)
+    assert (take(), take()) == (([1, 2], True), ([], False))
+
+
 def test_a_step_with_one_failed_write_changes_no_table(spark, warehouse):
     write(warehouse, "append", LOG, [(1, "a")])
     failing = spark.range(1).selectExpr("id", "string(raise_error('disk full')) AS text")
@@ -71,9 +133,9 @@ def test_a_step_with_one_failed_write_changes_no_table(spark, warehouse):
 
 def test_dates_are_replaced_or_emptied_one_by_one(warehouse):
     write(warehouse, "replace", DAILY, [(1, MONDAY), (2, TUESDAY), (3, None)])
-    write(warehouse, "replace_dates", DAILY, [(4, MONDAY)], [MONDAY])
+    write(warehouse, "replace", DAILY, [(4, MONDAY)], [MONDAY])
     assert_holds(warehouse, DAILY, [(4, MONDAY), (2, TUESDAY), (3, None)])
-    write(warehouse, "replace_dates", DAILY, [], [TUESDAY, None])
+    write(warehouse, "replace", DAILY, [], [TUESDAY, None])
     assert_holds(warehouse, DAILY, [(4, MONDAY)])
 
 
