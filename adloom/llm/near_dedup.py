@@ -4,11 +4,12 @@ Documents with equal sets become one node. Nodes that share a band's bucket are
 bucket never yields all its pairs:
 
 1. Each member is compared with the bucket's most central one, which settles a group of copies.
-2. Where a bucket still spans several components, members go that provably link with no other
-   component, such as texts that share nothing but a boilerplate passage.
+2. The members of buckets that still span several components are bucketed anew, by their rarest
+   shingles (prefix filtering; Xiao and others, 2008). That loses no link, yet parts texts that have
+   only boilerplate or a common original to share.
 3. What is left is compared across components, in growing rounds, until no pair is undecided.
 
-So the result is that of comparing all pairs of every bucket, at nearly linear cost.
+So every link between two members of a bucket is accounted for, at nearly linear cost.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linked = checkpointed(nodes.drop("buckets").join(components, "node"), "linked")
     leaders = checkpointed(linked.groupBy("component").agg(*named(leader="min(first)")), "leaders")
     led = linked.join(leaders, "component").select("node", "leader")
-    by_set = nodes.join(led, "node", "left").selectExpr(*_DIGEST, "coalesce(leader, first) AS leader")
+    by_set = nodes.join(led, "node", "left").selectExpr(*_DIGEST, "nvl(leader, first) AS leader")
     placed = signed.where("n_shingles > 0").join(checkpointed(by_set, "leaders"), _DIGEST)
     return placed.unionByName(with_columns(signed.where("n_shingles = 0"), leader="self"))
 
@@ -90,7 +91,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
 
     members = _undecided(with_columns(others, n_shared="n_shingles"), components, percent)
     if not members.isEmpty():
-        members = _undecided(_count_shared(members, sets), components, percent)
+        members = _undecided(_by_rare_shingles(members, sets), components, percent)
     n_pivots = _FIRST_ROUND_PIVOTS
     while not members.isEmpty():
         is_pivot = f"component <> largest AND pmod(xxhash64(node), n_outside) < {n_pivots}"
@@ -136,8 +137,8 @@ def _suffices(overlap: str, both_sizes: str, percent: int) -> str:
 def _undecided(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """The members that may yet link with a member of their bucket from another component.
 
-    A member's `n_shared` bounds its overlap with any of those. Each gets its `component`, the
-    bucket's `largest` one, and the number `n_outside` of that.
+    A member's `n_shared` bounds the overlap that the bucket has to find for it. Each gets its
+    `component`, the bucket's `largest` one, and the number `n_outside` of that.
     """
     members = members.select("bucket", "node", "n_shingles", "n_shared")
     hopeful = members.where(_suffices("n_shared", "n_shingles + n_shared", percent))
@@ -155,14 +156,17 @@ def _undecided(members: DataFrame, components: DataFrame, percent: int) -> DataF
     return checkpointed(divided.where(_suffices("n_shared", best_sizes, percent)), "buckets")
 
 
-def _count_shared(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Lower `n_shared` to the number of a member's shingles that another component has too."""
-    nodes = members.select("node", "component").distinct()
-    postings = sets.join(nodes, "node").selectExpr("node", "component", "explode(shingles) AS s")
-    by_shingle = postings.groupBy("s").agg(*named(crosses="min(component) <> max(component)"))
-    crossing = checkpointed(by_shingle.where("crosses").select("s"), "shingles")
-    counts = postings.join(crossing, "s").groupBy("node").agg(*named(n_shared="count(*)"))
-    return members.drop("n_shared").join(counts, "node")
+def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The same nodes, with each of their shingles as a bucket.
+
+    Two sets meet in the bucket of their rarest common shingle, and can share at most the shingles
+    that are no rarer than it. `n_shared` counts those.
+    """
+    own = sets.join(members.select("node").distinct(), "node")
+    postings = own.selectExpr("node", "size(shingles) AS n_shingles", "explode(shingles) AS bucket")
+    counts = checkpointed(postings.groupBy("bucket").count().where("count > 1"), "shingles")
+    no_rarer = "row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket)"
+    return with_columns(postings.join(counts, "bucket"), n_shared=no_rarer)
 
 
 def _possible_pairs(pivots: DataFrame, members: DataFrame, percent: int) -> DataFrame:

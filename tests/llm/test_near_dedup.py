@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +72,15 @@ def test_large_groups_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
     copies = [edited(prose("hot", 200), n, 1) for n in range(1500)]
     others = [f"{prose('boilerplate', 100)} {prose(n, 30)}" for n in range(1500)]
-    found = near_duplicates(documents(spark, enumerate(copies + others)))
-    assert found.where("kept").count() == 1 + len(others)
+    # Distant variants of one text, whose edits each recur in a few others.
+    words = prose("variants", 150).split()
+    for n in range(500):
+        places = Random(n).sample(range(5, 145, 5), 5)
+        others.append(" ".join(f"x{n % 20}" if i in places else w for i, w in enumerate(words)))
+    rows = list(enumerate(copies + others))
+    found = near_duplicates(documents(spark, rows))
+    n_variants_kept = sum(kept for *_, kept in by_all_pairs(rows[-500:]))
+    assert found.where("kept").count() == 1 + 1500 + n_variants_kept
     assert sum(compared) < 10 * found.count()
 
 
