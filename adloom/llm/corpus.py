@@ -53,7 +53,7 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs` for each of `keys`: among rivals, the least by its other columns as JSON."""
+    """One row of `docs` for each of `keys`: of rivals, the least by its other columns as JSON."""
     others = "to_json(struct(* EXCEPT (text))) AS others"
     rows = docs.selectExpr(*KEY_COLUMNS, "struct(*) AS row", others)
     chosen = rows.groupBy(*KEY).agg(*named(row="min_by(row, others)"))

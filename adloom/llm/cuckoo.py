@@ -44,7 +44,7 @@ class CuckooFilter:
         return any(fingerprint in self._bucket(bucket) for bucket in buckets)
 
     def insert(self, digest: bytes) -> bool:
-        """Add a digest. False means overflow: a fingerprint is lost and the filter must be rebuilt."""
+        """Add a digest. False means overflow: a fingerprint is lost, so rebuild the filter."""
         fingerprint, first, bucket = self._places(digest)
         if self._replace(first, _EMPTY, fingerprint):
             return True

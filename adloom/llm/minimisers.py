@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 
 from adloom.llm.batches import as_bytes, hash_words, members_of, split_words, window_hashes
 
-# Hot buckets are known by their last bits alone, which bounds the list of them however many they are.
+# Hot buckets are known by their last bits alone, which bounds their list however many they are.
 HOT_CELLS = 1 << 22
 
 _PLACE_BITS = 20

@@ -12,7 +12,7 @@ from adloom.llm.corpus import TEXT, WORD, texts
 
 
 class Threshold(NamedTuple):
-    """The range, ends included, in which a document's `metric` must lie. None leaves an end open."""
+    """The range, ends included, in which a document's `metric` must lie. None is an open end."""
 
     metric: str
     low: float | None = None

@@ -146,7 +146,8 @@ def _receive(windows: Windows, find: FindRepeats, dictionary: bytes, batches: Ba
             packed = runs["content"].take(asked).to_numpy(zero_copy_only=False)
             contents = pa.array(list(map(unpack, packed)), pa.large_binary())
             anchors = runs["anchor"].to_numpy()[asked]
-            first[asked], last[asked] = find(Buckets(bucket[has_company], contents, anchors), windows)
+            buckets = Buckets(bucket[has_company], contents, anchors)
+            first[asked], last[asked] = find(buckets, windows)
         start = runs["start"].to_numpy()
         spans = {"start": start + first, "end": start + last + windows.length}
         yield pa.record_batch({**{name: runs[name] for name in KEY}, **spans}).filter(last >= 0)

@@ -1,6 +1,8 @@
 """DuckDB SQL that states what some of `reports` return, by the plainest means."""
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 EXACT_DUPLICATE_GROUPS = f"""

@@ -34,7 +34,8 @@ class Rule(NamedTuple):
 GENERIC_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=8,
         group=2,
     ),
@@ -45,7 +46,7 @@ GENERIC_RULES = (
 # The published formats of widely used keys and tokens.
 RULES = (
     *GENERIC_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END [A-Z ]+-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*-----END[A-Z ]+-----"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
@@ -112,7 +113,7 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | No
     postings = trigram_postings(docs, wanted) if postings is None else postings
     held = postings.where(_is_among(wanted)).groupBy(*KEY).agg(*named(held="collect_set(trigram)"))
     flags = [query.sql(lambda gram: f"array_contains(held, {quoted(gram)})") for query in queries]
-    met = distinct_texts(docs).join(held, KEY, "left")
+    met = with_columns(distinct_texts(docs).join(held, KEY, "left"), held="nvl(held, array())")
     return met.selectExpr(*KEY, "text", f"array({listed(flags)}) AS may_match")
 
 
@@ -123,7 +124,7 @@ def _matches(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None)
     """
     if not rules:
         raise ValueError("give at least one rule")
-    searches = listed(f"if(may_match[{n}], {_search(n, rule)}, array())" for n, rule in enumerate(rules))
+    searches = listed(_search(number, rule) for number, rule in enumerate(rules))
     found = _candidates(docs, rules, postings).selectExpr(*KEY, f"inline(concat({searches}))")
     so_far = f"sum(gap + length) OVER (PARTITION BY {listed(KEY)}, rule ORDER BY place)"
     placed = with_columns(found, end=f"int({so_far})").where("is_long_enough")
@@ -138,7 +139,8 @@ def _search(number: int, rule: Rule) -> str:
         f"struct({number} AS rule, place, length(m['2']) AS gap, length(m['0']) AS length, "
         f"length(m['1']) >= {rule.min_length} AS is_long_enough)"
     )
-    return f"if(text RLIKE {pattern}, transform({zipped}, (m, place) -> {match}), array())"
+    has_any = f"may_match[{number}] AND text RLIKE {pattern}"
+    return f"if({has_any}, transform({zipped}, (m, place) -> {match}), array())"
 
 
 def _spans(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:
@@ -151,7 +153,8 @@ def _spans(docs: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -
 
 def _gaps(matches: DataFrame) -> DataFrame:
     """For each document with secrets: the `gaps` before their runs, and the `last_end` of them."""
-    earlier = f"PARTITION BY {listed(KEY)} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {listed(KEY)} ORDER BY start {frame}"
     placed = with_columns(matches, reached=f"max(end) OVER ({earlier})")
     gap = "struct(nvl(reached, 0) AS start, start - nvl(reached, 0) AS length)"
     gaps = f"sort_array(collect_list({gap}) FILTER (WHERE start > nvl(reached, -1)))"

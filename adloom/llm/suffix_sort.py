@@ -27,7 +27,7 @@ class Suffixes(NamedTuple):
 
 
 class SuffixArray(NamedTuple):
-    """The suffixes' numbers in `order`, and the bytes that each has in `common` with the one before.
+    """The suffixes' numbers in `order`, and the bytes each has in `common` with the one before.
 
     That is -1 for the first of a group.
     """
@@ -96,7 +96,7 @@ class _Comparer:
 
 
 def _merge_sort(comparer: _Comparer, place: np.ndarray, group_size: np.ndarray) -> np.ndarray:
-    """Merge all neighbouring sorted blocks at once: each suffix finds its rank in the other block."""
+    """Merge all neighbouring sorted blocks at once: each suffix finds its rank in the other."""
     order = np.arange(len(place))
     group_start = order - place
     width = 1
@@ -126,7 +126,7 @@ def _byte_at(suffixes: Suffixes, which: np.ndarray, depth: np.ndarray) -> np.nda
 
 
 def _is_sorted(suffixes: Suffixes, a: np.ndarray, b: np.ndarray, common: np.ndarray) -> bool:
-    """Whether neighbours truly share these `common` bytes, and then either both end or `a` is less."""
+    """Whether neighbours truly share these `common` bytes, and then `a` ends or is less."""
     after_a, after_b = _byte_at(suffixes, a, common), _byte_at(suffixes, b, common)
     data = suffixes.data.tobytes()
     stretches = zip(suffixes.start[a].tolist(), suffixes.start[b].tolist(), common.tolist())

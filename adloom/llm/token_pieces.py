@@ -1,4 +1,4 @@
-"""Tokenizing documents with a `tokenizers` file, and cutting them into pieces that fit a sequence."""
+"""Tokenizing documents with a `tokenizers` file, and cutting them to fit a sequence."""
 
 from __future__ import annotations
 

@@ -84,7 +84,7 @@ def stored_rows(data_dir: str) -> Rows:
 def write_corpus(folder: Path, rows: Rows, labels: Iterable[tuple] = ()) -> str:
     """A data folder with these `documents` and `labels`."""
     schema = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
-    records = [{"doc_id": i, "text": text, "n_chars": text and len(text) or None} for i, text in rows]
+    records = [dict(doc_id=i, text=text, n_chars=len(text) if text else None) for i, text in rows]
     pq.write_table(pa.Table.from_pylist(records, pa.schema(schema)), folder / "documents.parquet")
     verdicts = [{"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in labels]
     label_schema = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})

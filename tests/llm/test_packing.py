@@ -85,7 +85,8 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
 
 
 def test_columns_of_any_name_pass_through(spark):
-    rows = documents(spark, [(1, "a")] * 3).drop("length").selectExpr("*", "2 AS length", "9 offset")
+    rows = documents(spark, [(1, "a")] * 3).drop("length")
+    rows = rows.selectExpr("*", "2 AS length", "9 AS offset")
     packed = pack(rows, 5)
     assert packed.columns == [*rows.columns[:-1], "sequence_id", "offset"]
     places = packed.select("rank", "sequence_id", "offset").collect()

@@ -79,4 +79,5 @@ def test_the_table_of_thresholds_is_the_callers(spark):
 def test_filtering_is_one_pass_without_shuffle_or_python(spark, small_dir, capsys):
     drop_low_quality(spark.read.parquet(f"{small_dir}/documents.parquet")).explain("formatted")
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and "Python" not in plan and plan.count("regexp_extract_all(") <= 2
+    assert "Exchange" not in plan and "Python" not in plan
+    assert plan.count("regexp_extract_all(") <= 2

@@ -53,7 +53,7 @@ def plain(result):
 
 
 def crowded_rows():
-    """Copies, near copies, a passage and a line that hundreds of texts share, and periodic texts."""
+    """Copies, near copies, a passage and a line that hundreds share, and periodic texts."""
     texts = [prose("copy", 100)] * 200 + [edited(prose("near", 150), n, 2) for n in range(200)]
     texts += [f"{prose(n, n % 45)} {prose('passage', 60)} {prose(-n, 40)}" for n in range(1, 300)]
     texts += [f"{prose((n,), 40)} {prose('line', 30)} {prose((-n,), 40)}" for n in range(1, 300)]

@@ -47,7 +47,8 @@ def test_the_whole_text_counts_and_nothing_else(spark):
     labels = frame(spark, "doc_id long, toxic int", [*LABELS, (None, 1), (101, None), (100, 0)])
     model = train_toxicity(documents(spark, ROWS + odd_rows()), labels)
     rows = [(1, None), (2, ""), (3, "0 " * 200_000), (4, "0 " * 200_000 + "You WILTING turnip")]
-    null, empty, long, ending = (s for _, s in sorted(score_toxicity(documents(spark, rows), model).collect()))
+    scores = sorted(score_toxicity(documents(spark, rows), model).collect())
+    null, empty, long, ending = (row.score for row in scores)
     assert null == empty < 0.5 and long < 0.5 < ending
 
 
