@@ -53,5 +53,5 @@ def declared_records(content: str) -> Column:
 def _schemas(registry: DataFrame) -> dict[int, str]:
     (n_bytes,) = registry.selectExpr("zeroifnull(sum(octet_length(schema_json)))").first()
     if n_bytes > _MAX_REGISTRY_BYTES:
-        raise ValueError(f"a registry of {n_bytes} bytes is too large; pass only the topic's schemas")
+        raise ValueError(f"a registry of {n_bytes} bytes is too large; pass the topic's schemas")
     return dict(registry.select("schema_id", "schema_json").dropna().collect())

@@ -23,7 +23,7 @@ def affected_days(changes: Mapping[Feed, DataFrame]) -> Days:
     leaves and enters. An impression affects those on which it was or is eligible.
     """
     events, shown = (
-        changes[feed].selectExpr(f"explode(array(new.{t}, if(old IS NULL, new.{t}, old.{t}))) AS at")
+        changes[feed].selectExpr(f"explode(array(new.{t}, nvl2(old, old.{t}, new.{t}))) AS at")
         for feed, t in ((CLICKS, CLICKS.time), (IMPRESSIONS, IMPRESSIONS.time))
     )
     last_day = f"least(date(at + {interval(LOOKBACK)}), DATE '{date.max}')"

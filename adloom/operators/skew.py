@@ -108,7 +108,8 @@ def _sample(rows: DataFrame, column: str, min_rows: int | None = None) -> tuple[
 
 
 def _heaviest(counts: DataFrame, column: str, enough: int) -> HotKeys:
-    heavy = counts.where(f"n >= {enough}").selectExpr(column, f"n_at_once >= {enough} AS is_crowded")
+    is_crowded = f"n_at_once >= {enough} AS is_crowded"
+    heavy = counts.where(f"n >= {enough}").selectExpr(column, is_crowded)
     found = heavy.orderBy(column).take(_MAX_NAMED_KEYS + 1)
     in_cells = len(found) > _MAX_NAMED_KEYS
     if in_cells:

@@ -104,7 +104,8 @@ def creative_paths(
 
     Events without any are left out.
     """
-    hot = find_hot_timelines(_USER, _band=with_columns(impressions, _band=time_slice(_SHOWN, _HOT_BAND)))
+    by_band = with_columns(impressions, _band=time_slice(_SHOWN, _HOT_BAND))
+    hot = find_hot_timelines(_USER, _band=by_band)
     shown = impressions.where(all_present("ad_creative_id")).selectExpr(
         _USER, _SHOWN, "impression_id", "ad_creative_id"
     )

@@ -174,7 +174,8 @@ def segment_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         stack([by_pair.agg(*named(n_converters="count(*)")), sizes]),
         n_segment_users="max(n_users) OVER (PARTITION BY segment)",
     )
-    rated = with_columns(sized.where("n_converters > 0"), segment_rate="n_converters / n_segment_users")
+    converting = sized.where("n_converters > 0")
+    rated = with_columns(converting, segment_rate="n_converters / n_segment_users")
     base_rate = "max(if(segment IS NULL, segment_rate, NULL)) OVER (PARTITION BY ad_campaign_id)"
     compared = with_columns(rated, base_rate=base_rate).where("segment IS NOT NULL")
     return compared.selectExpr(

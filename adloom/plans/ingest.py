@@ -295,7 +295,8 @@ def _unread(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
     if feed is CLICKS:
         return raw.join(receipts, "file_id", "left_anti")
     ranges = raw.groupBy(feed.source).agg(*named(low="min(topic_offset)", high="max(topic_offset)"))
-    overlaps = receipts.join(ranges, feed.source).where("first_position <= high AND low <= last_position")
+    met = receipts.join(ranges, feed.source)
+    overlaps = met.where("first_position <= high AND low <= last_position")
     if days := distinct_values(overlaps, "run_date"):
         tables = (feed.staging, feed.archive, feed.quarantine)
         stored = stack(warehouse.read_written(table) for table in tables)

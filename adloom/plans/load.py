@@ -168,12 +168,14 @@ def _merge_runs(step: Step, feed: Feed, runs: Sequence[_Run]) -> list[dict[str,
     """
     warehouse = step.warehouse
     unmerged = unread_rows(warehouse, feed.staging, "load")
-    contenders = unmerged.rows if unmerged.from_start else with_rivals(warehouse, feed, unmerged.rows)
     served = warehouse.read(feed.serving)
+    contenders, stored = unmerged.rows, served
+    if not unmerged.from_start:
+        contenders = with_rivals(warehouse, feed, unmerged.rows)
+        stored = warehouse.lookup(feed.serving, unmerged.rows)
     set_keyless_aside(step, feed)
 
     offered = with_columns(contenders, turn=_first_merge_to_see_row(runs)).where("turn IS NOT NULL")
-    stored = served if unmerged.from_start else warehouse.lookup(feed.serving, unmerged.rows)
     decided = decide_in_turns(offered, stored, feed, cumulative=True)
     decisions = materialize(decided.drop("old"), "decisions")
     step.upsert(feed.serving, written_rows(decisions.where("is_last_write"), feed))

@@ -39,19 +39,7 @@ from adloom.session import in_parallel, literal_rows, materialize
 from adloom.sources.tables import read_staged, read_table
 from adloom.storage.progress import unread_rows
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
-from adloom.tables import (
-    BIDS,
-    CLICKS,
-    DATE,
-    FEEDS,
-    IMPRESSIONS,
-    INT,
-    LONG,
-    TEXT,
-    TIME,
-    Feed,
-    Table,
-)
+from adloom.tables import BIDS, CLICKS, FEEDS, IMPRESSIONS, INT, LONG, TEXT, Feed, Table
 
 log = logging.getLogger(__name__)
 
@@ -278,7 +266,7 @@ def merge_incremental_loads(
             if day == days[-1]:
                 unmerged.progress.save(step)
 
-    writes = warehouse.read(feed.change_log).selectExpr(feed.key, "date(loaded_at) AS day").distinct()
+    writes = warehouse.read(feed.change_log).selectExpr(feed.key, "date(loaded_at) day").distinct()
     history = writes.groupBy(feed.key).agg(*named(n_writes="count(*)", last_write_date="max(day)"))
     served = warehouse.read(feed.serving).join(history, feed.key, "left")
     return with_columns(served, n_writes="coalesce(n_writes, 0)")

@@ -35,7 +35,8 @@ LAST_TOUCHES = f"""(
 def with_last_touch(events: str, impressions: str) -> str:
     """Every event with its `event_date`, and the id, creative and website of its last touch."""
     return f"""(
-        SELECT e.*, CAST(event_timestamp AS DATE) AS event_date, impression_id, ad_creative_id, website
+        SELECT e.*, CAST(event_timestamp AS DATE) AS event_date,
+            impression_id, ad_creative_id, website
         FROM {events} e LEFT JOIN {impressions} i ON {IS_ELIGIBLE}
         QUALIFY 1 = row_number() OVER (PARTITION BY click_conversion_id
             ORDER BY impression_timestamp DESC, impression_id DESC))"""

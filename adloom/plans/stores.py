@@ -29,7 +29,9 @@ CAMPAIGN_EVENTS = Table(
     sort_by=("ad_campaign_id", "event_timestamp"),
 )
 _COMPARED = [
-    (age, name) for age in ("old", "new") for name in ("event_date", "impression_id", "ad_creative_id")
+    (age, name)
+    for age in ("old", "new")
+    for name in ("event_date", "impression_id", "ad_creative_id")
 ]
 ATTRIBUTION_CHANGES = Table(
     "attribution_changes",
@@ -166,7 +168,10 @@ def _versions(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[str | None]:
 
 
 def _build_unless_current(
-    warehouse: Warehouse, table: Table, feeds: Sequence[Feed], build: Callable[[Warehouse], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    feeds: Sequence[Feed],
+    build: Callable[[Warehouse], DataFrame],
 ) -> None:
     """Build a derived table anew if there is none, or if another job has merged its feeds since."""
     versions = _versions(warehouse, feeds)

@@ -47,7 +47,9 @@ class BidFiles(NamedTuple):
     messages: DataFrame
 
 
-def read_impression_files(spark: SparkSession, paths: Paths, since: date | None = None) -> DataFrame:
+def read_impression_files(
+    spark: SparkSession, paths: Paths, since: date | None = None
+) -> DataFrame:
     """Files with one JSON object per line, as impression messages. A blank line is one too."""
     return _read_lines(spark, paths, since).selectExpr(*_ENVELOPE_OF_ROW, "value AS payload")
 
@@ -77,7 +79,8 @@ def open_bid_files(spark: SparkSession, paths: Paths, since: date | None = None)
     declared = with_columns(described, file_id=_file_id("content"))
     declared = declared.withColumn("n_declared", declared_records("content")).drop("content")
     counted = declared.join(records.groupBy("path_hash").count(), "path_hash", "left")
-    files = materialize(with_columns(counted, is_damaged="NOT n_declared <=> nvl(count, 0)"), "files")
+    judged = with_columns(counted, is_damaged="NOT n_declared <=> nvl(count, 0)")
+    files = materialize(judged, "files")
     intact = files.where("NOT is_damaged").select("path_hash", "file_id")
     damaged = with_columns(
         files.where("is_damaged"), line_no="0L", consumer_error="'damaged_file: ' || path"
@@ -122,7 +125,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
 def _reader(spark: SparkSession, since: date | None) -> DataFrameReader:
     reader = spark.read.option("recursiveFileLookup", True)
-    return reader.options(modifiedAfter=f"{since - DAY}T23:59:59", timeZone="UTC") if since else reader
+    if since is None:
+        return reader
+    return reader.options(modifiedAfter=f"{since - DAY}T23:59:59", timeZone="UTC")
 
 
 def _with_origin(scan: DataFrame) -> DataFrame:

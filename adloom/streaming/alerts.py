@@ -24,7 +24,19 @@ from adloom.streaming.event_time import ALLOWED_DELAY, is_on_time
 from adloom.streaming.loading import Checked, FollowUp, LiveFeed, start_loading
 from adloom.streaming.monitoring import ACTIVITY, MAX_REJECT_RATE, changed_silences
 from adloom.streaming.replay import Backfill, Pace, by_arrival_of_files
-from adloom.tables import BIDS, DOUBLE, FEEDS, IMPRESSIONS, LONG, TEXT, TIME, Feed, Split, Table, by_day_of
+from adloom.tables import (
+    BIDS,
+    DOUBLE,
+    FEEDS,
+    IMPRESSIONS,
+    LONG,
+    TEXT,
+    TIME,
+    Feed,
+    Split,
+    Table,
+    by_day_of,
+)
 
 MAX_LATE_SHARE = 0.2
 
@@ -129,7 +141,8 @@ def _judge_rates(step: Step, checked: Checked) -> DataFrame:
     counts = f"outcome = 'staged' AND user_id IS NOT NULL AND {is_on_time(IMPRESSIONS)}"
     new = step.cache(checked[IMPRESSIONS].where(counts).select(*_SHOWING).distinct())
     step.upsert(SHOWINGS, new)
-    hours = {hour + near for hour in distinct_values(new, SHOWINGS.split.sql) for near in (-1, 0, 1)}
+    touched = distinct_values(new, SHOWINGS.split.sql)
+    hours = {hour + shift for hour in touched for shift in (-1, 0, 1)}
     stored = step.warehouse.read(SHOWINGS, hours).join(new, "user_id", "left_semi")
     both = stack([with_columns(stored, is_new="false"), with_columns(new, is_new="true")])
     showings = both.groupBy(*_SHOWING).agg(*named(is_new="bool_and(is_new)"))
@@ -139,6 +152,6 @@ def _judge_rates(step: Step, checked: Checked) -> DataFrame:
     windows = with_columns(showings, opening=openings).groupBy("user_id", "opening")
     counted = windows.agg(*named(n="count(*)", is_new="bool_or(is_new)"))
     return counted.where(f"is_new AND n > {MAX_HOURLY_IMPRESSIONS}").select(
-        *named(holds="true", check_name="'rate'", feed=f"'{IMPRESSIONS.name}'", observed="double(n)"),
+        *named(holds="true", check_name="'rate'", feed=f"'{IMPRESSIONS.name}'", observed="n"),
         *named(subject_id="user_id", alert_at=slice_start("opening", _WINDOW_STEP)),
     )

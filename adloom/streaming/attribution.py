@@ -36,7 +36,10 @@ CORRELATED_PAIRS = Table(
 )
 LAST_TOUCHES = Table("last_touches", {**_EVENT, **_TOUCH})
 UNATTRIBUTED_EVENTS = Table("unattributed_events", CLICKS.record)
-_BELONGS_TO = {LAST_TOUCHES: "impression_id IS NOT NULL", UNATTRIBUTED_EVENTS: "impression_id IS NULL"}
+_BELONGS_TO = {
+    LAST_TOUCHES: "impression_id IS NOT NULL",
+    UNATTRIBUTED_EVENTS: "impression_id IS NULL",
+}
 
 
 def start_correlation(
@@ -88,7 +91,7 @@ def start_unattributed(
 
 
 def recent_impressions(output: Table) -> Table:
-    """What the job that writes `output` remembers: the impressions that may still be a last touch."""
+    """What the job that writes `output` remembers: impressions that may still be a last touch."""
     return Table(f"{output.name}_recent_impressions", {"user_id": LONG, **_TOUCH})
 
 
@@ -182,5 +185,6 @@ def _remember(step: Step, memory: Table, batch: DataFrame) -> None:
     if oldest is None or newest - oldest <= LOOKBACK + _CLEARING_DELAY:
         step.append(memory, latest_per_key(arrived, ["user_id"], ["impression_timestamp"]))
         return
-    in_reach = stack([stored, arrived]).where(f"impression_timestamp >= {time_literal(newest - LOOKBACK)}")
+    reach = time_literal(newest - LOOKBACK)
+    in_reach = stack([stored, arrived]).where(f"impression_timestamp >= {reach}")
     step.replace(memory, latest_per_key(in_reach, ["user_id"], ["impression_timestamp"]))

@@ -1,4 +1,4 @@
-"""Running the jobs on staged rows live, on the staging tables of a warehouse that is being loaded."""
+"""Running the jobs on staged rows live, while a warehouse's staging tables are being loaded."""
 
 from __future__ import annotations
 

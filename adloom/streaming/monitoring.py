@@ -101,7 +101,8 @@ def changed_silences(
     heard = cells.agg(*named(first_time="min(received_at)", last_time="max(received_at)"))
     after = step.cache(_joined_stretches(stack([before, heard.drop("cell")]), max_gap))
     step.replace(activity, after)
-    both = stack_labelled("age", {"old": _silences(before, max_gap), "new": _silences(after, max_gap)})
+    versions = {"old": _silences(before, max_gap), "new": _silences(after, max_gap)}
+    both = stack_labelled("age", versions)
     verdicts = named(
         holds="bool_or(age = 'new')",
         is_same="count(*) = 2 AND min_by(resumed_at, age) <=> max_by(resumed_at, age)",

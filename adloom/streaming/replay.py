@@ -96,7 +96,7 @@ class InOrder(NamedTuple):
 
 
 class _Intake(NamedTuple):
-    """The `deliveries` of batches under `folder`, one per call, and the `newest` arrival in them."""
+    """The `deliveries` of batches under `folder`, one per call, and their `newest` arrival."""
 
     folder: str
     deliveries: Sequence[str] = ()
@@ -166,8 +166,10 @@ class Backfill:
                 for table in self.in_order.outputs:
                     step.replace(table, literal_rows(warehouse.spark, [], table.schema))
             delivery = uuid.uuid4().hex
-            write_parquet(self.cut(rows, pace), f"{warehouse.root}/{intake.folder}/{delivery}", BATCH)
-            intake = _Intake(intake.folder, [*intake.deliveries, delivery], max(intake.newest, newest))
+            path = f"{warehouse.root}/{intake.folder}/{delivery}"
+            write_parquet(self.cut(rows, pace), path, folder_by=BATCH)
+            deliveries = [*intake.deliveries, delivery]
+            intake = _Intake(intake.folder, deliveries, max(intake.newest, newest))
             step.note(self.name, intake)
             for news in unread.values():
                 news.progress.save(step)
@@ -185,7 +187,7 @@ class Backfill:
         return reader.parquet(intake.inbox(warehouse), *intake.waiting(warehouse))
 
     def _arrivals(self, rows: DataFrame) -> tuple[str, str] | None:
-        """The first and the last arrival, as texts that sort alike, if the job minds their order."""
+        """The first and last arrival, as texts that sort alike, if the job minds their order."""
         if not self.in_order:
             return None
         ends = [f"string({end}({self.in_order.arrival}))" for end in ("min", "max")]

@@ -47,7 +47,8 @@ def start_campaign_report(
             arrived = newer[feed].where(is_among(f"date({feed.time})", days))
             return stack(rows.select(*feed.columns) for rows in (stored, arrived))
 
-        changes = {f: rows.selectExpr("replaces AS old", "struct(*) AS new") for f, rows in newer.items()}
+        versions = ("replaces AS old", "struct(*) AS new")
+        changes = {feed: rows.selectExpr(*versions) for feed, rows in newer.items()}
         days = affected_days(changes)
         touched = with_columns(attributed_on(days, current, ["ad_creative_id"]), kind=event_kind())
         step.replace(CAMPAIGN_REPORT, touched.groupBy(*_GROUP).agg(*named(**_COUNTS)), days)

@@ -18,7 +18,6 @@ DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 TEXTS = T.ArrayType(TEXT)
 BYTES = T.BinaryType()
-FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 

@@ -79,7 +79,8 @@ def check_bids_by_file(messages: DataFrame, rules: Rules = STANDARD_RULES) -> Da
     """
     flagged, flags = _with_rule_flags(messages, rules)
     found = {flag: f"bool_or({flag} AND NOT {_IS_SKIPPED})" for flag in flags.values()}
-    files = materialize(flagged.groupBy("topic_partition").agg(*named(batch_no="1L", **found)), "files")
+    files = flagged.groupBy("topic_partition").agg(*named(batch_no="1L", **found))
+    files = materialize(files, "files")
     judged = _judge(messages.join(files, "topic_partition"), flags | _STORAGE_FAULTS, any_of(found))
     return with_columns(
         judged,

@@ -81,13 +81,15 @@ def check_rule_sets(
         verdict = f"nvl2({count}, if({count} > 0, 'invalid_values', 'pass'), 'rule_error')"
         if column not in rows.columns:
             count, verdict = "bigint(NULL)", "'missing_column'"
-        return f"struct({quoted(name)} AS column_name, n_rows, {count} AS n_bad, {verdict} AS verdict)"
+        fields = f"{quoted(name)} AS column_name, n_rows, {count} AS n_bad, {verdict} AS verdict"
+        return f"struct({fields})"
 
     sets = (
         f"{quoted(set_name)}, array({listed(finding(set_name, name) for name in own)})"
         for set_name, own in rule_sets.items()
     )
-    by_set = counted.selectExpr(*by, f"stack({len(rule_sets)}, {listed(sets)}) AS (rule_set, found)")
+    one_row_each = f"stack({len(rule_sets)}, {listed(sets)}) AS (rule_set, found)"
+    by_set = counted.selectExpr(*by, one_row_each)
     all_pass = "forall(found, finding -> finding.verdict = 'pass') AS set_valid"
     return by_set.selectExpr(*by, "rule_set", "inline(found)", all_pass)
 

@@ -38,7 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 def _data_set(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data set {name}", pytrace=False)
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

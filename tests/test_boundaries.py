@@ -58,7 +58,8 @@ def test_a_click_counts_for_seven_days_and_a_view_for_one(check):
 def test_double_clicks_chain_at_ten_seconds_and_break_after(check):
     clicks = events(*[(1, at(seconds=s), "click") for s in (0, 10, 20, 30.000001)], (1, at(), "x"))
     expected = [(1, 2), (4, 0), (5, 0)]
-    check("dedup_double_clicks", "click_conversion_id n_repeats", expected, clicks_conversions=clicks)
+    columns = "click_conversion_id n_repeats"
+    check("dedup_double_clicks", columns, expected, clicks_conversions=clicks)
 
 
 @pytest.mark.parametrize(("n_last", "is_anomaly"), [(4, False), (5, True)])
@@ -66,17 +67,20 @@ def test_an_hour_is_an_anomaly_beyond_two_deviations(check, n_last, is_anomaly):
     counts = [*[1, 3] * 12, n_last]
     rows = shown(*[(1, at(hour), 10) for hour, n in enumerate(counts) for _ in range(n)])
     expected = [(at(24), 5, 2.0, 3 / (24 / 23) ** 0.5)] * is_anomaly
-    check("volume_anomalies", "hour_start n_rows baseline_mean z_score", expected, ad_impressions=rows)
+    columns = "hour_start n_rows baseline_mean z_score"
+    check("volume_anomalies", columns, expected, ad_impressions=rows)
 
 
 def test_a_table_is_stale_after_over_an_hour_and_future_events_are_not_fresh(check):
-    staged = [(1, 10, 5, at(-1), "a", at(0)), (2, 10, 5, at(9), "a", at(0)), (3, 1, 5, None, "", at(3))]
+    loads = [(at(-1), at(0)), (at(9), at(0)), (None, at(3))]
+    staged = [(1, 10, 5, time, "a", loaded_at) for time, loaded_at in loads]
     expected = [(at(hour), hour == 2, at(-1)) for hour in range(4)]
     check("feed_freshness", "checked_at is_stale newest_event", expected, ad_impressions_stg=staged)
 
 
 def test_a_path_starts_a_day_before_and_collapses_repeats(check):
-    seen = [(at(microseconds=-1), 9), (at(0), 12), (at(1), None), (at(2), 12), (at(3), 7), (at(24), 12)]
+    times = [at(microseconds=-1), *map(at, (0, 1, 2, 3, 24))]
+    seen = zip(times, [9, 12, None, 12, 7, 12])
     check(
         "conversion_paths",
         "*",
@@ -87,7 +91,8 @@ def test_a_path_starts_a_day_before_and_collapses_repeats(check):
 
 
 def test_a_sliding_hour_includes_its_start_but_not_its_end(check):
-    rows = shown(*[(user, at(0), 10) for user in (1, 2) for _ in range(50)], (1, at(1), 10), (2, at(0.99), 10))
+    fifty_each = [(user, at(0), 10) for user in (1, 2) for _ in range(50)]
+    rows = shown(*fifty_each, (1, at(1), 10), (2, at(0.99), 10))
     staged = [(*row, at(1)) for row in rows] * 2
     check("stream_sliding_alerts", "*", [(2, at(0), at(1), 51)], ad_impressions_stg=staged)
 
@@ -154,7 +159,8 @@ def test_a_click_counts_for_the_exposure_of_its_last_touch(check):
 def test_quartiles_of_floor_prices_are_interpolated(check):
     floors = [10, 20, 30, 100, None]
     bids = [(n, 1, json.dumps({"floor_cents": cents}), "{}") for n, cents in enumerate(floors)]
-    check("exchange_floor_prices", "*", [(None, None, 4, 40.0, 17.5, 25.0, 47.5)], bid_requests=bids)
+    expected = [(None, None, 4, 40.0, 17.5, 25.0, 47.5)]
+    check("exchange_floor_prices", "*", expected, bid_requests=bids)
 
 
 def test_drift_is_the_share_that_would_have_to_move(check):

@@ -38,7 +38,8 @@ def is_early(rows, cut=None):
 
 def add_later_files(source, folder, is_second, cut=None):
     for table in INPUT_TABLES:
-        rows, path = pq.read_table(f"{source}/{table.name}.parquet"), folder / f"{table.name}.parquet"
+        path = folder / f"{table.name}.parquet"
+        rows = pq.read_table(f"{source}/{path.name}")
         path.mkdir(exist_ok=True)
         early = is_early(rows, cut)
         pq.write_table(rows.filter(~early if is_second else early), path / f"{is_second}.parquet")
@@ -48,7 +49,8 @@ def rewrite_file(source, folder, is_second):
     for table in INPUT_TABLES:
         rows = pq.read_table(f"{source}/{table.name}.parquet")
         is_even = pc.bit_wise_and(pc.field(rows.column_names[0]), 1) == 0
-        pq.write_table(rows if is_second else rows.filter(is_even), folder / f"{table.name}.parquet")
+        kept = rows if is_second else rows.filter(is_even)
+        pq.write_table(kept, folder / f"{table.name}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,8 @@ def outcomes(request, spark, odd_dir, tmp_path_factory):
     def run(name, growth, folder, target):
         session, job = spark.newSession(), STREAMS[name]
         for is_second in (False, True):
-            (add_later_files if growth == "later files" else rewrite_file)(odd_dir, folder, is_second)
+            grow = add_later_files if growth == "later files" else rewrite_file
+            grow(odd_dir, folder, is_second)
             job(session, str(folder), str(target))
         before = set(target.rglob("part=*"))
         rows = job(session, str(folder), str(target)).collect()
@@ -75,10 +78,15 @@ def outcomes(request, spark, odd_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(("name", "growth"), CASES)
-def test_a_stream_takes_what_was_added_and_then_writes_nothing(spark, odd_dir, outcomes, name, growth):
+def test_a_stream_takes_what_was_added_and_then_writes_nothing(
+    spark, odd_dir, outcomes, name, growth
+):
     job = STREAMS[name]
     rows, written = outcomes[name, growth].result()
-    fresh = duckdb_rows(odd_dir, sql_of(job))[1] if name in WITH_SQL else job(spark, odd_dir).collect()
+    if name in WITH_SQL:
+        _, fresh = duckdb_rows(odd_dir, sql_of(job))
+    else:
+        fresh = job(spark, odd_dir).collect()
     assert_same_rows(rows, fresh)
     assert not written
 
@@ -110,7 +118,8 @@ def test_a_late_batch_reads_no_more_folders_and_markers_than_an_early_one(
 
     def reads_of_next(n_batches):
         reads.clear()
-        ingest.stream_merge_impressions(spark, data_dir, warehouse_dir, Pace(50, stop_after=n_batches))
+        pace = Pace(min_batches=50, stop_after=n_batches)
+        ingest.stream_merge_impressions(spark, data_dir, warehouse_dir, pace)
         return sum(reads)
 
     messages = [(n, 0, n, at(n), payload(impression_id=str(n % 40))) for n in range(50)]

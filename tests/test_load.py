@@ -117,7 +117,7 @@ def test_messages_that_fill_holes_in_the_offsets_are_taken_once(spark, empty_dir
     warehouse, raw = open_warehouse(spark, empty_dir, None), read_raw(spark, odd_dir, feed)
     for share in ("pmod(message_id, 3) = 0", "pmod(message_id, 3) < 2", "true"):
         ingest.stage_feed(warehouse, feed, raw.where(share))
-    stored = [warehouse.read(table).select("message_id") for table in (feed.staging, feed.quarantine)]
+    stored = [warehouse.read(own).select("message_id") for own in (feed.staging, feed.quarantine)]
     assert_same_rows(stored[0].union(stored[1]).collect(), raw.select("message_id").collect())
 
 
@@ -137,7 +137,7 @@ def test_a_delivery_is_accounted_for_and_the_offset_never_goes_back(spark, wareh
     assert ingest.next_offsets(warehouse, IMPRESSIONS) == {0: 5}
 
 
-def test_recovered_rows_reach_serving_unless_their_id_has_a_newer_one(spark, tmp_path, warehouse_dir):
+def test_recovered_rows_reach_serving_unless_they_are_outdated(spark, tmp_path, warehouse_dir):
     messages = [
         (0, 0, 0, at(1), payload(impression_id="1", user_id='"30"')),
         (1, 0, 1, at(1), payload(impression_id="2", user_id='"30"')),

@@ -140,7 +140,7 @@ def test_a_load_reads_a_topic_from_the_saved_offsets():
     assert options["startingOffsets"] == '{"bids": {"0": 17, "1": -2, "2": 5}}'
 
 
-def test_a_damaged_avro_file_is_quarantined_whole_and_stops_no_other(spark, tmp_path, warehouse_dir):
+def test_a_damaged_avro_file_is_quarantined_and_stops_no_other(spark, tmp_path, warehouse_dir):
     bids = [(n, 3, f"auction {n * 7919:x}" * 9, "{}") for n in range(3000)]
     frame(spark, BIDS.serving, bids).write.save(f"{tmp_path}/made", format=files.AVRO_FORMAT)
     whole = next((tmp_path / "made").glob("*.avro")).read_bytes()
@@ -165,7 +165,7 @@ def test_a_damaged_avro_file_is_quarantined_whole_and_stops_no_other(spark, tmp_
     assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:3]]
 
 
-def test_bad_input_raises_an_alert_while_the_watch_runs(spark, tmp_path, warehouse_dir, monkeypatch):
+def test_bad_input_raises_an_alert_while_watching(spark, tmp_path, warehouse_dir, monkeypatch):
     def drop_in(feed, name, hour, *lines):
         deliver(tmp_path / name, hour, *lines)
         (tmp_path / name).rename(tmp_path / feed.name / name)
@@ -178,14 +178,16 @@ def test_bad_input_raises_an_alert_while_the_watch_runs(spark, tmp_path, warehou
         assert warehouse.read(FEED_ALERTS).isEmpty()
         assert warehouse.read(CAMPAIGN_REPORT).collect() == [(at().date(), 20, None, 1, 0, 1, 0)]
         drop_in(IMPRESSIONS, "1.json", 10.6, payload(), "cut off {")
-        assert warehouse.read(FEED_ALERTS).collect() == [("quality", "impressions", None, at(10), 0.5)]
+        alerts = warehouse.read(FEED_ALERTS).collect()
+        assert alerts == [("quality", "impressions", None, at(10), 0.5)]
         assert warehouse.read(CAMPAIGN_REPORT).collect() == [(at().date(), 20, 2, 1, 1, 1, 0)]
 
     for feed in FEEDS:
         (tmp_path / feed.name).mkdir()
     monkeypatch.setattr(StreamingQueryManager, "awaitAnyTermination", while_it_runs)
     sources = [f"--{feed.name}={tmp_path / feed.name}" for feed in FEEDS]
-    assert cli.main(["watch", *sources, f"--warehouse={warehouse_dir}", "--follow=campaign-report"]) == 0
+    options = [f"--warehouse={warehouse_dir}", "--follow=campaign-report"]
+    assert cli.main(["watch", *sources, *options]) == 0
 
 
 def test_a_watched_folder_gives_each_file_once(spark, tmp_path, warehouse_dir):

@@ -116,7 +116,8 @@ def deliver(warehouse, table, rows, start):
     """Add rows to a table, and run the query that `start` makes over them as one batch."""
     with warehouse.step("deliver") as step:
         step.append(table, frame(warehouse.spark, table, rows))
-    Backfill("test", [table], lambda new, _: new.selectExpr("*", f"0 AS {BATCH}"), start).run(warehouse)
+    job = Backfill("test", [table], lambda new, _: new.selectExpr("*", f"0 AS {BATCH}"), start)
+    job.run(warehouse)
 
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, warehouse_dir):
@@ -138,7 +139,8 @@ def test_messages_of_a_lagging_partition_count_and_can_withdraw_an_alert(spark,
     warehouse, start = Warehouse(spark, warehouse_dir), monitoring.start_quality_watch
     deliver(warehouse, IMPRESSIONS.raw, [(0, 0, 0, at(0), "{"), (1, 0, 1, at(5), payload())], start)
     assert warehouse.read(monitoring.QUALITY_ALERTS).collect() == [(at(0), 1, 1, 1, 1.0)]
-    deliver(warehouse, IMPRESSIONS.raw, [(n, 1, n, at(0.5), payload()) for n in range(2, 11)], start)
+    lagging = [(n, 1, n, at(0.5), payload()) for n in range(2, 11)]
+    deliver(warehouse, IMPRESSIONS.raw, lagging, start)
     hours = warehouse.read(monitoring.QUALITY_METRICS).collect()
     assert_same_rows(hours, [(at(0), 10, 1, 1), (at(5), 1, 0, 0)])
     assert warehouse.read(monitoring.QUALITY_ALERTS).isEmpty()
