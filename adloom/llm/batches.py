@@ -14,6 +14,8 @@ from xxhash import xxh3_64_intdigest
 Batches = Iterator[pa.RecordBatch]
 
 _SPACE = 0x20
+# What Python needs for two byte strings in a dictionary, beside their contents.
+_BYTES_PER_ENTRY = 150
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,24 +108,29 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
 class PieceEncoder:
     """Token ids for texts that come cut into pieces which encode independently, such as words.
 
-    `encode` gives the ids of new pieces, as 32-bit numbers in one byte string each. Up to
-    `capacity` of its results are remembered.
+    `encode` gives the ids of new pieces, as 32-bit numbers in one byte string each. Its results
+    are remembered until they take about `max_bytes`.
     """
 
-    def __init__(self, encode: Callable[[list], Sequence[bytes]], capacity: int = 700_000) -> None:
+    def __init__(
+        self, encode: Callable[[list], Sequence[bytes]], max_bytes: int = 200 << 20
+    ) -> None:
         self._encode = encode
-        self._capacity = capacity
+        self._max_bytes, self._n_bytes = max_bytes, 0
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, pieces: pa.Array, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
-        if len(self._known) > self._capacity:
-            self._known.clear()
+        if self._n_bytes > self._max_bytes:
+            self._known, self._n_bytes = {}, 0
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([distinct[place] for place in missing])):
-            encoded[place] = self._known[distinct[place]] = ids
+        new = [distinct[place] for place in missing]
+        new_ids = self._encode(new)
+        for place, piece, ids in zip(missing, new, new_ids):
+            encoded[place] = self._known[piece] = ids
+        self._n_bytes += sum(map(len, new)) + sum(map(len, new_ids)) + _BYTES_PER_ENTRY * len(new)
         data, starts = as_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return data.view("<i4"), starts[text_starts] // 4

@@ -24,7 +24,7 @@ HOT_CELLS = 1 << 22
 
 _PLACE_BITS = 20
 _WINDOWS_PER_SLAB = 1 << 16
-_MAX_REMEMBERED_RUNS = 50_000
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 
 class ByteUnits:
@@ -94,6 +94,30 @@ class Runs(NamedTuple):
         return Runs(*(column[chosen] for column in self))
 
 
+class _Sent:
+    """How often a task has sent each content. When memory runs short, the commonest are kept."""
+
+    def __init__(self) -> None:
+        self._times: Counter[bytes] = Counter()
+        self._n_bytes = 0
+
+    def twice_before(self, contents: np.ndarray) -> np.ndarray:
+        """Count the contents, and say of each whether it had been counted twice."""
+        if self._n_bytes > _MAX_REMEMBERED_BYTES:
+            commonest, self._times, self._n_bytes = self._times.most_common(), Counter(), 0
+            for content, n in commonest:
+                if n == 1 or self._n_bytes > _MAX_REMEMBERED_BYTES // 4:
+                    break
+                self._times[content] = n
+                self._n_bytes += len(content)
+        self._n_bytes += sum(map(len, contents))
+        times, counts = self._times, []
+        for content in contents:
+            times[content] = n = times.get(content, 0) + 1
+            counts.append(n)
+        return np.array(counts) > 2
+
+
 class Router:
     """Decides for one task which runs go to which bucket.
 
@@ -104,7 +128,7 @@ class Router:
     def __init__(self, windows: Windows, hot: Sequence[np.ndarray]) -> None:
         self._windows = windows
         self._hot = hot
-        self._sent = [Counter() for _ in range(len(hot) + 1)]
+        self._sent = [_Sent() for _ in range(len(hot) + 1)]
 
     def __call__(self, units: Units) -> Iterator[tuple[Runs, list[bytes] | None]]:
         """All windows of the texts, in runs with their contents, or with None if known repeats."""
@@ -114,7 +138,7 @@ class Router:
     def _route(self, units: Units, runs: Runs, depth: int) -> Iterator[tuple[Runs, list | None]]:
         ends = runs.start + runs.size + self._windows.length - 1
         contents = np.array(units.slices(runs.start, ends), dtype=object)
-        is_known = self._sent_twice(contents, depth)
+        is_known = self._sent[depth].twice_before(contents)
         if is_known.any():
             yield _joined(runs.where(is_known)), None
         is_hot = np.zeros(len(contents), bool)
@@ -126,16 +150,6 @@ class Router:
             parts = _split(units, runs.where(is_hot), self._windows, depth)
             yield from self._route(units, parts, depth + 1)
 
-    def _sent_twice(self, contents: np.ndarray, depth: int) -> np.ndarray:
-        if len(self._sent[depth]) > _MAX_REMEMBERED_RUNS:
-            commonest = self._sent[depth].most_common(_MAX_REMEMBERED_RUNS // 10)
-            self._sent[depth] = Counter(dict(commonest))
-        sent, times = self._sent[depth], []
-        for content in contents:
-            sent[content] = n = sent.get(content, 0) + 1
-            times.append(n)
-        return np.array(times) > 2
-
 
 def _minimiser_runs(units: Units, windows: Windows) -> Iterator[Runs]:
     """The runs of all texts, a slab of windows at a time, so that the arrays stay in the cache."""
