@@ -26,6 +26,9 @@ _MIN_TASK_BYTES = 512 << 10
 # From this much input per core on, the splits of a file scan keep all cores busy by themselves.
 _AMPLE_BYTES_PER_CORE = 4 << 20
 
+# The thread property that names the scratch space of the running `temporary_scratch` block.
+_OWN_SCRATCH = "adloom.scratch"
+
 _changing_settings = threading.RLock()
 
 
@@ -50,7 +53,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     as long as the process.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = context.getLocalProperty(_OWN_SCRATCH) or shared
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
@@ -61,6 +65,20 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/adloom-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block and its threads a new scratch folder, which is removed when it ends."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "temporary")
+    outer = context.getLocalProperty(_OWN_SCRATCH)
+    context.setLocalProperty(_OWN_SCRATCH, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_OWN_SCRATCH, outer)
+        own = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+        own.getFileSystem(context._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def write_parquet(rows: DataFrame, path: str, folder_by: str | None = None) -> None:
     """Write a new folder. Callers keep track of which are complete, so it gets no `_SUCCESS`."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -143,14 +143,16 @@ def _judge_rates(step: Step, checked: Checked) -> DataFrame:
     step.upsert(SHOWINGS, new)
     touched = distinct_values(new, SHOWINGS.split.sql)
     hours = {hour + shift for hour in touched for shift in (-1, 0, 1)}
-    stored = step.warehouse.read(SHOWINGS, hours).join(new, "user_id", "left_semi")
+    stored = step.warehouse.read(SHOWINGS, hours)
     both = stack([with_columns(stored, is_new="false"), with_columns(new, is_new="true")])
     showings = both.groupBy(*_SHOWING).agg(*named(is_new="bool_and(is_new)"))
 
-    quarter = time_slice("impression_timestamp", _WINDOW_STEP)
-    openings = f"explode(sequence({quarter} - {HOUR // _WINDOW_STEP - 1}, {quarter}))"
-    windows = with_columns(showings, opening=openings).groupBy("user_id", "opening")
-    counted = windows.agg(*named(n="count(*)", is_new="bool_or(is_new)"))
+    quarter = named(quarter=time_slice("impression_timestamp", _WINDOW_STEP))
+    has_news = named(is_new="bool_or(is_new)")
+    quarters = showings.groupBy("user_id", *quarter).agg(*named(n="count(*)"), *has_news)
+    openings = f"explode(sequence(quarter - {HOUR // _WINDOW_STEP - 1}, quarter))"
+    windows = with_columns(quarters, opening=openings).groupBy("user_id", "opening")
+    counted = windows.agg(*named(n="sum(n)"), *has_news)
     return counted.where(f"is_new AND n > {MAX_HOURLY_IMPRESSIONS}").select(
         *named(holds="true", check_name="'rate'", feed=f"'{IMPRESSIONS.name}'", observed="n"),
         *named(subject_id="user_id", alert_at=slice_start("opening", _WINDOW_STEP)),

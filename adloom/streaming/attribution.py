@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -77,17 +79,17 @@ def start_correlation(
 
 
 def start_last_touch(
-    impressions: DataFrame, events: DataFrame, warehouse: Warehouse
+    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, in_step: bool = False
 ) -> StreamingQuery:
     """Append each event's last touch, once no later impression can still arrive for it."""
-    return _start_attribution(impressions, events, warehouse, LAST_TOUCHES)
+    return _start_attribution(impressions, events, warehouse, LAST_TOUCHES, in_step)
 
 
 def start_unattributed(
-    impressions: DataFrame, events: DataFrame, warehouse: Warehouse
+    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, in_step: bool = False
 ) -> StreamingQuery:
     """Append each event without an eligible impression, once none can still arrive for it."""
-    return _start_attribution(impressions, events, warehouse, UNATTRIBUTED_EVENTS)
+    return _start_attribution(impressions, events, warehouse, UNATTRIBUTED_EVENTS, in_step)
 
 
 def recent_impressions(output: Table) -> Table:
@@ -122,9 +124,7 @@ def stream_last_touch(
     An event waits until no on-time impression before it can still arrive, so no attribution is ever
     revised. Returns the events that have one, with its id, time and creative.
     """
-    output = LAST_TOUCHES
-    job = from_staging(TIMED_FEEDS, start_last_touch, output, recent_impressions(output))
-    return read_attributed(job.run(open_warehouse(spark, data_dir, warehouse_dir), pace), output)
+    return _backfill(open_warehouse(spark, data_dir, warehouse_dir), LAST_TOUCHES, pace)
 
 
 def stream_unattributed(
@@ -134,27 +134,35 @@ def stream_unattributed(
 
     A rise in these shows within the hour that impression tracking has broken. Returns each once.
     """
-    output = UNATTRIBUTED_EVENTS
-    job = from_staging(TIMED_FEEDS, start_unattributed, output, recent_impressions(output))
-    return read_attributed(job.run(open_warehouse(spark, data_dir, warehouse_dir), pace), output)
+    return _backfill(open_warehouse(spark, data_dir, warehouse_dir), UNATTRIBUTED_EVENTS, pace)
+
+
+def _backfill(warehouse: Warehouse, output: Table, pace: Pace) -> DataFrame:
+    start = partial(_start_attribution, output=output, in_step=True)
+    job = from_staging(TIMED_FEEDS, start, output, recent_impressions(output))
+    return read_attributed(job.run(warehouse, pace), output)
 
 
 def _start_attribution(
-    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, output: Table
+    impressions: DataFrame, events: DataFrame, warehouse: Warehouse, output: Table, in_step: bool
 ) -> StreamingQuery:
     """Give distinct events their last touch, and append those that belong to `output`.
 
     A stream-stream join would hold a whole lookback of impressions and form every pair. Here an
-    aggregation holds each distinct row back until the slower stream's watermark has passed it, so
-    every batch lies wholly after the one before. A batch is then an as-of join, and leaves one
-    impression per user to remember.
+    aggregation holds each distinct row back until the watermark has passed it, so every batch lies
+    wholly after the one before. A batch is then an as-of join, and leaves one impression per user
+    to remember.
+
+    The watermark is the slower stream's, so either may lag. If the two are `in_step`, in one common
+    load order, it moves on even while one of them is silent.
     """
     memory = recent_impressions(output)
     sides = [(impressions, IMPRESSIONS, memory.columns), (events, CLICKS, _event_columns(output))]
-    both = stack(
-        with_watermark(rows.where(is_on_time(feed)).select(*columns), feed.time)
+    timed = [
+        rows.where(is_on_time(feed)).selectExpr(*columns, f"{feed.time} AS time")
         for rows, feed, columns in sides
-    )
+    ]
+    both = stack(with_watermark(rows, "time") for rows in ([stack(timed)] if in_step else timed))
 
     def write(step: Step, batch: DataFrame) -> None:
         step.append(output, _attributed(step.cache(batch), warehouse, output))
@@ -180,7 +188,7 @@ def _remember(step: Step, memory: Table, batch: DataFrame) -> None:
     """Append each user's last impression. About once an hour, rewrite what is still of use."""
     arrived = batch.where("impression_id IS NOT NULL").select(*memory.columns)
     stored = step.warehouse.read(memory)
-    ends = ("min(impression_timestamp)", "max(nvl(impression_timestamp, event_timestamp))")
+    ends = ("min(impression_timestamp)", "max(nvl(time, impression_timestamp))")
     oldest, newest = stack([stored, batch]).selectExpr(*ends).first()
     if oldest is None or newest - oldest <= LOOKBACK + _CLEARING_DELAY:
         step.append(memory, latest_per_key(arrived, ["user_id"], ["impression_timestamp"]))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adloom.functions.sql import named
 from adloom.operators.rows import distinct_values, stack, with_columns
-from adloom.session import settings
+from adloom.session import settings, temporary_scratch
 from adloom.storage.warehouse import Step, Warehouse
 from adloom.tables import Table
 
@@ -49,7 +49,7 @@ def write_batches(
             # Stateful operators save their state only when the batch is computed.
             batch.write.save(format="noop", mode="append")
             return
-        with warehouse.step(step_name) as step:
+        with temporary_scratch(warehouse.spark), warehouse.step(step_name) as step:
             write(step, batch)
 
     spark = rows.sparkSession

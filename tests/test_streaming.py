@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from adloom.session import scratch_folder
@@ -11,7 +13,7 @@ from adloom.streaming.event_time import from_staging
 from adloom.streaming.following import follow_staging
 from adloom.streaming.replay import BATCH, Backfill, Pace
 from adloom.tables import CLICKS, IMPRESSIONS, LONG, TEXT, TIME, TIMED_FEEDS, Table
-from tests.building import at, frame, payload, write_tables
+from tests.building import CLICK_HEADER, at, file_lines, frame, payload, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.stopping import stopped_at
 
@@ -96,10 +98,7 @@ def test_attribution_waits_for_late_impressions_and_forgets_old_ones(spark, tmp_
             (5, 13, 7, at(100), "a", at(100)),
             *[(6, 13, None, at(hour), "a", at(hour)) for hour in (110, 111)],
         ],
-        clicks_conversions_stg=[
-            (9, at(1), 5, 20, "click", at(1)),
-            (10, at(110), None, 20, "click", at(110)),
-        ],
+        clicks_conversions_stg=[(9, at(1), 5, 20, "click", at(1))],
     )
     folder = scratch_folder(spark, "warehouse")
     so_far = attribution.stream_last_touch(spark, data_dir, folder, Pace(8, stop_after=1))
@@ -165,6 +164,33 @@ def test_the_state_of_a_user_who_turns_hot_midway_is_spread(spark, warehouse_dir
     assert sum(sizes) == len(rows) and max(sizes) <= 0.3 * len(rows)
 
 
+def test_live_events_wait_for_a_feed_of_impressions_that_lags(spark, warehouse_dir):
+    def stage(feed, row):
+        with warehouse.step("stage") as step:
+            step.append(feed.staging, frame(spark, feed.staging, [row]))
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    query = follow_staging(warehouse, "last-touch")
+    for hour in (1, 9):
+        stage(CLICKS, (hour, at(hour), 5, 20, "click", at(hour), None, 0, 0))
+    for hour in (0, 8):
+        stage(IMPRESSIONS, (hour, 10, 5, at(hour), "a", at(hour), None, 0))
+    query.stop()
+    assert warehouse.read(attribution.LAST_TOUCHES).collect() == [(1, 5, at(1), 0, at(0), 10)]
+    so_far = attribution.read_attributed(warehouse, attribution.LAST_TOUCHES)
+    assert sorted(row.impression_id for row in so_far.collect()) == [0, 8]
+
+
+def test_a_batch_leaves_nothing_in_the_scratch_space(spark, warehouse_dir):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, warehouse = set(scratch.iterdir()), Warehouse(spark, warehouse_dir)
+    lines = file_lines(1, at(), [CLICK_HEADER, "9,,3,20,click"])
+    deliver(warehouse, CLICKS.raw, lines, ingest.start_click_totals)
+    assert warehouse.read(CLICKS.serving).count() == 1 and set(scratch.iterdir()) == before
+
+
 def test_each_hour_with_too_many_rejects_raises_one_alert(spark, odd_dir, warehouse_dir):
     hours = monitoring.stream_quality(spark, odd_dir, warehouse_dir)
     alerts = Warehouse(spark, warehouse_dir).read(monitoring.QUALITY_ALERTS).collect()
