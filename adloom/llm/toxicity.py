@@ -30,6 +30,8 @@ _HASH_BITS = 22
 _N_HASHES = 1 << _HASH_BITS
 _FACTOR = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 256 << 10
+# Up to this many labels (about 100 MB) go to every executor, which spares the texts a shuffle.
+_MAX_BROADCAST_LABELS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,10 @@ def train_toxicity(
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic")
     verdicts = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(*named(label="max(toxic)"))
-    labelled = texts(docs).join(checkpointed(verdicts, "labels"), "doc_id")
-    examples = checkpointed(labelled.select("text", "label"), "examples")
+    verdicts = checkpointed(verdicts, "labels")
+    if verdicts.count() <= _MAX_BROADCAST_LABELS:
+        verdicts = F.broadcast(verdicts)
+    examples = checkpointed(texts(docs).join(verdicts, "doc_id").drop("doc_id"), "examples")
     n_clean, n_toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
     ngrams, ratios = _log_count_ratios(examples, n_clean, n_toxic, max_features, min_evidence)
     if not len(ngrams):
