@@ -13,27 +13,36 @@ from pyspark.sql import DataFrame
 from adloom.functions.sql import named
 from adloom.session import materialize, materialize_counted
 
+# Most passes have few edges left, and would otherwise start a task and a file for every partition.
+_EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 
     Every join has written tables on both sides, so adaptive execution can split a hub's edges.
     """
-    passes = []
-    edges, n_edges = materialize_counted(edges.where("a <> b"), "edges")
-    while n_edges:
-        passes.append(materialize(_choose_parents(edges, len(passes)), "parents"))
-        edges, n_edges = materialize_counted(_contract(edges, passes[-1]), "edges")
-    if not passes:
-        return edges.selectExpr("a AS node", "b AS component")
-    labels = passes.pop().withColumnRenamed("parent", "component")
-    for parents in reversed(passes):
-        joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
-        relabelled = joined.selectExpr("node", "coalesce(component, parent) AS component")
-        labels = materialize(relabelled, "components")
+    labels = _components(edges.where("a <> b"), turn=0)
+    if labels is None:
+        return edges.where("false").selectExpr("a AS node", "b AS component")
     return labels
 
 
+def _components(edges: DataFrame, turn: int) -> DataFrame | None:
+    """The labels of the contracted graph, handed down to this one. None if it has no edges."""
+    edges, n_edges = materialize_counted(edges, "edges")
+    if not n_edges:
+        return None
+    n_tasks = n_edges // _EDGES_PER_TASK + 1
+    parents = materialize(_choose_parents(edges, turn).coalesce(n_tasks), "parents")
+    labels = _components(_contract(edges, parents).coalesce(n_tasks), turn + 1)
+    if labels is None:
+        return parents.withColumnRenamed("parent", "component")
+    joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+    relabelled = joined.selectExpr("node", "coalesce(component, parent) AS component")
+    return materialize(relabelled.coalesce(n_tasks), "components")
+
+
 def _choose_parents(edges: DataFrame, turn: int) -> DataFrame:
     lower_end = f"if(xxhash64(a, {turn}) < xxhash64(b, {turn}), a, b)"
     for_a, for_b = (lower_end, lower_end) if turn % 2 else ("b", "a")
