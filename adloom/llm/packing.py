@@ -14,10 +14,8 @@ from adloom.functions.sql import named
 from adloom.llm.best_fit import Slots, plan_slots
 from adloom.llm.corpus import checkpointed
 from adloom.operators.rows import with_columns
-from adloom.session import literal_rows
+from adloom.session import literal_rows, shuffle_partitions
 
-# The pieces of one length are ranked in this many shares, so that no task gets them all.
-_SHARES_PER_LENGTH = 4096
 # A plan has a few rows per distinct length. Up to this many (6 MB) are sent to every executor.
 _MAX_BROADCAST_SLOTS = 100_000
 
@@ -31,7 +29,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     rows = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row")
     rows = with_columns(rows, length="nvl(bigint(row.length), 0)", draw="xxhash64(string(row))")
-    rows = checkpointed(with_columns(rows, share=f"pmod(draw, {_SHARES_PER_LENGTH})"), "pieces")
+    rows = checkpointed(rows, "pieces")
     plan = plan_slots(dict(rows.groupBy("length").count().collect()), capacity)
     schema = StructType([StructField(name, LongType()) for name in Slots._fields])
     slots = literal_rows(pieces.sparkSession, map(Slots._asdict, plan), schema)
@@ -63,7 +61,13 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Add the `rank` from 0 within a length: the rank within a share, plus the shares before."""
+    """Add the `rank` from 0 within a length, by `draw`.
+
+    So that no task gets all pieces of one length, the range of draws is cut into one share per
+    partition. A rank is that within the share, plus the sizes of the shares before.
+    """
+    n_shares = shuffle_partitions(rows.sparkSession)
+    rows = with_columns(rows, share=f"shiftright(shiftright(draw, 32) * {n_shares}, 32)")
     sizes = rows.groupBy("length", "share").count()
     before = "sum(count) OVER (PARTITION BY length ORDER BY share) - count"
     met = rows.join(with_columns(sizes, before=before), ["length", "share"])
