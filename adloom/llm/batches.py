@@ -109,11 +109,12 @@ class PieceEncoder:
     """Token ids for texts that come cut into pieces which encode independently, such as words.
 
     `encode` gives the ids of new pieces, as 32-bit numbers in one byte string each. Its results
-    are remembered until they take about `max_bytes`.
+    are remembered until they take about `max_bytes`. Then the newest go, since the common pieces
+    are those that were met first.
     """
 
     def __init__(
-        self, encode: Callable[[list], Sequence[bytes]], max_bytes: int = 200 << 20
+        self, encode: Callable[[list], Sequence[bytes]], max_bytes: int = 128 << 20
     ) -> None:
         self._encode = encode
         self._max_bytes, self._n_bytes = max_bytes, 0
@@ -122,7 +123,7 @@ class PieceEncoder:
     def __call__(self, pieces: pa.Array, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
         if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
+            self._forget_newest()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
@@ -134,3 +135,8 @@ class PieceEncoder:
         self._n_bytes += sum(map(len, new)) + sum(map(len, new_ids)) + _BYTES_PER_ENTRY * len(new)
         data, starts = as_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return data.view("<i4"), starts[text_starts] // 4
+
+    def _forget_newest(self) -> None:
+        while self._n_bytes > 0.8 * self._max_bytes:
+            piece, ids = self._known.popitem()
+            self._n_bytes -= len(piece) + len(ids) + _BYTES_PER_ENTRY

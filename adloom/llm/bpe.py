@@ -1,21 +1,22 @@
 """Byte-level BPE encoding and decoding of a corpus, without a shuffle.
 
-Each task encodes a distinct pre-token once, and lays out the ids of whole batches with Arrow.
+Each worker encodes a distinct pre-token once, and lays out the ids of whole batches with Arrow.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from adloom.llm.batches import Batches, PieceEncoder, as_bytes, from_bytes, small_batches, starts_of
 from adloom.llm.bpe_vocabulary import Vocabulary
-from adloom.llm.corpus import texts
+from adloom.llm.corpus import once_per_worker, texts
 
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
@@ -26,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has no ids.
     """
-    return texts(docs).mapInArrow(partial(_encode, vocabulary), _ENCODED)
+    return texts(docs).mapInArrow(_encoding(docs.sparkSession, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,14 +42,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`decode` of `encode`, in one pass through Python."""
-    return texts(docs).mapInArrow(
-        lambda batches: _decode(vocabulary, _encode(vocabulary, batches)), _DECODED
-    )
+    encoded = _encoding(docs.sparkSession, vocabulary)
+    return texts(docs).mapInArrow(lambda batches: _decode(vocabulary, encoded(batches)), _DECODED)
 
 
-def _encode(vocabulary: Vocabulary, batches: Batches) -> Batches:
-    split = regex.compile(vocabulary.split_pattern).findall
-    encoder = PieceEncoder(vocabulary.encode_pieces)
+def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    shared = once_per_worker(spark, lambda: PieceEncoder(vocabulary.encode_pieces))
+    return lambda batches: _encode(vocabulary.split_pattern, shared(), batches)
+
+
+def _encode(split_pattern: str, encoder: PieceEncoder, batches: Batches) -> Batches:
+    split = regex.compile(split_pattern).findall
     for batch in small_batches(batches):
         by_text = [split(text) for text in batch["text"].to_pylist()]
         pieces = pa.array(list(chain.from_iterable(by_text)), pa.large_binary())

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import named
 from adloom.session import materialize, settings, spread_over_cores
 
+Kept = TypeVar("Kept")
+
 TEXT = "coalesce(string(text), '')"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -65,3 +69,18 @@ def checkpointed(rows: DataFrame, label: str) -> DataFrame:
     freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with settings(rows.sparkSession, freeing):
         return materialize(rows, label)
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], Kept]) -> Callable[[], Kept]:
+    """Let the tasks that run in one Python worker share what `make` returns, such as a warm cache.
+
+    A worker keeps its copy of a broadcast value from one task to the next, here an empty list.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> Kept:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get

@@ -21,7 +21,7 @@ from adloom.llm.batches import (
     split_words,
     starts_of,
 )
-from adloom.llm.corpus import texts
+from adloom.llm.corpus import once_per_worker, texts
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -37,19 +37,20 @@ def token_pieces(
     and `ids` as little-endian 32-bit numbers. A null or empty text is one piece of `end_id` alone,
     and a repeated row gives its pieces again.
 
-    Set `by_word` for a tokenizer that drops white space and lets no token span it. Each task then
-    tokenizes a distinct word only once, which is several times faster.
+    Set `by_word` for a tokenizer that drops white space and lets no token span it. Each worker
+    then tokenizes a distinct word only once, which is several times faster.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     make_encoder = partial(_word_encoder if by_word else _text_encoder, definition)
+    encoder = once_per_worker(docs.sparkSession, make_encoder)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts(docs).mapInArrow(partial(_cut, make_encoder, end_id, max_tokens), schema)
+    return texts(docs).mapInArrow(partial(_cut, encoder, end_id, max_tokens), schema)
 
 
-def _cut(make_encoder: Callable[[], Encode], end_id: int, size: int, batches: Batches) -> Batches:
-    encode = make_encoder()
+def _cut(encoder: Callable[[], Encode], end_id: int, size: int, batches: Batches) -> Batches:
+    encode = encoder()
     for batch in small_batches(batches, max_bytes=4 << 20):
         ids, text_starts = encode(batch["text"])
         n_ids = np.diff(text_starts) + 1

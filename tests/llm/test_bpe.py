@@ -6,12 +6,14 @@ import unicodedata
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adloom.llm import bpe, reports
+from adloom.llm.batches import PieceEncoder
 from adloom.llm.bpe_vocabulary import SPLIT_PATTERN, Vocabulary
 from adloom.llm.corpus import tokenizer_file
 from adloom.llm.perfect_hash import PerfectHash
@@ -58,6 +60,16 @@ def test_merging_equals_the_library(vocabulary, library, word):
     assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(word)
 
 
+def test_a_full_cache_keeps_its_first_pieces_and_changes_no_id(vocabulary, library):
+    asked = []
+    encoder = PieceEncoder(lambda new: asked.extend(new) or vocabulary.encode_pieces(new), 2_000)
+    for number in range(20):
+        pieces = [" common", *(f" {number * 7919 + n}" for n in range(5))]
+        ids, _ = encoder(pa.array(pieces, pa.binary()), np.array([0, len(pieces)]))
+        assert ids.tolist() == library.encode_ordinary("".join(pieces))
+    assert asked.count(b" common") == 1
+
+
 def test_nulls_decode_as_nothing(spark, vocabulary):
     lists = frame(spark, "doc_id long, ids array<long>", [(None, None), (1, [64, None, 127])])
     decoded = bpe.decode(lists, vocabulary).drop("ids")
