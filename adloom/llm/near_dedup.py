@@ -14,6 +14,7 @@ So every link between two members of a bucket is accounted for, at nearly linear
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -30,6 +31,8 @@ from adloom.operators.rows import with_columns
 
 _DIGEST = ["digest_low", "digest_high"]
 _FIRST_ROUND_PIVOTS = 32
+# Tables of bucket members are narrow and often short, and then not worth a file per partition.
+_MEMBERS_PER_TASK = 20_000
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -63,11 +66,10 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     nodes = checkpointed(_distinct_sets(signed), "nodes")
     components = _link(docs, nodes, similarity)
-    linked = checkpointed(nodes.drop("buckets").join(components, "node"), "linked")
-    leaders = checkpointed(linked.groupBy("component").agg(*named(leader="min(first)")), "leaders")
-    led = linked.join(leaders, "component").select("node", "leader")
-    by_set = nodes.join(led, "node", "left").selectExpr(*_DIGEST, "nvl(leader, first) AS leader")
-    placed = signed.where("n_shingles > 0").join(checkpointed(by_set, "leaders"), _DIGEST)
+    labelled = checkpointed(_with_component(nodes.drop("buckets"), components), "nodes")
+    leaders = labelled.groupBy("component").agg(*named(leader="min(first)"))
+    by_set = labelled.join(checkpointed(leaders, "leaders"), "component").select(*_DIGEST, "leader")
+    placed = signed.where("n_shingles > 0").join(by_set, _DIGEST)
     return placed.unionByName(with_columns(signed.where("n_shingles = 0"), leader="self"))
 
 
@@ -83,15 +85,14 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     percent = similarity.min_percent
     members = checkpointed(_shared_buckets(nodes), "buckets")
     sets = checkpointed(_full_sets(docs, nodes.join(members, "node", "semi"), similarity), "sets")
+    store = partial(_stored, members.count() // _MEMBERS_PER_TASK + 1)
     centres = members.groupBy("bucket").agg(*named(b="max_by(node, (centrality, node))"))
-    others = members.join(checkpointed(centres, "centres"), "bucket").where("node <> b")
-    others = checkpointed(others.drop("centrality"), "buckets")
-    links = checkpointed(_confirmed(others.selectExpr("node AS a", "b"), sets, percent), "links")
-    components = connected_components(links)
+    others = store(members.join(store(centres), "bucket").where("node <> b").drop("centrality"))
+    components = connected_components(_confirmed(others.selectExpr("node a", "b"), sets, percent))
 
-    members = _undecided(with_columns(others, n_shared="n_shingles"), components, percent)
+    members = _undecided(with_columns(others, n_shared="n_shingles"), components, percent, store)
     if not members.isEmpty():
-        members = _undecided(_by_rare_shingles(members, sets), components, percent)
+        members = _undecided(_by_rare_shingles(members, sets), components, percent, store)
     n_pivots = _FIRST_ROUND_PIVOTS
     while not members.isEmpty():
         is_pivot = f"component <> largest AND pmod(xxhash64(node), n_outside) < {n_pivots}"
@@ -100,11 +101,20 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         if not found.isEmpty():
             links = components.selectExpr("node AS a", "component AS b").unionByName(found)
             components = connected_components(links)
-        members = _undecided(members.where(f"NOT ({is_pivot})"), components, percent)
+        members = _undecided(members.where(f"NOT ({is_pivot})"), components, percent, store)
         n_pivots *= 8
     return components
 
 
+def _stored(n_tasks: int, rows: DataFrame) -> DataFrame:
+    return checkpointed(rows.coalesce(n_tasks), "buckets")
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each `node`'s `component`. One without links is its own."""
+    return with_columns(rows.join(components, "node", "left"), component="nvl(component, node)")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets that have several. A node is central if its buckets are full."""
     members = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
@@ -134,7 +144,9 @@ def _suffices(overlap: str, both_sizes: str, percent: int) -> str:
     return f"{100 + percent}L * {overlap} >= {percent}L * ({both_sizes})"
 
 
-def _undecided(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _undecided(
+    members: DataFrame, components: DataFrame, percent: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The members that may yet link with a member of their bucket from another component.
 
     A member's `n_shared` bounds the overlap that the bucket has to find for it. Each gets its
@@ -142,8 +154,7 @@ def _undecided(members: DataFrame, components: DataFrame, percent: int) -> DataF
     """
     members = members.select("bucket", "node", "n_shingles", "n_shared")
     hopeful = members.where(_suffices("n_shared", "n_shingles + n_shared", percent))
-    labelled = hopeful.join(components, "node", "left")
-    labelled = checkpointed(with_columns(labelled, component="nvl(component, node)"), "buckets")
+    labelled = store(_with_component(hopeful, components))
     parts = labelled.groupBy("bucket", "component").agg(
         *named(n="count(*)", size="min(n_shingles)", n_own="min(n_shingles - n_shared)")
     )
@@ -151,9 +162,9 @@ def _undecided(members: DataFrame, components: DataFrame, percent: int) -> DataF
         *named(largest="max_by(component, (n, component))", n_outside="sum(n) - max(n)"),
         *named(least_size="min(size)", least_own="min(n_own)"),
     )
-    divided = labelled.join(checkpointed(buckets.where("n_outside > 0"), "buckets"), "bucket")
+    divided = labelled.join(store(buckets.where("n_outside > 0")), "bucket")
     best_sizes = "n_shingles + greatest(least_size, n_shared + least_own)"
-    return checkpointed(divided.where(_suffices("n_shared", best_sizes, percent)), "buckets")
+    return store(divided.where(_suffices("n_shared", best_sizes, percent)))
 
 
 def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
