@@ -20,7 +20,7 @@ from adloom.sources import files, topics
 from adloom.storage.progress import unread_files
 from adloom.storage.warehouse import Warehouse
 from adloom.streaming.alerts import start_feed_watch
-from adloom.streaming.following import FOLLOWERS, follow_staging
+from adloom.streaming.following import FOLLOWERS, LateRowWarnings, follow_staging
 from adloom.streaming.ingest import live_bid_frames, live_folder, serve_latest
 from adloom.streaming.loading import LiveFeed
 from adloom.tables import BID_AVRO_SCHEMAS, BIDS, CLICKS, FEEDS, IMPRESSIONS, Feed
@@ -140,6 +140,7 @@ def _watch(options: argparse.Namespace) -> int:
     spark = build_session("adloom watch")
     warehouse = Warehouse(spark, options.warehouse)
     feeds = {feed: _live_feed(spark, feed, options) for feed in FEEDS}
+    spark.streams.addListener(warnings := LateRowWarnings())
     try:
         start_feed_watch(feeds, warehouse, then=[serve_latest], by_partition=bool(options.kafka))
         for name in options.follow:
@@ -148,6 +149,7 @@ def _watch(options: argparse.Namespace) -> int:
     finally:
         for query in spark.streams.active:
             query.stop()
+        spark.streams.removeListener(warnings)
     return 0
 
 

@@ -58,6 +58,12 @@ def slice_start(number: str, width: timedelta) -> str:
     return f"({_ORIGIN} + CAST(bigint({number}) * {_whole_seconds(width)} AS interval second))"
 
 
+def day_of(time: str) -> str:
+    """The date of a time, kept to the years 1 to 9999, which a zone offset can carry it out of."""
+    within = f"least(greatest(date({time}), {date_literal(date.min)}), {date_literal(date.max)})"
+    return f"nvl2({time}, {within}, NULL)"
+
+
 def hour_start(time: str) -> str:
     return slice_start(time_slice(time, HOUR), HOUR)
 

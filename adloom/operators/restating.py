@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from adloom.functions.time import DAY, interval
+from adloom.functions.time import DAY, day_of, interval
 from adloom.operators.rows import distinct_values, with_columns
 from adloom.operators.touches import LOOKBACK, with_last_touch
 from adloom.tables import CLICKS, IMPRESSIONS, Feed
@@ -26,9 +26,9 @@ def affected_days(changes: Mapping[Feed, DataFrame]) -> Days:
         changes[feed].selectExpr(f"explode(array(new.{t}, nvl2(old, old.{t}, new.{t}))) AS at")
         for feed, t in ((CLICKS, CLICKS.time), (IMPRESSIONS, IMPRESSIONS.time))
     )
-    last_day = f"least(date(at + {interval(LOOKBACK)}), DATE '{date.max}')"
-    reached = shown.dropna().selectExpr(f"explode(sequence(date(at), {last_day}))")
-    return distinct_values(events.selectExpr("date(at) AS day").union(reached), "day")
+    first_day, last_day = day_of("at"), day_of(f"(at + {interval(LOOKBACK)})")
+    reached = shown.dropna().selectExpr(f"explode(sequence({first_day}, {last_day}))")
+    return distinct_values(events.selectExpr(f"{first_day} AS day").union(reached), "day")
 
 
 def attributed_on(

@@ -111,7 +111,7 @@ def restate_attribution(
         def merged(feed: Feed, days: Days) -> DataFrame:
             kept = read_days(warehouse, feed, days).join(changes[feed], feed.key, "left_anti")
             written = written_rows(changes[feed], feed).select(*feed.columns)
-            return kept.unionByName(written.where(is_among(f"date({feed.time})", days)))
+            return kept.unionByName(written.where(is_among(feed.serving.split.sql, days)))
 
         days = affected_days(changes)
         restated = materialize(attributed_on(days, merged, _TOUCH_DETAILS), "restated")

@@ -37,7 +37,7 @@ def received_since(raw: DataFrame, since: date | None) -> DataFrame:
 def read_days(warehouse: Warehouse, feed: Feed, days: Collection[date | None]) -> DataFrame:
     """A feed's served rows of these days, from their folders alone. None stands for no time."""
     rows = warehouse.read(feed.serving, days)
-    if None in days or not days:
+    if not days or {None, date.min, date.max} & set(days):
         return rows
     # A table that still lies in its base has no folders, but there the scan can use these bounds.
     first, last = (time_literal(midnight(day)) for day in (min(days), max(days)))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import StreamingQuery
+import logging
+
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from adloom.storage.warehouse import Warehouse
 from adloom.streaming import attribution, counts, monitoring, report
 from adloom.tables import CLICKS, IMPRESSIONS, TIMED_FEEDS
 
+log = logging.getLogger(__name__)
+
 # Each job by name, with the feeds whose staged rows it takes.
 FOLLOWERS = {
     "campaign-report": (report.start_campaign_report, TIMED_FEEDS),
@@ -26,3 +31,21 @@ def follow_staging(warehouse: Warehouse, name: str) -> StreamingQuery:
     """Start one of the `FOLLOWERS` on the rows that finished steps append to staging."""
     start, feeds = FOLLOWERS[name]
     return start(*(warehouse.follow(feed.staging) for feed in feeds), warehouse)
+
+
+class LateRowWarnings(StreamingQueryListener):
+    """Logs the rows that a watermark drops, as it may when rows are staged out of load order.
+
+    A backfill of the same job takes such rows in.
+    """
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        progress = event.progress
+        if n_rows := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("%d rows came behind the watermark of the query %s", n_rows, progress.id)
+
+    def onQueryStarted(self, event: object) -> None:
+        """Nothing to report."""
+
+    def onQueryTerminated(self, event: object) -> None:
+        """Nothing to report."""

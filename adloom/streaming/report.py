@@ -44,7 +44,7 @@ def start_campaign_report(
 
         def current(feed: Feed, days: Collection[date | None]) -> DataFrame:
             stored = warehouse.read(_REPORTED[feed], days).join(newer[feed], feed.key, "left_anti")
-            arrived = newer[feed].where(is_among(f"date({feed.time})", days))
+            arrived = newer[feed].where(is_among(feed.serving.split.sql, days))
             return stack(rows.select(*feed.columns) for rows in (stored, arrived))
 
         versions = ("replaces AS old", "struct(*) AS new")

@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import types as T
 
+from adloom.functions.time import day_of
+
 LONG = T.LongType()
 INT = T.IntegerType()
 DOUBLE = T.DoubleType()
@@ -50,7 +52,7 @@ def by_date(column: str) -> Split:
 
 
 def by_day_of(time: str, rows_move: bool = False) -> Split:
-    return Split("day", f"date({time})", rows_move=rows_move)
+    return Split("day", day_of(time), rows_move=rows_move)
 
 
 def by_id_range(key: str) -> Split:

@@ -121,3 +121,20 @@ def test_every_heavy_hitter_is_listed_and_no_light_one(spark, data_dir):
         for item, row in listed.items():
             assert row.n_total == total and counts[item] >= 0.004 * total
             assert abs(row.n_estimate - counts[item]) <= 0.0005 * total
+
+
+def test_every_pair_of_many_campaigns_appears_once(spark, tmp_path):
+    events = [(n, None, n % 3, n, "click") for n in range(150)]
+    data_dir = write_tables(tmp_path, clicks_conversions=events)
+    found = sketches.approx_audience_overlap(spark, data_dir).drop("n_either")
+    expected = [(a, b, int(a % 3 == b % 3)) for b in range(150) for a in range(b)]
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_small_share_gets_a_sketch_that_is_large_enough(spark, tmp_path):
+    rows = [(n, None, -1 if n < 3 else n, None, None) for n in range(30_000)]
+    data_dir = write_tables(tmp_path, ad_impressions=rows)
+    found = sketches.approx_heavy_hitters(spark, data_dir, min_share=0.0001)
+    assert [row.item for row in found.collect()] == ["-1"]
+    with pytest.raises(ValueError, match="count those exactly"):
+        sketches.approx_heavy_hitters(spark, data_dir, min_share=1e-6)

@@ -79,3 +79,14 @@ def test_no_alert_is_raised_twice(spark, odd_dir, warehouse_dir):
     monitoring.alerts(spark, odd_dir, warehouse_dir)
     again = monitoring.alerts(spark, odd_dir, warehouse_dir)
     assert_matches_sql(again, odd_dir, monitoring_sql.ALERTS)
+
+
+def test_restating_equals_a_rebuild_and_then_changes_nothing(spark, odd_dir, warehouse_dir):
+    assert not stores.restate_attribution(spark, odd_dir, warehouse_dir).isEmpty()
+    restated = Warehouse(spark, warehouse_dir).read(stores.CAMPAIGN_EVENTS)
+    assert stores.restate_attribution(spark, odd_dir, warehouse_dir).isEmpty()
+    unchanged = Warehouse(spark, warehouse_dir).read(stores.CAMPAIGN_EVENTS)
+    assert set(unchanged.inputFiles()) == set(restated.inputFiles())
+    stores.publish_campaign_store(spark, warehouse_dir)
+    rebuilt = Warehouse(spark, warehouse_dir).read(stores.CAMPAIGN_EVENTS)
+    assert_same_rows(restated.collect(), rebuilt.collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,8 +11,9 @@ from adloom.session import scratch_folder
 from adloom.storage.warehouse import Warehouse, open_warehouse
 from adloom.streaming import attribution, counts, counts_sql, ingest, ingest_sql, monitoring
 from adloom.streaming.event_time import from_staging
-from adloom.streaming.following import follow_staging
+from adloom.streaming.following import LateRowWarnings, follow_staging
 from adloom.streaming.replay import BATCH, Backfill, Pace
+from adloom.streaming.report import stream_campaign_report
 from adloom.tables import CLICKS, IMPRESSIONS, LONG, TEXT, TIME, TIMED_FEEDS, Table
 from tests.building import CLICK_HEADER, at, file_lines, frame, payload, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -111,6 +113,14 @@ def test_attribution_waits_for_late_impressions_and_forgets_old_ones(spark, tmp_
     assert [row.impression_id for row in memory.collect()] == [5]
 
 
+def stage(warehouse, feed, rows, follower):
+    """Append rows to staging, and wait until the query that follows it has had them."""
+    with warehouse.step("stage") as step:
+        step.append(feed.staging, frame(warehouse.spark, feed.staging, rows))
+    follower.processAllAvailable()
+    follower.processAllAvailable()
+
+
 def deliver(warehouse, table, rows, start):
     """Add rows to a table, and run the query that `start` makes over them as one batch."""
     with warehouse.step("deliver") as step:
@@ -153,10 +163,7 @@ def test_the_state_of_a_user_who_turns_hot_midway_is_spread(spark, warehouse_dir
     warehouse = Warehouse(spark, warehouse_dir)
     query = follow_staging(warehouse, "correlation")
     rows = [(n, 10, 7, at(minutes=n), "a", at(minutes=n), None, n) for n in range(24 * 60)]
-    with warehouse.step("stage") as step:
-        step.append(IMPRESSIONS.staging, frame(spark, IMPRESSIONS.staging, rows))
-    query.processAllAvailable()
-    query.processAllAvailable()
+    stage(warehouse, IMPRESSIONS, rows, query)
     query.stop()
     checkpoint = f"{warehouse_dir}/_checkpoints/{attribution.CORRELATED_PAIRS.name}/progress"
     state = spark.read.load(checkpoint, "statestore", joinSide="right")
@@ -165,24 +172,42 @@ def test_the_state_of_a_user_who_turns_hot_midway_is_spread(spark, warehouse_dir
 
 
 def test_live_events_wait_for_a_feed_of_impressions_that_lags(spark, warehouse_dir):
-    def stage(feed, row):
-        with warehouse.step("stage") as step:
-            step.append(feed.staging, frame(spark, feed.staging, [row]))
-        query.processAllAvailable()
-        query.processAllAvailable()
-
     warehouse = Warehouse(spark, warehouse_dir)
     query = follow_staging(warehouse, "last-touch")
     for hour in (1, 9):
-        stage(CLICKS, (hour, at(hour), 5, 20, "click", at(hour), None, 0, 0))
+        stage(warehouse, CLICKS, [(hour, at(hour), 5, 20, "click", at(hour), None, 0, 0)], query)
     for hour in (0, 8):
-        stage(IMPRESSIONS, (hour, 10, 5, at(hour), "a", at(hour), None, 0))
+        stage(warehouse, IMPRESSIONS, [(hour, 10, 5, at(hour), "a", at(hour), None, 0)], query)
     query.stop()
     assert warehouse.read(attribution.LAST_TOUCHES).collect() == [(1, 5, at(1), 0, at(0), 10)]
     so_far = attribution.read_attributed(warehouse, attribution.LAST_TOUCHES)
     assert sorted(row.impression_id for row in so_far.collect()) == [0, 8]
 
 
+def test_a_live_row_behind_the_watermark_is_not_dropped_silently(spark, warehouse_dir, caplog):
+    warehouse = Warehouse(spark, warehouse_dir)
+    query = follow_staging(warehouse, "hourly-counts")
+    for hour in (9, 1):
+        row = (hour, at(hour), 5, 20, "click", at(hour), None, 0, 0)
+        stage(warehouse, CLICKS, [row], query)
+    query.stop()
+    for progress in query.recentProgress:
+        LateRowWarnings().onQueryProgress(SimpleNamespace(progress=progress))
+    assert "1 rows came behind the watermark" in caplog.text
+
+
+def test_times_beyond_the_calendar_stop_no_stream(spark, tmp_path):
+    times = ["9999-12-31T23:00:00-05:00", "0001-01-01T01:00:00+05:00"] * 3
+    messages = [(n, 0, n, at(n), payload(timestamp=f'"{time}"')) for n, time in enumerate(times)]
+    lines = file_lines(1, at(9), [CLICK_HEADER, f"1,{times[0]},3,20,", f"2,{times[1]},3,20,"])
+    data_dir = write_tables(tmp_path, impression_messages=messages, click_file_lines=lines)
+    served = ingest.stream_merge_impressions(spark, data_dir)
+    assert served.selectExpr("year(impression_timestamp)").collect() == [(0,)]
+    reported = stream_campaign_report(spark, data_dir)
+    years = reported.selectExpr("year(event_date)", "n_attributed")
+    assert_same_rows(years.collect(), [(10_000, 0), (0, 1)])
+
+
 def test_a_batch_leaves_nothing_in_the_scratch_space(spark, warehouse_dir):
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
     before, warehouse = set(scratch.iterdir()), Warehouse(spark, warehouse_dir)
