@@ -15,6 +15,7 @@ import pyarrow as pa
 
 _FIXED_WIDTHS = {"null": 0, "float": 4, "double": 8}
 _MAX_VARINT_BYTES = 10
+_READABLE_AS = {pa.int64(): {"null", "int", "long"}, pa.string(): {"null", "string", "enum"}}
 _CONTAINER_MAGIC, _SYNC_BYTES = b"Obj\x01", 16
 
 
@@ -113,30 +114,47 @@ def decode_records(
     return pa.StructArray.from_arrays(columns, fields=list(wanted), mask=pa.array(~is_whole))
 
 
-def count_container_records(content: bytes) -> int | None:
-    """How many records the blocks of a container file declare, or None if they aren't whole."""
-    if not content.startswith(_CONTAINER_MAGIC):
-        return None
+def count_container_records(content: bytes, wanted: pa.StructType) -> int | None:
+    """How many records the blocks of a container file declare.
+
+    None if the blocks aren't whole, or if the file's schema gives a `wanted` field another type.
+    """
     cursor, file = _Cursor(pa.array([content], pa.large_binary())), np.array([0])
-    cursor.skip(file, len(_CONTAINER_MAGIC))
-    while cursor.is_sound[0] and (n_entries := cursor.read_long(file)[0]):
-        # A negative count is followed by the size of its entries, which are pairs of byte strings.
-        for _ in range(2 * int(n_entries) if n_entries > 0 else 1):
-            cursor.skip(file, cursor.read_long(file))
-            if not cursor.is_sound[0]:
-                return None
-
-    def marker() -> bytes:
-        (start,) = cursor.skip(file, _SYNC_BYTES)
-        return content[start : start + _SYNC_BYTES]
-
-    sync, n_records = marker(), 0
-    while cursor.is_sound[0] and cursor.position[0] < len(content):
-        n_records += int(cursor.read_long(file)[0])
-        cursor.skip(file, cursor.read_long(file))
-        if marker() != sync:
-            return None
-    return n_records if cursor.is_sound[0] else None
+
+    def number() -> int:
+        return int(cursor.read_long(file)[0])
+
+    def take(length: int) -> bytes:
+        (start,) = cursor.skip(file, length)
+        if not cursor.is_sound[0]:
+            raise ValueError("the file ends too early")
+        return content[start : start + length]
+
+    try:
+        header, is_whole = {}, take(len(_CONTAINER_MAGIC)) == _CONTAINER_MAGIC
+        while is_whole and (n_entries := number()):
+            if n_entries < 0:
+                # A negative count is followed by the size of its entries.
+                number()
+            header |= {take(number()): take(number()) for _ in range(abs(n_entries))}
+        sync, n_records = take(_SYNC_BYTES), 0
+        while is_whole and cursor.position[0] < len(content):
+            n_records += number()
+            take(number())
+            is_whole = take(_SYNC_BYTES) == sync
+        return n_records if is_whole and _suits(header[b"avro.schema"], wanted) else None
+    except (KeyError, TypeError, ValueError):
+        return None
+
+
+def _suits(schema: bytes, wanted: pa.StructType) -> bool:
+    declared = {field["name"]: field["type"] for field in json.loads(schema)["fields"]}
+    for field in wanted:
+        kind = declared.get(field.name, "null")
+        branches = kind if isinstance(kind, list) else [kind]
+        if not _READABLE_AS[field.type].issuperset(map(_type_name, branches)):
+            return False
+    return True
 
 
 def _valid_texts(texts: pa.Array) -> pa.Array:

@@ -45,9 +45,11 @@ def decode_frames(frames: DataFrame, registry: DataFrame, record: StructType) ->
     return decoded.selectExpr(*frames.columns, status, "schema_id", "record.*")
 
 
-def declared_records(content: str) -> Column:
-    """The records that a container file's bytes declare, or null if its blocks aren't whole."""
-    return F.udf(avro.count_container_records, "long", useArrow=True)(content)
+def declared_records(content: str, record: StructType) -> Column:
+    """The records that a container file's bytes declare, or null if they can't all be read."""
+    wanted = to_arrow_type(record)
+    count = F.udf(lambda data: avro.count_container_records(data, wanted), "long", useArrow=True)
+    return count(content)
 
 
 def _schemas(registry: DataFrame) -> dict[int, str]:

@@ -31,7 +31,7 @@ from adloom.tables import (
     Table,
 )
 from adloom.validation.bids import STANDARD_RULES, check_bids_by_row, check_bids_in_batches
-from adloom.validation.clicks import check_click_lines
+from adloom.validation.clicks import IS_RECORD, check_click_lines
 from adloom.validation.impressions import check_impressions, check_with_repair
 from adloom.validation.rules import Rules
 
@@ -100,7 +100,8 @@ def stage_feed(
     The receipts that say how far the feed has been read are saved in the same step as the rows,
     so neither a rerun nor a restart loses or repeats one. `then` may add writes to that step.
     """
-    unread = _unread(warehouse, feed, raw) if warehouse.version(feed.receipts) else raw
+    sift = _unread_lines if feed is CLICKS else _unread_messages
+    unread = sift(warehouse, feed, raw) if warehouse.version(feed.receipts) else raw
     with warehouse.step(step_name or f"stage-{feed.name}") as step:
         checked = write_checked(step, feed, (check or STANDARD_CHECKS[feed])(unread))
         step.append(feed.receipts, _receipts(checked, feed))
@@ -285,22 +286,29 @@ def _staged_from_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return staged.selectExpr(*feed.lineage, *feed.columns)
 
 
-def _unread(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
-    """Whole files without a receipt, or the messages that aren't stored yet.
+def _unread_lines(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The files without a receipt, and of the others any records that aren't stored yet."""
+    receipts = warehouse.read(feed.receipts).withColumnRenamed("source_id", "file_id")
+    known = receipts.join(raw.select("file_id").distinct(), "file_id", "left_semi")
+    if not (days := distinct_values(known, "run_date")):
+        return raw
+    left = raw.join(_stored_on(warehouse, feed, days), ["file_id", "line_no"], "left_anti")
+    grown = left.where(IS_RECORD).select("file_id").distinct()
+    return left.join(known.join(grown, "file_id", "left_anti"), "file_id", "left_anti")
+
+
+def _unread_messages(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
+    """The messages that aren't stored yet.
 
     Offsets have holes, which a late export may fill. So where messages fall inside the range of a
     receipt, the ids that were stored on its day decide.
     """
     receipts = warehouse.read(feed.receipts).withColumnRenamed("source_id", feed.source)
-    if feed is CLICKS:
-        return raw.join(receipts, "file_id", "left_anti")
     ranges = raw.groupBy(feed.source).agg(*named(low="min(topic_offset)", high="max(topic_offset)"))
     met = receipts.join(ranges, feed.source)
     overlaps = met.where("first_position <= high AND low <= last_position")
     if days := distinct_values(overlaps, "run_date"):
-        tables = (feed.staging, feed.archive, feed.quarantine)
-        stored = stack(warehouse.read_written(table) for table in tables)
-        raw = raw.join(stored.where(is_among("run_date", days)), "message_id", "left_anti")
+        raw = raw.join(_stored_on(warehouse, feed, days), "message_id", "left_anti")
     if "batch_no" not in feed.lineage:
         return raw
     batch = [feed.source, "received_date"]
@@ -309,6 +317,12 @@ def _unread(warehouse: Warehouse, feed: Feed, raw: DataFrame) -> DataFrame:
     return dated.join(numbers, batch, "left").select(*raw.columns, "last_batch_no")
 
 
+def _stored_on(warehouse: Warehouse, feed: Feed, days: list[date]) -> DataFrame:
+    """Every row that the runs of these days staged or quarantined."""
+    tables = (feed.staging, feed.archive, feed.quarantine)
+    return stack(map(warehouse.read_written, tables)).where(is_among("run_date", days))
+
+
 def _receipts(checked: DataFrame, feed: Feed) -> DataFrame:
     source = named(received_date="date(received_at)", source_id=feed.source)
     progress = named(

@@ -70,14 +70,16 @@ def open_bid_files(spark: SparkSession, paths: Paths, since: date | None = None)
 
     Spark's reader would stop the job at a damaged file, or keep what comes before the damage
     without a word. Here a file is damaged unless its blocks are whole and all the records that they
-    declare can be read. It then gives one message, whose `consumer_error` names it.
+    declare can be read as bids. It then gives one message, whose `consumer_error` names it.
     """
-    reader = _reader(spark, since).option("ignoreCorruptFiles", True)
-    records = _with_origin(reader.load(paths, AVRO_FORMAT, BIDS.serving.schema))
-    contents = _reader(spark, since).load(paths, "binaryFile")
+    contents, schema = _reader(spark, since).load(paths, "binaryFile"), BIDS.serving.schema
     described = contents.selectExpr(_PATH_HASH, _ARRIVAL, "path", "content")
     declared = with_columns(described, file_id=_file_id("content"))
-    declared = declared.withColumn("n_declared", declared_records("content")).drop("content")
+    declared = declared.withColumn("n_declared", declared_records("content", schema))
+    declared = materialize(declared.drop("content"), "files")
+    whole = distinct_values(declared.where("n_declared IS NOT NULL"), "path")
+    reader = _reader(spark, None).option("ignoreCorruptFiles", True)
+    records = _with_origin(reader.load(list(map(as_pattern, whole)), AVRO_FORMAT, schema))
     counted = declared.join(records.groupBy("path_hash").count(), "path_hash", "left")
     judged = with_columns(counted, is_damaged="NOT n_declared <=> nvl(count, 0)")
     files = materialize(judged, "files")

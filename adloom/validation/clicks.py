@@ -16,7 +16,7 @@ from adloom.tables import CLICKS, MAX_CONVERSION_TYPE_LENGTH
 REQUIRED_COLUMNS = ("event_timestamp", "user_id", "ad_campaign_id", "conversion_type")
 
 _ID_COLUMNS = ("click_conversion_id", "user_id", "ad_campaign_id")
-_IS_RECORD = "(line_no <> 1 AND line_text <> '')"
+IS_RECORD = "(line_no <> 1 AND line_text <> '')"
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
         for column in CLICKS.columns
     }
     facts = named(
-        arrived_at="min_by(received_at, line_no)", n_records=f"count_if({_IS_RECORD})", **positions
+        arrived_at="min_by(received_at, line_no)", n_records=f"count_if({IS_RECORD})", **positions
     )
     files = with_columns(lines, names=names).groupBy("file_id").agg(*facts)
     missing = labels_where({column: f"{column}_position IS NULL" for column in REQUIRED_COLUMNS})
@@ -74,7 +74,7 @@ def check_click_lines(lines: DataFrame) -> DataFrame:
         ELSE sort_array({labels_where(faults)})
     END"""
     outcome = f"""CASE
-        WHEN NOT {_IS_RECORD} THEN NULL
+        WHEN NOT {IS_RECORD} THEN NULL
         WHEN size(missing_columns) > 0 THEN 'refused'
         WHEN size(reasons) > 0 THEN 'quarantined'
         ELSE 'staged'

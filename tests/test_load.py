@@ -121,6 +121,13 @@ def test_messages_that_fill_holes_in_the_offsets_are_taken_once(spark, empty_dir
     assert_same_rows(stored[0].union(stored[1]).collect(), raw.select("message_id").collect())
 
 
+def test_lines_that_a_known_file_gains_are_taken_once(spark, warehouse_dir):
+    warehouse, lines = Warehouse(spark, warehouse_dir), file_lines(1, at(), [CLICK_HEADER, *"123"])
+    parts = (lines[:2], lines[:3], lines[:3], lines[3:])
+    reports = [ingest.stage_feed(warehouse, CLICKS, frame(spark, CLICKS.raw, d)) for d in parts]
+    assert [report[:3] for report in reports] == [(1, 1, 0), (1, 1, 0), (0, 0, 0), (1, 0, 1)]
+
+
 def test_a_delivery_is_accounted_for_and_the_offset_never_goes_back(spark, warehouse_dir):
     def deliver(kind, offsets):
         messages = [(n, 0, n, at(n), "{" if n == 2 else payload()) for n in offsets]

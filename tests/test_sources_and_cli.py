@@ -144,6 +144,7 @@ def test_a_damaged_avro_file_is_quarantined_and_stops_no_other(spark, tmp_path,
     bids = [(n, 3, f"auction {n * 7919:x}" * 9, "{}") for n in range(3000)]
     frame(spark, BIDS.serving, bids).write.save(f"{tmp_path}/made", format=files.AVRO_FORMAT)
     whole = next((tmp_path / "made").glob("*.avro")).read_bytes()
+    frame(spark, "user_id string", [("3",)]).write.save(f"{tmp_path}/other", files.AVRO_FORMAT)
     middle = len(whole) // 2
     # All but the first are broken on purpose.
     contents = {
@@ -151,6 +152,7 @@ def test_a_damaged_avro_file_is_quarantined_and_stops_no_other(spark, tmp_path,
         "cut": whole[:-20],
         "scrambled": whole[:middle] + bytes(8) + whole[middle + 8 :],
         "foreign": b"not a container",
+        "mistyped": next((tmp_path / "other").glob("*.avro")).read_bytes(),
     }
     (tmp_path / "bids").mkdir()
     for name, content in contents.items():
@@ -158,11 +160,11 @@ def test_a_damaged_avro_file_is_quarantined_and_stops_no_other(spark, tmp_path,
     warehouse = Warehouse(spark, warehouse_dir)
     for _ in range(2):
         log = load_bid_files(warehouse, f"{tmp_path}/bids").select("file_status", "n_staged")
-        assert_same_rows(log.collect(), [("loaded", 3000), *[("damaged", 0)] * 3])
+        assert_same_rows(log.collect(), [("loaded", 3000), *[("damaged", 0)] * 4])
         arrive(tmp_path / "bids/whole [1].avro", 0)
     assert warehouse.read(BIDS.staging).count() == 3000
     errors = sorted(row.consumer_error for row in warehouse.read(BIDS.quarantine).collect())
-    assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:3]]
+    assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:4]]
 
 
 def test_bad_input_raises_an_alert_while_watching(spark, tmp_path, warehouse_dir, monkeypatch):
