@@ -26,7 +26,7 @@ from adloom.operators.ordered import (
     time_slices,
 )
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import HotKeys, find_hot_timelines
+from adloom.operators.skew import HotKeys, find_hot_keys, find_hot_timelines, join_salted
 
 _SLICES_FOR_NULLS = 1 << 16
 
@@ -108,5 +108,7 @@ def _by_moment(
     per_moment = named(_is_asked="bool_or(_is_asked)", **partial_totals(totals))
     moments = stack([rows.select(*moment, "_is_asked"), facts]).groupBy(*moment).agg(*per_moment)
     totalled = running_totals(moments, keys, "_time", totals, time_slices("_time", hot))
-    # Both sides are shuffled for this join alone, so adaptive execution can split a moment's rows.
-    return rows.join(totalled.where("_is_asked").drop("_is_asked"), moment)
+    # As texts, equal keys hash alike even where the two sides give them different types.
+    hashed = f"xxhash64({listed(f'string({name})' for name in moment)})"
+    crowded = find_hot_keys("moment", rows.select(*named(moment=hashed))).under(hashed)
+    return join_salted(rows, totalled.where("_is_asked").drop("_is_asked"), crowded, moment)

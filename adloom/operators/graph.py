@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adloom.functions.sql import named
+from adloom.operators.skew import HotKeys, hot_keys_by_size, join_lookup, join_salted
 from adloom.session import materialize, materialize_counted
 
 # Most passes have few edges left, and would otherwise start a task and a file for every partition.
@@ -20,7 +21,7 @@ _EDGES_PER_TASK = 100_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the edges (`a`, `b`) with one node of its `component`.
 
-    Every join has written tables on both sides, so adaptive execution can split a hub's edges.
+    Each pass counts the edges of every node, and salts its joins for the hubs.
     """
     labels = _components(edges.where("a <> b"), turn=0)
     if labels is None:
@@ -35,10 +36,11 @@ def _components(edges: DataFrame, turn: int) -> DataFrame | None:
         return None
     n_tasks = n_edges // _EDGES_PER_TASK + 1
     parents = materialize(_choose_parents(edges, turn).coalesce(n_tasks), "parents")
-    labels = _components(_contract(edges, parents).coalesce(n_tasks), turn + 1)
+    hubs, parents = hot_keys_by_size("node", parents, "n_edges"), parents.drop("n_edges")
+    labels = _components(_contract(edges, parents, hubs).coalesce(n_tasks), turn + 1)
     if labels is None:
         return parents.withColumnRenamed("parent", "component")
-    joined = parents.join(labels.withColumnRenamed("node", "parent"), "parent", "left")
+    joined = join_lookup(parents, labels.withColumnRenamed("node", "parent"), hubs.under("parent"))
     relabelled = joined.selectExpr("node", "coalesce(component, parent) AS component")
     return materialize(relabelled.coalesce(n_tasks), "components")
 
@@ -48,13 +50,14 @@ def _choose_parents(edges: DataFrame, turn: int) -> DataFrame:
     for_a, for_b = (lower_end, lower_end) if turn % 2 else ("b", "a")
     offers = edges.selectExpr(f"stack(2, a, {for_a}, b, {for_b}) AS (node, candidate)")
     lowest = f"min_by(candidate, xxhash64(candidate, {turn}))"
-    return offers.groupBy("node").agg(*named(parent=lowest))
+    return offers.groupBy("node").agg(*named(parent=lowest, n_edges="count(*)"))
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, parents: DataFrame, hubs: HotKeys) -> DataFrame:
     """The edges that are left between the parents."""
     for end in ("a", "b"):
-        edges = edges.join(parents.selectExpr(f"node AS {end}", f"parent AS parent_{end}"), end)
+        of_end = parents.selectExpr(f"node AS {end}", f"parent AS parent_{end}")
+        edges = join_salted(edges, of_end, hubs.under(end))
     between = edges.where("parent_a <> parent_b")
     ends = named(a="least(parent_a, parent_b)", b="greatest(parent_a, parent_b)")
     return between.select(*ends).distinct()

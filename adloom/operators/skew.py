@@ -1,12 +1,13 @@
 """Finding the keys that would overload one task, and spreading their rows in joins.
 
-Hot keys are estimated from a sample. That only decides how rows are spread over tasks: every row is
-processed either way, and no result depends on it.
+Hot keys are read off counts that a job has anyway, or estimated from a sample. That only decides
+how rows are spread over tasks: every row is processed either way, and no result depends on it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ _SIGHTINGS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The `values` of a whole-numbered column that have too many rows for one task.
+    """The `values` of a whole-numbered column or expression that have too many rows for one task.
 
     Those that have as many even at a single moment are also `crowded`. If `in_cells`, both
     list hash cells in place of the keys.
@@ -57,6 +58,10 @@ class HotKeys:
         """One expression for the rows of hot keys, and another for the rest."""
         return f"if({self.condition}, {if_hot}, {otherwise})" if self else otherwise
 
+    def under(self, column: str) -> HotKeys:
+        """The same keys, where another column or expression holds them."""
+        return replace(self, column=column)
+
 
 def find_hot_keys(column: str, *frames: DataFrame, min_rows: int | None = None) -> HotKeys:
     """Estimate which keys have `min_rows` in `frames` together, in one scan of that column."""
@@ -74,6 +79,15 @@ def find_hot_timelines(column: str, **frames_by_time: DataFrame) -> HotKeys:
     return _heaviest(counts, column, enough)
 
 
+def hot_keys_by_size(key: str, groups: DataFrame, size: str) -> HotKeys:
+    """Read the hot keys off a stored table of `groups` that has each one's `size` in rows.
+
+    `key` may be an expression, such as the hash of a key that is no whole number.
+    """
+    counts = groups.select(*named(key=key, n=size, n_at_once="0")).where(all_present("key"))
+    return _heaviest(counts, "key", _hot_key_rows(groups)).under(key)
+
+
 def salted(rows: DataFrame, hot: HotKeys, name: str, n_salts: int) -> DataFrame:
     """Add the join column `name`, which divides each hot key's rows into `n_salts` shares."""
     share = f"int(pmod(xxhash64({listed(rows.columns)}), {n_salts}))"
@@ -91,18 +105,33 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, hot: HotKeys) -> DataFrame:
 
     Adaptive execution can't split a skewed join next to an aggregation on the same key; this can.
     """
+    return join_salted(rows, lookup, hot, how="left")
+
+
+def join_salted(
+    rows: DataFrame, few: DataFrame, hot: HotKeys, on: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join a side that has `few` rows per key, so that no task gets a hot key's `rows` whole.
+
+    The join is inner or left, and `on` the column of `hot` unless others are named.
+    """
+    keys = list(on) or [hot.column]
     if not hot:
-        return rows.join(lookup, hot.column, "left")
+        return rows.join(few, keys, how)
     n_salts = shuffle_partitions(rows.sparkSession)
     shares = salted(rows, hot, "_salt", n_salts)
-    copies = replicated(lookup, hot, "_salt", n_salts)
-    return shares.join(copies, [hot.column, "_salt"], "left").drop("_salt")
+    copies = replicated(few, hot, "_salt", n_salts)
+    return shares.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
 def _sample(rows: DataFrame, column: str, min_rows: int | None = None) -> tuple[DataFrame, int]:
     """A sample of the rows with a key, and how often a key with `min_rows` is expected in it."""
     if min_rows is None:
-        min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        min_rows = _hot_key_rows(rows)
     sightings = min(min_rows, _SIGHTINGS_PER_HOT_KEY)
     return rows.where(all_present(column)).sample(sightings / min_rows, seed=0), sightings
 

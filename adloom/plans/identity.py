@@ -12,7 +12,7 @@ from adloom.functions.text import IS_CONVERSION
 from adloom.operators.graph import connected_components
 from adloom.operators.json_fields import with_document
 from adloom.operators.rows import stack, with_columns
-from adloom.operators.skew import find_hot_keys, join_lookup
+from adloom.operators.skew import find_hot_keys, hot_keys_by_size, join_lookup, join_salted
 from adloom.operators.touches import LOOKBACK, last_touches
 from adloom.session import materialize, spread_over_cores
 from adloom.sources.tables import read_bids, read_events, read_impressions
@@ -26,11 +26,10 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     usage = materialize(_device_usage(read_bids(spark, data_dir)), "device-usage")
     # Each user is linked to the lowest user of their device, never to all of its users.
-    owners = materialize(
-        usage.where("device IS NOT NULL").groupBy("device").agg(*named(owner="min(user_id)")),
-        "device-owners",
-    )
-    links = usage.join(owners, "device").selectExpr("user_id AS a", "owner AS b")
+    by_device = usage.where("device IS NOT NULL").groupBy("device")
+    owners = materialize(by_device.agg(*named(owner="min(user_id)", n="count(*)")), "device-owners")
+    shared = hot_keys_by_size("xxhash64(device)", owners, "n")
+    links = join_salted(usage, owners, shared, ["device"]).selectExpr("user_id AS a", "owner AS b")
     linked = connected_components(links)
 
     # A device is counted with its owner, and so once in its group.

@@ -9,6 +9,7 @@ from adloom.functions.sql import labels_where, named
 from adloom.functions.text import parse_id
 from adloom.functions.time import parse_time
 from adloom.operators.rows import computed_once, with_columns
+from adloom.operators.skew import hot_keys_by_size, join_salted
 from adloom.session import materialize
 from adloom.tables import CLICKS, MAX_CONVERSION_TYPE_LENGTH
 
@@ -47,10 +48,11 @@ def check_click_lines(lines: DataFrame) -> DataFrame:
     'bad_quoting' stand alone. Otherwise a record has all that apply of 'missing_key',
     'bad_id:<column>', 'bad_timestamp' and 'too_long'.
     """
-    # Written out, the files are broadcast while they are few. Beyond that both sides are plain
-    # shuffles, which lets adaptive execution split a very large file.
-    files = materialize(describe_files(lines).drop("n_records"), "click-files")
-    split = with_columns(lines.join(files, "file_id"), cells=split_cells("line_text"))
+    # Written out, the files are broadcast while they are few. Beyond that a large one is salted.
+    files = materialize(describe_files(lines), "click-files")
+    large = hot_keys_by_size("file_id", files, "n_records")
+    described = join_salted(lines, files.drop("n_records"), large)
+    split = with_columns(described, cells=split_cells("line_text"))
 
     def cell(column: str) -> str:
         content = unquote(f"try_element_at(cells, {column}_position)")

@@ -8,34 +8,31 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from adloom.operators.graph import connected_components
 from adloom.operators.skew import (
     HOT_KEY_ROWS,
     HotKeys,
     find_hot_keys,
     find_hot_timelines,
+    hot_keys_by_size,
     join_lookup,
+    join_salted,
 )
 from adloom.operators.touches import eligible_pairs, with_last_touch
 from adloom.plans import attribution, campaigns, cleaning, feed_checks, stores
 from adloom.sources.tables import read_days
 from adloom.storage.warehouse import Warehouse
-from adloom.tables import IMPRESSIONS
+from adloom.tables import CLICKS, IMPRESSIONS
+from adloom.validation.clicks import check_click_lines
 from tests.building import at, frame
+from tests.spreading import as_if_large, largest_share
 
 N_ROWS = 30_000
 
 
 @pytest.fixture(scope="module")
 def cluster(spark):
-    """A session that neither broadcasts nor coalesces, as if every table were large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
-    session.conf.set(HOT_KEY_ROWS, "2000")
-    return session
+    return as_if_large(spark, hot_key_rows=2_000)
 
 
 def skewed(session, id_column, time_column):
@@ -47,11 +44,6 @@ def skewed(session, id_column, time_column):
     )
 
 
-def largest_share(rows):
-    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -139,6 +131,34 @@ def test_no_task_of_a_lookup_gets_a_hot_user_whole(cluster):
     assert largest_share(found) < 0.2
 
 
+def test_a_key_of_any_type_is_salted_by_its_known_size(cluster):
+    rows = skewed(cluster, "id", "time").selectExpr("id", "'device-' || user_id AS device")
+    sizes = rows.where("device IS NOT NULL").groupBy("device").count()
+    hot = hot_keys_by_size("xxhash64(device)", sizes, "count")
+    joined = join_salted(rows, sizes, hot, ["device"])
+    assert len(hot.values) == 1 and joined.count() == 2 * N_ROWS // 3
+    assert largest_share(joined) < 0.2
+
+
+def test_no_task_checks_a_large_click_file_whole(cluster):
+    header, record = ",".join(CLICKS.columns), ",2025-03-01T00:00:00,1,2,click"
+    lines = cluster.range(0, N_ROWS, numPartitions=8).selectExpr(
+        "5L AS file_id",
+        "id + 1 AS line_no",
+        "TIMESTAMP_NTZ '2025-03-01' AS received_at",
+        f"if(id = 0, '{header}', id || '{record}') AS line_text",
+    )
+    staged = check_click_lines(lines).where("outcome = 'staged'")
+    assert staged.count() == N_ROWS - 1 and largest_share(staged) < 0.3
+
+
+def test_components_are_whole_around_salted_hubs(cluster):
+    spokes = cluster.range(3, 9_003).selectExpr("id AS a", "id % 3 AS b")
+    edges = spokes.union(frame(cluster, "a long, b long", [(0, 1)]))
+    sizes = connected_components(edges).groupBy("component").count().collect()
+    assert sorted(n for _, n in sizes) == [3_001, 6_002]
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, small_dir, capsys):
     plan = plan_of(campaigns.campaign_moving_avg(spark, small_dir), capsys)
     (columns,) = re.findall("ReadSchema: (.*)", plan)
