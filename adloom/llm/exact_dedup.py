@@ -2,7 +2,7 @@
 
 Texts are equal if they are identical with A-Z in lower case. Each reading task folds its rows into
 a shard of its own first, so a text that makes up a third of the corpus crosses the shuffle once per
-task.
+task. The rows of such a group are salted when they fetch its verdict.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from adloom.llm.corpus import checkpointed, keyed, one_row_per_key, texts
 from adloom.llm.cuckoo import CuckooFilter
 from adloom.llm.digest_shard import Entry, Shard
 from adloom.operators.rows import with_columns
+from adloom.operators.skew import hot_keys_by_size, join_salted
 from adloom.session import estimated_bytes, literal_rows, shuffle_partitions
 
 # A row of an index is a shard's filter or one of its entries. The requests to a shard follow these.
@@ -120,7 +121,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _report(docs: DataFrame, entries: DataFrame) -> DataFrame:
     groups = checkpointed(entries.select("digest", "keep_id", "group_size"), "groups")
     digests = texts(docs).mapInArrow(_digest, "doc_id long, digest binary")
-    return digests.join(groups, "digest", "left").selectExpr(
+    large = hot_keys_by_size("xxhash64(digest)", groups, "group_size")
+    return join_salted(digests, groups, large, ["digest"], "left").selectExpr(
         "doc_id",
         "keep_id",
         "coalesce(group_size, 0) AS group_size",

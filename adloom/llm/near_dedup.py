@@ -9,7 +9,9 @@ bucket never yields all its pairs:
    only boilerplate or a common original to share.
 3. What is left is compared across components, in growing rounds, until no pair is undecided.
 
-So every link between two members of a bucket is accounted for, at nearly linear cost.
+So every link between two members of a bucket is accounted for, at nearly linear cost. Every
+group is counted before it is joined, be it a bucket, a shingle, a set or a component, and the join
+is salted for the large ones.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from adloom.llm.corpus import KEY, KEY_SCHEMA, checkpointed, distinct_texts, key
 from adloom.llm.min_max_hash import Similarity, band_buckets, shingle_sets
 from adloom.operators.graph import connected_components
 from adloom.operators.rows import with_columns
+from adloom.operators.skew import HotKeys, hot_keys_by_size, join_salted
 
 _DIGEST = ["digest_low", "digest_high"]
 _FIRST_ROUND_PIVOTS = 32
@@ -67,41 +70,52 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = checkpointed(_distinct_sets(signed), "nodes")
     components = _link(docs, nodes, similarity)
     labelled = checkpointed(_with_component(nodes.drop("buckets"), components), "nodes")
-    leaders = labelled.groupBy("component").agg(*named(leader="min(first)"))
-    by_set = labelled.join(checkpointed(leaders, "leaders"), "component").select(*_DIGEST, "leader")
-    placed = signed.where("n_shingles > 0").join(by_set, _DIGEST)
-    return placed.unionByName(with_columns(signed.where("n_shingles = 0"), leader="self"))
+    leaders = labelled.groupBy("component").agg(*named(leader="min(first)", n_nodes="count(*)"))
+    leaders = checkpointed(leaders, "leaders")
+    led = join_salted(labelled, leaders, hot_keys_by_size("component", leaders, "n_nodes"))
+    rows, common = signed.drop("buckets"), hot_keys_by_size("digest_low", labelled, "n_rows")
+    by_set = led.select(*_DIGEST, "leader")
+    placed = join_salted(rows.where("n_shingles > 0"), by_set, common, _DIGEST)
+    return placed.unionByName(with_columns(rows.where("n_shingles = 0"), leader="self"))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """A numbered `node` for each non-empty set, with the `first` document that has it."""
+    """A numbered `node` for each non-empty set, with the `first` of the `n_rows` that have it."""
     sets = signed.where("n_shingles > 0").groupBy(*_DIGEST, "n_shingles")
-    firsts = sets.agg(*named(first="min(self)", buckets="any_value(buckets)"))
+    firsts = sets.agg(*named(first="min(self)", n_rows="count(*)", buckets="any_value(buckets)"))
     return with_columns(firsts, node="monotonically_increasing_id()")
 
 
 def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of every `node` that has a confirmed link."""
     percent = similarity.min_percent
-    members = checkpointed(_shared_buckets(nodes), "buckets")
+    members, hot = _by_bands(nodes)
     sets = checkpointed(_full_sets(docs, nodes.join(members, "node", "semi"), similarity), "sets")
     store = partial(_stored, members.count() // _MEMBERS_PER_TASK + 1)
-    centres = members.groupBy("bucket").agg(*named(b="max_by(node, (centrality, node))"))
-    others = store(members.join(store(centres), "bucket").where("node <> b").drop("centrality"))
-    components = connected_components(_confirmed(others.selectExpr("node a", "b"), sets, percent))
+    undecided = partial(_undecided, percent=percent, store=store)
 
-    members = _undecided(with_columns(others, n_shared="n_shingles"), components, percent, store)
+    centre = named(b="max_by(node, (centrality, node))", n_members="count(*)")
+    centres = store(members.groupBy("bucket").agg(*centre))
+    with_centre = join_salted(members.drop("centrality"), centres.drop("n_members"), hot)
+    others = store(with_centre.where("node <> b"))
+    pairs, hubs = others.selectExpr("node AS a", "b"), hot_keys_by_size("b", centres, "n_members")
+    components = connected_components(_confirmed(pairs, hubs, sets, percent))
+
+    members = undecided(with_columns(others, n_shared="n_shingles"), hot, components)
     if not members.isEmpty():
-        members = _undecided(_by_rare_shingles(members, sets), components, percent, store)
+        members, hot = _by_rare_shingles(members, sets)
+        members = undecided(members, hot, components)
     n_pivots = _FIRST_ROUND_PIVOTS
     while not members.isEmpty():
         is_pivot = f"component <> largest AND pmod(xxhash64(node), n_outside) < {n_pivots}"
-        pairs = _possible_pairs(members.where(is_pivot), members, percent)
-        found = checkpointed(_confirmed(pairs, sets, percent), "links")
+        pivots = members.where(is_pivot)
+        pairs = _possible_pairs(pivots, members, hot, percent)
+        hubs = hot_keys_by_size("node", pivots, "n_members")
+        found = checkpointed(_confirmed(pairs, hubs, sets, percent), "links")
         if not found.isEmpty():
             links = components.selectExpr("node AS a", "component AS b").unionByName(found)
             components = connected_components(links)
-        members = _undecided(members.where(f"NOT ({is_pivot})"), components, percent, store)
+        members = undecided(members.where(f"NOT ({is_pivot})"), hot, components)
         n_pivots *= 8
     return components
 
@@ -115,12 +129,18 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return with_columns(rows.join(components, "node", "left"), component="nvl(component, node)")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of buckets that have several. A node is central if its buckets are full."""
-    members = nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
+def _in_company(members: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The members of buckets that have several, with their `count`, and the hot buckets."""
     sizes = checkpointed(members.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
-    shared = members.join(sizes, "bucket")
-    return with_columns(shared, centrality="sum(count) OVER (PARTITION BY node)").drop("count")
+    hot = hot_keys_by_size("bucket", sizes, "count")
+    return join_salted(members, sizes, hot), hot
+
+
+def _by_bands(nodes: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """`_in_company` for the buckets of the bands. A node is central if its buckets are full."""
+    shared, hot = _in_company(nodes.selectExpr("node", "n_shingles", "explode(buckets) AS bucket"))
+    rated = with_columns(shared, centrality="sum(count) OVER (PARTITION BY node)")
+    return checkpointed(rated.drop("count"), "buckets"), hot
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -130,11 +150,12 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     return found.mapInArrow(partial(_shingle, similarity), "node long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (`a`, `b`) whose full sets are similar enough."""
+def _confirmed(pairs: DataFrame, hubs: HotKeys, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (`a`, `b`) whose full sets are similar enough. `hubs` are in very many."""
     pairs = pairs.distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}"), end)
+        of_end = sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}")
+        pairs = join_salted(pairs, of_end, hubs.under(end))
     overlap = "bigint(size(array_intersect(of_a, of_b)))"
     return pairs.where(_suffices(overlap, "size(of_a) + size(of_b)", percent)).select("a", "b")
 
@@ -145,12 +166,16 @@ def _suffices(overlap: str, both_sizes: str, percent: int) -> str:
 
 
 def _undecided(
-    members: DataFrame, components: DataFrame, percent: int, store: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    hot: HotKeys,
+    components: DataFrame,
+    percent: int,
+    store: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The members that may yet link with a member of their bucket from another component.
 
     A member's `n_shared` bounds the overlap that the bucket has to find for it. Each gets its
-    `component`, the bucket's `largest` one, and the number `n_outside` of that.
+    `component`, the bucket's `largest` one, its `n_members`, and the number `n_outside` of that.
     """
     members = members.select("bucket", "node", "n_shingles", "n_shared")
     hopeful = members.where(_suffices("n_shared", "n_shingles + n_shared", percent))
@@ -160,29 +185,29 @@ def _undecided(
     )
     buckets = parts.groupBy("bucket").agg(
         *named(largest="max_by(component, (n, component))", n_outside="sum(n) - max(n)"),
-        *named(least_size="min(size)", least_own="min(n_own)"),
+        *named(n_members="sum(n)", least_size="min(size)", least_own="min(n_own)"),
     )
-    divided = labelled.join(store(buckets.where("n_outside > 0")), "bucket")
+    divided = join_salted(labelled, store(buckets.where("n_outside > 0")), hot)
     best_sizes = "n_shingles + greatest(least_size, n_shared + least_own)"
     return store(divided.where(_suffices("n_shared", best_sizes, percent)))
 
 
-def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """The same nodes, with each of their shingles as a bucket.
+def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """`_in_company` for the same nodes, with each of their shingles as a bucket.
 
     Two sets meet in the bucket of their rarest common shingle, and can share at most the shingles
     that are no rarer than it. `n_shared` counts those.
     """
     own = sets.join(members.select("node").distinct(), "node")
     postings = own.selectExpr("node", "size(shingles) AS n_shingles", "explode(shingles) AS bucket")
-    counts = checkpointed(postings.groupBy("bucket").count().where("count > 1"), "shingles")
+    shared, hot = _in_company(postings)
     no_rarer = "row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket)"
-    return with_columns(postings.join(counts, "bucket"), n_shared=no_rarer)
+    return with_columns(shared, n_shared=no_rarer), hot
 
 
-def _possible_pairs(pivots: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _possible_pairs(pivots: DataFrame, members: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
     """Each pivot with the members of its bucket that it might newly link with."""
-    met = members.join(pivots.selectExpr("bucket", "struct(*) AS pivot"), "bucket")
+    met = join_salted(members, pivots.selectExpr("bucket", "struct(*) AS pivot"), hot)
     overlap, sizes = "least(n_shared, pivot.n_shared)", "n_shingles + pivot.n_shingles"
     possible = met.where(f"component <> pivot.component AND {_suffices(overlap, sizes, percent)}")
     return possible.select(*named(a="least(node, pivot.node)", b="greatest(node, pivot.node)"))

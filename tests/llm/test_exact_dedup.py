@@ -11,6 +11,7 @@ from adloom.llm.digest_shard import Entry, Shard
 from adloom.llm.exact_dedup import DigestIndex, drop_exact_duplicates, exact_duplicates
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents
+from tests.spreading import as_if_large, largest_share
 
 
 def entry(number):
@@ -62,6 +63,13 @@ def test_groups_are_whole_when_a_task_has_to_send_its_texts_early(spark, monkeyp
     assert_same_rows(sizes.collect(), [(10_000, 1), (4, 5000)])
 
 
+def test_no_task_gets_a_large_group_whole(spark):
+    ids = as_if_large(spark, hot_key_rows=500).range(0, 6_000, 1, 4)
+    found = exact_duplicates(ids.selectExpr("id AS doc_id", "string(id % 2 * id) AS text"))
+    right = found.where("group_size = if(doc_id % 2 = 0, 3000, 1)")
+    assert right.count() == 6_000 and largest_share(right) < 0.2
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(5, "ab"), (6, "É"), (1, "é"), (2, ""), (None, "x")]
     docs = documents(spark, [*rows, (5, "ab"), (4, "AB"), (None, "Ab"), (1, None), (None, "x")])

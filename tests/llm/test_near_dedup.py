@@ -14,6 +14,7 @@ from adloom.llm.min_max_hash import Similarity, band_buckets, shingle_sets, sign
 from adloom.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, edited, folded, odd_rows, prose, words_of
+from tests.spreading import as_if_large
 
 
 def by_all_pairs(rows, size=5, percent=80):
@@ -62,6 +63,16 @@ def test_links_that_bypass_the_centre_of_a_bucket_are_found(spark, monkeypatch):
     assert_same_rows(near_duplicates(documents(spark, rows)).collect(), expected)
 
 
+def test_salting_large_groups_changes_no_result(spark):
+    texts = [prose("root", 200)]
+    for n in range(40):
+        texts.append(edited(texts[n // 3], n, 1 + n % 5))
+    texts += [prose("copied", 60)] * 20 + [None] * 5
+    rows = list(enumerate(texts))
+    found = near_duplicates(documents(as_if_large(spark, hot_key_rows=3), rows))
+    assert_same_rows(found.collect(), by_all_pairs(rows))
+
+
 def test_large_groups_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
     compared, confirmed = [], near_dedup._confirmed
 
