@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from adloom.llm.batches import Batches, PieceEncoder, as_bytes, from_bytes, small_batches, starts_of
+from adloom.llm.batches import Batches, as_bytes, from_bytes, small_batches, starts_of
 from adloom.llm.bpe_vocabulary import Vocabulary
 from adloom.llm.corpus import once_per_worker, texts
+from adloom.llm.piece_encoder import PieceEncoder
 
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"

@@ -14,7 +14,6 @@ from tokenizers import AddedToken, Tokenizer
 
 from adloom.llm.batches import (
     Batches,
-    PieceEncoder,
     from_bytes,
     members_of,
     small_batches,
@@ -22,10 +21,11 @@ from adloom.llm.batches import (
     starts_of,
 )
 from adloom.llm.corpus import once_per_worker, texts
+from adloom.llm.piece_encoder import PieceEncoder
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_WORDS_PER_CALL = 200
+_WORDS_PER_CALL = 32
 
 
 def token_pieces(

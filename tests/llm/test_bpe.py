@@ -12,11 +12,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adloom.llm import bpe, reports
-from adloom.llm.batches import PieceEncoder
+from adloom.llm import bpe, piece_encoder, reports
 from adloom.llm.bpe_vocabulary import SPLIT_PATTERN, Vocabulary
 from adloom.llm.corpus import tokenizer_file
 from adloom.llm.perfect_hash import PerfectHash
+from adloom.llm.piece_encoder import PieceEncoder
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, stored_rows
@@ -70,6 +70,20 @@ def test_a_full_cache_keeps_its_first_pieces_and_changes_no_id(vocabulary, libra
     assert asked.count(b" common") == 1
 
 
+@pytest.mark.parametrize("max_bytes", [0, 500, 1 << 20])
+def test_colliding_hashes_and_oversized_pieces_change_no_id(
+    vocabulary, library, monkeypatch, max_bytes
+):
+    def by_length(pieces):
+        return np.array([len(piece) for piece in pieces.to_pylist()], np.uint64)
+
+    monkeypatch.setattr(piece_encoder, "hash_each", by_length)
+    encoder = PieceEncoder(vocabulary.encode_pieces, max_bytes)
+    for pieces in ([" cat", " dog"], [], [" dog", " " + "z" * 900, " cow", " cat"]) * 2:
+        ids, _ = encoder(pa.array(pieces, pa.binary()), np.array([0, len(pieces)]))
+        assert ids.tolist() == library.encode_ordinary("".join(pieces))
+
+
 def test_nulls_decode_as_nothing(spark, vocabulary):
     lists = frame(spark, "doc_id long, ids array<long>", [(None, None), (1, [64, None, 127])])
     decoded = bpe.decode(lists, vocabulary).drop("ids")
