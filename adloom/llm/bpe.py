@@ -11,13 +11,13 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.llm.batches import Batches, as_bytes, from_bytes, small_batches, starts_of
 from adloom.llm.bpe_vocabulary import Vocabulary
 from adloom.llm.corpus import once_per_worker, texts
 from adloom.llm.piece_encoder import PieceEncoder
+from adloom.llm.pre_tokens import pre_tokens
 
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
@@ -53,9 +53,8 @@ def _encoding(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Batches]
 
 
 def _encode(split_pattern: str, encoder: PieceEncoder, batches: Batches) -> Batches:
-    split = regex.compile(split_pattern).findall
     for batch in small_batches(batches):
-        by_text = [split(text) for text in batch["text"].to_pylist()]
+        by_text = pre_tokens(batch["text"], split_pattern)
         pieces = pa.array(list(chain.from_iterable(by_text)), pa.large_binary())
         ids, starts = encoder(pieces, starts_of([len(own) for own in by_text]))
         lists = pa.ListArray.from_arrays(starts, ids)

@@ -17,6 +17,7 @@ from adloom.llm.bpe_vocabulary import SPLIT_PATTERN, Vocabulary
 from adloom.llm.corpus import tokenizer_file
 from adloom.llm.perfect_hash import PerfectHash
 from adloom.llm.piece_encoder import PieceEncoder
+from adloom.llm.pre_tokens import pre_tokens
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, stored_rows
@@ -53,6 +54,21 @@ def test_all_characters_and_very_long_words_encode_alike(spark, vocabulary, libr
         assert decoded == texts[doc_id].encode()
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_the_library_gives_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    picking = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (found,) = pre_tokens(pa.array([everything]), kind)
+    assert not set(found) ^ set(picking.decode(picking.encode_ordinary(everything)))
+
+
+def test_letters_that_the_library_does_not_know_encode_alike(spark, vocabulary, library):
+    text = "".join(f"a{c}'s {c}1 é{c}{c}.\n" for c in "\u088f\U00011de0\U000323b0\U0010ffff")
+    (row,) = bpe.round_trip(documents(spark, [(1, text)]), vocabulary).collect()
+    assert row.ids == library.encode_ordinary(text) and row.decoded == text.encode()
+
+
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(word=st.text("aeinrsté中", min_size=1, max_size=30))
 def test_merging_equals_the_library(vocabulary, library, word):
