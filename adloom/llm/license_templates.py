@@ -6,10 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording that declares the `license`. Case and punctuation don't matter."""
+    """One wording that declares the `license`. Case and punctuation don't matter.
+
+    A wording that differs from another licence's by a word or two is `strict`: a passage must hold
+    all of its shingles.
+    """
 
     license: str
     text: str
+    strict: bool = False
 
 
 # Creative Commons licences by their abbreviation and their spelled-out terms.
@@ -24,10 +29,7 @@ _CREATIVE_COMMONS = {
 
 # Short declarations and the openings of the standard notices, by SPDX identifier where one exists.
 _WORDINGS = {
-    "Apache-2.0": (
-        "Apache License, Version 2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ),
+    "Apache-2.0": ("Apache License, Version 2.0",),
     "MIT": (
         "under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -42,18 +44,11 @@ _WORDINGS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    "GPL-2.0": (
-        "GNU General Public License, version 2",
-        "Foundation; either version 2 of the License",
-    ),
-    "GPL-3.0": (
-        "GNU General Public License, version 3",
-        "Foundation, either version 3 of the License",
-    ),
+    "GPL-2.0": ("GNU General Public License, version 2",),
+    "GPL-3.0": ("GNU General Public License, version 3",),
     "LGPL": ("GNU Lesser General Public License",),
     "AGPL": ("GNU Affero General Public License",),
     "GFDL": ("GNU Free Documentation License",),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "CC0-1.0": ("CC0 1.0 Universal",),
     **{
@@ -63,4 +58,26 @@ _WORDINGS = {
     "All-Rights-Reserved": ("All rights reserved",),
 }
 
-TEMPLATES = tuple(Template(name, text) for name, own in _WORDINGS.items() for text in own)
+_GPL_NOTICE = "GNU General Public License as published by the Free Software Foundation"
+
+# Notices that sibling licences and other versions nearly share, and the addresses of licence texts.
+_STRICT_WORDINGS = {
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "GPL-2.0": f"{_GPL_NOTICE}; either version 2",
+    "GPL-3.0": f"{_GPL_NOTICE}, either version 3",
+    "MPL-2.0": "Mozilla Public License, v. 2.0",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+    **{
+        f"CC-{short}-4.0": f"creativecommons.org/licenses/{short.lower()}/4.0"
+        for short in _CREATIVE_COMMONS
+    },
+}
+
+# The licences that source files declare by an SPDX tag which starts with their name.
+_TAGGED = "Apache-2.0 MIT BSD ISC GPL-2.0 GPL-3.0 LGPL AGPL GFDL MPL-2.0 Unlicense CC0-1.0".split()
+
+TEMPLATES = (
+    *(Template(name, text) for name, own in _WORDINGS.items() for text in own),
+    *(Template(name, text, strict=True) for name, text in _STRICT_WORDINGS.items()),
+    *(Template(name, f"SPDX-License-Identifier: {name}", strict=True) for name in _TAGGED),
+)

@@ -42,9 +42,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licences whose notice a document holds, ignoring case and punctuation.
 
-    A notice is a passage with `min_percent` of a template's distinct shingles. The bands miss one
-    with a probability of at most `max_miss`. One row per band is cheapest while some templates are
-    as short as a few words.
+    A notice is a passage with `min_percent` of a template's distinct shingles, or with all of a
+    strict one's. The bands miss one with a probability of at most `max_miss`. One row per band is
+    cheapest while some templates are as short as a few words.
 
     One row per input row: `doc_id`, `license` (the best match, by containment and then by name, or
     null) and `matches`, an array in that order of `license`, `containment` from 0 to 1, and
@@ -79,8 +79,8 @@ def bands_needed(piece_size: int, min_percent: int, rows_per_band: int, max_miss
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Each `template` by number, with its `license` and its `words`."""
-    schema = StructType().add("template", "integer").add("license", "string").add("text", "string")
+    """Each `template` by number, with its `license`, its `words` and whether it is `strict`."""
+    schema = StructType.fromDDL("template int, license string, text string, strict boolean")
     rows = [{"template": number, **own._asdict()} for number, own in enumerate(templates)]
     known = computed_once(literal_rows(spark, rows, schema), words=_WORDS)
     if not rows or not known.where(f"size(words) < {_SHINGLE_WORDS}").isEmpty():
@@ -141,13 +141,14 @@ def _buckets(sets: DataFrame, set_size: int, n_bands: int, rows_per_band: int) -
 
 def _verified(retrieved: DataFrame, known: DataFrame, min_percent: int) -> DataFrame:
     """The `matches` of the documents that have any, by the shingles' words and not their hashes."""
-    wanted = known.selectExpr("template", "license", f"array_distinct({_shingles()}) AS wanted")
+    needs = named(wanted=f"array_distinct({_shingles()})", share=f"if(strict, 100, {min_percent})")
+    wanted = known.select("template", "license", *needs)
     passages = computed_once(retrieved, words="split(passage, ' ')")
     compared = computed_once(
         passages.join(F.broadcast(wanted), "template"),
         n_held=f"size(array_intersect(wanted, {_shingles()}))",
     )
-    notices = compared.where(f"100 * n_held >= {min_percent} * size(wanted)")
+    notices = compared.where("100 * n_held >= share * size(wanted)")
     best = "min(struct(-n_held / size(wanted) AS rank, license, start))"
     licenses = notices.groupBy(*KEY, "license").agg(*named(best=best))
     match = "struct(m.license, -m.rank AS containment, m.start AS near_word)"

@@ -19,9 +19,10 @@ def shingles(text):
 
 def contained(text):
     held, shares = shingles(text), {}
-    for name, wording in TEMPLATES:
+    for name, wording, strict in TEMPLATES:
         share = len(shingles(wording) & held) / len(shingles(wording))
-        shares[name] = max(share, shares.get(name, 0))
+        if share == 1 or not strict:
+            shares[name] = max(share, shares.get(name, 0))
     found = sorted((name for name in shares if shares[name] >= 0.8), key=lambda n: (-shares[n], n))
     return (found[0], shares[found[0]], ",".join(found)) if found else (None, None, "")
 
@@ -38,6 +39,29 @@ def test_every_template_is_found_at_every_place_in_a_window(spark):
     assert [[m.license for m in row.matches] for row in found] == [[c[0].license] for c in cases]
 
 
+def test_sibling_licences_and_versions_are_told_apart(spark):
+    def gnu(kind, version):
+        return (
+            f"under the terms of the GNU {kind} General Public License as published by\n"
+            f"# the Free Software Foundation, either version {version} of the License, or later."
+        )
+
+    cases = {
+        gnu("", 2): ["GPL-2.0"],
+        gnu("", 3): ["GPL-3.0"],
+        gnu("Lesser", 3): ["LGPL"],
+        gnu("Affero", 3): ["AGPL"],
+        "subject to the terms of the Mozilla Public License, v. 2.0": ["MPL-2.0"],
+        "subject to the terms of the Mozilla Public License, v. 1.1": [],
+        "// SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/": ["CC-BY-NC-SA-4.0"],
+        "See https://creativecommons.org/licenses/by-nc-sa/3.0/": [],
+    }
+    found = sorted(scan_licenses(documents(spark, enumerate(cases))).collect())
+    assert [[m.license for m in row.matches] for row in found] == list(cases.values())
+
+
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_containment_decides_exactly(spark, rows_per_band):
     words = [f"term{n}" for n in range(17)]
