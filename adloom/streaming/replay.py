@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from adloom.functions.sql import listed
+from adloom.functions.sql import listed, named
 from adloom.functions.time import time_literal
 from adloom.operators.rows import stack_labelled, with_columns
+from adloom.operators.skew import hot_keys_by_size, join_salted
 from adloom.session import (
     estimated_bytes,
     literal_rows,
@@ -81,8 +82,11 @@ def by_arrival_of_files(rows: DataFrame, pace: Pace) -> DataFrame:
     """Batches in the order of `received_at`, in which all lines of a file come with its first."""
     numbered = by_arrival("received_at")(rows, pace)
     lines = numbered.where("file_id IS NOT NULL")
-    firsts = materialize(lines.groupBy("file_id").min(BATCH).toDF("file_id", BATCH), "files")
-    return numbered.where("file_id IS NULL").unionByName(lines.drop(BATCH).join(firsts, "file_id"))
+    per_file = named(**{BATCH: f"min({BATCH})"}, n_lines="count(*)")
+    files = materialize(lines.groupBy("file_id").agg(*per_file), "files")
+    large = hot_keys_by_size("file_id", files, "n_lines")
+    together = join_salted(lines.drop(BATCH), files.drop("n_lines"), large)
+    return numbered.where("file_id IS NULL").unionByName(together)
 
 
 class InOrder(NamedTuple):
