@@ -198,7 +198,8 @@ def _split(units: Units, runs: Runs, windows: Windows, depth: int) -> Runs:
 
 def _joined(runs: Runs) -> Runs:
     """Runs that follow one another without a gap, as one."""
-    firsts = np.flatnonzero(runs.start != np.roll(runs.start + runs.size, 1))
+    ends = runs.start + runs.size
+    firsts = np.flatnonzero(np.concatenate([[True], runs.start[1:] != ends[:-1]]))
     return runs.where(firsts)._replace(size=np.add.reduceat(runs.size, firsts))
 
 

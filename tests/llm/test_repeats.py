@@ -95,6 +95,33 @@ def test_crowded_buckets_give_exact_results(request, spark, is_split):
     assert_same_rows(plain(remove_repeated_bytes(docs)), bytes_by_counting(rows, 200))
 
 
+def passage_of_36_words(seed, n):
+    return f"{prose((seed, n), 10)} {prose(seed, 36)} {prose((n, seed), 10)}"
+
+
+def passage_of_201_bytes(seed, n):
+    border = chr(ord("0") + n)
+    before, after = (Random(f"{seed} {n} {side}").randbytes(10).hex() for side in "<>")
+    return f"{before}{border}{Random(seed).randbytes(101).hex()[:201]}{border}{after}"
+
+
+@pytest.mark.parametrize(
+    "text, remove, counting, length",
+    [
+        (passage_of_36_words, remove_repeated_passages, words_by_counting, 35),
+        (passage_of_201_bytes, remove_repeated_bytes, bytes_by_counting, 200),
+    ],
+    ids=["words", "bytes"],
+)
+def test_a_hot_passage_of_two_windows_goes_whole_when_alone_in_its_batch(
+    spark, all_buckets_hot, text, remove, counting, length
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    rows = list(enumerate(text(seed, n) for seed in range(3) for n in range(60)))
+    assert_same_rows(plain(remove(documents(session, rows), length)), counting(rows, length))
+
+
 @pytest.mark.parametrize("length", [2, 13])
 def test_texts_of_two_letters_give_exact_results(spark, all_buckets_hot, length):
     rng = Random(length)
