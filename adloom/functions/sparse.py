@@ -6,8 +6,8 @@ from collections import deque
 
 import numpy as np
 
-_TOLERANCE = 1e-14
-_DIRECTIONS_KEPT = 16
+TOLERANCE = 1e-14
+DIRECTIONS_KEPT = 16
 
 
 class SparseMatrix:
@@ -31,8 +31,8 @@ class SparseMatrix:
         Unlike summing powers of the matrix, that takes few steps even if some walks are very long.
         """
         solutions, residuals = np.zeros_like(sides), sides.copy()
-        small_enough = _TOLERANCE**2 * _dot(sides, sides)
-        earlier: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_DIRECTIONS_KEPT)
+        small_enough = TOLERANCE**2 * _dot(sides, sides)
+        earlier: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=DIRECTIONS_KEPT)
         while (is_open := _dot(residuals, residuals) > small_enough).any():
             direction = residuals * is_open
             image = direction - self.times(direction)

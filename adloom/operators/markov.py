@@ -4,7 +4,8 @@ Removing a state loses the walks that enter it and then convert. The chance of t
 `visits / returns * success`: the expected visits to the state from the start, over the expected
 visits from the state itself, times the chance of converting from it. All three come from one
 matrix, `(I - T)^-1` for the transition chances `T`, whose columns are found by one sparse
-iterative method. Blocks of states are spread over tasks, which each get the transition counts.
+iterative method. Blocks of states are spread over tasks, which each get the transition counts. If
+those are too many for a task, they stay in a DataFrame and the same method runs on joins.
 """
 
 from __future__ import annotations
@@ -17,7 +18,15 @@ from pyspark.sql import DataFrame
 from adloom.functions import sparse
 from adloom.functions.sql import double_literal, named
 from adloom.operators.rows import stack, with_columns
-from adloom.session import materialize, shuffle_partitions
+from adloom.operators.solving import solve_by_joins
+from adloom.session import (
+    materialize,
+    materialize_counted,
+    scratch_folder,
+    shuffle_partitions,
+    temporary_scratch,
+    write_parquet,
+)
 
 # The solver travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sparse)
@@ -25,6 +34,10 @@ cloudpickle.register_pickle_by_value(sparse)
 _MIN_STATES_PER_BLOCK = 48
 # How many numbers a task works on at once, which bounds its memory.
 _NUMBERS_AT_ONCE = 1 << 19
+# The most transitions that are copied to every task.
+_MAX_COPIED_FLOWS = 5_000_000
+# How many entries of solutions the joins work on at once, which bounds their scratch space.
+_ENTRIES_AT_ONCE = 10_000_000
 
 
 def removal_effects(moves: DataFrame) -> DataFrame:
@@ -34,16 +47,19 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     `target` state, and whether the journey `converts` in the end.
     """
     counts = named(n="count(*)", n_converting="count_if(converts)")
-    flows = materialize(moves.groupBy("source", "target").agg(*counts), "markov-flows")
+    pairs = moves.groupBy("source", "target").agg(*counts)
+    flows, n_flows = materialize_counted(pairs, "markov-flows")
     states = _states(flows)
     n_states, n_converted = states.selectExpr("count(*)", "sum(n_conversions)").first()
     if not n_converted:
         return states.selectExpr("state", "0D AS removal_effect", "0D AS credited_conversions")
 
     n_blocks = min(n_states // _MIN_STATES_PER_BLOCK + 1, shuffle_partitions(moves.sparkSession))
+    fits_task = n_flows <= _MAX_COPIED_FLOWS
+    solved = _solve(states, flows, n_blocks) if fits_task else _solve_large(states, flows, n_states)
     # A chain estimated from the journeys reproduces their visits and their conversion rate.
     effect = f"n_visits * success / returns / {n_converted} AS removal_effect"
-    effects = materialize(_solve(states, flows, n_blocks).selectExpr("state", effect), "effects")
+    effects = materialize(solved.selectExpr("state", effect), "effects")
     (total,) = effects.selectExpr("sum(removal_effect)").first()
     credit = f"removal_effect * {double_literal(n_converted / total)} AS credited_conversions"
     return effects.selectExpr("*", credit)
@@ -85,3 +101,25 @@ def _solve(states: DataFrame, flows: DataFrame, n_blocks: int) -> DataFrame:
     )
     schema = "state long, n_visits long, returns double, success double"
     return nodes.cogroup(edges).applyInPandas(solve_block, schema)
+
+
+def _solve_large(states: DataFrame, flows: DataFrame, n_states: int) -> DataFrame:
+    """Like `_solve`, but no task holds all transitions. The null `side` is that of `success`."""
+    spark = states.sparkSession
+    states = materialize(with_columns(states, root="sqrt(n_visits)"), "markov-states")
+    for end in ("source", "target"):
+        flows = flows.join(states.selectExpr(f"state AS {end}", f"root AS {end}_root"), end)
+    chances = flows.selectExpr("source", "target", "n / source_root / target_root AS weight")
+    chances = materialize(chances, "markov-chances")
+    own = states.selectExpr("state AS side", "state", "1D AS value")
+    sides = stack([own, states.selectExpr("state", "n_conversions / root AS value")])
+
+    n_blocks, folder = n_states**2 // _ENTRIES_AT_ONCE + 1, scratch_folder(spark, "markov-solved")
+    paths = [f"{folder}/{block}" for block in range(n_blocks)]
+    for block, path in enumerate(paths):
+        with temporary_scratch(spark):
+            some = sides.where(f"pmod(xxhash64(side), {n_blocks}) = {block}")
+            write_parquet(solve_by_joins(chances, some).where("nvl(side = state, true)"), path)
+    found = named(returns="max(nvl2(side, value, NULL))", success="max(nvl2(side, NULL, value))")
+    solved = spark.read.parquet(*paths).groupBy("state").agg(*found).join(states, "state")
+    return solved.selectExpr("state", "n_visits", "returns", "success / root AS success")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from adloom.functions.text import IS_CONVERSION
+from adloom.operators import markov
 from adloom.operators.credit import shared_credit
 from adloom.operators.graph import connected_components
 from adloom.operators.markov import removal_effects
@@ -99,6 +100,15 @@ def test_a_chain_of_thousands_of_states_gives_the_effects_of_its_parts(spark):
     assert dict(found.drop("credited_conversions").collect()) == pytest.approx(expected, abs=1e-12)
 
 
+def test_transitions_too_many_for_a_task_are_not_copied_to_one(spark, monkeypatch):
+    monkeypatch.setattr(markov, "_MAX_COPIED_FLOWS", 3, raising=False)
+    monkeypatch.setattr(markov, "_ENTRIES_AT_ONCE", 10, raising=False)
+    monkeypatch.setattr(markov, "_solve", lambda *_: pytest.fail("all transitions were copied"))
+    journeys = [([1, 2, 1, 3], True), ([2, 2, 3, 1], False), ([3, 2], True), ([4], False)]
+    found = removal_effects(moves_of(spark, journeys)).collect()
+    assert_same_rows(found, effects_by_removal(journeys))
+
+
 def test_one_endless_journey_does_not_stall_the_solver(spark):
     rng = Random(0)
     journeys = [(rng.choices(range(6), k=rng.randint(1, 3)), rng.random() < 0.4) for _ in range(40)]
