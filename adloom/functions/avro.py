@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from io import BytesIO
 from typing import Any
 
 import numpy as np
@@ -119,32 +120,59 @@ def count_container_records(content: bytes, wanted: pa.StructType) -> int | None
 
     None if the blocks aren't whole, or if the file's schema gives a `wanted` field another type.
     """
-    cursor, file = _Cursor(pa.array([content], pa.large_binary())), np.array([0])
-
-    def number() -> int:
-        return int(cursor.read_long(file)[0])
+    if not (found := container_header(content, wanted)):
+        return None
+    header, sync = found
+    return count_block_records(content[len(header) + len(sync) :], sync)
 
-    def take(length: int) -> bytes:
-        (start,) = cursor.skip(file, length)
-        if not cursor.is_sound[0]:
-            raise ValueError("the file ends too early")
-        return content[start : start + length]
 
+def container_header(start: bytes, wanted: pa.StructType) -> tuple[bytes, bytes] | None:
+    """The header at a file's `start` and the sync marker after it, if it is whole and suits."""
+    file, entries = BytesIO(start), {}
     try:
-        header, is_whole = {}, take(len(_CONTAINER_MAGIC)) == _CONTAINER_MAGIC
-        while is_whole and (n_entries := number()):
+        if _take(file, len(_CONTAINER_MAGIC)) != _CONTAINER_MAGIC:
+            return None
+        while n_entries := _number(file):
             if n_entries < 0:
                 # A negative count is followed by the size of its entries.
-                number()
-            header |= {take(number()): take(number()) for _ in range(abs(n_entries))}
-        sync, n_records = take(_SYNC_BYTES), 0
-        while is_whole and cursor.position[0] < len(content):
-            n_records += number()
-            take(number())
-            is_whole = take(_SYNC_BYTES) == sync
-        return n_records if is_whole and _suits(header[b"avro.schema"], wanted) else None
-    except (KeyError, TypeError, ValueError):
+                _number(file)
+            for _ in range(abs(n_entries)):
+                name = _take(file, _number(file))
+                entries[name] = _take(file, _number(file))
+        found = start[: file.tell()], _take(file, _SYNC_BYTES)
+        return found if _suits(entries[b"avro.schema"], wanted) else None
+    except (KeyError, OverflowError, TypeError, ValueError):
+        return None
+
+
+def count_block_records(blocks: bytes, sync: bytes) -> int | None:
+    """How many records some blocks declare, or None unless each is whole and ends in `sync`."""
+    file, n_records = BytesIO(blocks), 0
+    try:
+        while file.tell() < len(blocks):
+            n_records += _number(file)
+            _take(file, _number(file))
+            if _take(file, len(sync)) != sync:
+                return None
+    except (OverflowError, ValueError):
         return None
+    return n_records
+
+
+def _take(file: BytesIO, length: int) -> bytes:
+    if length < 0 or len(taken := file.read(length)) < length:
+        raise ValueError("the file ends too early")
+    return taken
+
+
+def _number(file: BytesIO) -> int:
+    bits = 0
+    for place in range(_MAX_VARINT_BYTES):
+        (byte,) = _take(file, 1)
+        bits |= (byte & 0x7F) << 7 * place
+        if byte <= 0x7F and bits < 1 << 64:
+            return bits >> 1 ^ -(bits & 1)
+    raise ValueError("a number is too long")
 
 
 def _suits(schema: bytes, wanted: pa.StructType) -> bool:

@@ -52,6 +52,12 @@ def declared_records(content: str, record: StructType) -> Column:
     return count(content)
 
 
+def block_records(block: str, sync: bytes) -> Column:
+    """The records that the bytes between two `sync` markers declare, or null if not whole."""
+    count = F.udf(lambda data: avro.count_block_records(data + sync, sync), "long", useArrow=True)
+    return count(block)
+
+
 def _schemas(registry: DataFrame) -> dict[int, str]:
     (n_bytes,) = registry.selectExpr("zeroifnull(sum(octet_length(schema_json)))").first()
     if n_bytes > _MAX_REGISTRY_BYTES:

@@ -11,18 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
+from adloom.functions.avro import container_header
 from adloom.functions.sql import listed, named
 from adloom.functions.time import DAY, from_instant
-from adloom.operators.avro_frames import declared_records
+from adloom.operators.avro_frames import block_records, declared_records
 from adloom.operators.ordered import Slices, Total, running_totals
 from adloom.operators.rows import distinct_values, stack, with_columns
-from adloom.session import materialize
-from adloom.storage.files import as_pattern
-from adloom.tables import BIDS, CLICK_FILE_LINES, CLICKS, IMPRESSIONS, Feed
+from adloom.session import in_parallel, literal_rows, materialize
+from adloom.storage.files import FileSystem, as_pattern
+from adloom.tables import BIDS, CLICK_FILE_LINES, CLICKS, IMPRESSIONS, LONG, TEXT, Feed, Table
 
 Paths = str | Sequence[str]
 
@@ -32,12 +35,18 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 _LISTING = "path string, modificationTime timestamp_ltz, length long, content binary"
 _PATH_HASH = "xxhash64(_metadata.file_path) AS path_hash"
 _ARRIVAL = f"{from_instant('_metadata.file_modification_time')} AS received_at"
+_CHECKSUMS = ("count(*)", "sum(hash(value))", "bit_xor(xxhash64(value))")
 _ENVELOPE_OF_ROW = [
     "file_id + line_no AS message_id",
     "file_id AS topic_partition",
     "line_no AS topic_offset",
     "received_at",
 ]
+# A larger Avro file is checked split by split. File ids depend on this, so it is no setting.
+_MAX_WHOLE_BYTES = 128 << 20
+# How far the end of a large file's header is looked for, at first and at most.
+_HEADER_BYTES = (64 << 10, 16 << 20)
+_CHECKED = Table("checked_files", {"path": TEXT, "checksum": LONG, "n_declared": LONG})
 
 
 class BidFiles(NamedTuple):
@@ -66,17 +75,19 @@ def read_bid_files(spark: SparkSession, paths: Paths, since: date | None = None)
 
 
 def open_bid_files(spark: SparkSession, paths: Paths, since: date | None = None) -> BidFiles:
-    """Avro container files of under 2 GB, in any version of the schema, as bid messages.
+    """Avro container files of any size, in any version of the schema, as bid messages.
 
     Spark's reader would stop the job at a damaged file, or keep what comes before the damage
     without a word. Here a file is damaged unless its blocks are whole and all the records that they
     declare can be read as bids. It then gives one message, whose `consumer_error` names it.
     """
     contents, schema = _reader(spark, since).load(paths, "binaryFile"), BIDS.serving.schema
-    described = contents.selectExpr(_PATH_HASH, _ARRIVAL, "path", "content")
+    small = contents.where(f"length <= {_MAX_WHOLE_BYTES}")
+    described = small.selectExpr(_PATH_HASH, _ARRIVAL, "path", "content")
     declared = with_columns(described, file_id=_file_id("content"))
     declared = declared.withColumn("n_declared", declared_records("content", schema))
-    declared = materialize(declared.drop("content"), "files")
+    large = _declared_by_splits(contents.where(f"length > {_MAX_WHOLE_BYTES}"))
+    declared = materialize(declared.drop("content").unionByName(large), "files")
     whole = distinct_values(declared.where("n_declared IS NOT NULL"), "path")
     reader = _reader(spark, None).option("ignoreCorruptFiles", True)
     records = _with_origin(reader.load(list(map(as_pattern, whole)), AVRO_FORMAT, schema))
@@ -106,10 +117,41 @@ def read_listed(feed: Feed, listing: DataFrame) -> DataFrame:
     return READERS[feed](listing.sparkSession, paths)
 
 
+def _declared_by_splits(listing: DataFrame) -> DataFrame:
+    """Each listed Avro file with its `file_id` and `n_declared`, which is null if it is damaged."""
+    spark = listing.sparkSession
+    sizes = listing.select("path", "length").collect()
+    checked = in_parallel(spark, partial(_check_blocks, spark), sizes).values()
+    files = listing.selectExpr(_PATH_HASH, _ARRIVAL, "path")
+    files = files.join(literal_rows(spark, checked, _CHECKED.schema), "path")
+    return with_columns(files, file_id=_file_id("checksum")).drop("checksum")
+
+
+def _check_blocks(spark: SparkSession, file: tuple[str, int]) -> dict:
+    """Read a file as lines that end in its sync marker. Each is a block, but for the header."""
+    (path, length), wanted = file, to_arrow_type(BIDS.serving.schema)
+    starts = (FileSystem(spark, path).read_start(path, n_bytes) for n_bytes in _HEADER_BYTES)
+    found = next(filter(None, (container_header(start, wanted) for start in starts)), None)
+    # A file without a header is damaged, and is cut into lines only for its checksum.
+    header, sync = found or (b"", b"\n")
+    # In this encoding every byte is one character. The reader leaves the lines' bytes as they are.
+    reader = spark.read.options(lineSep=sync.decode("latin-1"), encoding="ISO-8859-1")
+    blocks = reader.load(as_pattern(path), "text").selectExpr("binary(value) AS value")
+    is_header = blocks["value"] == header
+    blocks = blocks.withColumns({"is_header": is_header, "n": block_records("value", sync)})
+    totals = named(
+        checksum=f"xxhash64({listed(_CHECKSUMS)})",
+        n_declared="try_sum(if(is_header, 0, n))",
+        is_whole=f"""count_if(is_header) = 1 AND bool_and(is_header OR n IS NOT NULL)
+            AND sum(length(value) + {len(sync)}) = {length}""",
+    )
+    checksum, n_declared, is_whole = blocks.agg(*totals).first()
+    return dict(path=path, checksum=checksum, n_declared=n_declared if found and is_whole else None)
+
+
 def _read_lines(spark: SparkSession, paths: Paths, since: date | None) -> DataFrame:
     lines = _with_origin(_reader(spark, since).load(paths, "text"))
-    checksums = ("count(*)", "sum(hash(value))", "bit_xor(xxhash64(value))")
-    files = lines.groupBy("path_hash").agg(*named(file_id=_file_id(listed(checksums))))
+    files = lines.groupBy("path_hash").agg(*named(file_id=_file_id(listed(_CHECKSUMS))))
     return _numbered(lines).join(materialize(files, "files"), "path_hash")
 
 

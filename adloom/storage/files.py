@@ -80,6 +80,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, path: str, n_bytes: int) -> bytes:
+        """The first `n_bytes` of a file, or all of a shorter one."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file that appears with its whole content at once."""
         draft = f"{path}-{uuid.uuid4().hex}"

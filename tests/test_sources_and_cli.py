@@ -167,6 +167,32 @@ def test_a_damaged_avro_file_is_quarantined_and_stops_no_other(spark, tmp_path,
     assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:4]]
 
 
+def test_avro_files_too_large_for_one_row_are_checked_in_splits(spark, tmp_path, monkeypatch):
+    bids = [(n, 3, f"auction {n * 7919:x}" * 9, "{}") for n in range(3000)]
+    frame(spark, BIDS.serving, bids).write.save(f"{tmp_path}/made", format=files.AVRO_FORMAT)
+    whole = next((tmp_path / "made").glob("*.avro")).read_bytes()
+    middle = len(whole) // 2
+    # Made up for the test: all but the first are broken on purpose.
+    contents = {
+        "whole [1]": whole,
+        "unended": whole[:-16],
+        "holed": whole[:middle] + whole[middle + 8 :],
+        "foreign": b"not a container" * 200,
+        "small": whole[:1000],
+    }
+    (tmp_path / "bids").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "bids" / f"{name}.avro").write_bytes(content)
+    monkeypatch.setattr(files, "_MAX_WHOLE_BYTES", 2000, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "2000")
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(len(whole) // 5))
+    found = files.read_bid_files(session, f"{tmp_path}/bids").orderBy("topic_offset").collect()
+    assert [row[-4:] for row in found if not row.consumer_error] == bids
+    errors = sorted(row.consumer_error for row in found if row.consumer_error)
+    assert errors == [f"damaged_file: file:{tmp_path}/bids/{n}.avro" for n in sorted(contents)[:4]]
+
+
 def test_bad_input_raises_an_alert_while_watching(spark, tmp_path, warehouse_dir, monkeypatch):
     def drop_in(feed, name, hour, *lines):
         deliver(tmp_path / name, hour, *lines)
