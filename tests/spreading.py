@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import suppress
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +27,20 @@ def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in a local session."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder in disk.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in before)

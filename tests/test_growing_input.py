@@ -104,6 +104,17 @@ def test_a_daily_load_opens_no_raw_file_of_the_days_before(spark, odd_dir, tmp_p
     assert_matches_sql(runs, odd_dir, load_sql.RUN_FULL_LOAD)
 
 
+def test_files_behind_a_mount_table_have_their_names_sizes_and_times(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    for name, text in {"empty": "", "day/rows": "abc", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (5, 5))
+    hadoop, folder = spark.sparkContext._jsc.hadoopConfiguration(), "viewfs://feeds/in"
+    hadoop.set("fs.viewfs.mounttable.feeds.link./in", tmp_path.as_uri())
+    expected = {f"{folder}/empty": "0@5000", f"{folder}/day/rows": "3@5000"}
+    assert FileSystem(spark, folder).stamps(folder) == expected
+
+
 def test_a_late_batch_reads_no_more_folders_and_markers_than_an_early_one(
     spark, tmp_path, warehouse_dir, monkeypatch
 ):
