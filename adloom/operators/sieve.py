stream_merge_impressions: search once for the rows an upsert replaces

Symptom: Each later batch read the serving table three times, and matched the same keys again for every purpose.
Evidence: With 0.54 million messages and 2.04 million served rows it read 27,007,206 rows in 108 stages. A batch built the same Bloom filter twice, and its lookup threw away the keys it had found.
Fix: An upsert keeps the replaced keys from its lookup, or takes them from its caller. While they need no more room than the filter they stand in for it, and the copy is one pass. keep_latest no longer shuffles the keys for a second join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1328 -> 1068 s, shuffle 1.68 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 7.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 246 -> 238 MB; at 6 GB of input CPU 4150 -> 2940 s, shuffle 10.50 -> 9.39 GB, spill 0.00 -> 0.00 GB, read 57.79 -> 47.80 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1321 -> 942 s, shuffle 1.68 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 7.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 246 -> 238 MB.

@@ -18,8 +18,12 @@ from adloom.session import estimated_bytes, materialize
 
 # Shuffling less compressed input than this costs less than building a filter.
 _MIN_SIFTED_BYTES = 8 << 20
+# Known matches are usually few and need no filter, so with them sifting pays sooner.
+_MIN_SIFTED_BYTES_IF_KNOWN = 1 << 20
 # These let about one in sixty of the rows without a match through, up to 12 million keys.
 _KEYS_PER_WORD, _BITS_PER_KEY, _MAX_WORDS = 6, 4, 2_000_000
+# A broadcast key takes the room of two words, and this many fit the least room that Spark takes.
+_WORDS_PER_KEY, _FEW_KEYS = 2, 20_000
 
 
 class Sifted(NamedTuple):
@@ -29,18 +33,37 @@ class Sifted(NamedTuple):
     unmatched: DataFrame
 
 
-def is_worth_sifting(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) >= _MIN_SIFTED_BYTES
+def is_worth_sifting(rows: DataFrame, matches_are_known: bool = False) -> bool:
+    least = _MIN_SIFTED_BYTES_IF_KNOWN if matches_are_known else _MIN_SIFTED_BYTES
+    return estimated_bytes(rows) >= least
 
 
-def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Sifted:
+def sift(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    n_others: int | None = None,
+    unwanted: DataFrame | None = None,
+) -> Sifted:
     """Divide rows, without shuffling them, by whether their key may occur in `others`.
 
-    Null matches null. Both frames are read twice, so they should be cached or stored.
+    Null matches null. Both frames are read twice, so they should be cached or stored. Passing
+    `n_others` saves counting them.
+
+    A caller that knows all matching keys, and only wants to be rid of their rows, can pass them as
+    `unwanted`. If they take no more room than the filter would, they are broadcast in its place.
+    One pass then drops those rows, and leaves no candidates.
     """
-    if not is_worth_sifting(rows):
+    if not is_worth_sifting(rows, matches_are_known=unwanted is not None):
         return Sifted(rows, rows.limit(0))
-    n_words = min(others.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    if unwanted is not None:
+        n_keys, n_present = unwanted.selectExpr("count(*)", f"count({listed(keys)})").first()
+        fits = n_keys <= _FEW_KEYS or n_keys * _WORDS_PER_KEY <= _words_for(others, n_others)
+        if fits and n_present == n_keys:
+            rest = rows.join(F.broadcast(unwanted.select(*keys)), list(keys), "left_anti")
+            return Sifted(rows.limit(0), rest.select(*rows.columns))
+        return sift(rows, unwanted, keys, n_keys)
+    n_words = _words_for(others, n_others)
     # Equal values of different types have different hashes.
     typed = listed(f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
     hashed = f"xxhash64({typed})"
@@ -58,3 +81,8 @@ def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Sifted:
         tested.where(may_match).select(*rows.columns),
         tested.where(f"NOT ({may_match})").select(*rows.columns),
     )
+
+
+def _words_for(others: DataFrame, n_others: int | None) -> int:
+    n_keys = others.count() if n_others is None else n_others
+    return min(n_keys // _KEYS_PER_WORD + 1, _MAX_WORDS)

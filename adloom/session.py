@@ -121,6 +121,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def would_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes these rows for small enough to broadcast them in a join."""
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
+
+
 def tasks_worth(n_bytes: int, at_most: int) -> int:
     """Into how many tasks it pays to divide this much compressed input."""
     return min(n_bytes // _MIN_TASK_BYTES + 1, at_most)

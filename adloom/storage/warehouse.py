@@ -22,14 +22,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from adloom.functions.sql import any_of, is_among, named
-from adloom.operators.rows import distinct_values, with_columns, without_keys
+from adloom.operators.rows import distinct_values, stack, with_columns, without_keys
 from adloom.operators.sieve import is_worth_sifting, sift
 from adloom.session import (
     cached,
     in_job_group,
     literal_rows,
+    materialize,
     scratch_folder,
     session_with,
+    would_be_broadcast,
     write_parquet,
 )
 from adloom.storage.files import FileSystem
@@ -122,22 +124,26 @@ class Warehouse:
         """The rows that steps have written to an unsplit table, without a scan of its base."""
         return self.scan(table, [part.path for part in self.parts.live(table.name)])
 
-    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The rows of a table with one whole-numbered key whose key is also in `wanted`.
 
         Files are in key order, so the scan skips what lies outside the ranges of those keys. The
-        rest is sifted before any shuffle.
+        rest is sifted before any shuffle. Unless `exact`, other rows stay where dropping them would
+        take a shuffle, which suits a caller that joins on the key anyway.
         """
         (key,) = table.key
         if not self.version(table) and not self.base_path(table):
             return self.read(table)
         split, ends = by_id_range(key), named(low=f"min({key})", high=f"max({key})")
         keys = wanted.select(key).dropna()
-        ranges = keys.groupBy(*named(number=split.sql)).agg(*ends).collect()
+        ranges = keys.groupBy(*named(number=split.sql)).agg(*ends, *named(n="count(*)")).collect()
         stored = self.read(table, [r.number for r in ranges] if table.split == split else None)
         if len(ranges) <= _MAX_PUSHED_RANGES:
             stored = stored.where(any_of(f"{key} >= {r.low} AND {key} <= {r.high}" for r in ranges))
-        return sift(stored, keys, [key]).candidates.join(keys.distinct(), key, "left_semi")
+        candidates = sift(stored, keys, [key], n_others=sum(r.n for r in ranges)).candidates
+        if exact or would_be_broadcast(keys.distinct()):
+            return candidates.join(keys.distinct(), key, "left_semi")
+        return candidates
 
     def follow(self, table: Table) -> DataFrame:
         """A stream of the rows that steps append to a table. It sees only finished steps."""
@@ -264,18 +270,24 @@ class Step:
         """Replace the table by `rows`, or only its `splits`, to which all the rows must belong."""
         self._start(table.name, REPLACES, lambda part: self._write(part, table, rows, splits))
 
-    def upsert(self, table: Table, rows: DataFrame, keep: str = "true") -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, keep: str = "true", replaced: DataFrame | None = None
+    ) -> None:
         """Insert rows into a keyed table, or replace those with their keys. One row per key.
 
         A row that fails the condition `keep` only takes its key out. The rows are read several
         times, so they should be cached or stored.
+
+        A caller that has looked up the stored rows with these keys passes them as `replaced`, and
+        they aren't searched for again. Only their key and what decides their split are needed.
         """
         if not table.key:
             raise ValueError(f"the table {table.name} has no key")
 
         def write(part: Part) -> None:
-            splits = self._touched_splits(table, rows)
-            loose, gathered = self._staying(table, rows, splits)
+            old = self._replaced_keys(table, rows, replaced)
+            splits = self._touched_splits(table, rows, old)
+            loose, gathered = self._staying(table, rows, old, splits)
             new = _typed(rows.where(keep), table)
             self._write(part, table, loose.unionByName(new), splits, gathered)
 
@@ -296,34 +308,55 @@ class Step:
 
         self._writes[folder] = self._pool.submit(in_job_group(self.warehouse.spark, draft))
 
-    def _touched_splits(self, table: Table, rows: DataFrame) -> Splits | None:
+    def _replaced_keys(
+        self, table: Table, rows: DataFrame, known: DataFrame | None
+    ) -> DataFrame | None:
+        """The stored keys that `rows` replace, with their `_split` where they may leave it.
+
+        Only then are they searched for. Otherwise they are None unless they are `known`.
+        """
+        if not table.split or not table.split.rows_move or not self.warehouse.version(table):
+            return known
+        (key,) = table.key
+        located = [key, *named(_split=table.split.sql)]
+        if known is not None:
+            return known.select(*located)
+        # A lookup finds no null key, yet an upsert replaces that one too.
+        keyless = _typed(rows.where(f"{key} IS NULL"), table)
+        found = stack([self.warehouse.lookup(table, rows), keyless])
+        return materialize(found.select(*located), "replaced")
+
+    def _touched_splits(
+        self, table: Table, rows: DataFrame, replaced: DataFrame | None
+    ) -> Splits | None:
         """Those that the rows enter or leave. A table's first write takes over its whole base."""
         if not table.split or not self.warehouse.version(table):
             return None
         touched = rows.select(*named(split=table.split.sql))
         if table.split.rows_move:
-            touched = touched.union(self.warehouse.lookup(table, rows).selectExpr(table.split.sql))
+            touched = touched.union(replaced.select("_split"))
         return distinct_values(touched, "split")
 
     def _staying(
-        self, table: Table, rows: DataFrame, splits: Splits | None
+        self, table: Table, rows: DataFrame, replaced: DataFrame | None, splits: Splits | None
     ) -> tuple[DataFrame, DataFrame | None]:
         """The stored rows that `rows` don't replace: those to gather by split, and any that are.
 
         The latter lie in sizeable files of their split's folder, and are copied without a shuffle.
         """
         stored = self.warehouse.read(table, splits)
-        if not is_worth_sifting(stored):
-            return without_keys(stored, rows, table.key), None
+        leaving = rows if replaced is None else replaced
+        if not is_worth_sifting(stored, matches_are_known=replaced is not None):
+            return without_keys(stored, leaving, table.key), None
         if not table.split or not self.warehouse.version(table):
-            candidates, unmatched = sift(stored, rows, table.key)
-            return without_keys(candidates, rows, table.key).unionByName(unmatched), None
+            candidates, unmatched = sift(stored, rows, table.key, unwanted=replaced)
+            return without_keys(candidates, leaving, table.key).unionByName(unmatched), None
         copying = copy.copy(self.warehouse)
         copying.spark = session_with(copying.spark, _FOR_COPYING)
         is_small = f"_metadata.file_size < {_SMALL_FILE_BYTES}"
         sized = with_columns(copying.read(table, splits), _is_small=is_small)
-        candidates, unmatched = sift(sized, rows, table.key)
-        loose = without_keys(candidates, rows, table.key).unionByName(unmatched.where("_is_small"))
+        candidates, unmatched = sift(sized, rows, table.key, unwanted=replaced)
+        loose = stack([without_keys(candidates, leaving, table.key), unmatched.where("_is_small")])
         return loose.drop("_is_small"), unmatched.where("NOT _is_small").drop("_is_small")
 
     def _write(

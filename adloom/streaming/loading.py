@@ -63,11 +63,10 @@ def keep_latest(step: Step, table: Table, feed: Feed, staged: DataFrame) -> Data
     Returns the rows written, each with the stored one that it `replaces`, if any.
     """
     arrival = ["loaded_at", *feed.lineage]
-    stored = step.warehouse.lookup(table, staged).selectExpr(
-        feed.key, "struct(*) AS replaces", f"struct({listed(arrival)}) AS since"
-    )
+    stored = step.warehouse.lookup(table, staged, exact=False)
     latest = latest_per_key(staged.select(*feed.columns, *arrival), [feed.key], arrival)
-    offers = latest.join(stored, feed.key, "left")
-    newer = step.cache(offers.where(f"since IS NULL OR ({listed(arrival)}) > since").drop("since"))
-    step.upsert(table, newer)
+    offers = latest.join(stored.selectExpr(feed.key, "struct(*) AS replaces"), feed.key, "left")
+    since = listed(f"replaces.{name}" for name in arrival)
+    newer = step.cache(offers.where(f"replaces IS NULL OR ({listed(arrival)}) > ({since})"))
+    step.upsert(table, newer, replaced=newer.where("replaces IS NOT NULL").select("replaces.*"))
     return newer

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,28 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action reads, by Spark's event log. A cached batch of rows counts as one."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place, attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", attempt, place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """The size of the shuffle files that an action leaves in a local session."""
     disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()

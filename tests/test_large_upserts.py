@@ -14,7 +14,7 @@ from adloom.streaming.ingest import stream_merge_impressions
 from adloom.streaming.replay import Pace
 from adloom.tables import IMPRESSIONS, LONG, TEXT, Table, by_id_range
 from tests.building import at, frame, payload, write_tables
-from tests.spreading import as_if_large, shuffled_bytes
+from tests.spreading import as_if_large, rows_read, shuffled_bytes
 
 N_STORED = 60_000
 
@@ -70,3 +70,40 @@ def test_a_large_upsert_replaces_exactly_its_keys(cluster, warehouse_dir, split)
     latest = {row[:2]: row for row in [*stored, *offers]}
     expected = [row for row in latest.values() if row[2] != "gone"]
     assert Counter(map(tuple, warehouse.read(table).collect())) == Counter(expected)
+
+
+def served_over_three_days(n_rows=N_STORED):
+    return [(n, 2, 3, at(24 * (n % 3)), noise(n)) for n in range(n_rows)]
+
+
+def test_a_batch_reads_the_serving_table_once_to_search_and_once_to_copy(
+    cluster, tmp_path, warehouse_dir
+):
+    served = served_over_three_days(2 * N_STORED)
+    ids = [0, 1, len(served) - 1, 3, 4, len(served) - 4]
+    messages = [(n, 0, n, at(n), payload(impression_id=str(id_))) for n, id_ in enumerate(ids)]
+    data_dir = write_tables(tmp_path, ad_impressions=served, impression_messages=messages)
+
+    def merge_one_batch():
+        stream_merge_impressions(cluster, data_dir, warehouse_dir, Pace(2, stop_after=1))
+
+    merge_one_batch()
+    assert len(served) <= rows_read(cluster, merge_one_batch) < 2.1 * len(served)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[], [-1], [1, 5, -1], [1, None], range(0, N_STORED, 2)],
+    ids=["nothing", "only-new", "few", "null", "many"],
+)
+def test_a_large_upsert_takes_moved_rows_out_of_their_days(cluster, warehouse_dir, ids):
+    table, warehouse = IMPRESSIONS.serving, Warehouse(cluster, warehouse_dir)
+    odd = [(None, 2, 3, at(), None), (1, None, None, None, "repeated.test")]
+    stored, offers = served_over_three_days() + odd, [(id_, 7, None, at(1), "") for id_ in ids]
+    with warehouse.step("fill") as step:
+        step.replace(table, frame(cluster, table, stored))
+    with warehouse.step("change") as step:
+        step.upsert(table, frame(cluster, table, offers))
+    offered = set(ids)
+    expected = [row for row in stored if row[0] not in offered] + offers
+    assert Counter(map(tuple, warehouse.read(table).collect())) == Counter(expected)
