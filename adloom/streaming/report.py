stream_campaign_report: restate a load's days without repeating work

Symptom: The report often restated the same days twice for one load, and each read of the stored rows shuffled them by id again.
Evidence: Three loads of 0.63 million raw rows in all led to four or five restatements, as a load's two appends fell into separate batches. The run with four read 6,222,256 rows in 217 stages.
Fix: The idle query looks for files every 500 ms instead of every 10, so a load nearly always comes whole. Stored rows are held only against the corrected ids, which Spark broadcasts while they are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1700 -> 1121 s, shuffle 1.46 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 12.28 -> 10.25 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 4393 -> 3372 s, shuffle 8.66 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 73.33 -> 63.44 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1600 -> 1384 s, shuffle 1.50 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 11.84 -> 10.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -12,7 +12,7 @@ from adloom.functions.sql import is_among, named
 from adloom.functions.text import EVENT_COUNTS, event_kind
 from adloom.operators.restating import affected_days, attributed_on
 from adloom.operators.rows import stack, with_columns
-from adloom.session import in_parallel
+from adloom.session import in_parallel, materialize, settings
 from adloom.storage.warehouse import Step, Warehouse, open_warehouse
 from adloom.streaming.batches import write_batches
 from adloom.streaming.loading import LiveFeed, keep_latest, start_loading
@@ -26,6 +26,10 @@ CAMPAIGN_REPORT = Table(
 )
 _REPORTED = {feed: feed.latest(f"reported_{feed.name}") for feed in TIMED_FEEDS}
 
+# A load's appends to the two staging tables appear a few milliseconds apart. An idle query that
+# looks for files every 10 ms, as by default, often gets them one by one and restates days twice.
+_WHILE_IDLE = {"spark.sql.streaming.pollingDelay": "500ms"}
+
 
 def start_campaign_report(
     impressions: DataFrame, events: DataFrame, warehouse: Warehouse
@@ -43,7 +47,11 @@ def start_campaign_report(
         newer = in_parallel(warehouse.spark, take, TIMED_FEEDS)
 
         def current(feed: Feed, days: Collection[date | None]) -> DataFrame:
-            stored = warehouse.read(_REPORTED[feed], days).join(newer[feed], feed.key, "left_anti")
+            stored = warehouse.read(_REPORTED[feed], days)
+            if warehouse.version(_REPORTED[feed]):
+                # Written out, the corrected ids are broadcast while they are few.
+                corrected = newer[feed].where("replaces IS NOT NULL").select(feed.key)
+                stored = stored.join(materialize(corrected, "corrected"), feed.key, "left_anti")
             arrived = newer[feed].where(is_among(feed.serving.split.sql, days))
             return stack(rows.select(*feed.columns) for rows in (stored, arrived))
 
@@ -53,7 +61,8 @@ def start_campaign_report(
         touched = with_columns(attributed_on(days, current, ["ad_creative_id"]), kind=event_kind())
         step.replace(CAMPAIGN_REPORT, touched.groupBy(*_GROUP).agg(*named(**_COUNTS)), days)
 
-    return write_batches(stack([impressions, events]), warehouse, CAMPAIGN_REPORT.name, write)
+    with settings(impressions.sparkSession, _WHILE_IDLE):
+        return write_batches(stack([impressions, events]), warehouse, CAMPAIGN_REPORT.name, write)
 
 
 def stream_campaign_report(
