@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from adloom.functions.sql import all_present, any_of, labels_where, listed, named
 from adloom.operators.rows import computed_once, latest_per_key, with_columns
 from adloom.operators.skew import find_hot_keys, join_lookup
+from adloom.session import would_be_broadcast
 from adloom.tables import LONG, TEXT, Feed
 
 IS_WRITE = "merge_action <> 'unchanged'"
@@ -137,10 +138,13 @@ def _packed(feed: Feed, name: str) -> str:
 
 
 def _old(served: DataFrame, staged: DataFrame, feed: Feed) -> DataFrame:
-    """The served values of the staged ids.
+    """The served values of at least the staged ids, for a left join to take its pick.
 
-    An outer join cannot broadcast its staged side, but this one can. So while Spark finds the ids
-    small enough, they sift the serving table in its scan. Beyond that both joins share one shuffle.
+    An outer join cannot broadcast its staged side, but a semi-join can. So while Spark finds the
+    ids small enough, they sift the serving table in its scan. Beyond that the table is shuffled
+    either way, and staging isn't read a second time for them.
     """
     ids = staged.select(feed.key).distinct()
-    return served.join(ids, feed.key, "left_semi").selectExpr(feed.key, _packed(feed, "old"))
+    if would_be_broadcast(ids):
+        served = served.join(ids, feed.key, "left_semi")
+    return served.selectExpr(feed.key, _packed(feed, "old"))

@@ -46,6 +46,9 @@ LOAD_LOG = Table(
 )
 ERROR_LOG = Table("error_log", {"failed_at": TIME, "phase": TEXT, "error": TEXT})
 
+# Otherwise the shuffle files of a finished merge stay on disk until garbage is next collected.
+_FREEING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class _Run(NamedTuple):
     """A day that is still to be loaded. It sees the staged rows of all days up to `horizon`."""
@@ -84,9 +87,13 @@ def load_feeds(
     create_tables(warehouse)
     runs = _pending_runs(stage_feeds(warehouse, sources, bid_rules), warehouse.read(LOAD_LOG))
     if runs:
-        with _errors_logged(warehouse, "merge"), warehouse.step("merge-runs") as step:
-            by_feed = in_parallel(spark, lambda feed: _merge_runs(step, feed, runs), FEEDS)
-            entries = [entry for feed in FEEDS for entry in by_feed[feed]]
+        merging = warehouse.with_settings(_FREEING_SHUFFLES)
+        with _errors_logged(warehouse, "merge"), merging.step("merge-runs") as step:
+            entries = []
+            # One feed after the other, so that the disks hold the shuffle files of only one.
+            for feed in FEEDS:
+                entries += _merge_runs(step, feed, runs)
+                step.wait()
             step.upsert(LOAD_LOG, literal_rows(spark, entries, LOAD_LOG.schema))
     for run in runs:
         level = logging.INFO if run.status == "SUCCESS" else logging.WARNING
@@ -168,28 +175,32 @@ def _merge_runs(step: Step, feed: Feed, runs: Sequence[_Run]) -> list[dict[str,
     """
     warehouse = step.warehouse
     unmerged = unread_rows(warehouse, feed.staging, "load")
-    served = warehouse.read(feed.serving)
-    contenders, stored = unmerged.rows, served
-    if not unmerged.from_start:
+    if unmerged.from_start:
+        contenders, stored = unmerged.rows, warehouse.read(feed.serving)
+    else:
         contenders = with_rivals(warehouse, feed, unmerged.rows)
-        stored = warehouse.lookup(feed.serving, unmerged.rows)
+        stored = warehouse.lookup(feed.serving, unmerged.rows, exact=False)
     set_keyless_aside(step, feed)
 
     offered = with_columns(contenders, turn=_first_merge_to_see_row(runs)).where("turn IS NOT NULL")
     decided = decide_in_turns(offered, stored, feed, cumulative=True)
-    decisions = materialize(decided.drop("old"), "decisions")
-    step.upsert(feed.serving, written_rows(decisions.where("is_last_write"), feed))
+    # Of a replaced row only the time is kept, which says in which folder it lies.
+    old_time = [f"old.{feed.time}"] if feed.time else []
+    slim = decided.selectExpr("* EXCEPT (old)", *old_time)
+    decisions = materialize(slim, "decisions", folder_by="merge_action")
+    written = written_rows(decisions.where("is_last_write"), feed)
+    step.upsert(feed.serving, written, replaced=decisions.where("merge_action = 'update'"))
 
-    # The sizes of whole tables come from their files' footers.
     always = date_literal(date.min)
     tallied = [
         decisions.selectExpr("merge_action AS counted", "turn AS day"),
         unmerged.rows.selectExpr("'unmerged' AS counted", f"coalesce(run_date, {always}) AS day"),
-        warehouse.read(feed.staging).selectExpr("'staged' AS counted", f"{always} AS day"),
-        served.selectExpr("'served' AS counted", f"{always} AS day"),
     ]
     tallies = stack(tallied).groupBy("counted", "day").count().collect()
     counts = Counter({(counted, day): n for counted, day, n in tallies})
+    n_unmerged = sum(n for counted, _, n in tallies if counted == "unmerged")
+    n_staged = n_unmerged if unmerged.from_start else warehouse.count(feed.staging)
+    counts["staged", date.min], counts["served", date.min] = n_staged, warehouse.count(feed.serving)
     reached = max((run.horizon for run in runs if run.status == "SUCCESS"), default=None)
     if reached and all(day <= reached for counted, day in counts if counted == "unmerged"):
         unmerged.progress.save(step)

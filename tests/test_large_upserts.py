@@ -9,11 +9,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from adloom.plans.load import run_full_load
+from adloom.plans.load_sql import RUN_FULL_LOAD
 from adloom.storage.warehouse import Warehouse
 from adloom.streaming.ingest import stream_merge_impressions
 from adloom.streaming.replay import Pace
 from adloom.tables import IMPRESSIONS, LONG, TEXT, Table, by_id_range
-from tests.building import at, frame, payload, write_tables
+from tests.building import CLICK_HEADER, at, file_lines, frame, payload, write_tables
+from tests.comparing import assert_matches_sql
 from tests.spreading import as_if_large, rows_read, shuffled_bytes
 
 N_STORED = 60_000
@@ -107,3 +110,18 @@ def test_a_large_upsert_takes_moved_rows_out_of_their_days(cluster, warehouse_di
     offered = set(ids)
     expected = [row for row in stored if row[0] not in offered] + offers
     assert Counter(map(tuple, warehouse.read(table).collect())) == Counter(expected)
+
+
+def test_a_full_load_reads_serving_twice_and_staging_three_times(cluster, tmp_path):
+    n_staged, runs = 10_000, []
+    data_dir = write_tables(
+        tmp_path,
+        ad_impressions=served_over_three_days(),
+        ad_impressions_stg=[(n % 9 or None, 2, 3, at(), None, at()) for n in range(n_staged)],
+        impression_messages=[(0, 0, 0, at(1), payload())],
+        click_file_lines=file_lines(1, at(1), [CLICK_HEADER, "1"]),
+        bid_messages=[(0, 0, 0, at(1), None, 1, 3, "{}", "{}")],
+    )
+    n_read = rows_read(cluster, lambda: runs.append(run_full_load(cluster, data_dir)))
+    assert_matches_sql(runs[0], data_dir, RUN_FULL_LOAD)
+    assert N_STORED <= n_read < 2 * N_STORED + 3.1 * n_staged

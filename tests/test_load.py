@@ -14,6 +14,7 @@ from adloom.tables import BIDS, CLICKS, FEEDS, IMPRESSIONS
 from adloom.validation.rules import On, is_integer
 from tests.building import CLICK_HEADER, at, file_lines, frame, payload, read_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.spreading import as_if_large
 from tests.stopping import stopped_at
 
 
@@ -175,3 +176,22 @@ def test_a_rule_that_raises_refuses_its_batch_while_the_others_run(spark, tmp_pa
 
     in_python = {"auction_details": F.udf(lambda text: int(text) > 0, "boolean")}
     assert ingest.ingest_bids(spark, data_dir, rules=in_python).isEmpty()
+
+
+def test_later_loads_move_corrected_rows_among_nulls_and_repeats(spark, warehouse_dir):
+    def load_day(day, records):
+        raw = {
+            IMPRESSIONS: [(day, 0, day, at(24 * day), payload())],
+            CLICKS: file_lines(day, at(24 * day), [CLICK_HEADER, *records]),
+            BIDS: [(day, 0, day, at(24 * day), None, 1, 3, "{}", "{}")],
+        }
+        runs = load.load_feeds(warehouse, {f: Source(frame(cluster, f.raw, raw[f])) for f in FEEDS})
+        return max(runs.where("feed = 'clicks'").collect())[2:]
+
+    cluster = as_if_large(spark, hot_key_rows=1000)
+    warehouse, when = Warehouse(cluster, warehouse_dir), at(1).isoformat()
+    assert load_day(0, ["1,,3", "1,,3", f"2,{when},3", "3"]) == ("SUCCESS", 3, 0, 4, 3)
+    assert load_day(1, []) == ("ERROR", 0, 0, 4, 3)
+    assert load_day(2, ["2,,4", "3,,0", "4", ",,5"]) == ("SUCCESS", 1, 1, 7, 4)
+    served = warehouse.read(CLICKS.serving).select(CLICKS.key, CLICKS.time, "user_id").collect()
+    assert_same_rows(served, [(1, None, 3), (2, None, 4), (3, None, None), (4, None, None)])
